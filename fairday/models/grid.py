@@ -1,0 +1,64 @@
+"""The grid through which the classifier and the comfort regressor see the weather.
+
+There are only four bounded inputs, so days fall into a bounded number of grid cells. One
+aggregation turns any number of days into weighted cells, and MLlib iterates over those and not
+over the days. Scoring snaps to the same grid, so a cell's answer is exactly that of all its days.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fairday.config import MEASURES, SEED
+from fairday.session import materialize
+
+# MLlib starts a job for every level of a tree, so smaller tasks than this only add overhead.
+_CELLS_PER_TASK = 10_000
+
+
+@dataclass(frozen=True)
+class Grid:
+    """The width of a cell along each measure."""
+
+    steps: Sequence[float]
+
+    def cell(self, values: Sequence[Column] | None = None) -> Column:
+        """The centre of the cell that a row's measures, or the given values, fall into."""
+        values = values or [F.col(measure) for measure in MEASURES]
+        centres = (F.rint(value / step) * step for value, step in zip(values, self.steps, strict=True))
+        return F.struct(*(centre.alias(measure) for centre, measure in zip(centres, MEASURES, strict=True)))
+
+
+def with_features(cells: DataFrame) -> DataFrame:
+    """Add ``cell`` as MLlib's input vector. Declaring its size saves every fit a job."""
+    vector = array_to_vector(F.array(*(F.col("cell")[measure] for measure in MEASURES)))
+    return cells.select("*", vector.alias("features", metadata={"ml_attr": {"num_attrs": len(MEASURES)}}))
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """Cells with ``features``, ``target`` and ``weight``, and the number of days that they stand for."""
+
+    cells: DataFrame
+    days: int
+
+    @classmethod
+    def of(cls, cells: DataFrame, target: Column) -> "TrainingSet":
+        """Lay weighted cells out in a fixed order, which MLlib's random draws depend on."""
+        count, days = cells.agg(F.count("*"), F.sum("weight")).first()
+        if not count:
+            raise ValueError("There are no days to learn from")
+        ordered = cells.repartition(math.ceil(count / _CELLS_PER_TASK), "cell").sortWithinPartitions(*cells.columns)
+        return cls(materialize(with_features(ordered).select("features", target, F.col("weight").cast("double"))), days)
+
+    def columns(self) -> dict:
+        return {"labelCol": "target", "weightCol": "weight"}
+
+    def tree_settings(self, depth: int, leaf_days: int) -> dict:
+        """Settings for any tree learner; the smallest leaf counts days and not cells."""
+        leaf_share = min((leaf_days - 0.5) / self.days, 0.49)
+        return {**self.columns(), "maxDepth": depth, "minWeightFractionPerNode": leaf_share, "maxBins": 128, "seed": SEED}
