@@ -12,6 +12,7 @@ from fairday.operators import coverage, rollup
 from fairday.operators.validation import require_valid
 from fairday.session import cached, concurrently
 from fairday.sources.commits import Table
+from fairday.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
@@ -32,28 +33,38 @@ def build_datasets(
     due = {period: table for period, table in tables.items() if force or not table.exists()}
     if due:
         _build(hourly, cities, due)
-    no_days = hourly.sparkSession.createDataFrame([], rollup.DAY_SCHEMA)
+    no_days = small_table(hourly.sparkSession, [], rollup.DAY_SCHEMA)
     datasets = (
-        table.read(like=no_days).select(*DAY_KEY, F.lit(period.name).alias("dataset"), *MEASURES)
+        _from_file(table.read(like=no_days)).select(*DAY_KEY, F.lit(period.name).alias("dataset"), *MEASURES)
         for period, table in tables.items()
     )
     return reduce(DataFrame.unionByName, datasets)
 
 
+def _for_file(days: DataFrame) -> DataFrame:
+    """Dataset files call their date column ``date``, so a built one can be delivered like any other."""
+    return days.withColumnRenamed("obs_date", "date")
+
+
+def _from_file(days: DataFrame) -> DataFrame:
+    return days.withColumnRenamed("date", "obs_date")
+
+
 def _build(hourly: DataFrame, cities: DataFrame, tables: dict[Period, Table]) -> None:
     spark = hourly.sparkSession
     span = Period("due", min(period.start for period in tables), max(period.end for period in tables))
     with (
-        cached(rollup.fetched_days(rollup.hours_within(hourly, span), cities)) as fetched,
-        cached(rollup.newest_fetch(rollup.usable_days(fetched)).drop("fetch_id")) as days,
+        cached(rollup.fetched_days(rollup.hours_within(hourly, span))) as fetched,
+        cached(rollup.listed_days(fetched, cities)) as days,
     ):
         checks = (partial(require_valid, days.where(p.contains()), p.name, allow_empty=True) for p in tables)
         writes = []
         for (period, table), fingerprint in zip(tables.items(), concurrently(spark, checks), strict=True):
-            unusable = fetched.where(period.contains() & F.col("reason").isNotNull())
+            unusable = rollup.flag_unlisted(fetched, cities).where(period.contains() & F.col("reason").isNotNull())
             writes.append(partial(Table(spark, f"{table.path}_quarantine").replace, unusable))
             if fingerprint.row_count:
-                writes.append(partial(table.replace, days.where(period.contains()).sortWithinPartitions(*DAY_KEY)))
+                dataset = days.where(period.contains()).sortWithinPartitions(*DAY_KEY)
+                writes.append(partial(table.replace, _for_file(dataset)))
             else:
                 log.warning("No usable day falls in the %s period, so that dataset is not written", period.name)
         concurrently(spark, writes)
@@ -69,11 +80,11 @@ def resume_build(
     """
     spark = hourly.sparkSession
     table = Table(spark, f"{output}/{period.name}")
-    days = (table.read() if stored is None else stored).where(period.contains())
+    days = (_from_file(table.read()) if stored is None else stored).where(period.contains())
     unfinished = cities.join(coverage.finished_cities(days, period), "city", "left_anti")
     merged = coverage.merge_fetched(days, rollup.daily_rollup(hourly, unfinished, period))
-    table.replace(merged, check=partial(require_valid, name=period.name, allow_empty=True))
-    dataset = table.read()
+    table.replace(_for_file(merged), check=lambda copy: require_valid(_from_file(copy), period.name, allow_empty=True))
+    dataset = _from_file(table.read())
     without_rows = cities.join(dataset.select("city").distinct(), "city", "left_anti")
     Table(spark, f"{table.path}_cities_without_rows").replace(without_rows)
     return dataset

@@ -25,12 +25,21 @@ def _publish(report: DataFrame, path: str) -> DataFrame:
     return published
 
 
-def check_drift(reference: DataFrame, current: DataFrame, output: str) -> DataFrame:
-    """Validate two daily datasets, compare them, and write the report as JSON."""
+def check_drift(
+    reference: DataFrame, current: DataFrame, output: str, classifier: Classifier | None = None
+) -> DataFrame:
+    """Validate two daily datasets, compare them, and write the report as JSON.
+
+    With a classifier, the drift of its recommendations is reported too, and counts for the verdict.
+    """
     datasets = {"reference": reference, "current": current}
     checks = (partial(require_valid, days, name, allow_empty=True) for name, days in datasets.items())
     concurrently(reference.sparkSession, checks)
-    return _publish(drift.drift_report(reference, current), f"{output}/drift_report")
+    statuses = []
+    if classifier:
+        shares = _publish(_share_drift(reference, current, classifier), f"{output}/prediction_drift_report")
+        statuses = [row.status for row in shares.collect()]
+    return _publish(drift.with_verdict(drift.input_drift(reference, current), statuses), f"{output}/drift_report")
 
 
 def check_live_drift(lines: DataFrame, days: DataFrame, output: str, calendar: Calendar = CALENDAR) -> DataFrame:
@@ -46,8 +55,11 @@ def check_live_drift(lines: DataFrame, days: DataFrame, output: str, calendar: C
     return _publish(live_drift.live_report(window, counts), f"{output}/live_drift_report")
 
 
+def _share_drift(reference: DataFrame, current: DataFrame, classifier: Classifier) -> DataFrame:
+    return drift.share_drift(classifier.score(drift.both_sides(reference, current)), F.col("is_reference"))
+
+
 def prediction_drift(reference: DataFrame, current: DataFrame, classifier: Classifier) -> DataFrame:
     """The drift of the recommended categories; ``overall_status`` also takes in that of the inputs."""
-    report = drift.share_drift(classifier.score(drift.both_sides(reference, current)), F.col("is_reference"))
-    inputs = [row.status for row in drift.drift_report(reference, current).select("status").collect()]
-    return report.withColumn("overall_status", drift.worst_status(F.array("status", *map(F.lit, inputs))))
+    statuses = [row.status for row in drift.input_drift(reference, current).select("status").collect()]
+    return drift.with_verdict(_share_drift(reference, current, classifier), statuses).drop("action")

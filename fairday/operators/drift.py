@@ -7,6 +7,7 @@ Both sides are reduced to counts per distinct value in one scan. The population
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +23,11 @@ from fairday.session import materialize
 ACTIONS = {"OK": "none", "WATCH": "observe", "ALERT": "retrain"}
 SIDES = ("reference", "current")
 SMALLEST_SHARE = 1e-6
+VALUES_PER_TASK = 1_000_000
+
+# A sketch of this size places a quantile within about 0.0002 of its rank.
+_SKETCH_SIZE = 16_384
+_SKETCH_STEPS = 1000
 
 
 @dataclass(frozen=True)
@@ -42,11 +48,6 @@ class DriftLimits:
 LIMITS = DriftLimits()
 
 
-def worst_status(statuses: Column) -> Column:
-    """The worst in an array of statuses."""
-    return F.try_element_at(F.array_intersect(F.lit(list(ACTIONS)), statuses), F.lit(-1))
-
-
 def value_counts(rows: DataFrame, is_reference: Column, keys: Keys = ()) -> DataFrame:
     """Per key, measure and value: how many ``reference`` and how many ``current`` rows have it."""
     values = F.posexplode(F.array(*MEASURES).cast("array<double>")).alias("measure_no", "value")
@@ -86,41 +87,45 @@ def _psi(cuts: Column) -> Column:
     return F.aggregate(terms, F.lit(0.0), lambda total, value: total + value)
 
 
-def _cuts(edges: int) -> Column:
-    """Aggregate: the distinct ``edges``, each with the rows of either side below it."""
+def _cuts(value: str, edges: Sequence[str]) -> Column:
+    """Aggregate: the distinct edges, each with the rows of either side whose ``value`` lies below it."""
     cuts = []
-    for i in range(edges):
-        below = ", ".join(f"sum(if(value < edges[{i}], {side}, 0)) AS {side}" for side in SIDES)
-        cuts.append(f"struct(max(edges[{i}]) AS edge, {below})")
+    for edge in edges:
+        below = ", ".join(f"sum(if({value} < {edge}, {side}, 0)) AS {side}" for side in SIDES)
+        cuts.append(f"struct(max({edge}) AS edge, {below})")
     return F.array_distinct(F.expr(f"array({', '.join(cuts)})"))
 
 
-def compare(counts: DataFrame, keys: Keys = (), limits: DriftLimits = LIMITS) -> DataFrame:
-    """PSI, KS, means and status per key and measure that has rows on both sides of ``counts``.
-
-    Running counts are taken in slices one unit wide, so even measures whose values never repeat
-    are not sorted in one task.
-    """
-    group = [*keys, "measure"]
-    counts = materialize(counts)
-    unit = F.floor(clip(F.col("value"), (-1000.0, 1000.0)))
-    running = running_totals(counts, group, unit, ["value"], {side: F.col(side) for side in SIDES})
+def _shapes(running: DataFrame, group: Keys, bins: int) -> DataFrame:
+    """KS and the reference's range and bin edges, from running counts; only groups that have both sides."""
     reference, current = (F.col(f"{side}_total").cast("double") for side in SIDES)
     # One division of whole numbers, so that a distance of exactly a fifth compares equal to 0.2.
-    distance = F.abs(F.col("reference_so_far") * current - F.col("current_so_far") * reference) / (reference * current)
+    gap = F.abs(F.col("reference_so_far") * current - F.col("current_so_far") * reference) / (reference * current)
     in_reference = F.when(F.col("reference") > 0, F.col("value"))
-    shapes = summarise(
+    return summarise(
         running.where((reference > 0) & (current > 0)),
         group,
-        ks=F.max(distance),
+        ks=F.max(gap),
         lowest=F.min(in_reference),
         highest=F.max(in_reference),
-        edges=F.array(*(_reference_quantile(step, limits.bins) for step in range(1, limits.bins))),
+        edges=F.array(*(_reference_quantile(step, bins) for step in range(1, bins))),
     )
+
+
+def compare(counts: DataFrame, keys: Keys = (), limits: DriftLimits = LIMITS) -> DataFrame:
+    """PSI, KS, means and status per key and measure that has rows on both sides of ``counts``.
+
+    If there are too many distinct values for one task, the running counts are taken in slices.
+    """
+    group = [*keys, "measure"]
+    counts = materialize(counts)
+    slices = F.floor(clip(F.col("value"), (-1000.0, 1000.0)) * 100)
+    fits = counts.groupBy(group).count().where(F.col("count") > VALUES_PER_TASK).isEmpty()
+    running = running_totals(counts, group, None if fits else slices, ["value"], {side: F.col(side) for side in SIDES})
     binned = summarise(
-        counts.join(shapes, group),
+        counts.join(_shapes(running, group, limits.bins), group),
         group,
-        cuts=_cuts(limits.bins - 1),
+        cuts=_cuts("value", [f"edges[{i}]" for i in range(limits.bins - 1)]),
         **{name: F.max(name) for name in ("ks", "lowest", "highest")},
         **{f"{side}_rows": F.sum(side) for side in SIDES},
         **{f"{side}_mean": F.sum(F.col("value") * F.col(side)) / F.sum(side) for side in SIDES},
@@ -140,10 +145,12 @@ def compare(counts: DataFrame, keys: Keys = (), limits: DriftLimits = LIMITS) ->
     return measured.withColumn("status", limits.status(F.col("psi"), F.col("ks")))
 
 
-def with_verdict(report: DataFrame) -> DataFrame:
-    """Add ``overall_status`` and ``action`` to a report of one row per measure."""
-    gathered = report.agg(F.collect_list(F.struct(*report.columns)).alias("measures"))
-    judged = gathered.select(F.inline("measures"), worst_status(F.col("measures.status")).alias("overall_status"))
+def with_verdict(report: DataFrame, other_statuses: Sequence[str] = ()) -> DataFrame:
+    """Add the worst of all statuses and its ``action`` to a report of one row per measure or category."""
+    gathered = report.agg(F.collect_list(F.struct(*report.columns)).alias("rows"))
+    statuses = F.concat("rows.status", F.array(*map(F.lit, other_statuses)))
+    worst = F.try_element_at(F.array_intersect(F.lit(list(ACTIONS)), statuses), F.lit(-1))
+    judged = gathered.select(F.inline("rows"), worst.alias("overall_status"))
     return judged.withColumn("action", lookup(F.col("overall_status"), ACTIONS))
 
 
@@ -153,10 +160,9 @@ def both_sides(reference: DataFrame, current: DataFrame) -> DataFrame:
     return old.unionByName(current.select(*MEASURES, F.lit(False).alias("is_reference")))
 
 
-def drift_report(reference: DataFrame, current: DataFrame, limits: DriftLimits = LIMITS) -> DataFrame:
-    """Compare two sets of days measure by measure, and say whether to retrain."""
-    counts = value_counts(both_sides(reference, current), F.col("is_reference"))
-    return with_verdict(compare(counts, limits=limits))
+def input_drift(reference: DataFrame, current: DataFrame, limits: DriftLimits = LIMITS) -> DataFrame:
+    """Compare two sets of days measure by measure."""
+    return compare(value_counts(both_sides(reference, current), F.col("is_reference")), limits=limits)
 
 
 def city_drift(days: DataFrame, is_reference: Column, limits: DriftLimits = LIMITS) -> DataFrame:
@@ -206,38 +212,40 @@ def share_drift(scored: DataFrame, is_reference: Column, limits: DriftLimits = L
 
 
 def sketched_drift(
-    rows: DataFrame, is_reference: Column, columns: Sequence[str], limits: DriftLimits = LIMITS, steps: int = 1000
+    rows: DataFrame, is_reference: Column, columns: Sequence[str], limits: DriftLimits = LIMITS
 ) -> DataFrame:
     """The drift check in fixed memory per task, however many distinct values there are.
 
-    A first scan sketches ``steps`` quantiles of either side, each to a tenth of a step. They give
-    the deciles, and KS to about ``2 / steps``. A second scan counts the rows in each bin exactly.
+    A first scan sketches a thousand quantiles of either side. They give the deciles, and KS to
+    within about 0.002. A second scan counts the rows in each bin exactly.
     """
-    levels = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(1, steps + 1))})")
-    sided = rows.select(is_reference.cast("bigint").alias("reference"), *columns)
-    values = sided.unpivot("reference", list(columns), "measure", "value").dropna(subset=["value"])
-    values = values.withColumn("current", 1 - F.col("reference"))
-    grids = {
-        f"{side}_grid": F.percentile_approx(F.when(F.col(side) == 1, F.col("value")), levels, 10 * steps)
-        for side in SIDES
+    side = F.when(is_reference, "reference").otherwise("current").alias("side")
+    levels = F.expr(f"array({', '.join(f'{step / _SKETCH_STEPS}D' for step in range(1, _SKETCH_STEPS + 1))})")
+    sketches = {
+        name: F.when(
+            F.count(name) > 0, F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double(name, _SKETCH_SIZE), levels)
+        )
+        for name in columns
     }
-    sketches = summarise(values, ["measure"], **grids).dropna()
-
-    def gap_at(point: Column) -> Column:
-        reference, current = (F.size(F.filter(grid, lambda value: value <= point)) for grid in grids)
-        return F.abs(reference - current) / steps
-
-    ks = F.array_max(F.transform(F.array_union(*grids), gap_at))
-    edges = [F.col("reference_grid")[step * steps // limits.bins - 1] for step in range(1, limits.bins)]
-    shapes = sketches.select("measure", ks.alias("ks"), F.array(*edges).alias("edges"))
-    binned = summarise(
-        # One row per column, so the broadcast is bounded by the caller's list.
-        values.join(F.broadcast(shapes), "measure"),
-        ["measure"],
-        **{f"{side}_rows": F.sum(side) for side in SIDES},
-        deciles=F.array(*(F.max(F.col("edges")[i]) for i in range(len(edges)))),
-        cuts=_cuts(len(edges)),
-        ks=F.max("ks"),
-    )
-    measured = binned.select("measure", "reference_rows", "current_rows", "deciles", _psi(F.col("cuts")).alias("psi"), "ks")
+    quantiles = {row.side: row.asDict() for row in summarise(rows, [side], **sketches).collect()}
+    counters, reports = {}, []
+    for name in columns:
+        reference, current = (quantiles.get(s, {}).get(name) or [0.0] * _SKETCH_STEPS for s in SIDES)
+        ranks = (np.searchsorted(grid, reference + current, side="right") for grid in (reference, current))
+        deciles = [reference[step * _SKETCH_STEPS // limits.bins - 1] for step in range(1, limits.bins)]
+        counters[f"{name}_cuts"] = _cuts(name, [f"{edge!r}D" for edge in deciles])
+        counters |= {f"{name}_{s}": F.expr(f"sum(if({name} IS NULL, 0, {s}))") for s in SIDES}
+        reports.append(
+            {
+                "measure": F.lit(name),
+                **{f"{s}_rows": F.col(f"{name}_{s}") for s in SIDES},
+                "deciles": F.lit(deciles),
+                "cuts": F.col(f"{name}_cuts"),
+                "ks": F.lit(int(np.abs(np.subtract(*ranks)).max()) / _SKETCH_STEPS),
+            }
+        )
+    sided = rows.withColumns({"reference": is_reference.cast("int"), "current": (~is_reference).cast("int")})
+    report = fan_out(summarise(sided, [], **counters), [], reports).where(F.least("reference_rows", "current_rows") > 0)
+    psi = _psi(F.col("cuts")).alias("psi")
+    measured = report.select("measure", "reference_rows", "current_rows", "deciles", psi, "ks")
     return measured.withColumn("status", limits.status(F.col("psi"), F.col("ks")))

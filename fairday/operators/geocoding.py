@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fairday.functions.geo import circle_box
 from fairday.functions.text import non_empty, trim_white_space
-from fairday.operators import nearest
+from fairday.operators.nearest import NearestJoin
 from fairday.operators.reshape import summarise
 from fairday.operators.schedules import has_point
 
@@ -77,7 +77,7 @@ def reverse_geocode(requests: DataFrame, places: DataFrame) -> DataFrame:
     address = F.concat_ws("", _first_text("province", "state"), _first_text("city", "town", "village", "county"))
     name = F.coalesce(F.when(~_is_primary(), non_empty(address)), non_empty(F.col("display_name")))
     areas = _areas(places).select("place_id", "provider", "latitude", "longitude", name.alias("area_name"))
-    found = nearest.candidates(for_each_provider(searches), areas, ["request_id", "turn"], ["provider"], limit=1)
+    found = NearestJoin(["request_id", "turn"], ["provider"], limit=1).candidates(for_each_provider(searches), areas)
     area = F.struct("distance_m", "place_id", "provider", "area_name")
     closest = summarise(
         found.where(F.col("distance_m") <= AREA_REACH_M),

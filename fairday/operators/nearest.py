@@ -1,29 +1,160 @@
-"""An exact nearest-neighbour join whose work per search stays small even in a crowded city.
+"""An exact nearest-neighbour join whose work per search stays bounded even in a crowded city.
 
 Searches meet places through an equi-join on grid cells. That alone would pair every search in a
-city centre with every place there. So a crowded cell is split into finer cells, again and again,
-and a search follows only those that can still hold one of its nearest places.
+city centre with every place there, so fuller cells are treated differently:
+
+* in a *busy* cell, tiles of searches pick their nearest places with array arithmetic;
+* a *crowded* cell is split into finer cells, again and again, and a search follows only those
+  that can still hold one of its nearest places.
 """
 
-from functools import reduce
+from collections.abc import Iterator
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fairday.functions.geo import EARTH_RADIUS_M, great_circle_m
 from fairday.functions.numeric import all_of
 from fairday.operators.ordering import top
 from fairday.operators.reshape import Keys, summarise
-from fairday.session import materialize
-
-# A cell with more places than this is split. The limit changes the work, never the result.
-CROWDED = 256
+from fairday.session import materialize, shuffle_width
 
 # Cell sides in degrees, from about 28 km down to about 10 cm. Powers of two nest exactly.
-_CELL_DEGREES = tuple(0.25 / 8**level for level in range(7))
+_CELL_DEGREES = tuple(0.25 / 4**level for level in range(10))
 _CELL = ("cell_y", "cell_x")
 _AXES = (("latitude", "lat_reach", "place_lat"), ("longitude", "lon_reach", "place_lon"))
 
+# Distances compare in whole metres, so a place this much farther than another can still tie with it.
+_TIE_M = 1.5
+_SEARCHES_PER_TILE = 2000
+_PAIRS_PER_STEP = 100_000
+
+
+@dataclass(frozen=True)
+class NearestJoin:
+    """Finds the ``limit`` nearest places of each search, among those that agree with it in ``on``.
+
+    A search is identified by ``search_key`` and ``on``. It has ``latitude`` and ``longitude``, and
+    half the sides of its box as ``lat_reach`` and ``lon_reach``. A place has ``place_id``,
+    ``latitude`` and ``longitude``. ``busy`` and ``crowded`` are the numbers of places above which
+    a cell counts as such; they change the work and never the result.
+    """
+
+    search_key: Keys
+    on: Keys
+    limit: int
+    busy: int = 128
+    crowded: int = 4096
+
+    def candidates(self, searches: DataFrame, places: DataFrame) -> DataFrame:
+        """Searches paired with places in their box, with ``distance_m`` in whole metres.
+
+        The pairs are sure to include each search's nearest, by distance and then ``place_id``.
+        """
+        places = places.withColumnsRenamed({centre: place for centre, _, place in _AXES})
+        places = places.withColumns(_cell_of_place(_CELL_DEGREES[0]))
+        visits = _visit_cells(searches, _CELL_DEGREES[0])
+        busy = self._cells_above(places, self.busy)
+        if busy.isEmpty():
+            pairs = visits.join(places, self._cell_key)
+        else:
+            pairs = visits.join(self._outside(places, busy), self._cell_key)
+            for leaf in self._leaves(self._inside(visits, busy), self._inside(places, busy)):
+                pairs = pairs.unionByName(self._shortlist(*leaf))
+        in_box = all_of(F.abs(F.col(place) - F.col(centre)) <= F.col(reach) for centre, reach, place in _AXES)
+        distance = great_circle_m(F.col("latitude"), F.col("longitude"), F.col("place_lat"), F.col("place_lon"))
+        return pairs.where(in_box).withColumn("distance_m", F.floor(distance)).drop(*_CELL)
+
+    @property
+    def _cell_key(self) -> list[str]:
+        return [*self.on, *_CELL]
+
+    def _cells_above(self, places: DataFrame, size: int) -> DataFrame:
+        return places.groupBy(self._cell_key).count().where(F.col("count") > size).select(self._cell_key)
+
+    def _inside(self, rows: DataFrame, cells: DataFrame) -> DataFrame:
+        return rows.join(cells, self._cell_key, "left_semi")
+
+    def _outside(self, rows: DataFrame, cells: DataFrame) -> DataFrame:
+        return rows.join(cells, self._cell_key, "left_anti")
+
+    def _leaves(self, visits: DataFrame, places: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """Level by level, the visits and places of the cells that need no further splitting."""
+        # No grid can separate places at the very same point, and only the first few of them can win.
+        places = top(places, [*self.on, "place_lat", "place_lon"], ["place_id"], self.limit, "_copy").drop("_copy")
+        parents = {f"parent_{cell}": F.col(cell) for cell in _CELL}
+        extents = {f"{place}_{end.__name__}": end(place) for _, _, place in _AXES for end in (F.min, F.max)}
+        for degrees in _CELL_DEGREES[1:]:
+            visits, places = materialize(visits), materialize(places)
+            crowded = self._cells_above(places, self.crowded)
+            if crowded.isEmpty():
+                break
+            yield self._outside(visits, crowded), self._outside(places, crowded)
+            finer = self._inside(places, crowded).withColumns(parents).withColumns(_cell_of_place(degrees))
+            cells = summarise(finer, [*self._cell_key, *parents], places=F.count("*"), **extents)
+            deeper = visits.withColumns(parents).drop(*_CELL).join(cells, [*self.on, *parents])
+            visits, places = self._promising(deeper).select(visits.columns), finer.drop(*parents)
+        yield visits, places
+
+    def _promising(self, visits: DataFrame) -> DataFrame:
+        """Keep the cells that are no farther away than ``limit`` places are known to be."""
+        touches, inside, middle, sides = [], [], [], []
+        for centre, reach, place in _AXES:
+            low, high, reach = F.col(f"{place}_min"), F.col(f"{place}_max"), F.col(reach)
+            touches.append((low - F.col(centre) <= reach) & (high - F.col(centre) >= -reach))
+            inside.append((low - F.col(centre) >= -reach) & (high - F.col(centre) <= reach))
+            middle.append((low + high) / 2)
+            sides.append(high - low)
+        distance = great_circle_m(F.col("latitude"), F.col("longitude"), *middle)
+        radius = EARTH_RADIUS_M * F.radians(F.hypot(*sides)) / 2
+        measured = visits.where(all_of(touches)).withColumns({"near": distance - radius, "far": distance + radius})
+        search = Window.partitionBy(*self.search_key, *self.on)
+        certain = F.sum(F.when(all_of(inside), F.col("places"))).over(search.orderBy("far"))
+        horizon = F.min(F.when(F.col("certain") >= self.limit, F.col("far"))).over(search)
+        bounded = measured.withColumn("certain", certain).withColumn("horizon", horizon)
+        return bounded.where(F.col("horizon").isNull() | (F.col("near") <= F.col("horizon") + _TIE_M))
+
+    def _shortlist(self, visits: DataFrame, places: DataFrame) -> DataFrame:
+        """Each visit with the nearest places of its cell. A cell with many visits is dealt into tiles."""
+        limit = self.limit
+        place_key = {name: f"place_{name}" for name in (*self._cell_key, "tile")}
+
+        def directions(latitudes: np.ndarray, longitudes: np.ndarray) -> np.ndarray:
+            north, east = np.radians(latitudes), np.radians(longitudes)
+            return np.array([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
+
+        def pick(searches: pa.Table, spots: pa.Table) -> pa.Table:
+            (lat, lat_reach), (lon, lon_reach) = ([searches[name].to_numpy() for name in axis[:2]] for axis in _AXES)
+            spot_lat, spot_lon = spots["place_lat"].to_numpy(), spots["place_lon"].to_numpy()
+            towards_spots, picked = directions(spot_lat, spot_lon), [np.empty((2, 0), int)]
+            steps = min(len(lat), -(-len(lat) * len(spot_lat) // _PAIRS_PER_STEP))
+            for rows in np.array_split(np.arange(len(lat)), steps) if steps else ():
+                in_box = np.abs(spot_lat - lat[rows, None]) <= lat_reach[rows, None]
+                in_box &= np.abs(spot_lon - lon[rows, None]) <= lon_reach[rows, None]
+                cosines = np.where(in_box, directions(lat[rows], lon[rows]).T @ towards_spots, -1.0)
+                last = -min(limit, len(spot_lat))
+                horizon = np.arccos(np.partition(cosines, last)[:, last].clip(-1, 1)) + _TIE_M / EARTH_RADIUS_M
+                row, spot = np.nonzero(in_box & (cosines >= np.cos(horizon)[:, None]))
+                picked.append(np.array([rows[row], spot]))
+            row, spot = np.hstack(picked)
+            left, right = searches.drop_columns("tile").take(row), spots.drop_columns(list(place_key.values())).take(spot)
+            return pa.table([*left.columns, *right.columns], [*left.column_names, *right.column_names])
+
+        tiles = summarise(visits, self._cell_key, tiles=F.ceil(F.count("*") / _SEARCHES_PER_TILE))
+        dealt = visits.join(tiles, self._cell_key).withColumn("tile", F.pmod(F.xxhash64(*self.search_key), "tiles"))
+        every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+        copied = places.join(tiles, self._cell_key).withColumn("tile", every_tile).withColumnsRenamed(place_key)
+        schema = StructType([*visits.schema, *places.drop(*self._cell_key).schema]).toNullable()
+        left, right = (
+            rows.drop("tiles").repartition(shuffle_width(rows.sparkSession), *key).groupBy(*key)
+            for rows, key in [(dealt, place_key), (copied, place_key.values())]
+        )
+        return left.cogroup(right).applyInArrow(pick, schema)
+
 
 def _cell_of_place(degrees: float) -> dict[str, Column]:
     return {cell: F.floor(F.col(place) / degrees) for cell, (_, _, place) in zip(_CELL, _AXES, strict=True)}
@@ -36,58 +167,3 @@ def _visit_cells(searches: DataFrame, degrees: float) -> DataFrame:
         ends = [F.floor((F.col(centre) + side * (F.col(reach) + 1e-9)) / degrees) for side in (-1, 1)]
         searches = searches.withColumn(cell, F.explode(F.sequence(*ends)))
     return searches
-
-
-def _promising(visits: DataFrame, search_key: Keys, limit: int) -> DataFrame:
-    """Keep the cells that are not farther away than ``limit`` places are known to be."""
-    touches, inside = [], []
-    for centre, reach, place in _AXES:
-        low, high = F.col(f"{place}_min") - F.col(centre), F.col(f"{place}_max") - F.col(centre)
-        touches.append((low <= F.col(reach)) & (high >= -F.col(reach)))
-        inside.append((low >= -F.col(reach)) & (high <= F.col(reach)))
-    middle = [(F.col(f"{place}_min") + F.col(f"{place}_max")) / 2 for _, _, place in _AXES]
-    sides = [F.col(f"{place}_max") - F.col(f"{place}_min") for _, _, place in _AXES]
-    distance = great_circle_m(F.col("latitude"), F.col("longitude"), *middle)
-    radius = EARTH_RADIUS_M * F.radians(F.hypot(*sides)) / 2
-    measured = visits.where(all_of(touches)).withColumns({"near": distance - radius, "far": distance + radius})
-    search = Window.partitionBy(*search_key)
-    certain = F.sum(F.when(all_of(inside), F.col("places"))).over(search.orderBy("far"))
-    horizon = F.min(F.when(F.col("certain") >= limit, F.col("far"))).over(search)
-    bounded = measured.withColumn("certain", certain).withColumn("horizon", horizon)
-    # Distances compare in whole metres, so a place just beyond the horizon can still tie.
-    return bounded.where(F.col("horizon").isNull() | (F.col("near") <= F.col("horizon") + 1))
-
-
-def candidates(searches: DataFrame, places: DataFrame, search_key: Keys, on: Keys, limit: int, crowded: int = CROWDED) -> DataFrame:
-    """Searches paired with places in their box, sure to include each search's ``limit`` nearest.
-
-    ``searches`` has ``latitude`` and ``longitude``, and half its box's sides as ``lat_reach`` and
-    ``lon_reach``; ``search_key`` together with ``on`` identifies a row. ``places`` has ``place_id``,
-    ``latitude`` and ``longitude``. A pair agrees in the columns ``on``. The result adds
-    ``distance_m`` in whole metres; nearest means by that, and then by ``place_id``.
-    """
-    cell_key = [*on, *_CELL]
-    places = places.withColumnsRenamed({centre: place for centre, _, place in _AXES})
-    places = places.withColumns(_cell_of_place(_CELL_DEGREES[0]))
-    visits = _visit_cells(searches, _CELL_DEGREES[0])
-    pairs = []
-    for degrees in _CELL_DEGREES[1:]:
-        full = places.groupBy(cell_key).count().where(F.col("count") > crowded).select(cell_key)
-        if full.isEmpty():
-            break
-        pairs.append(visits.join(places.join(full, cell_key, "left_anti"), cell_key))
-        places = places.join(full, cell_key, "left_semi")
-        if len(pairs) == 1:
-            # No grid can separate places at the very same point, and only the first few can win.
-            places = top(places, [*on, "place_lat", "place_lon"], ["place_id"], limit, "_copy").drop("_copy")
-        parents = {f"parent_{cell}": F.col(cell) for cell in _CELL}
-        places = materialize(places.withColumns(parents).withColumns(_cell_of_place(degrees)))
-        extents = {f"{place}_{end.__name__}": end(place) for _, _, place in _AXES for end in (F.min, F.max)}
-        finer = summarise(places, [*cell_key, *parents], places=F.count("*"), **extents)
-        deeper = visits.withColumns(parents).drop(*_CELL).join(finer, [*on, *parents])
-        visits = materialize(_promising(deeper, [*search_key, *on], limit).select(visits.columns))
-        places = places.drop(*parents)
-    pairs.append(visits.join(places, cell_key))
-    in_box = all_of(F.abs(F.col(place) - F.col(centre)) <= F.col(reach) for centre, reach, place in _AXES)
-    distance = great_circle_m(F.col("latitude"), F.col("longitude"), F.col("place_lat"), F.col("place_lon"))
-    return reduce(DataFrame.unionByName, pairs).where(in_box).withColumn("distance_m", F.floor(distance)).drop(*_CELL)

@@ -37,14 +37,21 @@ def numbered(rows: DataFrame, keys: Keys, order: Order, name: str) -> DataFrame:
 
 
 def running_totals(
-    rows: DataFrame, keys: Keys, slice_of: Column, order: Order, amounts: Mapping[str, Column]
+    rows: DataFrame, keys: Keys, slice_of: Column | None, order: Order, amounts: Mapping[str, Column]
 ) -> DataFrame:
     """For each amount, add ``<name>_so_far`` (this row included) and its key's ``<name>_total``.
 
     ``slice_of`` must never fall along ``order``, and should cut a key into a bounded number of slices.
+    It may be None where every key is known to fit into one task.
     """
-    sliced = rows.withColumn("_slice", slice_of)
     whole = Window.partitionBy(*keys)
+    if slice_of is None:
+        frames = {"so_far": 0, "total": Window.unboundedFollowing}
+        frames = {end: whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, row) for end, row in frames.items()}
+        return rows.withColumns(
+            {f"{name}_{end}": F.sum(amount).over(frames[end]) for name, amount in amounts.items() for end in frames}
+        )
+    sliced = rows.withColumn("_slice", slice_of)
     inside = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     carried, results = {}, {}
     for name, amount in amounts.items():

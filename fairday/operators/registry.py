@@ -48,11 +48,12 @@ def with_versions(runs: DataFrame, registry: DataFrame | None = None) -> DataFra
 
 def listing(registry: DataFrame) -> DataFrame:
     """Every recorded run with its version and whether it is its model's latest."""
-    return registry.join(_last_versions(registry), "model_name").select(
+    latest = _last_versions(registry).withColumn("version_no", F.col("last_version_no"))
+    return registry.join(latest, ["model_name", "version_no"], "left").select(
         "run_id",
         "model_name",
         version_name(F.col("version_no")).alias("version"),
-        (F.col("version_no") == F.col("last_version_no")).alias("is_latest"),
+        F.col("last_version_no").isNotNull().alias("is_latest"),
         "artifact",
         "created_at",
         "git_sha",

@@ -112,12 +112,15 @@ def judge_days(slots: DataFrame, daytime: Daytime = DAYTIME) -> DataFrame:
     return days.withColumn("reason", reason)
 
 
-def fetched_days(hourly: DataFrame, cities: DataFrame, daytime: Daytime = DAYTIME) -> DataFrame:
-    """Every fetched day, judged. A city that is not listed makes all its days unusable."""
-    days = judge_days(hour_slots(hourly, daytime), daytime)
+def fetched_days(hourly: DataFrame, daytime: Daytime = DAYTIME) -> DataFrame:
+    return judge_days(hour_slots(hourly, daytime), daytime)
+
+
+def flag_unlisted(fetched: DataFrame, cities: DataFrame) -> DataFrame:
+    """A city that is not listed makes all its days unusable."""
     listed = cities.select("city", F.lit(True).alias("listed"))
     reason = F.when(F.col("listed"), F.col("reason")).otherwise("unknown_city")
-    return days.join(listed, "city", "left").withColumn("reason", reason).select(days.columns)
+    return fetched.join(listed, "city", "left").withColumn("reason", reason).select(fetched.columns)
 
 
 def usable_days(fetched: DataFrame) -> DataFrame:
@@ -131,10 +134,17 @@ def newest_fetch(days: DataFrame) -> DataFrame:
     return keep_last(days, DAY_KEY, ["fetch_id"])
 
 
+def listed_days(fetched: DataFrame, cities: DataFrame) -> DataFrame:
+    """The newest usable version of each day of the listed cities.
+
+    The list is joined last, when a city that was fetched over and over is down to one row per date.
+    """
+    return newest_fetch(usable_days(fetched)).join(cities, "city", "left_semi").drop("fetch_id")
+
+
 def daily_rollup(hourly: DataFrame, cities: DataFrame, period: Period, daytime: Daytime = DAYTIME) -> DataFrame:
-    """The newest usable version of each day of the listed cities within a period."""
-    readings = hours_within(hourly, period).where(daytime.covers())
-    return newest_fetch(usable_days(fetched_days(readings, cities, daytime))).drop("fetch_id")
+    """The daily dataset of a period, straight from the hourly readings."""
+    return listed_days(fetched_days(hours_within(hourly, period).where(daytime.covers()), daytime), cities)
 
 
 def dropped_days(fetched: DataFrame) -> DataFrame:

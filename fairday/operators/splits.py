@@ -11,6 +11,7 @@ from fairday.config import DAY_KEY, SEED
 from fairday.functions import draws
 from fairday.operators.ordering import running_totals
 from fairday.operators.reshape import Keys
+from fairday.session import shuffle_width
 
 
 @dataclass(frozen=True)
@@ -23,18 +24,14 @@ class Split:
 SPLIT = Split()
 
 
-def _slice_bits(rows: DataFrame) -> int:
-    """Hash bits that give every shuffle partition several slices. No result depends on their number."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 2
-
-
 def stratified_split(days: DataFrame, strata: Keys, split: Split = SPLIT) -> DataFrame:
     """Add ``side`` and, on the train side, ``fold``; within each stratum their sizes are exact to one row.
 
     A stratum is put in the order of a hash of each day's key, and dealt out like cards.
     """
     keyed = days.withColumn("_draw", draws.random_key("split", split.seed, *DAY_KEY))
-    hash_range = F.shiftright("_draw", 64 - _slice_bits(days))
+    # The leading bits give every shuffle partition several slices. No result depends on how many.
+    hash_range = F.shiftright("_draw", 62 - shuffle_width(days.sparkSession).bit_length())
     dealt = running_totals(keyed, strata, hash_range, ["_draw", *DAY_KEY], {"cards": F.lit(1)})
     numerator, denominator = split.test_share.as_integer_ratio()
     is_test = F.col("cards_so_far") * numerator % denominator < numerator

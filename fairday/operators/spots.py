@@ -11,12 +11,12 @@ from fairday.config import CATEGORIES
 from fairday.functions.geo import search_box
 from fairday.functions.numeric import lookup
 from fairday.functions.text import non_empty
-from fairday.operators import nearest
 from fairday.operators.geocoding import PROVIDERS, for_each_provider, locate, provider_rank
+from fairday.operators.nearest import NearestJoin
 from fairday.operators.ordering import top
-from fairday.operators.reshape import Keys, record, summarise
+from fairday.operators.reshape import Keys, computed_once, record, summarise
 from fairday.operators.schedules import PLAN_RULES, PlanRules, has_point, schedule, slot_times
-from fairday.session import materialize
+from fairday.session import broadcast_if_small, materialize
 
 # The kinds of place that suit each kind of slot, best first.
 KEYWORDS = {
@@ -60,10 +60,10 @@ def _link(keyword: Column) -> Column:
 def _search(searches: DataFrame, spots: DataFrame, search_key: Keys, on: str, limit: int) -> DataFrame:
     """The nearest spots within each search's ``radius_m`` box, from the first provider that has any."""
     boxed = for_each_provider(searches.withColumns(search_box(F.col("latitude"), F.col("radius_m"))))
-    found = nearest.candidates(boxed, spots, search_key, [on, "provider"], limit).withColumn("choice", provider_rank())
+    found = NearestJoin(search_key, [on, "provider"], limit).candidates(boxed, spots)
     order = ["choice", "distance_m", "place_id"]
     source = F.first("provider").over(Window.partitionBy(*search_key).orderBy(*order))
-    best = top(found, search_key, order, limit).withColumn("spot_source", source)
+    best = top(found.withColumn("choice", provider_rank()), search_key, order, limit).withColumn("spot_source", source)
     return best.where(F.col("provider") == F.col("spot_source"))
 
 
@@ -88,10 +88,11 @@ def _spots_by_wish(wishes: DataFrame, spots: DataFrame) -> DataFrame:
     Names are cut into their substrings, so that containment becomes an equi-join and no wish is
     ever tried against every name.
     """
-    texts = wishes.select("wish").distinct()
+    texts = broadcast_if_small(materialize(wishes.select("wish").distinct()), F.octet_length("wish") + 100)
     by_kind = spots.join(texts, F.col("kind") == F.col("wish"))
     name, size = F.col("spot_name"), F.col("size")
-    sized = spots.withColumn("size", F.explode(F.sequence(F.lit(1), F.least(F.length(name), F.lit(_KEY_CHARACTERS)))))
+    sizes = F.sequence(F.lit(1), F.least(F.length(name), F.lit(_KEY_CHARACTERS)))
+    sized = computed_once(spots).withColumn("size", F.explode(sizes))
     pieces = sized.withColumn("start", F.explode(F.sequence(F.lit(1), F.length(name) - size + 1)))
     paired = pieces.join(texts, F.substr(name, "start", size) == F.left("wish", F.lit(_KEY_CHARACTERS)))
     # A spot counts once: at the first place where its name holds the whole wish, unless its kind matched.

@@ -23,8 +23,8 @@ def resume_dataset_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def dropped_day_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The fetched days that the roll-up cannot use, why, and whether another fetch makes up for them."""
-    fetched = rollup.fetched_days(*read_tables(spark, folder, "hourly_weather", "cities"))
-    return rollup.dropped_days(materialize(fetched))
+    hourly, cities = read_tables(spark, folder, "hourly_weather", "cities")
+    return rollup.dropped_days(materialize(rollup.flag_unlisted(rollup.fetched_days(hourly), cities)))
 
 
 def fetch_chunk_plan(spark: SparkSession, folder: str) -> DataFrame:

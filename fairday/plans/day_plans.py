@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairday.jobs import planning
 from fairday.operators import geocoding, schedules, spots
-from fairday.session import new_run_folder
+from fairday.session import new_run_folder, spread
 from fairday.sources.tables import read_table, read_tables
 
 
 def _checked(spark: SparkSession, folder: str) -> DataFrame:
-    return schedules.check_requests(read_table(spark, folder, "plan_requests"))
+    return schedules.check_requests(spread(read_table(spark, folder, "plan_requests"), "request_id"))
 
 
 def _requests_and_places(spark: SparkSession, folder: str) -> list[DataFrame]:
@@ -18,7 +18,8 @@ def _requests_and_places(spark: SparkSession, folder: str) -> list[DataFrame]:
 
 def check_plan_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Each plan request with its defaults applied, or the reason why it cannot be planned."""
-    return _checked(spark, folder).select("request_id", "status", "start_minute", "end_minute", "radius_m", "located_by")
+    checked = schedules.check_requests(read_table(spark, folder, "plan_requests"))
+    return checked.select("request_id", "status", "start_minute", "end_minute", "radius_m", "located_by")
 
 
 def geocode_areas(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,4 +61,5 @@ def plan_spot_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_day_plans(spark: SparkSession, folder: str) -> DataFrame:
     """Turn every request into a timed itinerary of real spots, and store the plans for sharing."""
-    return planning.build_plans(*_requests_and_places(spark, folder), new_run_folder(spark, "plans"))
+    requests, places = _requests_and_places(spark, folder)
+    return planning.build_plans(spread(requests, "request_id"), places, new_run_folder(spark, "plans"))

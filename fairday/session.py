@@ -9,10 +9,12 @@ from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 16
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -58,6 +60,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def broadcast_if_small(side: DataFrame, row_bytes: Column) -> DataFrame:
+    """Mark a join side for broadcasting if its measured size allows that, and else for a shuffle.
+
+    For joins where Spark's own estimates mislead it: they overlook how many rows an explode makes.
+    """
+    size = side.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(side) if size <= MAX_BROADCAST_BYTES else side.hint("merge")
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """Partitions for a shuffle whose rows are small but mean much work, which sizing by bytes would miss."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def spread(scan: DataFrame, *columns: str) -> DataFrame:
     """Hash a scan over all cores if it has fewer splits than that. A large one is left as it lies."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -64,6 +64,14 @@ class CommitFolder:
     def exists(self) -> bool:
         return self.newest() is not None
 
+    def obsolete_paths(self) -> list[str]:
+        """Superseded and unfinished sub-folders. They can be deleted while no job uses the folder."""
+        newest = self.newest()
+        # A stream that is restarted may have to see the table as it was before its newest commit.
+        needed = {commit.path for commit in (*self.commits(), *self.commits(newest.number if newest else None))}
+        paths = (f"{self.path}/{name}" for name in self._folder.names() if _NAME.fullmatch(name))
+        return [path for path in paths if path not in needed]
+
     def next_number(self) -> int:
         newest = self.newest()
         return newest.number + 1 if newest else 0

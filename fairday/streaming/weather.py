@@ -2,12 +2,12 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairday.config import DAY_KEY, MEASURES
 from fairday.operators import features, rollup
-from fairday.operators.reshape import keep_last
+from fairday.operators.reshape import keep_last, summarise
 from fairday.session import cached, concurrently
 from fairday.sources.commits import KeyedTable
 from fairday.streaming.base import StreamJob, within_span_of
@@ -57,18 +57,16 @@ class LatestFeatures(StreamJob):
         self._features = KeyedTable(spark, f"{output}/features", self._current)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        days = batch.select(*DAY_KEY, *MEASURES, F.lit(0).cast("bigint").alias("days_seen"))
-        if batch_id > 0:
-            changed = self._features.changes.read(before=batch_id).join(batch.select("city").distinct(), "city", "left_semi")
-            days = days.unionByName(self._current(changed).select("city", F.inline("newest"), "days_seen"))
-        city = Window.partitionBy("city")
-        seen = F.max("days_seen").over(city) + F.count_if(F.col("days_seen") == 0).over(city)
-        history = features.newest_history(
-            features.newest_days(days.withColumn("days_seen", seen)),
-            days_seen=F.max("days_seen"),
-            newest=F.collect_list(F.struct("obs_date", *MEASURES)),
-        )
-        self._features.upsert(features.with_inputs(history), batch_id)
+        days = batch.select(*DAY_KEY, *MEASURES)
+        with cached(summarise(batch, ["city"], days_seen=F.count("*"))) as counts:
+            if batch_id > 0:
+                stored = self._features.changes.read(before=batch_id).select("city", "days_seen", "newest")
+                changed = self._current(stored.join(counts, "city", "left_semi"))
+                days = days.unionByName(changed.select("city", F.inline("newest")))
+                counts = summarise(counts.unionByName(changed.drop("newest")), ["city"], days_seen=F.sum("days_seen"))
+            newest = F.collect_list(F.struct("obs_date", *MEASURES))
+            history = features.newest_history(features.newest_days(days), newest=newest)
+            self._features.upsert(features.with_inputs(history).join(counts, "city"), batch_id)
 
     def result(self) -> DataFrame:
         return self._features.read().select("city", "days_seen", "obs_date", "ready", *features.WEATHER_INPUTS)
