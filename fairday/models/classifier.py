@@ -138,7 +138,7 @@ def fit(family: str, data: TrainingSet, settings: ClassifierSettings) -> Classif
         "logistic": lambda: LogisticRegression(**data.columns(), family="multinomial", regParam=1 / data.days, tol=1e-4),
         "tree": lambda: DecisionTreeClassifier(**data.tree_settings(settings.tree_depth, leaf_days=20)),
         "forest": lambda: RandomForestClassifier(
-            **data.tree_settings(settings.forest_depth, leaf_days=5), numTrees=settings.forest_trees, cacheNodeIds=True
+            **data.forest_settings(settings.forest_trees, settings.forest_depth, leaf_days=5)
         ),
     }
     return Classifier(family, settings.grid, [estimators[family]().fit(data.cells)])

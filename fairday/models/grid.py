@@ -61,4 +61,12 @@ class TrainingSet:
     def tree_settings(self, depth: int, leaf_days: int) -> dict:
         """Settings for any tree learner; the smallest leaf counts days and not cells."""
         leaf_share = min((leaf_days - 0.5) / self.days, 0.49)
-        return {**self.columns(), "maxDepth": depth, "minWeightFractionPerNode": leaf_share, "maxBins": 128, "seed": SEED}
+        limits = {"maxDepth": depth, "minWeightFractionPerNode": leaf_share, "maxBins": 128}
+        return {**self.columns(), **limits, "seed": SEED}
+
+    def forest_settings(self, trees: int, depth: int, leaf_days: int) -> dict:
+        """The trees differ by their random choice of measures at each split, and not by bagging.
+
+        MLlib's bagging would leave out whole cells, while resampling days hardly changes their weights.
+        """
+        return {**self.tree_settings(depth, leaf_days), "numTrees": trees, "bootstrap": False, "cacheNodeIds": True}

@@ -21,7 +21,7 @@ WITH hours AS (
     SELECT fetch_id, city, obs_date,
            max(mean) FILTER (reading = 'temperature') / 10 AS temperature,
            max(mean) FILTER (reading = 'wind_speed') / 10 AS wind_speed,
-           max(mean) FILTER (reading = 'humidity')::INT AS humidity
+           max(mean) FILTER (reading = 'humidity') AS humidity
     FROM half_even GROUP BY ALL
 )
 SELECT *,
