@@ -65,8 +65,4 @@ class TrainingSet:
         return {**self.columns(), **limits, "seed": SEED}
 
     def forest_settings(self, trees: int, depth: int, leaf_days: int) -> dict:
-        """The trees differ by their random choice of measures at each split, and not by bagging.
-
-        MLlib's bagging would leave out whole cells, while resampling days hardly changes their weights.
-        """
-        return {**self.tree_settings(depth, leaf_days), "numTrees": trees, "bootstrap": False, "cacheNodeIds": True}
+        return {**self.tree_settings(depth, leaf_days), "numTrees": trees, "cacheNodeIds": True}
