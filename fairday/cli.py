@@ -87,6 +87,7 @@ _COMMON: Sequence[Option] = (
     ("--rows", {"type": int, "default": 20, "help": "rows of the result to print"}),
 )
 _FILES: Option = ("--files", {"nargs": "+", "help": "read these text files and not the table"})
+_CITIES: Option = ("--cities", {"nargs": "+", "help": "only these listed cities"})
 _DAYS: Option = ("--days", {"nargs": "+", "help": "read these daily datasets and not daily_weather"})
 
 
@@ -200,22 +201,25 @@ def answer_requests(run: Run) -> DataFrame:
 
 
 def _forecast_inputs(run: Run) -> tuple:
-    return run.table("hourly_weather"), run.table("cities"), run.store, run.output, run.calendar
+    cities = run.table("cities")
+    if run.options.cities:
+        cities = forecasting.choose_cities(cities, run.options.cities)
+    return run.table("hourly_weather"), cities, run.store, run.output, run.calendar
 
 
-@_command()
+@_command(_CITIES)
 def forecast_tomorrow(run: Run) -> DataFrame:
     """Forecast every city's next day."""
     return forecasting.forecast_tomorrow(*_forecast_inputs(run))
 
 
-@_command(("--ahead", {"type": int, "choices": range(1, MAX_DAYS_AHEAD + 1), "default": MAX_DAYS_AHEAD}))
+@_command(_CITIES, ("--ahead", {"type": int, "choices": range(1, MAX_DAYS_AHEAD + 1), "default": MAX_DAYS_AHEAD}))
 def forecast_week(run: Run) -> DataFrame:
     """Forecast every city's next days."""
     return forecasting.forecast_week(*_forecast_inputs(run), run.options.ahead)
 
 
-@_command()
+@_command(_CITIES)
 def rank_cities(run: Run) -> DataFrame:
     """Rank the cities by tomorrow's comfort."""
     ranking = forecasting.rank_cities(*_forecast_inputs(run))
@@ -287,7 +291,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         options.function(Run(build_session(options.master), options)).show(options.rows, truncate=False)
-    except (InvalidDatasetError, FeatureMismatchError, FileNotFoundError) as error:
+    except (InvalidDatasetError, FeatureMismatchError, forecasting.UnknownCityError, FileNotFoundError) as error:
         print(f"fairday: {error}", file=sys.stderr)
         return 1
     return 0

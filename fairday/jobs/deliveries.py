@@ -42,5 +42,7 @@ def upsert_files(lines: DataFrame, stored: DataFrame, output: str) -> DataFrame:
     with cached(rows.select("file_id", "line_no", *DAY_KEY, *MEASURES, first_fault().alias("reason"))) as judged:
         valid = F.col("reason").isNull()
         merged = merge_delivered(days.read() if days.exists() else stored, judged.where(valid))
-        concurrently(spark, [lambda: days.replace(merged), lambda: quarantine.append_unseen(judged.where(~valid), "file_id")])
+        concurrently(
+            spark, [lambda: days.replace(merged), lambda: quarantine.append_unseen(judged.where(~valid), "file_id")]
+        )
     return days.read()

@@ -1,5 +1,6 @@
 """Forecasts for all listed cities at once, from their newest fetched hours."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,6 +22,19 @@ from fairday.sources.commits import Table
 _WEATHER_COLUMNS = tuple(f"{measure}{part}" for measure in MEASURES for part in ("", "_low", "_high"))
 
 
+class UnknownCityError(ValueError):
+    """A forecast was asked for a city that is not listed."""
+
+
+def choose_cities(cities: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The named ones among the listed cities."""
+    chosen = cities.where(F.col("city").isin(*names))
+    unknown = set(names) - {row.city for row in chosen.select("city").collect()}
+    if unknown:
+        raise UnknownCityError(f"These cities are not listed: {', '.join(sorted(unknown))}")
+    return chosen
+
+
 @dataclass(frozen=True)
 class Outlook:
     """The forecast ``days`` of the cities that have enough recent data, and why the others ``failed``."""
@@ -51,13 +65,19 @@ def _recent_inputs(hourly: DataFrame, cities: DataFrame, calendar: Calendar) ->
     return materialize(listed.select("city", "list_no", status.alias("status"), "obs_date", *features.INPUT_COLUMNS))
 
 
-def outlook(hourly: DataFrame, cities: DataFrame, store: ModelStore, days_ahead: int, calendar: Calendar = CALENDAR) -> Outlook:
+def outlook(
+    hourly: DataFrame, cities: DataFrame, store: ModelStore, days_ahead: int, calendar: Calendar = CALENDAR
+) -> Outlook:
     """Forecast, bound and score each of the next days. A city without data does not stop the others."""
     if not 1 <= days_ahead <= MAX_DAYS_AHEAD:
         raise ValueError(f"A forecast reaches 1 to {MAX_DAYS_AHEAD} days ahead, not {days_ahead}")
     inputs, saved, recommender = concurrently(
         store.spark,
-        [partial(_recent_inputs, hourly, cities, calendar), partial(store.load, Forecaster), partial(Recommender.load, store)],
+        [
+            partial(_recent_inputs, hourly, cities, calendar),
+            partial(store.load, Forecaster),
+            partial(Recommender.load, store),
+        ],
     )
     saved.require_features(inputs.columns)
     ready = F.col("status") == "ok"
@@ -73,7 +93,9 @@ def outlook(hourly: DataFrame, cities: DataFrame, store: ModelStore, days_ahead:
     return Outlook(materialize(days), inputs.where(~ready).select("city", "status"))
 
 
-def forecast_tomorrow(hourly: DataFrame, cities: DataFrame, store: ModelStore, output: str, calendar: Calendar = CALENDAR) -> DataFrame:
+def forecast_tomorrow(
+    hourly: DataFrame, cities: DataFrame, store: ModelStore, output: str, calendar: Calendar = CALENDAR
+) -> DataFrame:
     """Each listed city's next day with intervals and a recommendation, or the reason why there is none."""
     result = outlook(hourly, cities, store, 1, calendar)
     answer = ["category", "confidence", "predicted_score"]
@@ -100,12 +122,16 @@ def forecast_week(
 ) -> DataFrame:
     """The coming days of each city that can be forecast, with intervals that widen day by day."""
     result = outlook(hourly, cities, store, days_ahead, calendar)
-    rows = result.days.select("city", "day_no", "base_date", "target_date", *_WEATHER_COLUMNS, "category", "predicted_score")
+    rows = result.days.select(
+        "city", "day_no", "base_date", "target_date", *_WEATHER_COLUMNS, "category", "predicted_score"
+    )
     record = log_line(F.current_timestamp(), "week", city=F.col("city"), days=F.lit(days_ahead))
     return result.deliver(rows, output, "week", rows.where(F.col("day_no") == 1).select(record))
 
 
-def rank_cities(hourly: DataFrame, cities: DataFrame, store: ModelStore, output: str, calendar: Calendar = CALENDAR) -> DataFrame:
+def rank_cities(
+    hourly: DataFrame, cities: DataFrame, store: ModelStore, output: str, calendar: Calendar = CALENDAR
+) -> DataFrame:
     """The cities by tomorrow's comfort, best first, followed by those that cannot be forecast."""
     result = outlook(hourly, cities, store, 1, calendar)
     ranked = numbered(result.days, ["status"], [F.desc_nulls_last("predicted_score"), "list_no", "city"], "rank_no")

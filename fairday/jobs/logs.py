@@ -14,7 +14,9 @@ def ingest_prediction_log(lines: DataFrame, output: str) -> DataFrame:
     new_lines = quarantine.unseen(entries.unseen(lines, "line_id"), "line_id")
     with cached(prediction_log.parse(new_lines)) as parsed:
         readable = parsed.where("is_entry").select(*prediction_log.ENTRY_COLUMNS)
-        concurrently(spark, [lambda: entries.append(readable), lambda: quarantine.append(prediction_log.broken(parsed))])
+        concurrently(
+            spark, [lambda: entries.append(readable), lambda: quarantine.append(prediction_log.broken(parsed))]
+        )
     return entries.read()
 
 

@@ -43,7 +43,9 @@ def build_plans(requests: DataFrame, places: DataFrame, output: str, id_secret:
             lambda: Table(spark, f"{output}/unplaced_wishes").append_unseen(unplaced, "request_id"),
         ],
     )
-    named = itineraries.join(point_names.select("request_id", F.col("area_name").alias("point_name")), "request_id", "left")
+    named = itineraries.join(
+        point_names.select("request_id", F.col("area_name").alias("point_name")), "request_id", "left"
+    )
     store.append(
         named.select(
             _plan_id(id_secret).alias("id"),

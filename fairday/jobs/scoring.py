@@ -1,5 +1,7 @@
 """Scoring stored days and prediction requests with the saved models."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,37 +24,37 @@ def score_days(days: DataFrame, store: ModelStore, output: str) -> DataFrame:
 def answer_requests(requests: DataFrame, store: ModelStore, output: str) -> DataFrame:
     """Answer and log the requests that have no answer yet, and return all answers.
 
-    Invalid requests go to ``rejected_requests``. The answers are committed last, and the log under
-    the same number, so a run that stops in between logs nothing twice when it is repeated.
+    Invalid requests go to ``rejected_requests``.
     """
     spark, recommender = requests.sparkSession, Recommender.load(store)
     answers, rejected = Table(spark, f"{output}/answers"), Table(spark, f"{output}/rejected_requests")
-    log = Table(spark, f"{output}/request_log", "text")
     new = answers.unseen(requests, "request_id")
     with cached(predict_requests.clean_requests(new, recommender.training_ranges)) as cleaned:
         accepted = F.col("error").isNull()
         answered = recommender.answer(cleaned.where(accepted))
         refusals = cleaned.where(~accepted).select("request_id", "received_at", "path", "error")
         concurrently(
-            spark,
-            [
-                lambda: rejected.append_unseen(refusals, "request_id"),
-                lambda: log.append(predict_requests.log_records(answered), answers.next_number()),
-            ],
-        )
-        answers.append(
-            answered.select(
-                "request_id",
-                "day_index",
-                *MEASURES,
-                (F.array_size("clipped") + F.array_size("outside_training")).alias("warning_count"),
-                "probabilities",
-                "category",
-                "confidence",
-                "predicted_score",
-                "weather_type",
-                "weather_type_name",
-                "model_versions",
-            )
+            spark, [partial(answers.append, answered), partial(rejected.append_unseen, refusals, "request_id")]
         )
-    return answers.read()
+    log_answers(answers, f"{output}/request_log")
+    return answers.read().select(
+        "request_id",
+        "day_index",
+        *MEASURES,
+        (F.array_size("clipped") + F.array_size("outside_training")).alias("warning_count"),
+        "probabilities",
+        "category",
+        "confidence",
+        "predicted_score",
+        "weather_type",
+        "weather_type_name",
+        "model_versions",
+    )
+
+
+def log_answers(answers: Table, path: str) -> None:
+    """Bring a JSON Lines log up to the committed answers. Wherever a run stopped, each is logged once."""
+    log = Table(answers.spark, path, "text")
+    first, last = log.next_number(), answers.newest().number
+    if first <= last:
+        log.append(predict_requests.log_records(answers.read(since=first)), last)

@@ -16,6 +16,7 @@ from fairday.config import CALENDAR, DAY_KEY, MEASURES, TRAINING, Calendar
 from fairday.jobs.publishing import Trained, publish
 from fairday.models import classifier, forecast_checks, forecaster, regressor, weather_types
 from fairday.models.classifier import CalibrationTrial, Classifier, ClassifierSettings
+from fairday.models.clustering import TYPE_COUNTS, Clustering, chosen
 from fairday.models.forecaster import Forecaster
 from fairday.models.regressor import Regressor, RegressorSettings
 from fairday.models.store import ModelStore, Storable
@@ -45,7 +46,10 @@ SETTINGS = TrainingSettings()
 
 
 def train(
-    days: DataFrame, store: ModelStore, kinds: Sequence[type[Storable]] = ALL_MODELS, settings: TrainingSettings = SETTINGS
+    days: DataFrame,
+    store: ModelStore,
+    kinds: Sequence[type[Storable]] = ALL_MODELS,
+    settings: TrainingSettings = SETTINGS,
 ) -> DataFrame:
     """Train and publish the named models on one validated dataset, and return their registry entries.
 
@@ -69,19 +73,24 @@ def train(
 
 
 def train_quickly(
-    days: DataFrame, store: ModelStore, kinds: Sequence[type[Storable]] = ALL_MODELS, settings: TrainingSettings = SETTINGS
+    days: DataFrame,
+    store: ModelStore,
+    kinds: Sequence[type[Storable]] = ALL_MODELS,
+    settings: TrainingSettings = SETTINGS,
 ) -> DataFrame:
     """Publish one good model of each kind, without comparing candidates and without reports."""
     training = days.where(settings.calendar.is_training())
-    fingerprint = require_valid(training, TRAINING)
-    training = labels.with_targets(training)
+    labelled = labels.with_targets(training)
     fits = {
-        Classifier: partial(classifier.fit_quick, training),
+        Classifier: partial(classifier.fit_quick, labelled),
         Forecaster: partial(forecaster.fit, training, settings.calendar),
-        Regressor: partial(regressor.fit_quick, training),
+        Regressor: partial(regressor.fit_quick, labelled),
         WeatherTypes: partial(weather_types.fit_quick, training),
     }
-    results = [Trained(model, params={"quick": True}) for model in _run(days, fits, kinds).values()]
+    fingerprint, models = concurrently(
+        days.sparkSession, [partial(require_valid, training, TRAINING), partial(_run, days, fits, kinds)]
+    )
+    results = [Trained(model, params={"quick": True}) for model in models.values()]
     return publish(store, results, fingerprint, settings.git_sha)
 
 
@@ -140,6 +149,7 @@ def train_classifier(days: DataFrame, settings: TrainingSettings = SETTINGS) ->
     scored = materialize(tested.score(rivalled))
     slices = classification.slices(scored, _SIDE)
     test_days = scored.where(F.col("side") == "test").select(*DAY_KEY, *MEASURES, "label")
+    all_sides = unseen.unionByName(split.drop("fold").withColumn("side", F.lit(TRAINING)))
     card = _sections(
         days,
         permutation_importance=lambda: classifier.permutation_importance(tested, test_days),
@@ -151,7 +161,7 @@ def train_classifier(days: DataFrame, settings: TrainingSettings = SETTINGS) ->
         significance=lambda: classification.mcnemar(scored, _SIDE),
         slice_extremes=lambda: worst_and_best(slices, _SIDE),
         calibration=trial.reliability,
-        labels=lambda: labels.label_balance(unseen.unionByName(split.drop("fold").withColumn("side", F.lit(TRAINING))), _SIDE),
+        labels=lambda: labels.label_balance(all_sides, _SIDE),
     )
     metrics = {
         **{f"test_{name}": _pick(card["summary"], name, side="test") for name in ("accuracy", "macro_f1", "log_loss")},
@@ -176,7 +186,9 @@ def train_regressor(days: DataFrame, settings: TrainingSettings = SETTINGS) -> T
     def fit(some_cells: DataFrame) -> Regressor:
         return regressor.fit(winner, regressor.training_set(some_cells), options)
 
-    tested, final = concurrently(days.sparkSession, [partial(fit, cells.where(F.isnotnull("fold"))), partial(fit, cells)])
+    tested, final = concurrently(
+        days.sparkSession, [partial(fit, cells.where(F.isnotnull("fold"))), partial(fit, cells)]
+    )
     scored = materialize(tested.score(_test_and_holdout(split, days, calendar)))
     slices = regression.slices(scored, _SIDE)
     card = _sections(
@@ -196,12 +208,14 @@ def train_regressor(days: DataFrame, settings: TrainingSettings = SETTINGS) -> T
     return Trained(final, metrics, params, {"comparison": comparison, **card}, {"slices": slices})
 
 
-def train_forecaster(days: DataFrame, settings: TrainingSettings = SETTINGS, recommender: Classifier | None = None) -> Trained:
+def train_forecaster(
+    days: DataFrame, settings: TrainingSettings = SETTINGS, recommender: Classifier | None = None
+) -> Trained:
     """Backtest the forecaster year by year against both baselines, fit it on all days, and check it on the holdout."""
     calendar, methods = settings.calendar, forecast_checks.METHODS
     with cached(forecaster.compact(features.samples(days, calendar))) as samples:
         training = samples.where(calendar.is_training())
-        yearly = forecaster.YearlyForecasters(training, [*calendar.backtest_years, forecaster.ALL_YEARS])
+        yearly = forecaster.YearlyForecasters.fit(training, [*calendar.backtest_years, forecaster.ALL_YEARS])
         model, folds = concurrently(
             days.sparkSession,
             [
@@ -228,13 +242,15 @@ def train_forecaster(days: DataFrame, settings: TrainingSettings = SETTINGS, rec
     return Trained(model, metrics, {"backtest_years": calendar.backtest_years}, card)
 
 
-def train_weather_types(days: DataFrame, settings: TrainingSettings = SETTINGS, recommender: Classifier | None = None) -> Trained:
+def train_weather_types(
+    days: DataFrame, settings: TrainingSettings = SETTINGS, recommender: Classifier | None = None
+) -> Trained:
     """Choose the number of types by silhouette, check that they are stable, and profile them."""
     training, holdout = days.where(settings.calendar.is_training()), days.where(settings.calendar.is_holdout())
-    clustering = weather_types.Clustering(training)
+    clustering = Clustering(training)
     choices = clustering.choices()
-    best = weather_types.chosen(choices)
-    model = clustering.model(best["centres"])
+    best = chosen(choices)
+    model = WeatherTypes.named(days.sparkSession, clustering.scaling, best["centres"])
     recommended = recommender.score(training) if recommender else training.withColumn("category", F.col("label"))
     card = _sections(
         days,
@@ -249,4 +265,4 @@ def train_weather_types(days: DataFrame, settings: TrainingSettings = SETTINGS,
         "davies_bouldin": best["davies_bouldin"],
         "stability_ari_min": card["stability"][0]["rand_min"],
     }
-    return Trained(model, metrics, {"type_counts": list(weather_types.TYPE_COUNTS)}, {"choices": choices, **card})
+    return Trained(model, metrics, {"type_counts": list(TYPE_COUNTS)}, {"choices": choices, **card})

@@ -37,7 +37,9 @@ def scatter(sums: np.ndarray, centres: np.ndarray) -> float:
     return float(sums[:, -1].sum() - 2 * (sums[:, 1:-1] * centres).sum() + sums[:, 0] @ (centres**2).sum(axis=1))
 
 
-def settle_from_random_start(points: np.ndarray, weights: np.ndarray, k: int, seed: list[int]) -> tuple[float, np.ndarray]:
+def settle_from_random_start(
+    points: np.ndarray, weights: np.ndarray, k: int, seed: list[int]
+) -> tuple[float, np.ndarray]:
     """Cost and centres of one k-means++ start on weighted points; fewer centres if points are few."""
     generator = np.random.default_rng(seed)
     centres, odds = points[:0], weights

@@ -75,7 +75,9 @@ class Classifier:
     def score(self, days: DataFrame) -> DataFrame:
         """Add the probabilities, the most probable ``category`` and its probability as ``confidence``."""
         scored = self.score_cells(days.withColumn("cell", self.grid.cell())).drop("cell")
-        return scored.withColumns({"category": classification.most_probable(), "confidence": F.greatest(*PROBABILITIES)})
+        return scored.withColumns(
+            {"category": classification.most_probable(), "confidence": F.greatest(*PROBABILITIES)}
+        )
 
     def save(self, folder: Folder) -> dict:
         return {
@@ -135,7 +137,9 @@ def fit(family: str, data: TrainingSet, settings: ClassifierSettings) -> Classif
         return Classifier(family, settings.grid, concurrently(data.cells.sparkSession, fits))
     estimators = {
         "prior": lambda: DecisionTreeClassifier(**data.tree_settings(depth=0, leaf_days=1)),
-        "logistic": lambda: LogisticRegression(**data.columns(), family="multinomial", regParam=1 / data.days, tol=1e-4),
+        "logistic": lambda: LogisticRegression(
+            **data.columns(), family="multinomial", regParam=1 / data.days, tol=1e-4
+        ),
         "tree": lambda: DecisionTreeClassifier(**data.tree_settings(settings.tree_depth, leaf_days=20)),
         "forest": lambda: RandomForestClassifier(
             **data.forest_settings(settings.forest_trees, settings.forest_depth, leaf_days=5)
@@ -161,7 +165,11 @@ def fit_quick(days: DataFrame) -> Classifier:
 def cross_validate(cells: DataFrame, settings: ClassifierSettings) -> DataFrame:
     """Out-of-fold probabilities of every candidate, from cells that are counted by ``fold``."""
     return selection.out_of_fold(
-        cells, settings.split.folds, settings.candidates, training_set, lambda f, data: fit(f, data, settings).score_cells
+        cells,
+        settings.split.folds,
+        settings.candidates,
+        training_set,
+        lambda f, data: fit(f, data, settings).score_cells,
     )
 
 

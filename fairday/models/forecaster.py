@@ -9,8 +9,9 @@ stay in a table, so no part of the model that is held in memory grows with the n
 Intervals are the quantiles of the training errors among forecasts of about the same value.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import ClassVar
 
 import numpy as np
@@ -19,11 +20,11 @@ from pyspark.sql import functions as F
 
 from fairday.config import CALENDAR, DAY_KEY, INPUT_RANGES, MEASURES, Calendar
 from fairday.functions.dates import season_wave
-from fairday.functions.numeric import clip, first_match, rounded
+from fairday.functions.numeric import clip, first_match, lookup, rounded
 from fairday.models.sums import array_sum
 from fairday.operators import features
 from fairday.operators.intervals import QUANTILES
-from fairday.operators.reshape import fan_out, per_measure, summarise
+from fairday.operators.reshape import fan_out, named, per_measure, summarise
 from fairday.session import cached, concurrently, materialize
 from fairday.sources.files import Folder
 
@@ -31,10 +32,12 @@ from fairday.sources.files import Folder
 CITY_SHRINKAGE = 20.0
 RIDGE = 1.0
 
+# The year of the final model: every sample is dated before it.
 ALL_YEARS = 10_000
 
 _TERMS = ("one", *features.HISTORY_COLUMNS, *features.SEASON_COLUMNS)
 _CHANGES = features.measure_columns("change")
+_DESIGN = (*_TERMS, *_CHANGES)
 _OFFSETS = features.measure_columns("offset")
 _OFFSET_SCHEMA = ", ".join(["city string", *(f"{name} double" for name in _OFFSETS)])
 
@@ -47,24 +50,31 @@ def _numbers(values: np.ndarray | Sequence) -> Column:
     return F.expr(f"array({', '.join(f'{value!r}D' for value in np.ravel(values).tolist())})")
 
 
-def _weighted(measure: str, terms: Sequence[str]) -> Column:
+def _weighted_sum(measure: str, terms: Sequence[str]) -> Column:
     """The sum of the terms, each times the measure's weight for it in the array ``weights``."""
     first = MEASURES.index(measure) * len(_TERMS)
     return F.expr(" + ".join(f"weights[{first + i}] * {term}" for i, term in enumerate(terms)))
 
 
-def _next_value(measure: str, history: Sequence[str], season: Sequence[str]) -> Column:
+def _next_value(measure: str, history: Sequence[str]) -> Column:
     """The unclipped forecast from the columns with the suffixes ``history``, newest first."""
-    terms = ["1", *features.measure_columns(*history), *season]
-    return F.col(f"{measure}_{history[0]}") + _weighted(measure, terms) + F.coalesce(f"{measure}_offset", F.lit(0.0))
+    terms = ["1", *features.measure_columns(*history), *features.SEASON_COLUMNS]
+    return F.col(f"{measure}_{history[0]}") + _weighted_sum(measure, terms) + F.zeroifnull(f"{measure}_offset")
 
 
 def _with_forecasts(weighted: DataFrame, keep: Sequence[str]) -> DataFrame:
-    raw = {f"{m}_raw": _next_value(m, features.HISTORY, features.SEASON_COLUMNS) for m in MEASURES}
+    raw = {f"{m}_raw": _next_value(m, features.HISTORY) for m in MEASURES}
     clipped = {f"{m}_model": clip(F.col(f"{m}_raw"), INPUT_RANGES[m]) for m in MEASURES}
     return weighted.withColumns(raw).withColumns(clipped).select(*keep, *raw, *clipped)
 
 
+def _step(weighted: DataFrame, history: Sequence[str], day: str, base_date: Column) -> DataFrame:
+    """Forecast one more day into ``<measure>_raw_<day>`` and, clipped and rounded, ``<measure>_<day>``."""
+    raw = {f"{m}_raw_{day}": _next_value(m, history) for m in MEASURES}
+    published = {f"{m}_{day}": rounded(clip(F.col(f"{m}_raw_{day}"), INPUT_RANGES[m]), 1) for m in MEASURES}
+    return weighted.withColumns(season_wave(base_date)).withColumns(raw).withColumns(published)
+
+
 def _band(measure: str) -> Column:
     low, high = INPUT_RANGES[measure]
     return clip((F.col(f"{measure}_raw") - low) * (_BANDS / (high - low)), (0, _BANDS - 1)).cast("int")
@@ -106,12 +116,11 @@ class Forecaster:
         rows, history, steps = self._weighted(histories), features.HISTORY, []
         for day_no in range(1, days + 1):
             day = f"day{day_no}"
-            raw = {f"{m}_raw_{day}": _next_value(m, history, features.SEASON_COLUMNS) for m in MEASURES}
-            published = {f"{m}_{day}": rounded(clip(F.col(f"{m}_raw_{day}"), INPUT_RANGES[m]), 1) for m in MEASURES}
-            rows = rows.withColumns(season_wave(F.date_add("obs_date", day_no - 1))).withColumns(raw).withColumns(published)
-            steps.append({"day_no": F.lit(day_no), **{name.removesuffix(f"_{day}"): F.col(name) for name in raw | published}})
+            rows = _step(rows, history, day, F.date_add("obs_date", day_no - 1))
             history = (day, *history[:-1])
-        return fan_out(rows, histories.columns, steps).withColumn("target_date", F.date_add("obs_date", F.col("day_no")))
+            results = {name: F.col(f"{name}_{day}") for name in (*features.measure_columns("raw"), *MEASURES)}
+            steps.append({"day_no": F.lit(day_no), "target_date": F.date_add("obs_date", day_no), **results})
+        return fan_out(rows, histories.columns, steps)
 
     def save(self, folder: Folder) -> dict:
         self.offsets.write.parquet(f"{folder.path}/city_offsets")
@@ -128,52 +137,72 @@ class Forecaster:
         return cls(np.array(state["weights"]), offsets, np.array(state["error_quantiles"]))
 
 
+@dataclass(frozen=True)
 class YearlyForecasters:
     """Point forecasters for several years, each fitted on the samples dated before its year."""
 
-    def __init__(self, samples: DataFrame, years: Sequence[int]):
+    weights: Mapping[int, np.ndarray]
+    offsets: DataFrame
+    years_with_past: Sequence[int]
+
+    @classmethod
+    def fit(cls, samples: DataFrame, years: Sequence[int]) -> "YearlyForecasters":
         features.require_no_future(_TERMS)
         years = sorted(years)
-        first_use = first_match((F.year("obs_date") < year, year) for year in years)
-        changes = {f"{m}_change": F.col(f"{m}_next") - F.col(f"{m}_today") for m in MEASURES}
-        design = samples.withColumns({"one": F.lit(1.0), "year": first_use, **changes}).dropna(subset=["year"])
-        columns = [*_TERMS, *_CHANGES]
-        sums = {name: F.sum(name) for name in columns}
-        later_years = F.explode(F.filter(F.lit(years), lambda year: year >= F.col("year")))
-        city_sums = summarise(summarise(design, ["city", "year"], **sums).withColumn("year", later_years), ["city", "year"], **sums)
-
-        def products(rows: np.ndarray) -> np.ndarray:
-            blocks = (rows[rows[:, 0] == year, 1:] for year in years)
-            return np.array([block.T @ block for block in blocks])
-
-        def absorbed_by_cities() -> tuple[DataFrame, np.ndarray]:
-            cities = materialize(city_sums)
-            scaled = (F.col(name) / F.sqrt(F.col("one") + CITY_SHRINKAGE) for name in columns)
-            return cities, array_sum(cities.select("year", *scaled).toDF("year", *columns), products)
-
-        by_year, (cities, absorbed) = concurrently(
-            samples.sparkSession, [lambda: array_sum(design.select("year", *columns), products), absorbed_by_cities]
+        design = _design(samples, years)
+        added_each_year, (cities, explained) = concurrently(
+            samples.sparkSession, [partial(_products, design, years), partial(_city_terms, design, years)]
         )
+        moments = added_each_year.cumsum(axis=0)
         # Taking off what the offsets explain leaves the normal equations of the shared weights alone.
-        moments = zip(years, by_year.cumsum(axis=0) - absorbed, strict=True)
-        self._weights = {year: _solve(matrix) for year, matrix in moments}
-        offsets = {
-            f"{m}_offset": (F.col(f"{m}_change") - _weighted(m, _TERMS)) / (F.col("one") + CITY_SHRINKAGE) for m in MEASURES
-        }
-        self._offsets = self._with_weights(cities).withColumns(offsets).select("city", "year", *_OFFSETS)
-        self.fitted_years = [year for year, rows in zip(years, by_year[:, 0, 0].cumsum(), strict=True) if rows]
-
-    def _with_weights(self, rows: DataFrame) -> DataFrame:
-        by_year = ((F.col("year") == year, _numbers(weights)) for year, weights in self._weights.items())
-        return rows.withColumn("weights", first_match(by_year))
+        weights = dict(zip(years, map(_solve, moments - explained), strict=True))
+        errors = {measure: F.col(f"{measure}_change") - _weighted_sum(measure, _TERMS) for measure in MEASURES}
+        offsets = {f"{measure}_offset": error / (F.col("one") + CITY_SHRINKAGE) for measure, error in errors.items()}
+        return cls(
+            weights,
+            _with_yearly_weights(cities, weights).select("city", "year", *named(offsets)),
+            [year for year, matrix in zip(years, moments, strict=True) if matrix.any()],
+        )
 
     def for_year(self, year: int) -> Forecaster:
-        return Forecaster(self._weights[year], self._offsets.where(F.col("year") == year).drop("year"))
+        return Forecaster(self.weights[year], self.offsets.where(F.col("year") == year).drop("year"))
 
     def backtest(self, samples: DataFrame) -> DataFrame:
         """The samples of the years that have earlier ones, each forecast by its own year's model."""
-        tested = samples.withColumn("year", F.year("obs_date")).where(F.col("year").isin(self.fitted_years))
-        return _with_forecasts(self._with_weights(tested.join(self._offsets, ["city", "year"], "left")), samples.columns)
+        tested = samples.withColumn("year", F.year("obs_date")).where(F.col("year").isin(self.years_with_past))
+        weighted = _with_yearly_weights(tested.join(self.offsets, ["city", "year"], "left"), self.weights)
+        return _with_forecasts(weighted, samples.columns)
+
+
+def _with_yearly_weights(rows: DataFrame, weights: Mapping[int, np.ndarray]) -> DataFrame:
+    return rows.withColumn("weights", lookup(F.col("year"), {year: _numbers(w) for year, w in weights.items()}))
+
+
+def _design(samples: DataFrame, years: Sequence[int]) -> DataFrame:
+    """Each sample's terms and changes, with the first ``year`` whose model may learn from it."""
+    changes = {f"{m}_change": F.col(f"{m}_next") - F.col(f"{m}_today") for m in MEASURES}
+    first_use = first_match((F.year("obs_date") < year, year) for year in years)
+    return samples.withColumns({"one": F.lit(1.0), "year": first_use, **changes}).dropna(subset=["year"])
+
+
+def _products(design: DataFrame, years: Sequence[int]) -> np.ndarray:
+    """Per year, the summed products of every two design columns."""
+
+    def of_batch(rows: np.ndarray) -> np.ndarray:
+        blocks = (rows[rows[:, 0] == year, 1:] for year in years)
+        return np.array([block.T @ block for block in blocks])
+
+    return array_sum(design.select("year", *_DESIGN), of_batch)
+
+
+def _city_terms(design: DataFrame, years: Sequence[int]) -> tuple[DataFrame, np.ndarray]:
+    """Each city's column sums for each year's model, and the part of the products that offsets explain."""
+    sums = {name: F.sum(name) for name in _DESIGN}
+    this_and_later = F.explode(F.filter(F.lit(years), lambda year: year >= F.col("year")))
+    added = summarise(design, ["city", "year"], **sums).withColumn("year", this_and_later)
+    cities = materialize(summarise(added, ["city", "year"], **sums))
+    scaled = {name: F.col(name) / F.sqrt(F.col("one") + CITY_SHRINKAGE) for name in _DESIGN}
+    return cities, _products(cities.withColumns(scaled), years)
 
 
 def _solve(moments: np.ndarray) -> np.ndarray:
@@ -211,7 +240,7 @@ def with_intervals(model: Forecaster, samples: DataFrame) -> Forecaster:
 def fit(days: DataFrame, calendar: Calendar = CALENDAR, intervals: bool = True) -> Forecaster:
     """One forecaster from all samples of the given days."""
     with cached(compact(features.samples(days, calendar))) as samples:
-        model = YearlyForecasters(samples, [ALL_YEARS]).for_year(ALL_YEARS)
+        model = YearlyForecasters.fit(samples, [ALL_YEARS]).for_year(ALL_YEARS)
         return with_intervals(model, samples) if intervals else model
 
 

@@ -45,7 +45,9 @@ class Recommender:
         if self.weather_type:
             scored = self.weather_type.model.assign(scored).drop("distance")
         optional = {"predicted_score": "double", "weather_type": "int", "weather_type_name": "string"}
-        return scored.withColumns({name: F.lit(None).cast(kind) for name, kind in optional.items() if name not in scored.columns})
+        return scored.withColumns(
+            {name: F.lit(None).cast(kind) for name, kind in optional.items() if name not in scored.columns}
+        )
 
     def answer(self, days: DataFrame) -> DataFrame:
         """:meth:`score` as it is shown to callers: rounded, with ``probabilities`` and ``model_versions``."""

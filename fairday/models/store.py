@@ -77,7 +77,9 @@ class ModelStore:
         self.spark = spark
         self.folder = folder
 
-    def save(self, model: Storable, about: Mapping[str, Any], card: Mapping[str, Any], reports: Mapping[str, DataFrame]) -> str:
+    def save(
+        self, model: Storable, about: Mapping[str, Any], card: Mapping[str, Any], reports: Mapping[str, DataFrame]
+    ) -> str:
         """Save a new version and return its path. ``about`` goes into both manifest and card."""
         versions = CommitFolder(self.spark, f"{self.folder}/{model.NAME}")
         about = {"model_name": model.NAME, "task": model.TASK, "features": model.FEATURES, **about}

@@ -1,66 +1,27 @@
-"""Weather types: k-means clusters of the standardised measures.
+"""Weather types: named clusters of days with similar weather."""
 
-Choosing k and checking stability takes over a hundred k-means runs. As separate fits they would
-scan the days thousands of times. Here one aggregation reduces the days to a bounded grid of
-weighted cell means, all starts settle on that grid as parallel tasks, and the best starts are then
-refined together, in shared passes over all the days.
-"""
-
-import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import combinations
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
 import numpy as np
-import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairday.config import CATEGORIES, DAY_KEY, MEASURES, SEED
-from fairday.functions import draws
-from fairday.functions.numeric import clip
 from fairday.functions.rules import weather_name
-from fairday.models import centres as kernel
-from fairday.models.sums import array_sum
+from fairday.models.clustering import Clustering, Scaling, chosen
 from fairday.operators.ordering import top
-from fairday.operators.reshape import summarise
 from fairday.session import concurrently
 from fairday.sources.files import Folder
 from fairday.sources.tables import small_table
 
-TYPE_COUNTS = range(3, 9)
-STARTS = 10
-SILHOUETTE_DAYS = 3000
-STABILITY_SEEDS = range(5)
-STABLE_FROM = 0.8
 EXAMPLE_DAYS = 3
 
-# In standard deviations. The outermost cells take all outliers, so there are at most 31 ** 4 cells.
-_CELL_WIDTH = 0.4
-_GRID_EDGE = 6.0
-_ENOUGH_CELLS = 200
-_REFINING_PASSES = 1
-
-
-@dataclass(frozen=True)
-class Scaling:
-    """Mean and population standard deviation of each measure; a constant measure has deviation zero."""
-
-    mean: Sequence[float]
-    std: Sequence[float]
 
-    @classmethod
-    def of(cls, days: DataFrame) -> "Scaling":
-        spreads = (F.when(F.min(m) < F.max(m), F.stddev_pop(m)).otherwise(0.0) for m in MEASURES)
-        mean, std = days.agg(F.array(*(F.avg(m) for m in MEASURES)), F.array(*spreads)).first()
-        if None in mean:
-            raise ValueError("There are no days to learn from")
-        return cls(mean, std)
-
-    def standardised(self) -> list[Column]:
-        scales = zip(MEASURES, self.mean, self.std, strict=True)
-        return [((F.col(m) - mean) / std if std else F.lit(0.0)).alias(f"z_{m}") for m, mean, std in scales]
+def _squared_distance(centre: Sequence[float]) -> Column:
+    return F.expr(" + ".join(f"pow(z_{m} - ({value!r}D), 2)" for m, value in zip(MEASURES, centre, strict=True)))
 
 
 @dataclass(frozen=True)
@@ -76,8 +37,9 @@ class WeatherTypes:
     names: Sequence[str]
 
     @classmethod
-    def named(cls, spark: SparkSession, scaling: Scaling, centres: np.ndarray) -> "WeatherTypes":
-        return cls(scaling, centres, [row.type_name for row in cls(scaling, centres, []).table(spark).collect()])
+    def named(cls, spark: SparkSession, scaling: Scaling, centres: ArrayLike) -> "WeatherTypes":
+        unnamed = cls(scaling, np.array(centres), [])
+        return replace(unnamed, names=[row.type_name for row in unnamed.table(spark).collect()])
 
     def table(self, spark: SparkSession) -> DataFrame:
         """Each type's centre in the measures' own units, and the name made from it."""
@@ -88,10 +50,7 @@ class WeatherTypes:
 
     def assign(self, days: DataFrame) -> DataFrame:
         """Add the nearest ``weather_type``, its ``weather_type_name`` and the ``distance`` to its centre."""
-        squares = {
-            f"_square_{i}": F.expr(" + ".join(f"pow(z_{m} - ({value!r}D), 2)" for m, value in zip(MEASURES, centre, strict=True)))
-            for i, centre in enumerate(self.centres.tolist())
-        }
+        squares = {f"_square_{i}": _squared_distance(centre) for i, centre in enumerate(self.centres.tolist())}
         measured = days.select("*", *self.scaling.standardised()).withColumns(squares)
         smallest = F.array_min(F.array(*squares))
         nearest = (F.array_position(F.array(*squares), smallest) - 1).cast("int")
@@ -103,191 +62,26 @@ class WeatherTypes:
         )
 
     def save(self, folder: Folder) -> dict:
-        return {"mean": self.scaling.mean, "std": self.scaling.std, "centres": self.centres.tolist(), "names": self.names}
+        return {
+            "mean": self.scaling.mean, "std": self.scaling.std, "centres": self.centres.tolist(), "names": self.names
+        }
 
     @classmethod
     def load(cls, folder: Folder, state: dict) -> "WeatherTypes":
         return cls(Scaling(state["mean"], state["std"]), np.array(state["centres"]), state["names"])
 
 
-class Clustering:
-    """Any number of k-means fits on the same days."""
-
-    def __init__(self, days: DataFrame):
-        self._spark = days.sparkSession
-        self._days = days
-        self.scaling = Scaling.of(days)
-        self._points = days.select(self.scaling.standardised())
-        self._cells = self._grid_cells()
-        self.day_count = int(self._cells[:, 0].sum())
-
-    def _grid_cells(self) -> np.ndarray:
-        """Weight and mean of each cell. Days that huddle in very few cells get a finer grid."""
-        coordinates = self._points.columns
-        for width in (_CELL_WIDTH / 4**level for level in range(5)):
-            cell = [F.rint(clip(F.col(z), (-_GRID_EDGE, _GRID_EDGE)) / width).alias(f"cell_{z}") for z in coordinates]
-            table = summarise(self._points, cell, weight=F.count("*"), **{z: F.avg(z) for z in coordinates}).toArrow()
-            table = table.sort_by([(f"cell_{z}", "ascending") for z in coordinates])
-            cells = np.column_stack(table.select(["weight", *coordinates]).columns)
-            if len(cells) >= _ENOUGH_CELLS or cells[:, 0].max() == 1:
-                break
-        return cells
-
-    def fit(self, runs: Sequence[tuple[int, int]], starts: int = STARTS) -> list[np.ndarray]:
-        """The centres for each ``(k, seed)``, as the best of its starts and ordered from cold to warm."""
-        solutions = self._best_starts(runs, starts)
-        for _ in range(_REFINING_PASSES):
-            solutions = [kernel.means(sums) for sums in self._cluster_sums(solutions)]
-        return [centres[np.lexsort(centres.T[::-1])] for centres in solutions]
-
-    def _best_starts(self, runs: Sequence[tuple[int, int]], starts: int) -> list[np.ndarray]:
-        grid = self._spark.sparkContext.broadcast(self._cells)
-
-        def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            weights, points = grid.value[:, 0].copy(), np.asfortranarray(grid.value[:, 1:])
-            for batch in batches:
-                for attempt in batch["id"].to_pylist():
-                    start, run = divmod(attempt, len(runs))
-                    k, seed = runs[run]
-                    cost, centres = kernel.settle_from_random_start(points, weights, k, [seed, k, start])
-                    yield pa.record_batch({"run": [run], "cost": [cost], "centres": [centres.tolist()]})
-
-        attempts = self._spark.range(len(runs) * starts)
-        settled = attempts.mapInArrow(settle, "run bigint, cost double, centres array<array<double>>").collect()
-        grid.destroy()
-        return [np.array(min(row for row in settled if row.run == run).centres) for run in range(len(runs))]
-
-    def _cluster_sums(self, solutions: Sequence[np.ndarray]) -> list[np.ndarray]:
-        sums = array_sum(self._points, lambda points: np.vstack([kernel.cluster_sums(points, c) for c in solutions]))
-        return _per_solution(sums, solutions)
-
-    def _silhouettes(self, solutions: Sequence[np.ndarray], seed: int) -> np.ndarray:
-        """Mean silhouettes of a random sample, since the measure takes the distances between all its days."""
-        drawn = self._days.orderBy(draws.random_key("silhouette", seed, *DAY_KEY)).limit(SILHOUETTE_DAYS)
-        sample = np.column_stack(drawn.select(self.scaling.standardised()).toArrow().columns)
-        members = [kernel.assign(sample, centres) for centres in solutions]
-
-        def silhouettes(ids: np.ndarray) -> np.ndarray:
-            rows = ids[:, 0].astype(int)
-            distances = np.sqrt(kernel.squared_distances(sample, sample[rows]))
-            return np.array([kernel.silhouette_sum(distances, types[rows], types) for types in members])
-
-        return array_sum(self._spark.range(len(sample)), silhouettes) / len(sample)
-
-    def _indices(self, solutions: Sequence[np.ndarray]) -> list[dict]:
-        """Inertia, Calinski-Harabasz and Davies-Bouldin of each solution, from two passes over all days."""
-        all_sums = self._cluster_sums(solutions)
-        all_means = [sums[:, 1:-1] / np.maximum(sums[:, :1], 1) for sums in all_sums]
-
-        def spreads(points: np.ndarray) -> np.ndarray:
-            totals = []
-            for centres, means in zip(solutions, all_means, strict=True):
-                members = kernel.assign(points, centres)
-                offsets = points - means[members]
-                totals.append(np.bincount(members, np.sqrt(np.einsum("ij,ij->i", offsets, offsets)), len(centres)))
-            return np.concatenate(totals)
-
-        all_spreads = _per_solution(array_sum(self._points, spreads), solutions)
-        return [_quality(*parts) for parts in zip(solutions, all_sums, all_spreads, strict=True)]
-
-    def choices(self, counts: Sequence[int] = TYPE_COUNTS, seed: int = SEED, indices: bool = True) -> list[dict]:
-        """One fit per k with its quality. The highest silhouette is ``chosen``, on a tie the smallest k."""
-        solutions = self.fit([(k, seed) for k in counts])
-        silhouettes, qualities = concurrently(
-            self._spark,
-            [
-                lambda: self._silhouettes(solutions, seed),
-                lambda: self._indices(solutions) if indices else [{}] * len(counts),
-            ],
-        )
-        return [
-            {
-                "k": k,
-                "n": self.day_count,
-                "centres": solutions[i].tolist(),
-                **qualities[i],
-                "silhouette": float(silhouettes[i]),
-                "chosen": i == int(silhouettes.argmax()),
-            }
-            for i, k in enumerate(counts)
-        ]
-
-    def model(self, centres: Sequence[Sequence[float]]) -> WeatherTypes:
-        return WeatherTypes.named(self._spark, self.scaling, np.array(centres))
-
-    def stability(self, k: int, seeds: Sequence[int] = STABILITY_SEEDS) -> list[dict]:
-        """How alike the fits of every two seeds partition all the days."""
-        solutions = self.fit([(k, seed) for seed in seeds])
-        pairs = list(combinations(range(len(seeds)), 2))
-
-        def contingency(points: np.ndarray) -> np.ndarray:
-            members = [kernel.assign(points, centres) for centres in solutions]
-            return np.array([np.bincount(members[a] * k + members[b], minlength=k * k) for a, b in pairs])
-
-        agreements = [adjusted_rand(table.reshape(k, k)) for table in array_sum(self._points, contingency)]
-        return [
-            {
-                "seed_a": seeds[a],
-                "seed_b": seeds[b],
-                "n": self.day_count,
-                "k": k,
-                "centres_a": solutions[a].tolist(),
-                "centres_b": solutions[b].tolist(),
-                "adjusted_rand": agreement,
-                "rand_mean": float(np.mean(agreements)),
-                "rand_min": min(agreements),
-                "stable": min(agreements) >= STABLE_FROM,
-            }
-            for (a, b), agreement in zip(pairs, agreements, strict=True)
-        ]
-
-
-def _per_solution(stacked: np.ndarray, solutions: Sequence[np.ndarray]) -> list[np.ndarray]:
-    return np.split(stacked, np.cumsum([len(centres) for centres in solutions])[:-1])
-
-
-def _quality(centres: np.ndarray, sums: np.ndarray, spreads: np.ndarray) -> dict:
-    """The last two indices are undefined for a single cluster, and without scatter within the clusters."""
-    quality = {"inertia": max(kernel.scatter(sums, centres), 0.0), "calinski_harabasz": None, "davies_bouldin": None}
-    filled = sums[:, 0] > 0
-    sums, spreads, means = sums[filled], spreads[filled] / sums[filled, 0], kernel.means(sums)
-    everything = sums.sum(axis=0, keepdims=True)
-    days, k = everything[0, 0], len(sums)
-    within, total = kernel.scatter(sums, means), kernel.scatter(everything, kernel.means(everything))
-    if k > 1:
-        apart = np.sqrt(kernel.squared_distances(means, means))
-        np.fill_diagonal(apart, np.inf)
-        quality["davies_bouldin"] = float(((spreads[:, None] + spreads) / apart).max(axis=1).mean())
-    if k > 1 and within > 1e-12 * total:
-        quality["calinski_harabasz"] = float((total - within) / (k - 1) / (within / (days - k)))
-    return quality
-
-
-def adjusted_rand(table: np.ndarray) -> float:
-    """The adjusted Rand index of a contingency table, in whole numbers that cannot overflow."""
-
-    def pairs(counts: np.ndarray) -> int:
-        return sum(math.comb(int(count), 2) for count in np.ravel(counts))
-
-    both, first, second, total = pairs(table), pairs(table.sum(axis=1)), pairs(table.sum(axis=0)), pairs(table.sum())
-    room = total * (first + second) - 2 * first * second
-    return 2 * (total * both - first * second) / room if room else 1.0
-
-
-def chosen(choices: Sequence[dict]) -> dict:
-    return next(choice for choice in choices if choice["chosen"])
-
-
 def fit_best(days: DataFrame) -> WeatherTypes:
     """The weather types whose number has the highest silhouette."""
     clustering = Clustering(days)
-    return clustering.model(chosen(clustering.choices(indices=False))["centres"])
+    best = chosen(clustering.choices(indices=False))
+    return WeatherTypes.named(days.sparkSession, clustering.scaling, best["centres"])
 
 
 def fit_quick(days: DataFrame, k: int = 4) -> WeatherTypes:
     """A given number of weather types."""
     clustering = Clustering(days)
-    return clustering.model(*clustering.fit([(k, SEED)]))
+    return WeatherTypes.named(days.sparkSession, clustering.scaling, *clustering.fit([(k, SEED)]))
 
 
 def profiles(types: WeatherTypes, training: DataFrame, holdout: DataFrame) -> list[dict]:

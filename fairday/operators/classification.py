@@ -30,7 +30,9 @@ def judged(rows: DataFrame) -> DataFrame:
     """The rows that have a known label and all probabilities, with the ``predicted`` category."""
     usable = rows.where(F.col("label").isin(*CATEGORIES) & all_present(PROBABILITIES))
     weight = F.col("weight") if "weight" in rows.columns else F.lit(1)
-    return usable.withColumns({"predicted": most_probable(), "confidence": F.greatest(*PROBABILITIES), "weight": weight})
+    return usable.withColumns(
+        {"predicted": most_probable(), "confidence": F.greatest(*PROBABILITIES), "weight": weight}
+    )
 
 
 def _cases(condition: Column) -> Column:

@@ -2,9 +2,10 @@
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +18,8 @@ from fairday.operators.validation import REQUIRED_COLUMNS, inspect_datasets, wit
 _STRIPE_LINES = 4096
 _MAX_STRIPES = 4096
 
+_CHUNK_LINES = 1024
+
 
 def _stripe() -> Column:
     return F.pmod(F.floor(F.col("line_no") / _STRIPE_LINES), F.lit(_MAX_STRIPES)).alias("stripe")
@@ -71,31 +74,26 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def file_hashes(lines: DataFrame) -> DataFrame:
-    """The SHA-256 and the size of each file's bytes.
+    """The SHA-256 of each file's bytes.
 
-    SHA-256 is a chain, so one file cannot be shared between tasks. Files are hashed side by side,
-    and each streams past in batches from Spark's spilling sort; none is ever held in memory.
+    SHA-256 is a chain, so the hashing of one file cannot be shared between tasks. Everything else
+    is: runs of lines are ordered and joined in parallel, and these chunks then stream past the hash.
     """
 
     def hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def results(digests: dict) -> pa.RecordBatch:
-            hashes = pa.array([digest.hexdigest() for digest in digests.values()], pa.string())
-            return pa.record_batch({"file_id": pa.array(list(digests), pa.int64()), "sha256": hashes})
-
-        unfinished = {}
-        for batch in batches:
-            runs = pc.run_end_encode(batch["file_id"])
-            digests, start = unfinished, 0
-            for file_id, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist(), strict=True):
-                digests.setdefault(file_id, hashlib.sha256()).update(b"".join(batch["bytes"][start:end].to_pylist()))
-                start = end
-            unfinished = dict([digests.popitem()]) if digests else {}
-            yield results(digests)
-        yield results(unfinished)
-
-    in_order = lines.repartition("file_id").sortWithinPartitions("file_id", "line_no")
-    encoded = in_order.select("file_id", F.concat("line", F.lit("\n")).cast("binary").alias("bytes"))
-    return encoded.mapInArrow(hash_files, "file_id bigint, sha256 string")
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for file_id, chunks in groupby(rows, itemgetter("file_id")):
+            digest = hashlib.sha256()
+            for chunk in chunks:
+                digest.update(chunk["bytes"])
+            yield pa.record_batch({"file_id": [file_id], "sha256": [digest.hexdigest()]})
+
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    text = F.concat(F.array_join(in_order, "\n"), F.lit("\n"))
+    chunk_no = F.floor(F.col("line_no") / _CHUNK_LINES).alias("chunk_no")
+    chunks = summarise(lines, ["file_id", chunk_no], bytes=text.cast("binary"))
+    files = chunks.repartition("file_id").sortWithinPartitions("file_id", "chunk_no")
+    return files.mapInArrow(hash_files, "file_id bigint, sha256 string")
 
 
 def fingerprint_files(lines: DataFrame) -> DataFrame:

@@ -141,7 +141,8 @@ class NearestJoin:
                 row, spot = np.nonzero(in_box & (cosines >= np.cos(horizon)[:, None]))
                 picked.append(np.array([rows[row], spot]))
             row, spot = np.hstack(picked)
-            left, right = searches.drop_columns("tile").take(row), spots.drop_columns(list(place_key.values())).take(spot)
+            left = searches.drop_columns("tile").take(row)
+            right = spots.drop_columns(list(place_key.values())).take(spot)
             return pa.table([*left.columns, *right.columns], [*left.column_names, *right.column_names])
 
         tiles = summarise(visits, self._cell_key, tiles=F.ceil(F.count("*") / _SEARCHES_PER_TILE))

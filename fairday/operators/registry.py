@@ -98,7 +98,8 @@ def _flat_metrics(members: Column) -> Column:
 def metric_history(runs: DataFrame) -> DataFrame:
     """Each numeric metric of each run, beside its value in the model's last run that had it."""
     versioned = with_versions(runs.select("run_id", "model_name", "dataset.sha256", "metrics"))
-    listed = with_object(versioned, "metrics", "document").withColumn("flat", _flat_metrics(as_object(F.col("document"))))
+    parsed = with_object(versioned, "metrics", "document")
+    listed = parsed.withColumn("flat", _flat_metrics(as_object(F.col("document"))))
     # A dotted member can spell the same name as a nested one; as with equal members, the last counts.
     names = F.reverse(F.col("flat.metric"))
     last_of_name = F.filter("flat", lambda m, i: F.array_position(names, m["metric"]) == F.array_size("flat") - i)

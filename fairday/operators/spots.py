@@ -27,8 +27,11 @@ KEYWORDS = {
     "cafe": ["cafe"],
 }
 SEARCHED_KEYWORDS = 2
+
+# A name may turn out to be taken, so a kind gets more candidates than slots, and a search more results still.
 SPARE_CANDIDATES = 1
 SPARE_RESULTS = 2
+
 MIN_WISH_RADIUS_M = 5000
 
 SPOT_COLUMNS = ("spot_name", "spot_source", "place_id", "distance_m")
@@ -128,12 +131,15 @@ def _needs(plans: DataFrame) -> DataFrame:
 
 def _candidate_lists(plans: DataFrame, places: DataFrame, rules: PlanRules) -> DataFrame:
     """Per plan and kind of slot, the ``candidates`` in order of preference, each a keyword and a spot."""
-    key, needed, keywords = ["request_id", "slot_kind", "needed"], F.col("needed"), lookup(F.col("slot_kind"), KEYWORDS)
+    key = ["request_id", "slot_kind", "needed"]
+    needed, keywords = F.col("needed"), lookup(F.col("slot_kind"), KEYWORDS)
     needs = _needs(plans)
     searches = needs.select("*", F.posexplode(F.slice(keywords, 1, SEARCHED_KEYWORDS)).alias("search_no", "kind"))
-    spots = _spots(places).where(F.col("kind").isin([k for kinds in KEYWORDS.values() for k in kinds[:SEARCHED_KEYWORDS]]))
+    searched = [kind for kinds in KEYWORDS.values() for kind in kinds[:SEARCHED_KEYWORDS]]
+    spots = _spots(places).where(F.col("kind").isin(searched))
     most = rules.max_slots + SPARE_CANDIDATES + SPARE_RESULTS
-    found = _search(searches, spots, [*key, "search_no"], "kind", most).where(F.col("rank_no") <= needed + SPARE_RESULTS)
+    found = _search(searches, spots, [*key, "search_no"], "kind", most)
+    found = found.where(F.col("rank_no") <= needed + SPARE_RESULTS)
     candidate = record(keyword=F.col("kind"), spot=F.struct(*SPOT_COLUMNS))
     hits = found.select(*key, F.struct("search_no", "rank_no", candidate.alias("candidate")).alias("hit"))
     gathered = summarise(
@@ -148,7 +154,9 @@ def _candidate_lists(plans: DataFrame, places: DataFrame, rules: PlanRules) -> D
 
 def spot_candidates(plans: DataFrame, places: DataFrame, rules: PlanRules = PLAN_RULES) -> DataFrame:
     """Enough candidates for each kind of free slot in each plan, topped up with links."""
-    listed = _candidate_lists(plans, places, rules).select("*", F.posexplode_outer("candidates").alias("index", "entry"))
+    listed = _candidate_lists(plans, places, rules).select(
+        "*", F.posexplode_outer("candidates").alias("index", "entry")
+    )
     candidate_no = (F.col("index") + 1).alias("candidate_no")
     return listed.select("request_id", "slot_kind", candidate_no, "needed", "entry.keyword", "entry.spot.*")
 

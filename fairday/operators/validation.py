@@ -5,6 +5,7 @@ then reads them once, and both findings and fingerprints come from its result.
 """
 
 import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -73,13 +74,13 @@ def first_fault() -> Column:
     return F.coalesce(*(F.concat(F.lit(f"{column}: "), f"{column}_fault") for column in REQUIRED_COLUMNS))
 
 
-def inspect_datasets(marked: DataFrame, keys: Keys) -> DataFrame:
+def inspect_datasets(marked: DataFrame, keys: Keys, faults: Mapping[str, Sequence[str]] = FIELD_FAULTS) -> DataFrame:
     """One row per dataset: its size, extent, content hash and the list of its ``findings``.
 
     Dates are gathered as 64-day bit sets. Counting bits then tells repeated keys and gaps apart,
     from a shuffle up to 64 times smaller than one of the keys themselves.
     """
-    counters = {f"{column}_{fault}": (column, fault) for column, faults in FIELD_FAULTS.items() for fault in faults}
+    counters = {f"{column}_{fault}": (column, fault) for column in faults for fault in faults[column]}
     day_no = F.unix_date("obs_date")
     extremes = {f"{measure}_{end}": (end, measure) for measure in MEASURES for end in ("min", "max")}
     blocks = summarise(
@@ -140,7 +141,12 @@ def passes() -> Column:
 
 def require_valid(days: DataFrame, name: str, allow_empty: bool = False) -> Fingerprint:
     """Validate a typed dataset and return its fingerprint. Errors raise; warnings are logged."""
-    result = inspect_datasets(mark_faults(days), []).first()
+    marked = mark_faults(days)
+    # Most datasets are valid, so faulty fields are told apart only once some are known to exist.
+    flagged = marked.withColumn("any_fault", F.when(first_fault().isNotNull(), "field"))
+    result = inspect_datasets(flagged, [], {"any": ["field"]}).first()
+    if any(entry.finding == "field" for entry in result.findings):
+        result = inspect_datasets(marked, []).first()
     problems = {"error": [], "warning": []}
     for entry in result.findings:
         if not (allow_empty and entry.finding == "empty_file"):

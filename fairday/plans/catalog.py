@@ -23,7 +23,9 @@ from fairday.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = (datasets, labels, features, training, studies, serving, evaluation, registry, monitoring, logs, day_plans, streams)
+TOPICS = (
+    datasets, labels, features, training, studies, serving, evaluation, registry, monitoring, logs, day_plans, streams
+)
 
 _USES = "-- uses:"
 

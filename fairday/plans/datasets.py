@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairday.config import CALENDAR
 from fairday.jobs import datasets, deliveries
-from fairday.operators import coverage, dataset_files, profiles, rollup
+from fairday.operators import coverage, dataset_files, profiles, rollup, validation
 from fairday.session import materialize, new_run_folder
 from fairday.sources.tables import read_table, read_tables
 
@@ -48,6 +48,14 @@ def city_climate_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.climate_profile(read_table(spark, folder, "daily_weather").where(CALENDAR.is_training()))
 
 
+def stored_dataset_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Content hash, extent and verdict of the stored training and holdout sets, as the registry records them."""
+    days = read_table(spark, folder, "daily_weather").withColumn("dataset", CALENDAR.dataset())
+    inspected = validation.inspect_datasets(validation.mark_faults(days), ["dataset"])
+    extent = ["row_count", "city_count", "date_from", "date_to"]
+    return inspected.select("dataset", "content_hash", *extent, validation.passes().alias("passed"))
+
+
 def validate_dataset_files(spark: SparkSession, folder: str) -> DataFrame:
     """The errors and warnings of every delivered CSV file, by column."""
     return deliveries.validate_files(read_table(spark, folder, "dataset_lines"), new_run_folder(spark, "deliveries"))

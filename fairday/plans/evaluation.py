@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairday.operators import bootstrap, classification, intervals, regression
+from fairday.operators import bootstrap, classification, intervals, regression, slices
 from fairday.sources.tables import read_table
 
 _VERSION = ("model_version",)
@@ -16,7 +16,9 @@ def _rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _forecasts(spark: SparkSession, folder: str) -> DataFrame:
-    elements = _rows(spark, folder).select("row_id", *_VERSION, F.posexplode("forecasts").alias("element_no", "element"))
+    elements = _rows(spark, folder).select(
+        "row_id", *_VERSION, F.posexplode("forecasts").alias("element_no", "element")
+    )
     return elements.select("row_id", *_VERSION, "element_no", "element.*")
 
 
@@ -50,6 +52,17 @@ def classification_slices(spark: SparkSession, folder: str) -> DataFrame:
     return classification.slices(_rows(spark, folder), _VERSION)
 
 
+def classification_slice_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each version's worst and best city and season, and how far their accuracies lie apart."""
+    ends = slices.worst_and_best(classification_slices(spark, folder), _VERSION)
+    details = (
+        F.col(end)[name].alias(f"{end}_{name}") for end in ("worst", "best") for name in ("slice_name", "accuracy")
+    )
+    return ends.select(
+        *_VERSION, "dimension", *details, (F.col("best.accuracy") - F.col("worst.accuracy")).alias("gap")
+    )
+
+
 def regression_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The comfort score errors of each version."""
     return regression.summary(_rows(spark, folder), _VERSION)

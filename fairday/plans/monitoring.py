@@ -7,9 +7,12 @@ from fairday.jobs import monitoring
 from fairday.models import classifier
 from fairday.operators import drift, prediction_log
 from fairday.session import new_run_folder
-from fairday.sources.tables import read_table, read_tables
+from fairday.sources.tables import read_table, read_tables, small_table
 
 _HOURLY_READINGS = ("temperature", "humidity", "wind_speed", "precipitation")
+_SHARE_DRIFT_SCHEMA = """
+    category string, reference_rows bigint, current_rows bigint, reference_share double,
+    current_share double, divergence double, status string, overall_status string"""
 _VERDICT = ("current_rows", "psi", "ks", "shift", "status")
 
 
@@ -31,7 +34,9 @@ def prediction_share_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the classifier's mix of recommendations has moved between training and holdout days."""
     days = read_table(spark, folder, "daily_weather")
     reference, current = days.where(CALENDAR.is_training()), days.where(CALENDAR.is_holdout())
-    return monitoring.prediction_drift(reference, current, classifier.fit_quick(current if reference.isEmpty() else reference))
+    if reference.isEmpty():
+        return small_table(spark, [], _SHARE_DRIFT_SCHEMA)
+    return monitoring.prediction_drift(reference, current, classifier.fit_quick(reference))
 
 
 def city_drift_status(spark: SparkSession, folder: str) -> DataFrame:

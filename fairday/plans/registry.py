@@ -15,6 +15,12 @@ def registry_record_runs(spark: SparkSession, folder: str) -> DataFrame:
     return recorded.listing()
 
 
+def registry_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest version of every model, trials included, and where its artifact lies."""
+    runs = read_table(spark, folder, "model_runs").select("model_name", "run_id", "artifact", "created_at")
+    return registry.latest_runs(runs)
+
+
 def registry_headline_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The headline metrics of the newest version of each main model."""
     return registry.headline_metrics(read_table(spark, folder, "model_runs"))

@@ -32,7 +32,8 @@ class DailyUsage(StreamJob):
         untimed = F.col("logged_at").isNull()
         reason = F.when(F.col("is_entry"), "no_time").otherwise("broken").alias("reason")
         needed = ["line_id", "logged_at", "kind", "category", "confidence", "is_entry"]
-        with cached(prediction_log.parse(batch).select(*needed, F.when(untimed, F.col("line")).alias("line"))) as parsed:
+        unusable_line = F.when(untimed, F.col("line")).alias("line")
+        with cached(prediction_log.parse(batch).select(*needed, unusable_line)) as parsed:
             usage = prediction_log.daily_usage(parsed.where(~untimed))
             unusable = parsed.where(~is_blank(F.col("line"))).select("line_id", "line", reason)
             concurrently(
@@ -87,7 +88,8 @@ class RateWindows(StreamJob):
             counts = new.select(*access_log.COUNTER_KEY, F.lit(1).cast("bigint").alias("calls"))
             ids = new.select("request_id", "second")
             concurrently(
-                self.spark, [partial(self._counters.upsert, counts, batch_id), partial(self._seen.upsert, ids, batch_id)]
+                self.spark,
+                [partial(self._counters.upsert, counts, batch_id), partial(self._seen.upsert, ids, batch_id)],
             )
 
     def result(self) -> DataFrame:
@@ -110,7 +112,10 @@ class SharedPlanLookup(StreamJob):
             unusable = writes.where(~is_blank(F.col("line"))).select("line_id", "line")
             concurrently(
                 self.spark,
-                [partial(self._plans.upsert, writes.drop("line"), batch_id), partial(self._quarantine.append, unusable, batch_id)],
+                [
+                    partial(self._plans.upsert, writes.drop("line"), batch_id),
+                    partial(self._quarantine.append, unusable, batch_id),
+                ],
             )
 
     def result(self) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairday.config import MEASURES
+from fairday.jobs.scoring import log_answers
 from fairday.models.recommender import Recommender
 from fairday.models.store import ModelStore
 from fairday.operators import predict_requests
@@ -23,14 +24,13 @@ class RequestScoring(StreamJob):
         super().__init__(spark, output)
         self._recommender = Recommender.load(store)
         self._answers = Table(spark, f"{output}/answers")
-        self._log = Table(spark, f"{output}/request_log", "text")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(predict_requests.clean_requests(batch, self._recommender.training_ranges)) as cleaned:
             accepted = F.col("error").isNull()
             answered = self._recommender.answer(cleaned.where(accepted))
             self._answers.append(answered.unionByName(cleaned.where(~accepted), allowMissingColumns=True), batch_id)
-        self._log.append(predict_requests.log_records(self._answers.read(since=batch_id)), batch_id)
+        log_answers(self._answers, f"{self.output}/request_log")
 
     def result(self) -> DataFrame:
         return self._answers.read().select(*_RESULT_COLUMNS)

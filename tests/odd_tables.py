@@ -1,4 +1,4 @@
-"""Small input tables full of ties, borders, nulls and repeats. The corrupted texts are made up for the tests."""
+"""Rows for the input tables, full of ties, borders, nulls and repeats. The corrupted texts are made up for the tests."""
 
 import json
 from datetime import date, timedelta
@@ -23,7 +23,9 @@ def _daily(random: Random) -> list[dict]:
                 "wind_speed": random.randint(0, 120) / 10,
                 "humidity": random.randint(20, 100),
             }
-            targets = {"label": random.choice([*CATEGORIES, "other"]), "comfort_score": random.choice([0.0, 40.0, 80.0])}
+            targets = {
+                "label": random.choice([*CATEGORIES, "other"]), "comfort_score": random.choice([0.0, 40.0, 80.0])
+            }
             rows.append(day(city, date(2021, 8, 22) + timedelta(days=offset), **weather, **targets))
     return rows
 
@@ -94,7 +96,9 @@ def _evaluations(random: Random) -> list[dict]:
         for row_id in range(900)
     ]
     always_right = {"label": "indoor", "proba_indoor": 1.0, "proba_outdoor": 0.0, "proba_relax": 0.0}
-    constant = {"model_version": "constant", "obs_date": date(2024, 12, 1), "comfort_score": 0.1, "predicted_score": 3.0}
+    constant = {
+        "model_version": "constant", "obs_date": date(2024, 12, 1), "comfort_score": 0.1, "predicted_score": 3.0
+    }
     return rows + [{"row_id": 1000 + i, "city": AWKWARD_CITIES[i % 8], **always_right, **constant} for i in range(240)]
 
 
@@ -116,7 +120,9 @@ def _log(random: Random) -> list[dict]:
         values = {measure: random.randint(0, 900) / 10 for measure in MEASURES}
         return values | random.choice([{}] * 9 + [{"humidity": "50"}, {"temperature": True}, {"wind_speed": None}])
 
-    times = ["2025-01-31T23:30:00-01:00", "2025-02-01T05:00:00+09:00", "2025-03-05T00:00:00.25Z", "2025-03-05T00:00:00", 7]
+    times = [
+        "2025-01-31T23:30:00-01:00", "2025-02-01T05:00:00+09:00", "2025-03-05T00:00:00.25Z", "2025-03-05T00:00:00", 7
+    ]
     entries = [
         {
             "at": random.choice(times),
@@ -137,10 +143,16 @@ def _log(random: Random) -> list[dict]:
 
 
 def _access(random: Random) -> list[dict]:
-    queries = ["", "?", "?refresh=1", "?a=b&refresh=1", "?refresh&refresh=1", "?refresh=10", "?xrefresh=1", "?a?refresh=1"]
-    paths = ["/api/health?x", "/api/week", "/api/share/", "/api/share/a/b", "/share/aa?x=/", "/api/share/AA", "/share/bb"]
+    queries = [
+        "", "?", "?refresh=1", "?a=b&refresh=1", "?refresh&refresh=1", "?refresh=10", "?xrefresh=1", "?a?refresh=1"
+    ]
+    paths = [
+        "/api/health?x", "/api/week", "/api/share/", "/api/share/a/b", "/share/aa?x=/", "/api/share/AA", "/share/bb"
+    ]
     paths += ["/share/", "/api", "/api/compare/", "/x?/api/week"]
-    rows = [call(i, "/api/compare" + random.choice(queries), random.choice([0, 0.5, 59.999999, 60])) for i in range(120)]
+    rows = [
+        call(i, "/api/compare" + random.choice(queries), random.choice([0, 0.5, 59.999999, 60])) for i in range(120)
+    ]
     for i in range(120, 900):
         details = {"status": random.choice([200, 399, 400, 429, 500]), "remote_addr": random.choice([None, "", "::1"])}
         rows.append(call(i, random.choice(paths), random.choice([0, 1.000001, 61]), duration_ms=None, **details))
@@ -148,8 +160,12 @@ def _access(random: Random) -> list[dict]:
 
 
 def _shared() -> list[dict]:
-    first = {"id": "aa", "created_at": "2025-05-01T00:00:00+09:00", "category": "relax", "area": "東", "plan_markdown": "a\nb"}
-    return log_lines(first, first, {"id": "aa", "created_at": "soon", "area": 5}, '{"id": "aa", "ar', "", {"id": ""}, {"id": 7})
+    first = {
+        "id": "aa", "created_at": "2025-05-01T00:00:00+09:00", "category": "relax", "area": "東", "plan_markdown": "a\nb"
+    }
+    return log_lines(
+        first, first, {"id": "aa", "created_at": "soon", "area": 5}, '{"id": "aa", "ar', "", {"id": ""}, {"id": 7}
+    )
 
 
 _CENTRES = [(35.0, 135.0), (0.0, 0.0), (-33.25, -70.5), (10.0, 179.99), (10.0, -179.99), (89.97, 20.0)]
@@ -162,7 +178,9 @@ def _near(random: Random, degrees: float) -> dict:
 
 def _places(random: Random) -> list[dict]:
     kinds = ["area", "park", "shrine", "aquarium", "gallery", "cafe", "hot_spring", "restaurant", "ramen"]
-    names = [None, "", "Mill", "Old Mill", "100% (cafe)", "a.c", "😀😀 Hall", "The Very Long Gallery of the Very Long Hall"]
+    names = [
+        None, "", "Mill", "Old Mill", "100% (cafe)", "a.c", "😀😀 Hall", "The Very Long Gallery of the Very Long Hall"
+    ]
     return [
         place(
             place_id,
@@ -178,7 +196,9 @@ def _places(random: Random) -> list[dict]:
 
 
 def _plan_requests(random: Random) -> list[dict]:
-    wishes = [None, "", " , ", "Mill", "mill/Old Mill、%", "a.c，abc／😀\r\ncafe,park", "Very Long Gallery of the Very,area"]
+    wishes = [
+        None, "", " , ", "Mill", "mill/Old Mill、%", "a.c，abc／😀\r\ncafe,park", "Very Long Gallery of the Very,area"
+    ]
     wishes.append("Very Long Gallery of nothing, Very Long")
     return [
         plan_request(
@@ -186,7 +206,9 @@ def _plan_requests(random: Random) -> list[dict]:
             category=random.choice([*CATEGORIES * 5, None, "Relax"]),
             area=random.choice([None, "　", "　Mill ", "Old Mill", "a.c", "Nowhere"]),
             **_near(random, 0.08) | random.choice([{}, {}, {}, {"latitude": None}, {"longitude": None}]),
-            start_time=random.choice([None, "0:00", "9:40", "11:29", "11:30", "13:30", "13:31", "16:15", "16:16", "9:0"]),
+            start_time=random.choice(
+                [None, "0:00", "9:40", "11:29", "11:30", "13:30", "13:31", "16:15", "16:16", "9:0"]
+            ),
             end_time=random.choice([None, None, None, "13:30", "99:99", "23:00", "17:00\n", "１７:００"]),
             radius_km=random.choice([None, None, 1.0, 1.001, 8.2, 8.2, 20.0, 20.0, 20.01, 0.0]),
             wishes=random.choice(wishes),
@@ -195,6 +217,11 @@ def _plan_requests(random: Random) -> list[dict]:
     ]
 
 
+def _newest(rows: list[dict], key: str) -> list[dict]:
+    """Raise the ids above all real ones, so that reports on the latest rows see these."""
+    return [{**row, key: row[key] + 10**15} for row in rows]
+
+
 def odd_rows() -> dict[str, list[dict]]:
     random = Random(7)
     return {
@@ -203,8 +230,8 @@ def odd_rows() -> dict[str, list[dict]]:
         "daily_weather": _daily(random),
         "dataset_lines": _files(),
         "evaluation_rows": _evaluations(random),
-        "model_runs": _runs(),
-        "prediction_log": _log(random),
+        "model_runs": _newest(_runs(), "run_id"),
+        "prediction_log": _newest(_log(random), "line_id"),
         "access_log": _access(random),
         "places": _places(random),
         "plan_requests": _plan_requests(random),

@@ -27,7 +27,12 @@ def score_pairs(spark, tables, version: str) -> np.ndarray:
 
 def test_classification_intervals(spark, tables):
     def macro_f1(truth, prediction):
-        return np.mean([2 * ((truth == c) & (prediction == c)).sum() / ((truth == c).sum() + (prediction == c).sum()) for c in range(3)])
+        return np.mean(
+            [
+                2 * ((truth == c) & (prediction == c)).sum() / ((truth == c).sum() + (prediction == c).sum())
+                for c in range(3)
+            ]
+        )
 
     metrics = {"accuracy": lambda truth, prediction: (truth == prediction).mean(), "macro_f1": macro_f1}
     rows = classification.judged(read_table(spark, tables, "evaluation_rows")).drop("forecasts").toPandas()
@@ -62,6 +67,10 @@ def test_every_resample_has_all_n_rows_whatever_the_layout(spark, tables):
 
 def test_a_constant_truth_has_no_bounds(make):
     row = {"model_version": "v1", "label": "relax", "proba_indoor": 0.0, "proba_outdoor": 0.0, "proba_relax": 1.0}
-    rows = make("evaluation_rows", [{**row, "comfort_score": 50.0, "predicted_score": guess} for guess in (49.0, 53.0, None)])
+    rows = make(
+        "evaluation_rows", [{**row, "comfort_score": 50.0, "predicted_score": guess} for guess in (49.0, 53.0, None)]
+    )
     assert tuples(bootstrap.mae_interval(rows, VERSION), "n", "mae", "low", "high") == [(2, 2.0, None, None)]
-    assert tuples(bootstrap.classification_intervals(rows, VERSION), "estimate", "low", "high") == [(1.0, None, None)] * 2
+    assert tuples(
+        bootstrap.classification_intervals(rows, VERSION), "estimate", "low", "high"
+    ) == [(1.0, None, None)] * 2

@@ -28,6 +28,10 @@ def test_from_hourly_weather_to_a_ranking(fairday, output):
     assert "divergence" in fairday("show", "prediction_drift_report")
 
 
+def test_an_unlisted_city_is_an_error(fairday):
+    assert "not listed: Atlantis" in fairday("forecast-week", "--cities", "Atlantis", status=1)
+
+
 def test_a_query_can_be_saved(fairday):
     assert fairday("query", "confusion_matrix", "--save", "csv") == fairday("show", "confusion_matrix")
 

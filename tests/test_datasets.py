@@ -11,11 +11,14 @@ from fairday.config import CALENDAR, MEASURES
 from fairday.jobs import datasets, deliveries
 from fairday.operators import rollup
 from fairday.operators.validation import InvalidDatasetError, require_valid
+from fairday.plans.datasets import stored_dataset_fingerprints
 from fairday.sources.commits import Table
 
 
 def test_means_are_exact_decimals_rounded_half_to_even(make):
-    readings = {"temperature": [0.1, 0.2] * 5, "wind_speed": [0.2, 0.3] * 5, "precipitation": [0.1, None, 0.0, 0.0, 0.0] * 2}
+    readings = {
+        "temperature": [0.1, 0.2] * 5, "wind_speed": [0.2, 0.3] * 5, "precipitation": [0.1, None, 0.0, 0.0, 0.0] * 2
+    }
     days = rollup.fetched_days(make("hourly_weather", hours(1, humidity=50.5, **readings) * 3))
     assert tuples(rollup.usable_days(days), *MEASURES) == [(0.2, 20, 0.2, 50)]
 
@@ -39,7 +42,9 @@ def test_build_writes_csv_quarantines_and_keeps_what_exists(spark, make, output)
     assert tuples(quarantine, "fetch_id", "reason") == [(2, "wrong_hour_count"), (3, "unknown_city")]
 
     for force, expected in [(False, 20.0), (True, 9.0)]:
-        assert datasets.build_datasets(revised, listed, output, [CALENDAR.training], force).first().temperature == expected
+        assert datasets.build_datasets(
+            revised, listed, output, [CALENDAR.training], force
+        ).first().temperature == expected
 
 
 def test_resuming_twice_gives_the_same_dataset(spark, make, output):
@@ -47,7 +52,9 @@ def test_resuming_twice_gives_the_same_dataset(spark, make, output):
     hourly = make("hourly_weather", hours(1, date(2024, 5, 2)) + hours(1, date(2024, 5, 3)))
     listed = make("cities", cities("Ashby", "Empty"))
     resumed = datasets.resume_build(stored, hourly, listed, output)
-    assert [row[2] for row in tuples(resumed, "city", "obs_date", "origin")] == ["stored", "replaced", "added", "stored"]
+    assert [row[2] for row in tuples(resumed, "city", "obs_date", "origin")] == [
+        "stored", "replaced", "added", "stored"
+    ]
     assert tuples(Table(spark, f"{output}/training_cities_without_rows").read(), "city") == [("Empty",)]
     again = datasets.resume_build(None, hourly, listed, output)
     assert tuples(again, "city", "obs_date", *MEASURES) == tuples(resumed, "city", "obs_date", *MEASURES)
@@ -90,6 +97,12 @@ def test_fingerprint_follows_content_and_not_layout(days):
     assert require_valid(days.withColumn("humidity", F.least("humidity", F.lit(99))), "test").sha256 != original
 
 
+def test_stored_fingerprints_are_those_of_training(spark, tables, training_days):
+    stored = stored_dataset_fingerprints(spark, tables).where("dataset = 'training'").first()
+    fingerprint = require_valid(training_days, "test")
+    assert (stored.content_hash, stored.row_count, stored.passed) == (fingerprint.sha256, training_days.count(), True)
+
+
 def test_files_are_judged_and_loaded_whole_and_once(spark, make, output):
     gappy = csv_file(1, HEADER, "Ashby,2024-05-01,1,2,3,4", "Ashby,2024-05-09,1,2,3,4")
     lines = make("dataset_lines", gappy + csv_file(2, HEADER, "Ashby,2024-05-01,1,2,3,4", "Ashby,2024-05-02,1,2,3"))
@@ -105,7 +118,9 @@ def test_an_older_file_that_comes_later_does_not_win(spark, make, output):
     stored = make("daily_weather", [day(), day("Brill")])
     newer = csv_file(9, HEADER, "Ashby,2024-05-01,9,0,0,0", "Brill,2024-05-01,99,0,0,0")
     deliveries.upsert_files(make("dataset_lines", newer), stored, output)
-    merged = deliveries.upsert_files(make("dataset_lines", csv_file(1, HEADER, "Ashby,2024-05-01,1,0,0,0")), stored, output)
+    merged = deliveries.upsert_files(
+        make("dataset_lines", csv_file(1, HEADER, "Ashby,2024-05-01,1,0,0,0")), stored, output
+    )
     assert tuples(merged, "city", "temperature", "file_id") == [("Ashby", 9.0, 9), ("Brill", 22.0, None)]
     quarantine = Table(spark, f"{output}/rejected_rows").read()
     assert tuples(quarantine, "file_id", "reason") == [(9, "temperature: above_maximum")]

@@ -35,7 +35,9 @@ def nearest_by_brute_force(points: np.ndarray, origins: np.ndarray, reaches: np.
     return found
 
 
-@pytest.mark.parametrize(("busy", "crowded", "most_pairs"), [(10**6, 10**6, 480_000), (20, 10**6, 15_000), (20, 60, 30_000)])
+@pytest.mark.parametrize(
+    ("busy", "crowded", "most_pairs"), [(10**6, 10**6, 480_000), (20, 10**6, 15_000), (20, 60, 30_000)]
+)
 def test_nearest_join_is_exact_on_every_path(make, city, busy, crowded, most_pairs):
     points, origins, reaches = city
     places = make("places", [place(i, "cafe", *point) for i, point in enumerate(points)])

@@ -1,6 +1,4 @@
-"""Every query with an exact result against its SQL in DuckDB, on the given tables and on odd ones."""
-
-from pathlib import Path
+"""Every query with an exact result against its SQL in DuckDB, on the given tables plus odd rows."""
 
 import duckdb
 import pyarrow.parquet as pq
@@ -9,26 +7,27 @@ from comparing import differences
 from odd_tables import odd_rows
 
 from fairday.plans import catalog
+from fairday.sources.tables import read_table, table_path
 
 EXACT = [name for name in catalog.queries() if catalog.equivalent_sql(name)]
 
 
 @pytest.fixture(scope="module")
-def odd_tables(make, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("odd")
-    for name, rows in odd_rows().items():
-        pq.write_table(make(name, rows).toArrow(), folder / f"{name}.parquet")
-    return str(folder)
+def inputs(spark, make, tables, tmp_path_factory):
+    """The folder of the extended tables, and a database that has them as views."""
+    folder = str(tmp_path_factory.mktemp("tables"))
+    with duckdb.connect() as database:
+        for name, rows in odd_rows().items():
+            extended = read_table(spark, tables, name).unionByName(make(name, rows))
+            pq.write_table(extended.toArrow(), table_path(folder, name))
+            database.read_parquet(table_path(folder, name)).create_view(name)
+        yield folder, database
 
 
-@pytest.mark.parametrize("inputs", ["tables", "odd_tables"])
 @pytest.mark.parametrize("name", EXACT)
-def test_query_equals_its_sql(spark, request, name, inputs):
-    folder = request.getfixturevalue(inputs)
-    with duckdb.connect() as database:
-        for file in Path(folder).glob("*.parquet"):
-            database.read_parquet(str(file)).create_view(file.stem)
-        expected = database.sql(catalog.equivalent_sql(name)).to_arrow_table()
+def test_query_equals_its_sql(spark, inputs, name):
+    folder, database = inputs
+    expected = database.sql(catalog.equivalent_sql(name)).to_arrow_table()
     actual = catalog.queries()[name](spark, folder).toArrow()
     assert expected.num_rows > 0
     assert actual.column_names == expected.column_names

@@ -32,7 +32,7 @@ def test_each_fold_equals_a_ridge_regression_with_one_column_per_city(spark, tab
 
 def test_a_year_without_earlier_samples_is_skipped(make):
     samples = features.samples(make("daily_weather", series("Ashby", date(2022, 12, 20), range(20))))
-    tested = forecaster.YearlyForecasters(samples, [2022, 2023, 2024]).backtest(samples)
+    tested = forecaster.YearlyForecasters.fit(samples, [2022, 2023, 2024]).backtest(samples)
     assert {row.obs_date.year for row in tested.collect()} == {2023}
 
 
@@ -69,3 +69,9 @@ def test_forecasts_mostly_lead_to_the_right_recommendation(spark, tables):
     rows = {row.forecaster: row for row in studies.recommendation_agreement(spark, tables).collect()}
     assert rows["model"].n == rows["persistence"].n >= rows["climatology"].n > 0
     assert rows["model"].agreement > max(0.55, rows["climatology"].agreement, rows["persistence"].agreement - 0.03)
+
+
+def test_the_model_beats_both_baselines_on_the_holdout_days(spark, tables):
+    errors = studies.holdout_forecast_errors(spark, tables).collect()
+    assert [row.measure for row in errors] == list(MEASURES)
+    assert all(row.rmse_model < min(0.95 * row.rmse_persistence, row.rmse_climatology) for row in errors)

@@ -17,14 +17,18 @@ def apply(make):
     def evaluate(function, kind: str, arguments) -> list:
         rows = [argument if isinstance(argument, tuple) else (argument,) for argument in arguments]
         names = [f"c{i}" for i in range(len(rows[0]))]
-        frame = make(", ".join(f"{name} {kind}" for name in names), [dict(zip(names, row, strict=True)) for row in rows])
+        frame = make(
+            ", ".join(f"{name} {kind}" for name in names), [dict(zip(names, row, strict=True)) for row in rows]
+        )
         return [row[0] for row in frame.select(function(*map(F.col, names))).collect()]
 
     return evaluate
 
 
 def test_clip_keeps_null(apply):
-    assert apply(lambda value: numeric.clip(value, (0.0, 1.0)), "double", [-1.0, 0.5, 2.0, None]) == [0.0, 0.5, 1.0, None]
+    assert apply(
+        lambda value: numeric.clip(value, (0.0, 1.0)), "double", [-1.0, 0.5, 2.0, None]
+    ) == [0.0, 0.5, 1.0, None]
 
 
 def test_largest_prefers_the_earlier_option(apply):
@@ -41,7 +45,9 @@ def test_instants_need_an_offset(apply):
 
 def test_csv_fields_follow_quotes(apply):
     lines = {"a,,b,": ["a", "", "b", ""], '"a,b","""",""': ["a,b", '"', ""], 'a"b,"open, end': ['a"b', "open, end"]}
-    assert apply(lambda line: F.transform(text.csv_fields(line), text.csv_unquote), "string", lines) == list(lines.values())
+    assert apply(
+        lambda line: F.transform(text.csv_fields(line), text.csv_unquote), "string", lines
+    ) == list(lines.values())
 
 
 def test_seasons(apply):
@@ -55,14 +61,20 @@ def test_clock_times(apply):
 
 
 def test_great_circle(apply):
-    distances = apply(geo.great_circle_m, "double", [(0.0, 0.0, 0.0, 180.0), (0.0, 179.5, 0.0, -179.5), (1.0, 1.0, 1.0, 1.0)])
+    distances = apply(
+        geo.great_circle_m, "double", [(0.0, 0.0, 0.0, 180.0), (0.0, 179.5, 0.0, -179.5), (1.0, 1.0, 1.0, 1.0)]
+    )
     assert distances == pytest.approx([math.pi * geo.EARTH_RADIUS_M, math.radians(geo.EARTH_RADIUS_M), 0])
 
 
 def test_sign_test_equals_the_exact_fraction(apply):
     counts = [(a, b) for a in range(0, 45, 4) for b in range(0, 25, 3)] + [(1, 2), (1500, 1700), (3, 900)]
-    exact = [min(1, Fraction(2 * sum(math.comb(a + b, k) for k in range(min(a, b) + 1)), 2 ** (a + b))) for a, b in counts]
-    assert apply(statistics.sign_test_p_value, "bigint", counts) == pytest.approx(list(map(float, exact)), rel=1e-11, abs=0)
+    exact = [
+        min(1, Fraction(2 * sum(math.comb(a + b, k) for k in range(min(a, b) + 1)), 2 ** (a + b))) for a, b in counts
+    ]
+    assert apply(statistics.sign_test_p_value, "bigint", counts) == pytest.approx(
+        list(map(float, exact)), rel=1e-11, abs=0
+    )
 
 
 def test_sign_test_with_huge_counts(apply):
@@ -84,5 +96,7 @@ def test_weather_names_at_their_borders(make):
         (26, 11.9, 0, 77.9): "hot, clear",
         (29, 0, 0, 55.1): "very hot, clear",
     }
-    centres = make(", ".join(f"{m} double" for m in MILD), [dict(zip(MEASURES, centre, strict=True)) for centre in names])
+    centres = make(
+        ", ".join(f"{m} double" for m in MILD), [dict(zip(MEASURES, centre, strict=True)) for centre in names]
+    )
     assert [row[0] for row in centres.select(rules.weather_name()).collect()] == list(names.values())

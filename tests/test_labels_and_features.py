@@ -35,7 +35,9 @@ def test_drawn_scores_have_normal_noise(spark, tables):
 
 def test_draws_depend_on_the_seed_and_not_on_the_layout(days):
     def targets(frame, seed):
-        return tuples(labels.with_targets(frame.drop("label", "comfort_score"), seed), *DAY_KEY, "label", "comfort_score")
+        return tuples(
+            labels.with_targets(frame.drop("label", "comfort_score"), seed), *DAY_KEY, "label", "comfort_score"
+        )
 
     assert targets(days, 1) == targets(days.repartition(7), 1) != targets(days, 2)
 
@@ -51,7 +53,9 @@ def test_a_rule_can_be_replaced(make):
 
 
 def test_samples_bridge_gaps_unless_told_not_to(make):
-    days = make("daily_weather", series("Ashby", date(2024, 5, 1), [1, 2, 6, 4]) + series("Ashby", date(2024, 6, 1), [9]))
+    days = make(
+        "daily_weather", series("Ashby", date(2024, 5, 1), [1, 2, 6, 4]) + series("Ashby", date(2024, 6, 1), [9])
+    )
     columns = [f"temperature_{suffix}" for suffix in ("next", "today", "lag2", "mean3", "diff")]
     assert tuples(features.samples(days), *columns, "bridges_gap") == [(4, 6, 1, 3, 4, False), (9, 4, 2, 4, -2, True)]
     assert features.samples(days, bridge_gaps=False).count() == 1
@@ -77,17 +81,23 @@ def test_stratified_split_is_exact_and_unrelated_to_the_date(spark, tables):
 
 def test_other_shares_and_layouts(training_days):
     split = splits.Split(test_share=Fraction(3, 10), folds=3)
-    first, second = (splits.stratified_split(frame, ["label"], split) for frame in (training_days, training_days.repartition(7)))
+    first, second = (
+        splits.stratified_split(frame, ["label"], split) for frame in (training_days, training_days.repartition(7))
+    )
     assigned = tuples(first, *DAY_KEY, "fold")
     sizes = Counter(row[-1] for row in assigned)
     assert assigned == tuples(second, *DAY_KEY, "fold")
-    assert [sizes[fold] for fold in (None, 0, 1, 2)] == pytest.approx([len(assigned) * s / 30 for s in (9, 7, 7, 7)], abs=3)
+    assert [sizes[fold] for fold in (None, 0, 1, 2)] == pytest.approx(
+        [len(assigned) * s / 30 for s in (9, 7, 7, 7)], abs=3
+    )
 
 
 def test_each_repeat_is_a_permutation(make):
     days = make("daily_weather", series("Ashby", date(2023, 1, 1), range(300)))
     permuted = splits.with_permuted(days, ["temperature"], repeats=3, rings=4)
-    repeats = permuted.select("repeat", "temperature", F.col("donor.temperature").alias("given")).toPandas().groupby("repeat")
+    repeats = permuted.select(
+        "repeat", "temperature", F.col("donor.temperature").alias("given")
+    ).toPandas().groupby("repeat")
     assert len(repeats) == 3
     for _, repeat in repeats:
         assert sorted(repeat.given) == list(range(300))

@@ -18,7 +18,9 @@ from fairday.sources.tables import read_table
 
 
 def test_only_one_strict_object_is_an_entry(make):
-    refused = ["{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 01}', "{}{}", "{},{}", "{},5]", "{}]", "{} // note", '{"a": "\t"}']
+    refused = [
+        "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 01}', "{}{}", "{},{}", "{},5]", "{}]", "{} // note", '{"a": "\t"}'
+    ]
     parsed = prediction_log.parse(make("prediction_log", log_lines(*refused, "[{}]", " {}", "\t{ }\r")))
     assert tuples(parsed.where("is_entry"), "line") == [("\t{ }\r",)]
 
@@ -38,7 +40,9 @@ def test_ingesting_a_grown_log_adds_only_the_new_lines(spark, make, output):
 
 def test_an_empty_log_still_has_its_three_categories(make):
     parsed = prediction_log.parse(make("prediction_log", []))
-    assert tuples(prediction_log.breakdown(parsed), "rank_no", "item", "share") == [(1, "indoor", 0), (2, "outdoor", 0), (3, "relax", 0)]
+    assert tuples(prediction_log.breakdown(parsed), "rank_no", "item", "share") == [
+        (1, "indoor", 0), (2, "outdoor", 0), (3, "relax", 0)
+    ]
     assert tuples(prediction_log.summary(parsed), "entries", "skipped_lines", "first_at") == [(0, 0, None)]
 
 
@@ -55,7 +59,10 @@ def test_one_fault_rejects_a_whole_request(make):
         ("bad_days", {"days": [MILD, 5]}, True),
         ("bad_value", {"days": [MILD, {}]}, True),
         ("bad_value", json.dumps(MILD).replace("22.0", "1e999"), False),
-        *(("bad_value", {**MILD, "humidity": value}, False) for value in (None, True, "NaN", "1e999", "５", "1_0", [1], "")),
+        *(
+            ("bad_value", {**MILD, "humidity": value}, False)
+            for value in (None, True, "NaN", "1e999", "５", "1_0", [1], "")
+        ),
     ]
     requests = make("predict_requests", [predict_request(i, body, batch) for i, (_, body, batch) in enumerate(faults)])
     cleaned = predict_requests.clean_requests(requests, INPUT_RANGES)
@@ -91,7 +98,9 @@ def test_cleaning_equals_reading_the_requests_one_by_one(spark, tables):
 def test_quotas_can_be_changed(make):
     quotas = access_log.Quotas(window_seconds=10, default=2, by_endpoint={})
     calls = make("access_log", [call(i, "/api/week", seconds) for i, seconds in enumerate([0, 1, 9.5, 10])])
-    decisions = tuples(access_log.rate_limit_decisions(calls, quotas), "request_id", "allowed", "remaining", "reset_seconds")
+    decisions = tuples(
+        access_log.rate_limit_decisions(calls, quotas), "request_id", "allowed", "remaining", "reset_seconds"
+    )
     assert [row[1:] for row in decisions] == [(True, 1, 11), (True, 0, 10), (False, 0, 1), (True, 1, 11)]
 
 

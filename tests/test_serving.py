@@ -108,5 +108,7 @@ def test_the_week_starts_with_tomorrow_and_widens(recent, store, output):
 
 def test_equal_cities_are_ranked_in_list_order(spark, recent, store, output):
     ranking = forecasting.rank_cities(*recent, store, output)
-    assert tuples(ranking, "rank_no", "city") == [(None, "Empty"), (None, "Thin"), (1, "Twin b"), (2, "Twin a"), (3, "Wet")]
+    assert tuples(ranking, "rank_no", "city") == [
+        (None, "Empty"), (None, "Thin"), (1, "Twin b"), (2, "Twin a"), (3, "Wet")
+    ]
     assert tuples(Table(spark, f"{output}/ranking_failed").read(), "city") == [("Empty",), ("Thin",)]

@@ -68,7 +68,9 @@ def test_keyed_table_folds_its_commits(spark, output):
 
 def test_a_cluster_must_name_its_shared_folder():
     def fake_session(master: str, settings: dict):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        )
 
     assert session.shared_folder(fake_session("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     assert Path(session.shared_folder(fake_session("local[2]", {}))).is_dir()

@@ -52,7 +52,9 @@ def test_usage_counts_late_entries_and_sets_unusable_lines_aside(spark, deliver,
     deliver(DailyUsage, log_lines(entry, '{"at": "20', "", {"kind": "predict"}))
     usage = deliver(DailyUsage, log_lines({**entry, "confidence": 1}, first_id=9))
     assert tuples(usage, "log_date", "entries", "relax", "avg_confidence") == [(date(2025, 3, 1), 2, 2, 0.75)]
-    assert tuples(Table(spark, f"{output}/unusable_lines").read(), "line_id", "reason") == [(2, "broken"), (4, "no_time")]
+    assert tuples(
+        Table(spark, f"{output}/unusable_lines").read(), "line_id", "reason"
+    ) == [(2, "broken"), (4, "no_time")]
 
 
 def test_drift_switches_to_live_data(make, deliver):
@@ -85,4 +87,6 @@ def test_each_accepted_request_is_logged_once(spark, deliver, store, output):
         (3, 1, None, "outdoor"),
     ]
     records = [json.loads(row.line) for row in Table(spark, f"{output}/request_log").read().collect()]
-    assert sorted((record["request_id"], record["kind"]) for record in records) == [(1, "predict"), (3, "predict_batch")]
+    assert sorted((record["request_id"], record["kind"]) for record in records) == [
+        (1, "predict"), (3, "predict_batch")
+    ]

@@ -28,7 +28,9 @@ def lopsided_days(make):
     """Only temperature varies, and one category never occurs."""
     days = make("daily_weather", series("Ashby", date(2023, 1, 1), [0, 30] * 50))
     cold = F.col("temperature") < 15
-    return days.withColumns({"label": F.when(cold, "indoor").otherwise("outdoor"), "comfort_score": 90 - 50 * cold.cast("double")})
+    return days.withColumns(
+        {"label": F.when(cold, "indoor").otherwise("outdoor"), "comfort_score": 90 - 50 * cold.cast("double")}
+    )
 
 
 def reloaded(spark, output, model):
@@ -80,7 +82,9 @@ def test_metrics_on_cells_equal_those_on_days(store, days):
 
 def test_least_squares_on_cells_equals_that_on_days(training_days):
     grid = regressor.SETTINGS.grid
-    model = regressor.fit("linear", regressor.training_set(regressor.comfort_cells(training_days, grid)), regressor.SETTINGS)
+    model = regressor.fit(
+        "linear", regressor.training_set(regressor.comfort_cells(training_days, grid)), regressor.SETTINGS
+    )
     days = training_days.toPandas()
     snapped = np.rint(days[list(MEASURES)] / grid.steps) * grid.steps
     expected = np.linalg.lstsq(np.column_stack([snapped, np.ones(len(days))]), days.comfort_score)[0]
@@ -90,8 +94,13 @@ def test_least_squares_on_cells_equals_that_on_days(training_days):
 @pytest.mark.parametrize("family", classifier.CANDIDATES)
 def test_every_classifier_copes_with_lopsided_days_and_reloads(spark, lopsided_days, output, family):
     settings = classifier.SETTINGS
-    model = classifier.fit(family, classifier.training_set(classifier.label_cells(lopsided_days, settings.grid)), settings)
-    before, after = (tuples(m.score(lopsided_days), "label", "category", *PROBABILITIES) for m in (model, reloaded(spark, output, model)))
+    model = classifier.fit(
+        family, classifier.training_set(classifier.label_cells(lopsided_days, settings.grid)), settings
+    )
+    before, after = (
+        tuples(m.score(lopsided_days), "label", "category", *PROBABILITIES)
+        for m in (model, reloaded(spark, output, model))
+    )
     assert before == after
     assert all(sum(row[2:]) == pytest.approx(1) for row in after)
     assert all(row[1] == ("indoor" if family == "prior" else row[0]) for row in after)
@@ -100,8 +109,12 @@ def test_every_classifier_copes_with_lopsided_days_and_reloads(spark, lopsided_d
 @pytest.mark.parametrize("family", regressor.CANDIDATES)
 def test_every_regressor_copes_with_lopsided_days_and_reloads(spark, lopsided_days, output, family):
     settings = regressor.SETTINGS
-    model = regressor.fit(family, regressor.training_set(regressor.comfort_cells(lopsided_days, settings.grid)), settings)
-    before, after = (tuples(m.score(lopsided_days), "obs_date", "predicted_score") for m in (model, reloaded(spark, output, model)))
+    model = regressor.fit(
+        family, regressor.training_set(regressor.comfort_cells(lopsided_days, settings.grid)), settings
+    )
+    before, after = (
+        tuples(m.score(lopsided_days), "obs_date", "predicted_score") for m in (model, reloaded(spark, output, model))
+    )
     assert before == after
     assert all(0 <= score <= 100 for _, score in after)
 

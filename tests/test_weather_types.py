@@ -8,6 +8,7 @@ from rows import series
 
 from fairday.config import MEASURES
 from fairday.models import weather_types
+from fairday.models.clustering import Clustering, adjusted_rand
 from fairday.plans import studies
 
 
@@ -55,7 +56,7 @@ def test_quality_indices(spark, tables, frame):
 
 def test_silhouette_of_few_days_is_exact(spark, frame):
     few = frame.sample(400, random_state=1)
-    (choice,) = weather_types.Clustering(spark.createDataFrame(few)).choices([5])
+    (choice,) = Clustering(spark.createDataFrame(few)).choices([5])
     points = standardised(few, few)
     members, silhouettes = distances(points, choice["centres"]).argmin(axis=1), []
     for own, row in zip(members, distances(points, points), strict=True):
@@ -66,8 +67,8 @@ def test_silhouette_of_few_days_is_exact(spark, frame):
 
 
 def test_adjusted_rand():
-    assert weather_types.adjusted_rand(np.array([[0, 5e12], [7e12, 0]])) == 1
-    assert weather_types.adjusted_rand(np.array([[2, 0, 0], [0, 1, 1]])) == pytest.approx(4 / 7)
+    assert adjusted_rand(np.array([[0, 5e12], [7e12, 0]])) == 1
+    assert adjusted_rand(np.array([[2, 0, 0], [0, 1, 1]])) == pytest.approx(4 / 7)
 
 
 def test_stability(spark, tables, frame):
@@ -76,7 +77,7 @@ def test_stability(spark, tables, frame):
     assert len({(row.seed_a, row.seed_b) for row in pairs if row.seed_a < row.seed_b}) == 10
     for row in pairs:
         members = (distances(points, centres).argmin(axis=1) for centres in (row.centres_a, row.centres_b))
-        assert row.adjusted_rand == pytest.approx(weather_types.adjusted_rand(np.histogram2d(*members, bins=row.k)[0]))
+        assert row.adjusted_rand == pytest.approx(adjusted_rand(np.histogram2d(*members, bins=row.k)[0]))
         assert row.rand_min == min(other.adjusted_rand for other in pairs) and row.stable
 
 
