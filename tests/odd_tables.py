@@ -1,4 +1,4 @@
-"""Rows for the input tables, full of ties, borders, nulls and repeats. The corrupted texts are made up for the tests."""
+"""Input rows full of ties, borders, nulls and repeats. The corrupted texts are made up for the tests."""
 
 import json
 from datetime import date, timedelta
