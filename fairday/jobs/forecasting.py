@@ -16,6 +16,7 @@ from fairday.operators import features, rollup
 from fairday.operators.intervals import MAX_DAYS_AHEAD, widened
 from fairday.operators.ordering import numbered
 from fairday.operators.prediction_log import log_line
+from fairday.operators.reshape import with_costly
 from fairday.session import concurrently, materialize
 from fairday.sources.commits import Table
 
@@ -65,6 +66,16 @@ def _recent_inputs(hourly: DataFrame, cities: DataFrame, calendar: Calendar) ->
     return materialize(listed.select("city", "list_no", status.alias("status"), "obs_date", *features.INPUT_COLUMNS))
 
 
+def _with_bounds(model: Forecaster, days: DataFrame) -> DataFrame:
+    """Add each measure's 80% interval, widened for the days that were forecast from forecasts."""
+    own, wide = {}, {}
+    for measure, bounds in INPUT_RANGES.items():
+        quantiles, low, high = model.quantiles(measure), f"{measure}_low", f"{measure}_high"
+        own[low], own[high] = (rounded(clip(quantiles[level], bounds), 1) for level in ("q10", "q90"))
+        wide[low], wide[high] = widened(F.col(low), F.col(high), F.col("day_no"), bounds)
+    return with_costly(days, **own).withColumns(wide)
+
+
 def outlook(
     hourly: DataFrame, cities: DataFrame, store: ModelStore, days_ahead: int, calendar: Calendar = CALENDAR
 ) -> Outlook:
@@ -81,12 +92,7 @@ def outlook(
     )
     saved.require_features(inputs.columns)
     ready = F.col("status") == "ok"
-    first_day, later_days = {}, {}
-    for measure, bounds in INPUT_RANGES.items():
-        quantiles, low, high = saved.model.quantiles(measure), f"{measure}_low", f"{measure}_high"
-        first_day[low], first_day[high] = (rounded(clip(quantiles[level], bounds), 1) for level in ("q10", "q90"))
-        later_days[low], later_days[high] = widened(F.col(low), F.col(high), F.col("day_no"), bounds)
-    weather = saved.model.predict_ahead(inputs.where(ready), days_ahead).withColumns(first_day).withColumns(later_days)
+    weather = _with_bounds(saved.model, saved.model.predict_ahead(inputs.where(ready), days_ahead))
     dated = ["city", "list_no", "status", "day_no", F.col("obs_date").alias("base_date"), "target_date"]
     days = recommender.score(weather.select(*dated, *_WEATHER_COLUMNS))
     days = days.withColumn("predicted_score", rounded(F.col("predicted_score"), 1))

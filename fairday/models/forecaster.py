@@ -9,12 +9,14 @@ stay in a table, so no part of the model that is held in memory grows with the n
 Intervals are the quantiles of the training errors among forecasts of about the same value.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import chain
 from typing import ClassVar
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from fairday.functions.numeric import clip, first_match, lookup, rounded
 from fairday.models.sums import array_sum
 from fairday.operators import features
 from fairday.operators.intervals import QUANTILES
-from fairday.operators.reshape import fan_out, named, per_measure, summarise
+from fairday.operators.reshape import named, per_measure, summarise, with_costly
 from fairday.session import cached, concurrently, materialize
 from fairday.sources.files import Folder
 
@@ -50,29 +52,39 @@ def _numbers(values: np.ndarray | Sequence) -> Column:
     return F.expr(f"array({', '.join(f'{value!r}D' for value in np.ravel(values).tolist())})")
 
 
-def _weighted_sum(measure: str, terms: Sequence[str]) -> Column:
+def _weighted_sum(measure: str) -> Column:
     """The sum of the terms, each times the measure's weight for it in the array ``weights``."""
     first = MEASURES.index(measure) * len(_TERMS)
-    return F.expr(" + ".join(f"weights[{first + i}] * {term}" for i, term in enumerate(terms)))
-
-
-def _next_value(measure: str, history: Sequence[str]) -> Column:
-    """The unclipped forecast from the columns with the suffixes ``history``, newest first."""
-    terms = ["1", *features.measure_columns(*history), *features.SEASON_COLUMNS]
-    return F.col(f"{measure}_{history[0]}") + _weighted_sum(measure, terms) + F.zeroifnull(f"{measure}_offset")
+    return F.expr(" + ".join(f"weights[{first + i}] * {term}" for i, term in enumerate(_TERMS)))
 
 
 def _with_forecasts(weighted: DataFrame, keep: Sequence[str]) -> DataFrame:
-    raw = {f"{m}_raw": _next_value(m, features.HISTORY) for m in MEASURES}
+    rows = weighted.withColumn("one", F.lit(1.0))
+    for measure in MEASURES:
+        raw = F.col(f"{measure}_today") + _weighted_sum(measure) + F.zeroifnull(f"{measure}_offset")
+        rows = with_costly(rows, **{f"{measure}_raw": raw})
     clipped = {f"{m}_model": clip(F.col(f"{m}_raw"), INPUT_RANGES[m]) for m in MEASURES}
-    return weighted.withColumns(raw).withColumns(clipped).select(*keep, *raw, *clipped)
+    return rows.select(*keep, *features.measure_columns("raw"), *named(clipped))
+
 
+def _recursion(weights: np.ndarray, days: int) -> Callable[[Column, Column, Column], Column]:
+    """From a row's history, offsets and each day's season to its unclipped forecasts, day after day."""
+    lowest, highest = np.array([INPUT_RANGES[measure] for measure in MEASURES]).T
+    width, depth = len(MEASURES), len(features.HISTORY)
 
-def _step(weighted: DataFrame, history: Sequence[str], day: str, base_date: Column) -> DataFrame:
-    """Forecast one more day into ``<measure>_raw_<day>`` and, clipped and rounded, ``<measure>_<day>``."""
-    raw = {f"{m}_raw_{day}": _next_value(m, history) for m in MEASURES}
-    published = {f"{m}_{day}": rounded(clip(F.col(f"{m}_raw_{day}"), INPUT_RANGES[m]), 1) for m in MEASURES}
-    return weighted.withColumns(season_wave(base_date)).withColumns(raw).withColumns(published)
+    @F.arrow_udf("array<double>")
+    def forecast(history: pa.Array, offsets: pa.Array, seasons: pa.Array) -> pa.Array:
+        rows = len(history)
+        recent = history.flatten().to_numpy().reshape(rows, width, depth)
+        waves = seasons.flatten().to_numpy().reshape(rows, days, 2)
+        raw = offsets.flatten().to_numpy().reshape(rows, 1, width).repeat(days, axis=1)
+        for day in range(days):
+            terms = np.column_stack([np.ones(rows), recent.reshape(rows, width * depth), waves[:, day]])
+            raw[:, day] += recent[:, :, 0] + terms @ weights.T
+            recent = np.dstack([raw[:, day].clip(lowest, highest).round(1), recent[:, :, :-1]])
+        return pa.FixedSizeListArray.from_arrays(raw.ravel(), days * width).cast(pa.list_(pa.float64()))
+
+    return forecast
 
 
 def _band(measure: str) -> Column:
@@ -92,12 +104,10 @@ class Forecaster:
     offsets: DataFrame
     error_quantiles: np.ndarray | None = None
 
-    def _weighted(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.offsets, "city", "left").withColumn("weights", _numbers(self.weights))
-
     def predict(self, samples: DataFrame) -> DataFrame:
         """Add ``<measure>_raw``, and ``<measure>_model`` clipped to the input range. New cities get no offset."""
-        return _with_forecasts(self._weighted(samples), samples.columns)
+        weighted = samples.join(self.offsets, "city", "left").withColumn("weights", _numbers(self.weights))
+        return _with_forecasts(weighted, samples.columns)
 
     def quantiles(self, measure: str) -> dict[str, Column]:
         """The unclipped quantiles around a row's ``<measure>_raw``."""
@@ -110,17 +120,20 @@ class Forecaster:
     def predict_ahead(self, histories: DataFrame, days: int) -> DataFrame:
         """One row per history and ``day_no``, with ``<measure>_raw`` and the published ``<measure>``.
 
-        Each published day is fed back as the newest input. The steps are columns of one row, so
-        the recursion takes no shuffle and no job per day.
+        Each published day is fed back as the newest input. That happens within a row, on batches
+        of rows at once, so the recursion takes no shuffle and no job per day.
         """
-        rows, history, steps = self._weighted(histories), features.HISTORY, []
-        for day_no in range(1, days + 1):
-            day = f"day{day_no}"
-            rows = _step(rows, history, day, F.date_add("obs_date", day_no - 1))
-            history = (day, *history[:-1])
-            results = {name: F.col(f"{name}_{day}") for name in (*features.measure_columns("raw"), *MEASURES)}
-            steps.append({"day_no": F.lit(day_no), "target_date": F.date_add("obs_date", day_no), **results})
-        return fan_out(rows, histories.columns, steps)
+        waves = (season_wave(F.date_add("obs_date", day)).values() for day in range(days))
+        inputs = (features.HISTORY_COLUMNS, map(F.zeroifnull, _OFFSETS), chain.from_iterable(waves))
+        forecasts = _recursion(self.weights, days)(*(F.array(*columns) for columns in inputs))
+        rows = histories.join(self.offsets, "city", "left").select(*histories.columns, forecasts.alias("forecasts"))
+        day_no = F.col("day_no")
+        columns = {"target_date": F.date_add("obs_date", day_no)}
+        for i, measure in enumerate(MEASURES):
+            raw = F.col("forecasts")[(day_no - 1) * len(MEASURES) + i]
+            columns |= {f"{measure}_raw": raw, measure: rounded(clip(raw, INPUT_RANGES[measure]), 1)}
+        by_day = rows.withColumn("day_no", F.explode(F.sequence(F.lit(1), F.lit(days))))
+        return by_day.withColumns(columns).drop("forecasts")
 
     def save(self, folder: Folder) -> dict:
         self.offsets.write.parquet(f"{folder.path}/city_offsets")
@@ -156,7 +169,7 @@ class YearlyForecasters:
         moments = added_each_year.cumsum(axis=0)
         # Taking off what the offsets explain leaves the normal equations of the shared weights alone.
         weights = dict(zip(years, map(_solve, moments - explained), strict=True))
-        errors = {measure: F.col(f"{measure}_change") - _weighted_sum(measure, _TERMS) for measure in MEASURES}
+        errors = {measure: F.col(f"{measure}_change") - _weighted_sum(measure) for measure in MEASURES}
         offsets = {f"{measure}_offset": error / (F.col("one") + CITY_SHRINKAGE) for measure, error in errors.items()}
         return cls(
             weights,

@@ -39,7 +39,9 @@ def with_costly(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add columns that must be computed only once per row.
 
     Spark pushes a filter below a projection by copying the projected expression into it, once for
-    every mention. Filters do not move below the generator that produces their input.
+    every mention. Filters do not move below the generator that produces their input. A generator
+    also gets a method of its own in the generated code, which keeps long formulas within the size
+    that the JVM compiles.
     """
     return fan_out(rows, ["*"], [columns])
 

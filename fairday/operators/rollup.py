@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fairday.config import DAY_KEY, MEASURES, PHYSICAL_RANGES, Period
 from fairday.functions.numeric import all_of, all_present, first_match
-from fairday.operators.reshape import keep_last, named
+from fairday.operators.reshape import computed_once, keep_last, named
 
 FETCHED_DAY_KEY = ("fetch_id", *DAY_KEY)
 DAY_SCHEMA = "city string, obs_date date, temperature double, rain_probability int, wind_speed double, humidity int"
@@ -109,7 +109,7 @@ def judge_days(slots: DataFrame, daytime: Daytime = DAYTIME) -> DataFrame:
             (~physical, "out_of_range"),
         ]
     )
-    return days.withColumn("reason", reason)
+    return computed_once(days).withColumn("reason", reason)
 
 
 def fetched_days(hourly: DataFrame, daytime: Daytime = DAYTIME) -> DataFrame:
