@@ -5,6 +5,8 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import Any
 
+import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ def add_up(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 
 
+def numbers(values: ArrayLike) -> Column:
+    """A flat array literal of doubles, sent to the JVM in one call and not in one per element."""
+    return F.expr(f"array({', '.join(f'{value!r}D' for value in np.ravel(values).tolist())})")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 

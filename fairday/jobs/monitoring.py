@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fairday.config import CALENDAR, Calendar
 from fairday.models.classifier import Classifier
 from fairday.operators import drift, live_drift, prediction_log
+from fairday.operators.distributions import value_counts
 from fairday.operators.validation import require_valid
 from fairday.session import concurrently, materialize
 from fairday.sources.commits import Table
@@ -48,7 +49,7 @@ def check_live_drift(lines: DataFrame, days: DataFrame, output: str, calendar: C
         days.sparkSession,
         [
             lambda: require_valid(days.where(calendar.is_training()), "reference", allow_empty=True),
-            lambda: materialize(drift.value_counts(days, calendar.is_training())),
+            lambda: materialize(value_counts(days, calendar.is_training())),
             lambda: materialize(live_drift.live_window(prediction_log.parse(lines))),
         ],
     )

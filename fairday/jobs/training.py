@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairday.config import CALENDAR, DAY_KEY, MEASURES, TRAINING, Calendar
@@ -58,7 +58,7 @@ def train(
     fingerprint = require_valid(days.where(settings.calendar.is_training()), TRAINING)
     days = labels.with_targets(days)
     first = {Classifier: partial(train_classifier, days, settings), Regressor: partial(train_regressor, days, settings)}
-    results = _run(days, first, kinds)
+    results = _run(store.spark, first, kinds)
     if Classifier in results:
         recommender = results[Classifier].model
     else:
@@ -68,7 +68,7 @@ def train(
         Forecaster: partial(train_forecaster, days, settings, recommender),
         WeatherTypes: partial(train_weather_types, days, settings, recommender),
     }
-    results |= _run(days, second, kinds)
+    results |= _run(store.spark, second, kinds)
     return publish(store, [results[kind] for kind in ALL_MODELS if kind in kinds], fingerprint, settings.git_sha)
 
 
@@ -88,25 +88,26 @@ def train_quickly(
         WeatherTypes: partial(weather_types.fit_quick, training),
     }
     fingerprint, models = concurrently(
-        days.sparkSession, [partial(require_valid, training, TRAINING), partial(_run, days, fits, kinds)]
+        days.sparkSession, [partial(require_valid, training, TRAINING), partial(_run, store.spark, fits, kinds)]
     )
     results = [Trained(model, params={"quick": True}) for model in models.values()]
     return publish(store, results, fingerprint, settings.git_sha)
 
 
-def _run(days: DataFrame, steps: dict[type, Callable], kinds: Sequence[type]) -> dict:
+def _run(spark: SparkSession, steps: dict[type, Callable], kinds: Sequence[type]) -> dict:
+    """The results of the steps that belong to the wanted kinds of model."""
     due = {kind: step for kind, step in steps.items() if kind in kinds}
-    return dict(zip(due, concurrently(days.sparkSession, due.values()), strict=True))
+    return dict(zip(due, concurrently(spark, due.values()), strict=True))
 
 
-def _sections(days: DataFrame, **reports: Callable[[], DataFrame | list[dict]]) -> dict[str, list[dict]]:
+def _sections(spark: SparkSession, **reports: Callable[[], DataFrame | list[dict]]) -> dict[str, list[dict]]:
     """Compute the sections of a model card side by side. Each has a small, fixed number of rows."""
 
     def rows(report: Callable[[], DataFrame | list[dict]]) -> list[dict]:
         result = report()
         return [row.asDict(recursive=True) for row in result.collect()] if isinstance(result, DataFrame) else result
 
-    results = concurrently(days.sparkSession, (partial(rows, report) for report in reports.values()))
+    results = concurrently(spark, (partial(rows, report) for report in reports.values()))
     return dict(zip(reports, results, strict=True))
 
 
@@ -128,7 +129,8 @@ def train_classifier(days: DataFrame, settings: TrainingSettings = SETTINGS) ->
     cells = classifier.label_cells(split, options.grid, ["fold"])
     out_of_fold = classifier.cross_validate(cells, options)
     comparison = classifier.compare(out_of_fold)
-    winner, runner_up = comparison[0]["candidate"], comparison[:2][-1]["candidate"]
+    winner, *others = (row["candidate"] for row in comparison)
+    runner_up = others[0] if others else "prior"
 
     train_side = classifier.training_set(cells.where(F.isnotnull("fold")))
     tested, rival, final, curves = concurrently(
@@ -148,21 +150,7 @@ def train_classifier(days: DataFrame, settings: TrainingSettings = SETTINGS) ->
     rivalled = rival.score(unseen).select(*unseen.columns, F.col("category").alias("rival_category"))
     scored = materialize(tested.score(rivalled))
     slices = classification.slices(scored, _SIDE)
-    test_days = scored.where(F.col("side") == "test").select(*DAY_KEY, *MEASURES, "label")
-    all_sides = unseen.unionByName(split.drop("fold").withColumn("side", F.lit(TRAINING)))
-    card = _sections(
-        days,
-        permutation_importance=lambda: classifier.permutation_importance(tested, test_days),
-        summary=lambda: classification.summary(scored, _SIDE),
-        intervals=lambda: bootstrap.classification_intervals(scored, _SIDE),
-        confusion=lambda: classification.confusion_matrix(scored, _SIDE),
-        per_class=lambda: classification.per_class(scored, _SIDE),
-        reliability=lambda: classification.reliability(scored, _SIDE),
-        significance=lambda: classification.mcnemar(scored, _SIDE),
-        slice_extremes=lambda: worst_and_best(slices, _SIDE),
-        calibration=trial.reliability,
-        labels=lambda: labels.label_balance(all_sides, _SIDE),
-    )
+    card = _classifier_card(tested, trial, scored, slices, training)
     metrics = {
         **{f"test_{name}": _pick(card["summary"], name, side="test") for name in ("accuracy", "macro_f1", "log_loss")},
         "test_ece": _pick(card["reliability"], "ece", side="test"),
@@ -175,6 +163,27 @@ def train_classifier(days: DataFrame, settings: TrainingSettings = SETTINGS) ->
     return Trained(final, metrics, params, {"comparison": comparison, **card}, {"slices": slices})
 
 
+def _classifier_card(
+    model: Classifier, trial: CalibrationTrial, scored: DataFrame, slices: DataFrame, training: DataFrame
+) -> dict[str, list[dict]]:
+    """The results on the test and the holdout side, and the label balance of all sides."""
+    unseen = scored.select(*DAY_KEY, *MEASURES, "label", "side")
+    all_sides = unseen.unionByName(training.withColumn("side", F.lit(TRAINING)).select(unseen.columns))
+    return _sections(
+        scored.sparkSession,
+        permutation_importance=lambda: classifier.permutation_importance(model, unseen.where(F.col("side") == "test")),
+        summary=lambda: classification.summary(scored, _SIDE),
+        intervals=lambda: bootstrap.classification_intervals(scored, _SIDE),
+        confusion=lambda: classification.confusion_matrix(scored, _SIDE),
+        per_class=lambda: classification.per_class(scored, _SIDE),
+        reliability=lambda: classification.reliability(scored, _SIDE),
+        significance=lambda: classification.mcnemar(scored, _SIDE),
+        slice_extremes=lambda: worst_and_best(slices, _SIDE),
+        calibration=trial.reliability,
+        labels=lambda: labels.label_balance(all_sides, _SIDE),
+    )
+
+
 def train_regressor(days: DataFrame, settings: TrainingSettings = SETTINGS) -> Trained:
     """Choose a candidate by cross-validation, test it against the noise floor, and refit it on all days."""
     options, calendar = settings.comfort, settings.calendar
@@ -192,7 +201,7 @@ def train_regressor(days: DataFrame, settings: TrainingSettings = SETTINGS) -> T
     scored = materialize(tested.score(_test_and_holdout(split, days, calendar)))
     slices = regression.slices(scored, _SIDE)
     card = _sections(
-        days,
+        days.sparkSession,
         mae_interval=lambda: bootstrap.mae_interval(scored, _SIDE),
         summary=lambda: regression.summary(scored, _SIDE),
         bands=lambda: regression.bands(scored, _SIDE),
@@ -226,7 +235,7 @@ def train_forecaster(
         holdout = model.predict(backtests.holdout_with_baselines(samples))
         quantiles = forecaster.quantile_rows(model, samples.where(calendar.is_holdout()))
         card = _sections(
-            days,
+            days.sparkSession,
             folds=lambda: folds,
             backtest=lambda: backtests.fold_summary(folds, methods),
             holdout=lambda: backtests.forecast_errors(holdout, [], methods),
@@ -253,7 +262,7 @@ def train_weather_types(
     model = WeatherTypes.named(days.sparkSession, clustering.scaling, best["centres"])
     recommended = recommender.score(training) if recommender else training.withColumn("category", F.col("label"))
     card = _sections(
-        days,
+        days.sparkSession,
         stability=lambda: clustering.stability(best["k"]),
         types=lambda: weather_types.profiles(model, recommended, holdout),
     )

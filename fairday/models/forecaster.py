@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fairday.config import CALENDAR, DAY_KEY, INPUT_RANGES, MEASURES, Calendar
 from fairday.functions.dates import season_wave
-from fairday.functions.numeric import clip, first_match, lookup, rounded
+from fairday.functions.numeric import clip, first_match, lookup, numbers, rounded
 from fairday.models.sums import array_sum
 from fairday.operators import features
 from fairday.operators.intervals import QUANTILES
@@ -48,10 +48,6 @@ _MIN_BAND_SAMPLES = 100
 _ERROR_STEPS = 2000
 
 
-def _numbers(values: np.ndarray | Sequence) -> Column:
-    return F.expr(f"array({', '.join(f'{value!r}D' for value in np.ravel(values).tolist())})")
-
-
 def _weighted_sum(measure: str) -> Column:
     """The sum of the terms, each times the measure's weight for it in the array ``weights``."""
     first = MEASURES.index(measure) * len(_TERMS)
@@ -106,14 +102,14 @@ class Forecaster:
 
     def predict(self, samples: DataFrame) -> DataFrame:
         """Add ``<measure>_raw``, and ``<measure>_model`` clipped to the input range. New cities get no offset."""
-        weighted = samples.join(self.offsets, "city", "left").withColumn("weights", _numbers(self.weights))
+        weighted = samples.join(self.offsets, "city", "left").withColumn("weights", numbers(self.weights))
         return _with_forecasts(weighted, samples.columns)
 
     def quantiles(self, measure: str) -> dict[str, Column]:
         """The unclipped quantiles around a row's ``<measure>_raw``."""
         by_level = self.error_quantiles[MEASURES.index(measure)].T
         return {
-            name: F.col(f"{measure}_raw") + F.get(_numbers(errors), _band(measure))
+            name: F.col(f"{measure}_raw") + F.get(numbers(errors), _band(measure))
             for name, errors in zip(QUANTILES, by_level, strict=True)
         }
 
@@ -188,7 +184,7 @@ class YearlyForecasters:
 
 
 def _with_yearly_weights(rows: DataFrame, weights: Mapping[int, np.ndarray]) -> DataFrame:
-    return rows.withColumn("weights", lookup(F.col("year"), {year: _numbers(w) for year, w in weights.items()}))
+    return rows.withColumn("weights", lookup(F.col("year"), {year: numbers(w) for year, w in weights.items()}))
 
 
 def _design(samples: DataFrame, years: Sequence[int]) -> DataFrame:

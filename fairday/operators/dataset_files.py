@@ -29,10 +29,6 @@ def _has_text() -> Column:
     return F.trim("line") != ""
 
 
-def _header_names() -> Column:
-    return F.transform(csv_fields(F.col("header")), csv_unquote)
-
-
 def _headers(lines: DataFrame) -> DataFrame:
     """For each stripe of each file, the header's line number and the required columns' ``places`` in it."""
     firsts = summarise(
@@ -42,7 +38,8 @@ def _headers(lines: DataFrame) -> DataFrame:
     headers = firsts.withColumns(
         {"header_no": F.min("line_no").over(file), "header": F.min_by("line", "line_no").over(file)}
     )
-    places = F.transform(F.lit(list(REQUIRED_COLUMNS)), lambda name: F.array_position(_header_names(), name) - 1)
+    names = F.transform(csv_fields(F.col("header")), csv_unquote)
+    places = F.transform(F.lit(list(REQUIRED_COLUMNS)), lambda name: F.array_position(names, name) - 1)
     return headers.select("file_id", "stripe", "header_no", places.cast("array<int>").alias("places"))
 
 
@@ -74,7 +71,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def file_hashes(lines: DataFrame) -> DataFrame:
-    """The SHA-256 of each file's bytes.
+    """The SHA-256 and the size of each file's bytes.
 
     SHA-256 is a chain, so the hashing of one file cannot be shared between tasks. Everything else
     is: runs of lines are ordered and joined in parallel, and these chunks then stream past the hash.
@@ -83,30 +80,26 @@ def file_hashes(lines: DataFrame) -> DataFrame:
     def hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
         for file_id, chunks in groupby(rows, itemgetter("file_id")):
-            digest = hashlib.sha256()
+            digest, size = hashlib.sha256(), 0
             for chunk in chunks:
                 digest.update(chunk["bytes"])
-            yield pa.record_batch({"file_id": [file_id], "sha256": [digest.hexdigest()]})
+                size += len(chunk["bytes"])
+            yield pa.record_batch({"file_id": [file_id], "sha256": [digest.hexdigest()], "size_bytes": [size]})
 
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     text = F.concat(F.array_join(in_order, "\n"), F.lit("\n"))
     chunk_no = F.floor(F.col("line_no") / _CHUNK_LINES).alias("chunk_no")
     chunks = summarise(lines, ["file_id", chunk_no], bytes=text.cast("binary"))
     files = chunks.repartition("file_id").sortWithinPartitions("file_id", "chunk_no")
-    return files.mapInArrow(hash_files, "file_id bigint, sha256 string")
+    return files.mapInArrow(hash_files, "file_id bigint, sha256 string, size_bytes bigint")
 
 
 def fingerprint_files(lines: DataFrame) -> DataFrame:
     """Hash, size and extent of every file, valid or not."""
-    outlines = summarise(
-        lines,
-        ["file_id"],
-        size_bytes=F.sum(F.octet_length("line") + 1),
-        header=F.min_by("line", F.when(_has_text(), F.col("line_no"))),
-    )
-    contents = inspect_datasets(parse_lines(lines), ["file_id"])
-    city_count = F.when(F.array_contains(_header_names(), "city"), F.col("city_count"))
-    files = file_hashes(lines).join(outlines, "file_id").join(contents, "file_id")
+    headers = summarise(_headers(lines), ["file_id"], has_city=F.max(F.col("places")[0] >= 0))
+    contents = inspect_datasets(parse_lines(lines), ["file_id"], faults={})
+    city_count = F.when(F.col("has_city"), F.col("city_count"))
+    files = file_hashes(lines).join(contents, "file_id").join(headers, "file_id", "left")
     return files.select(
         "file_id", "sha256", "size_bytes", "row_count", city_count.alias("city_count"), "date_from", "date_to"
     )

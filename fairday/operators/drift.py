@@ -1,33 +1,28 @@
-"""Has the weather moved away from what the models were trained on?
-
-Both sides are reduced to counts per distinct value in one scan. The population stability index
-(PSI) and the Kolmogorov-Smirnov distance (KS) then follow exactly from those counts.
-"""
+"""Has the weather moved so far from what the models were trained on that they should be retrained?"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairday.config import CATEGORIES, MEASURES
 from fairday.functions.dates import utc_month
-from fairday.functions.numeric import add_up, clip, lookup
-from fairday.functions.statistics import divergence_term, ks_p_value
-from fairday.operators.ordering import running_totals
+from fairday.functions.numeric import add_up, lookup
+from fairday.functions.statistics import divergence_term
+from fairday.operators.distributions import (
+    SIDES,
+    SMALLEST_SHARE,
+    add_counts,
+    compare_exactly,
+    compare_sketched,
+    value_counts,
+)
 from fairday.operators.reshape import Keys, fan_out, named, summarise
 from fairday.session import materialize
 
 # Statuses from best to worst, with what to do about each.
 ACTIONS = {"OK": "none", "WATCH": "observe", "ALERT": "retrain"}
-SIDES = ("reference", "current")
-SMALLEST_SHARE = 1e-6
-VALUES_PER_TASK = 1_000_000
-
-# A sketch of this size places a quantile within about 0.0002 of its rank.
-_SKETCH_SIZE = 16_384
-_SKETCH_STEPS = 1000
 
 
 @dataclass(frozen=True)
@@ -48,101 +43,9 @@ class DriftLimits:
 LIMITS = DriftLimits()
 
 
-def value_counts(rows: DataFrame, is_reference: Column, keys: Keys = ()) -> DataFrame:
-    """Per key, measure and value: how many ``reference`` and how many ``current`` rows have it."""
-    values = F.posexplode(F.array(*MEASURES).cast("array<double>")).alias("measure_no", "value")
-    long = rows.select(*keys, is_reference.alias("is_reference"), values).where(F.col("value").isNotNull())
-    sides = {"reference": F.count_if("is_reference"), "current": F.count_if(~F.col("is_reference"))}
-    counts = summarise(long, [*keys, "measure_no", "value"], **sides)
-    return counts.select(*keys, F.get(F.lit(list(MEASURES)), "measure_no").alias("measure"), "value", *SIDES)
-
-
-def add_counts(first: DataFrame, second: DataFrame, keys: Keys = ()) -> DataFrame:
-    """The sum of two results of :func:`value_counts`."""
-    return summarise(first.unionByName(second), [*keys, "measure", "value"], **{s: F.sum(s) for s in SIDES})
-
-
-def _reference_quantile(step: int, bins: int) -> Column:
-    """Aggregate: the reference's quantile at ``step / bins``, interpolated at its exact position."""
-    position = f"(reference_total - 1) * {step}"
-    below, above = (
-        F.expr(f"min(if(reference_so_far > ({position} + {lift}) div {bins}, value, null))") for lift in (0, bins - 1)
-    )
-    fraction = F.expr(f"max({position} % {bins})") / bins
-    # Rounding lets the edge halfway between 10.1 and 10.3 equal a value of 10.2.
-    return F.when(below == above, below).otherwise(F.round(below + (above - below) * fraction, 12))
-
-
-def _psi(cuts: Column) -> Column:
-    """The PSI from an ascending array of bin edges, each with the rows of either side below it."""
-    nothing = F.struct(*(F.lit(0).cast("bigint").alias(side) for side in SIDES))
-    everything = F.struct(*(F.col(f"{side}_rows").alias(side) for side in SIDES))
-    below = F.transform(cuts, lambda cut: cut.dropFields("edge"))
-
-    def term(start: Column, end: Column) -> Column:
-        shares = ((end[side] - start[side]) / F.col(f"{side}_rows") for side in SIDES)
-        return divergence_term(*(F.greatest(share, F.lit(SMALLEST_SHARE)) for share in shares))
-
-    terms = F.zip_with(F.concat(F.array(nothing), below), F.concat(below, F.array(everything)), term)
-    return F.aggregate(terms, F.lit(0.0), lambda total, value: total + value)
-
-
-def _cuts(value: str, edges: Sequence[str]) -> Column:
-    """Aggregate: the distinct edges, each with the rows of either side whose ``value`` lies below it."""
-    cuts = []
-    for edge in edges:
-        below = ", ".join(f"sum(if({value} < {edge}, {side}, 0)) AS {side}" for side in SIDES)
-        cuts.append(f"struct(max({edge}) AS edge, {below})")
-    return F.array_distinct(F.expr(f"array({', '.join(cuts)})"))
-
-
-def _shapes(running: DataFrame, group: Keys, bins: int) -> DataFrame:
-    """KS and the reference's range and bin edges, from running counts; only groups that have both sides."""
-    reference, current = (F.col(f"{side}_total").cast("double") for side in SIDES)
-    # One division of whole numbers, so that a distance of exactly a fifth compares equal to 0.2.
-    gap = F.abs(F.col("reference_so_far") * current - F.col("current_so_far") * reference) / (reference * current)
-    in_reference = F.when(F.col("reference") > 0, F.col("value"))
-    return summarise(
-        running.where((reference > 0) & (current > 0)),
-        group,
-        ks=F.max(gap),
-        lowest=F.min(in_reference),
-        highest=F.max(in_reference),
-        edges=F.array(*(_reference_quantile(step, bins) for step in range(1, bins))),
-    )
-
-
 def compare(counts: DataFrame, keys: Keys = (), limits: DriftLimits = LIMITS) -> DataFrame:
-    """PSI, KS, means and status per key and measure that has rows on both sides of ``counts``.
-
-    If there are too many distinct values for one task, the running counts are taken in slices.
-    """
-    group = [*keys, "measure"]
-    counts = materialize(counts)
-    slices = F.floor(clip(F.col("value"), (-1000.0, 1000.0)) * 100)
-    fits = counts.groupBy(group).count().where(F.col("count") > VALUES_PER_TASK).isEmpty()
-    running = running_totals(counts, group, None if fits else slices, ["value"], {side: F.col(side) for side in SIDES})
-    binned = summarise(
-        counts.join(_shapes(running, group, limits.bins), group),
-        group,
-        cuts=_cuts("value", [f"edges[{i}]" for i in range(limits.bins - 1)]),
-        **{name: F.max(name) for name in ("ks", "lowest", "highest")},
-        **{f"{side}_rows": F.sum(side) for side in SIDES},
-        **{f"{side}_mean": F.sum(F.col("value") * F.col(side)) / F.sum(side) for side in SIDES},
-    )
-    inner = F.filter("cuts", lambda cut: (cut["edge"] > F.col("lowest")) & (cut["edge"] < F.col("highest")))
-    measured = binned.select(
-        *group,
-        "reference_rows",
-        "current_rows",
-        _psi(inner).alias("psi"),
-        "ks",
-        ks_p_value(F.col("ks"), F.col("reference_rows"), F.col("current_rows")).alias("ks_p_value"),
-        "reference_mean",
-        "current_mean",
-        (F.col("current_mean") - F.col("reference_mean")).alias("shift"),
-    )
-    return measured.withColumn("status", limits.status(F.col("psi"), F.col("ks")))
+    """The exact statistics and the ``status`` per key and measure, from value counts."""
+    return compare_exactly(counts, keys, limits.bins).withColumn("status", limits.status(F.col("psi"), F.col("ks")))
 
 
 def with_verdict(report: DataFrame, other_statuses: Sequence[str] = ()) -> DataFrame:
@@ -214,38 +117,6 @@ def share_drift(scored: DataFrame, is_reference: Column, limits: DriftLimits = L
 def sketched_drift(
     rows: DataFrame, is_reference: Column, columns: Sequence[str], limits: DriftLimits = LIMITS
 ) -> DataFrame:
-    """The drift check in fixed memory per task, however many distinct values there are.
-
-    A first scan sketches a thousand quantiles of either side. They give the deciles, and KS to
-    within about 0.002. A second scan counts the rows in each bin exactly.
-    """
-    side = F.when(is_reference, "reference").otherwise("current").alias("side")
-    levels = F.expr(f"array({', '.join(f'{step / _SKETCH_STEPS}D' for step in range(1, _SKETCH_STEPS + 1))})")
-    sketches = {
-        name: F.when(
-            F.count(name) > 0, F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double(name, _SKETCH_SIZE), levels)
-        )
-        for name in columns
-    }
-    quantiles = {row.side: row.asDict() for row in summarise(rows, [side], **sketches).collect()}
-    counters, reports = {}, []
-    for name in columns:
-        reference, current = (quantiles.get(s, {}).get(name) or [0.0] * _SKETCH_STEPS for s in SIDES)
-        ranks = (np.searchsorted(grid, reference + current, side="right") for grid in (reference, current))
-        deciles = [reference[step * _SKETCH_STEPS // limits.bins - 1] for step in range(1, limits.bins)]
-        counters[f"{name}_cuts"] = _cuts(name, [f"{edge!r}D" for edge in deciles])
-        counters |= {f"{name}_{s}": F.expr(f"sum(if({name} IS NULL, 0, {s}))") for s in SIDES}
-        reports.append(
-            {
-                "measure": F.lit(name),
-                **{f"{s}_rows": F.col(f"{name}_{s}") for s in SIDES},
-                "deciles": F.lit(deciles),
-                "cuts": F.col(f"{name}_cuts"),
-                "ks": F.lit(int(np.abs(np.subtract(*ranks)).max()) / _SKETCH_STEPS),
-            }
-        )
-    sided = rows.withColumns({"reference": is_reference.cast("int"), "current": (~is_reference).cast("int")})
-    report = fan_out(summarise(sided, [], **counters), [], reports).where(F.least("reference_rows", "current_rows") > 0)
-    psi = _psi(F.col("cuts")).alias("psi")
-    measured = report.select("measure", "reference_rows", "current_rows", "deciles", psi, "ks")
-    return measured.withColumn("status", limits.status(F.col("psi"), F.col("ks")))
+    """The estimated statistics and the ``status`` of any numeric columns."""
+    report = compare_sketched(rows, is_reference, columns, limits.bins).withColumnRenamed("edges", "deciles")
+    return report.withColumn("status", limits.status(F.col("psi"), F.col("ks")))

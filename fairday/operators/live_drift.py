@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fairday.config import MEASURES
 from fairday.functions.numeric import all_present
 from fairday.operators import drift, prediction_log
+from fairday.operators.distributions import add_counts, value_counts
 from fairday.operators.reshape import summarise
 
 LIVE_WINDOW = 5000
@@ -30,8 +31,8 @@ def live_report(window: DataFrame, stored_counts: DataFrame, limits: drift.Drift
     seen = summarise(window, [], rows=F.count_if(has_weather), oldest=F.min("line_id"), newest=F.max("line_id")).first()
     counts, source = stored_counts, "holdout_data"
     if seen.rows >= limits.min_rows:
-        live_counts = drift.value_counts(window.where(has_weather), F.lit(False))
-        counts = drift.add_counts(stored_counts.withColumn("current", F.lit(0)), live_counts)
+        live_counts = value_counts(window.where(has_weather), F.lit(False))
+        counts = add_counts(stored_counts.withColumn("current", F.lit(0)), live_counts)
         source = "live_predictions"
     return drift.with_verdict(drift.compare(counts, limits=limits)).select(
         "measure",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fairday.config import DAY_KEY, MEASURES, PHYSICAL_RANGES, Period
 from fairday.functions.numeric import all_of, all_present, first_match
 from fairday.operators.reshape import computed_once, keep_last, named
+from fairday.session import materialize
 
 FETCHED_DAY_KEY = ("fetch_id", *DAY_KEY)
 DAY_SCHEMA = "city string, obs_date date, temperature double, rain_probability int, wind_speed double, humidity int"
@@ -149,6 +150,7 @@ def daily_rollup(hourly: DataFrame, cities: DataFrame, period: Period, daytime:
 
 def dropped_days(fetched: DataFrame) -> DataFrame:
     """The unusable fetched days; ``covered`` says whether another fetch supplies the day."""
+    fetched = materialize(fetched.drop(*MEASURES))
     supplied = fetched.where(F.col("reason").isNull()).select(*DAY_KEY, F.lit(True).alias("covered")).distinct()
     dropped = fetched.where(F.col("reason").isNotNull())
     return dropped.join(supplied, list(DAY_KEY), "left").select(

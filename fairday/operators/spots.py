@@ -14,7 +14,7 @@ from fairday.functions.text import non_empty
 from fairday.operators.geocoding import PROVIDERS, for_each_provider, locate, provider_rank
 from fairday.operators.nearest import NearestJoin
 from fairday.operators.ordering import top
-from fairday.operators.reshape import Keys, computed_once, record, summarise
+from fairday.operators.reshape import Keys, record, summarise
 from fairday.operators.schedules import PLAN_RULES, PlanRules, has_point, schedule, slot_times
 from fairday.session import broadcast_if_small, materialize
 
@@ -92,15 +92,13 @@ def _spots_by_wish(wishes: DataFrame, spots: DataFrame) -> DataFrame:
     ever tried against every name.
     """
     texts = broadcast_if_small(materialize(wishes.select("wish").distinct()), F.octet_length("wish") + 100)
-    by_kind = spots.join(texts, F.col("kind") == F.col("wish"))
-    name, size = F.col("spot_name"), F.col("size")
-    sizes = F.sequence(F.lit(1), F.least(F.length(name), F.lit(_KEY_CHARACTERS)))
-    sized = computed_once(spots).withColumn("size", F.explode(sizes))
-    pieces = sized.withColumn("start", F.explode(F.sequence(F.lit(1), F.length(name) - size + 1)))
-    paired = pieces.join(texts, F.substr(name, "start", size) == F.left("wish", F.lit(_KEY_CHARACTERS)))
-    # A spot counts once: at the first place where its name holds the whole wish, unless its kind matched.
-    by_name = paired.where((F.position("wish", name) == F.col("start")) & (F.col("kind") != F.col("wish")))
-    return by_kind.unionByName(by_name.select(by_kind.columns))
+    from_each_character = F.regexp_extract_all("spot_name", F.lit(f"(?s)(?=(.{{1,{_KEY_CHARACTERS}}}))."), 1)
+    stretches = spots.select("place_id", F.explode(from_each_character).alias("stretch"))
+    pieces = stretches.withColumn("size", F.explode(F.sequence(F.lit(1), F.length("stretch"))))
+    in_name = pieces.join(texts, F.left("stretch", "size") == F.left("wish", F.lit(_KEY_CHARACTERS)))
+    is_kind = F.col("kind") == F.col("wish")
+    pairs = in_name.select("place_id", "wish").union(spots.join(texts, is_kind).select("place_id", "wish")).distinct()
+    return spots.join(pairs, "place_id").where(is_kind | F.contains("spot_name", "wish"))
 
 
 def wish_spots(plans: DataFrame, places: DataFrame) -> DataFrame:

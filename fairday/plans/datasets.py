@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fairday.config import CALENDAR
 from fairday.jobs import datasets, deliveries
 from fairday.operators import coverage, dataset_files, profiles, rollup, validation
-from fairday.session import materialize, new_run_folder
+from fairday.session import new_run_folder
 from fairday.sources.tables import read_table, read_tables
 
 
@@ -24,7 +24,7 @@ def resume_dataset_build(spark: SparkSession, folder: str) -> DataFrame:
 def dropped_day_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The fetched days that the roll-up cannot use, why, and whether another fetch makes up for them."""
     hourly, cities = read_tables(spark, folder, "hourly_weather", "cities")
-    return rollup.dropped_days(materialize(rollup.flag_unlisted(rollup.fetched_days(hourly), cities)))
+    return rollup.dropped_days(rollup.flag_unlisted(rollup.fetched_days(hourly), cities))
 
 
 def fetch_chunk_plan(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,8 @@ WITH sides AS (
     FROM compared GROUP BY ALL HAVING reference_rows > 0 AND current_rows > 0
 ), deciles AS (
     SELECT part, measure, (reference_rows - 1) * step AS tenths,
-           sorted[tenths // 10 + 1]::DECIMAL(18, 9) AS below, sorted[(tenths + 9) // 10 + 1]::DECIMAL(18, 9) AS above,
-           (below + (above - below) * (tenths % 10)::INT * 0.1)::VARCHAR::DOUBLE AS edge
+           sorted[tenths // 10 + 1] AS below, sorted[(tenths + 9) // 10 + 1] AS above,
+           below + (above - below) * (tenths % 10 / 10) AS edge
     FROM sides, range(11) AS steps(step)
 ), bins AS (
     SELECT part, measure, if(lag(edge) OVER ascending IS NULL, '-inf'::DOUBLE, edge) AS low,

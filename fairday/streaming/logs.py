@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fairday.config import CALENDAR, CATEGORIES, Calendar
 from fairday.functions.text import is_blank
-from fairday.operators import access_log, drift, live_drift, prediction_log, shared_plans
+from fairday.operators import access_log, live_drift, prediction_log, shared_plans
+from fairday.operators.distributions import value_counts
 from fairday.operators.reshape import Keys, summarise
 from fairday.session import cached, concurrently, materialize
 from fairday.sources.commits import KeyedTable, Table
@@ -53,7 +54,7 @@ class LiveDrift(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, days: DataFrame, calendar: Calendar = CALENDAR):
         super().__init__(spark, output)
-        self._stored_counts = materialize(drift.value_counts(days, calendar.is_training()))
+        self._stored_counts = materialize(value_counts(days, calendar.is_training()))
         self._window = Table(spark, f"{output}/newest_calls")
         self._reports = Table(spark, f"{output}/live_drift_report", "json")
 

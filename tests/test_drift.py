@@ -8,7 +8,7 @@ from rows import MILD, day, hours, log_lines, series, tuples
 from fairday.config import CALENDAR, MEASURES
 from fairday.jobs import monitoring
 from fairday.models.classifier import Classifier
-from fairday.operators import drift, labels
+from fairday.operators import distributions, drift, labels
 from fairday.operators.validation import InvalidDatasetError
 from fairday.plans import monitoring as monitoring_queries
 from fairday.sources.commits import Table
@@ -29,7 +29,7 @@ def ks_of(reference: np.ndarray, current: np.ndarray) -> float:
 
 @pytest.mark.parametrize("values_per_task", [10, 10**6])
 def test_values_that_never_repeat(make, monkeypatch, values_per_task):
-    monkeypatch.setattr(drift, "VALUES_PER_TASK", values_per_task)
+    monkeypatch.setattr(distributions, "VALUES_PER_TASK", values_per_task)
     generator = np.random.default_rng(3)
     sides = [generator.normal(size=(1502, 4)), generator.normal([0, 0.38, 2, 5000], size=(2000, 4))]
     schema = ", ".join(f"{measure} double" for measure in MEASURES)
