@@ -31,8 +31,10 @@ _RING_DAYS = 10_000
 
 @dataclass(frozen=True)
 class ClassifierSettings:
+    """MLlib gives the first boosted tree full weight, so a few deep iterations go as far as many small ones."""
+
     candidates: Sequence[str] = CANDIDATES
-    grid: Grid = Grid((2.0, 10.0, 2.0, 10.0))
+    grid: Grid = Grid((1.5, 10.0, 1.5, 15.0))
     split: Split = SPLIT
     tree_depth: int = 6
     forest_trees: int = 300
