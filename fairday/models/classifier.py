@@ -7,7 +7,7 @@ from functools import partial
 from typing import ClassVar
 
 from pyspark.ml import Model
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fairday.config import CATEGORIES, DAY_KEY, MEASURES, PROBABILITIES
 from fairday.functions.numeric import add_up
 from fairday.models import selection
+from fairday.models.ensembles import BoostedClassifier, ForestClassifier
 from fairday.models.grid import Grid, TrainingSet, with_features
 from fairday.models.store import load_members, save_members
 from fairday.operators import classification
@@ -143,7 +144,7 @@ def fit(family: str, data: TrainingSet, settings: ClassifierSettings) -> Classif
             **data.columns(), family="multinomial", regParam=1 / data.days, tol=1e-4
         ),
         "tree": lambda: DecisionTreeClassifier(**data.tree_settings(settings.tree_depth, leaf_days=20)),
-        "forest": lambda: RandomForestClassifier(
+        "forest": lambda: ForestClassifier(
             **data.forest_settings(settings.forest_trees, settings.forest_depth, leaf_days=5)
         ),
     }
@@ -156,7 +157,8 @@ def _fit_decision(number: int, data: TrainingSet, settings: ClassifierSettings)
     if undecided.isEmpty():
         undecided = data.cells.withColumn("target", F.lit(0.0))
     tree = data.tree_settings(settings.boosting_depth, leaf_days=20)
-    return GBTClassifier(**tree, maxIter=settings.boosting_iterations, stepSize=settings.boosting_rate).fit(undecided)
+    estimator = BoostedClassifier(**tree, maxIter=settings.boosting_iterations, stepSize=settings.boosting_rate)
+    return estimator.fit(undecided)
 
 
 def fit_quick(days: DataFrame) -> Classifier:
