@@ -82,7 +82,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[Option]]] = {}
 _COMMON: Sequence[Option] = (
     ("--tables", {"default": "tables", "help": "folder of the input tables, each NAME.parquet"}),
     ("--output", {"default": "output", "help": "folder of everything that jobs write, models included"}),
-    ("--run-date", {"type": date.fromisoformat, "default": CALENDAR.run_date, "help": "the day taken as today"}),
+    ("--run-date", {"type": date.fromisoformat, "default": CALENDAR.run_date, "help": "today; %(default)s by default"}),
     ("--master", {"help": "Spark master; by default spark-submit decides"}),
     ("--rows", {"type": int, "default": 20, "help": "rows of the result to print"}),
 )
@@ -104,7 +104,7 @@ def _command(*options: Option) -> Callable[[Command], Command]:
     ("--save", {"choices": ["parquet", "json", "csv"], "help": "also write the result in this format"}),
 )
 def query(run: Run) -> DataFrame:
-    """Run one of the named queries."""
+    """Run one of the named queries; these always use the default calendar."""
     result = catalog.queries()[run.options.name](run.spark, run.options.tables)
     if not run.options.save:
         return result

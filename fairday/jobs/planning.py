@@ -1,5 +1,7 @@
 """Turning plan requests into stored, shareable itineraries."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,9 +10,9 @@ from fairday.session import concurrently
 from fairday.sources.commits import Table
 
 
-def _plan_id(secret: str) -> Column:
-    """96 bits derived from the request, so that a retried task gives the same id."""
-    return F.substring(F.sha2(F.concat_ws(":", F.lit(secret), "request_id"), 256), 1, 24)
+def _plan_id() -> Column:
+    """96 bits that cannot be guessed from the request, yet stay the same when a task is retried."""
+    return F.substring(F.sha2(F.concat_ws(":", F.lit(secrets.token_hex()), "request_id"), 256), 1, 24)
 
 
 def _markdown() -> Column:
@@ -20,11 +22,11 @@ def _markdown() -> Column:
     return F.array_join(F.transform("stops", line), "\n")
 
 
-def build_plans(requests: DataFrame, places: DataFrame, output: str, id_secret: str = "") -> DataFrame:
+def build_plans(requests: DataFrame, places: DataFrame, output: str) -> DataFrame:
     """Plan the requests that have no stored plan yet, and return the stops of all stored plans.
 
     ``plans`` is a JSON Lines store in the format of ``shared_plans``. ``unplanned_requests`` and
-    ``unplaced_wishes`` say what could not be done. With an ``id_secret``, plan ids cannot be guessed.
+    ``unplaced_wishes`` say what could not be done.
     """
     spark = requests.sparkSession
     store = Table(spark, f"{output}/plans", "json")
@@ -48,7 +50,7 @@ def build_plans(requests: DataFrame, places: DataFrame, output: str, id_secret:
     )
     store.append(
         named.select(
-            _plan_id(id_secret).alias("id"),
+            _plan_id().alias("id"),
             F.col("received_at").alias("created_at"),
             "category",
             F.coalesce("area_name", "point_name").alias("area"),

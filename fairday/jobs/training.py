@@ -254,7 +254,10 @@ def train_forecaster(
 def train_weather_types(
     days: DataFrame, settings: TrainingSettings = SETTINGS, recommender: Classifier | None = None
 ) -> Trained:
-    """Choose the number of types by silhouette, check that they are stable, and profile them."""
+    """Choose the number of types by silhouette, check that they are stable, and profile them.
+
+    Without a classifier, a type's mix of categories is that of the stored labels.
+    """
     training, holdout = days.where(settings.calendar.is_training()), days.where(settings.calendar.is_holdout())
     clustering = Clustering(training)
     choices = clustering.choices()

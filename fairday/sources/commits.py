@@ -9,6 +9,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,7 +125,7 @@ class Table(CommitFolder):
 
     def read(self, before: int | None = None, since: int = 0, like: DataFrame | None = None) -> DataFrame:
         """The rows committed in a range of numbers. None is an error, or empty with the columns of ``like``."""
-        paths = [commit.path for commit in self.commits(before) if commit.number >= since]
+        paths = [commit.path for commit in takewhile(lambda commit: commit.number >= since, self.commits(before))]
         if paths:
             return self._load(paths)
         if like is None:

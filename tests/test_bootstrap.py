@@ -41,7 +41,9 @@ def test_classification_intervals(spark, tables):
         assert_like_resampled_rows(row, row.estimate, metrics[row.metric], *pairs, slack=0.1)
 
 
-def test_mae_interval(spark, tables):
+@pytest.mark.parametrize("cases_per_block", [1000, 15])
+def test_mae_interval(spark, tables, monkeypatch, cases_per_block):
+    monkeypatch.setattr(bootstrap, "CASES_PER_BLOCK", cases_per_block)
     for row in evaluation.bootstrap_mae_ci(spark, tables).collect():
         pairs = score_pairs(spark, tables, row.model_version)
         assert_like_resampled_rows(row, row.mae, lambda a, b: np.abs(a - b).mean(), *pairs, slack=0.2)

@@ -1,6 +1,9 @@
+from pathlib import Path
+
 import pytest
 
 from fairday.cli import main
+from fairday.plans import catalog
 
 
 @pytest.fixture
@@ -39,3 +42,8 @@ def test_a_query_can_be_saved(fairday):
 def test_text_files_can_stand_in_for_a_table(fairday, tmp_path):
     (tmp_path / "delivery.csv").write_text("city,date\nAshby,2024-02-30\n")
     assert "bad_date" in fairday("validate-files", "--files", str(tmp_path / "delivery.csv"))
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "QUERIES.md").read_text()
+    assert [name for name, query in catalog.queries().items() if f"`{name}` | {query.__doc__}" not in listing] == []

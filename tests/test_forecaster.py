@@ -36,11 +36,22 @@ def test_a_year_without_earlier_samples_is_skipped(make):
     assert {row.obs_date.year for row in tested.collect()} == {2023}
 
 
-def test_quantiles_are_ordered_and_cover_four_fifths(spark, tables):
+def pinball_loss(actual: pd.Series, quantiles) -> float:
+    shortfall, levels = actual.to_numpy()[:, None] - np.asarray(quantiles), np.array([0.1, 0.5, 0.9])
+    return np.maximum(levels * shortfall, (levels - 1) * shortfall).mean()
+
+
+def test_quantiles_cover_four_fifths_and_beat_constant_ones(spark, tables, training_days):
     forecasts = studies.forecast_quantiles(spark, tables).toPandas()
     assert forecasts.q50.between(forecasts.q10, forecasts.q90).all()
     coverage = forecasts.actual.between(forecasts.q10, forecasts.q90).groupby(forecasts.measure).mean()
     assert coverage.tolist() == pytest.approx([0.8] * 4, abs=0.05)
+    constant = training_days.select(*MEASURES).toPandas().quantile([0.1, 0.5, 0.9])
+    ratios = [
+        pinball_loss(rows.actual, rows[["q10", "q50", "q90"]]) / pinball_loss(rows.actual, constant[measure])
+        for measure, rows in forecasts.groupby("measure")
+    ]
+    assert max(ratios) < 1 and np.mean(ratios) < 0.8
 
 
 def test_looking_ahead_equals_appending_each_forecast_to_the_history(spark, store):
