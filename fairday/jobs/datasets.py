@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fairday.config import CALENDAR, DAY_KEY, MEASURES, Period
 from fairday.operators import coverage, rollup
 from fairday.operators.validation import require_valid
-from fairday.session import cached, concurrently
+from fairday.session import concurrently, materialize
 from fairday.sources.commits import Table
 from fairday.sources.tables import small_table
 
@@ -53,21 +53,19 @@ def _from_file(days: DataFrame) -> DataFrame:
 def _build(hourly: DataFrame, cities: DataFrame, tables: dict[Period, Table]) -> None:
     spark = hourly.sparkSession
     span = Period("due", min(period.start for period in tables), max(period.end for period in tables))
-    with (
-        cached(rollup.fetched_days(rollup.hours_within(hourly, span))) as fetched,
-        cached(rollup.listed_days(fetched, cities)) as days,
-    ):
-        checks = (partial(require_valid, days.where(p.contains()), p.name, allow_empty=True) for p in tables)
-        writes = []
-        for (period, table), fingerprint in zip(tables.items(), concurrently(spark, checks), strict=True):
-            unusable = rollup.flag_unlisted(fetched, cities).where(period.contains() & F.col("reason").isNotNull())
-            writes.append(partial(Table(spark, f"{table.path}_quarantine").replace, unusable))
-            if fingerprint.row_count:
-                dataset = days.where(period.contains()).sortWithinPartitions(*DAY_KEY)
-                writes.append(partial(table.replace, _for_file(dataset)))
-            else:
-                log.warning("No usable day falls in the %s period, so that dataset is not written", period.name)
-        concurrently(spark, writes)
+    fetched = materialize(rollup.fetched_days(rollup.hours_within(hourly, span)))
+    days = materialize(rollup.listed_days(fetched, cities))
+    unusable = rollup.flag_unlisted(fetched, cities).where(F.col("reason").isNotNull())
+    checks = (partial(require_valid, days.where(period.contains()), period.name, allow_empty=True) for period in tables)
+    writes = []
+    for (period, table), fingerprint in zip(tables.items(), concurrently(spark, checks), strict=True):
+        writes.append(partial(Table(spark, f"{table.path}_quarantine").replace, unusable.where(period.contains())))
+        if fingerprint.row_count:
+            dataset = days.where(period.contains()).sortWithinPartitions(*DAY_KEY)
+            writes.append(partial(table.replace, _for_file(dataset)))
+        else:
+            log.warning("No usable day falls in the %s period, so that dataset is not written", period.name)
+    concurrently(spark, writes)
 
 
 def resume_build(

@@ -21,7 +21,7 @@ from fairday.models.forecaster import Forecaster
 from fairday.models.regressor import Regressor, RegressorSettings
 from fairday.models.store import ModelStore, Storable
 from fairday.models.weather_types import WeatherTypes
-from fairday.operators import backtests, bootstrap, classification, features, intervals, labels, regression
+from fairday.operators import backtests, bootstrap, classification, intervals, labels, regression
 from fairday.operators.slices import worst_and_best
 from fairday.operators.validation import require_valid
 from fairday.session import cached, concurrently, materialize
@@ -222,7 +222,7 @@ def train_forecaster(
 ) -> Trained:
     """Backtest the forecaster year by year against both baselines, fit it on all days, and check it on the holdout."""
     calendar, methods = settings.calendar, forecast_checks.METHODS
-    with cached(forecaster.compact(features.samples(days, calendar))) as samples:
+    with cached(forecaster.lean_samples(days, calendar)) as samples:
         training = samples.where(calendar.is_training())
         yearly = forecaster.YearlyForecasters.fit(training, [*calendar.backtest_years, forecaster.ALL_YEARS])
         model, folds = concurrently(

@@ -43,6 +43,9 @@ _DESIGN = (*_TERMS, *_CHANGES)
 _OFFSETS = features.measure_columns("offset")
 _OFFSET_SCHEMA = ", ".join(["city string", *(f"{name} double" for name in _OFFSETS)])
 
+# A sample holds four days of weather.
+_TASKS_PER_SPLIT = 4
+
 _BANDS = 10
 _MIN_BAND_SAMPLES = 100
 _ERROR_STEPS = 2000
@@ -219,8 +222,13 @@ def _solve(moments: np.ndarray) -> np.ndarray:
     return np.linalg.solve(moments[:terms, :terms] + RIDGE * np.eye(terms), moments[:terms, terms:]).T
 
 
-def compact(samples: DataFrame) -> DataFrame:
-    """Only the columns that fitting and judging read, for keeping the samples between passes."""
+def lean_samples(days: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
+    """The samples in a form fit for caching: only the columns that fitting and judging read.
+
+    Spark does not resize a cached shuffle, so its width follows the input's splits.
+    """
+    tasks = max(days.sparkSession.sparkContext.defaultParallelism, _TASKS_PER_SPLIT * days.rdd.getNumPartitions())
+    samples = features.samples(days.repartition(tasks, "city"), calendar)
     return samples.select(*DAY_KEY, "dataset", *_TERMS[1:], *features.TARGET_COLUMNS)
 
 
@@ -248,7 +256,7 @@ def with_intervals(model: Forecaster, samples: DataFrame) -> Forecaster:
 
 def fit(days: DataFrame, calendar: Calendar = CALENDAR, intervals: bool = True) -> Forecaster:
     """One forecaster from all samples of the given days."""
-    with cached(compact(features.samples(days, calendar))) as samples:
+    with cached(lean_samples(days, calendar)) as samples:
         model = YearlyForecasters.fit(samples, [ALL_YEARS]).for_year(ALL_YEARS)
         return with_intervals(model, samples) if intervals else model
 

@@ -1,16 +1,11 @@
 """Parsing text that should be exactly one strict JSON object."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairday.operators.reshape import with_costly
 
 
-def accept_repeated_members(spark: SparkSession) -> None:
-    """Let the last of equal member names count. Spark offers this only as a session setting."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def with_object(rows: DataFrame, source: str, name: str) -> DataFrame:
     """Add column ``source`` parsed as a variant; null unless it is one JSON object and nothing else.
 
@@ -18,7 +13,8 @@ def with_object(rows: DataFrame, source: str, name: str) -> DataFrame:
     The text is therefore parsed as the first element of a list whose second is the text's own
     hash: finding the hash in second place proves that nothing stood between them.
     """
-    accept_repeated_members(rows.sparkSession)
+    # The last of equal member names counts, which Spark offers only as a session setting.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col(source)
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))

@@ -35,6 +35,7 @@ SPARE_RESULTS = 2
 MIN_WISH_RADIUS_M = 5000
 
 SPOT_COLUMNS = ("spot_name", "spot_source", "place_id", "distance_m")
+_NEED_KEY = ("request_id", "slot_kind", "needed")
 
 # Wishes meet names on a join key of at most this many characters, and are then compared in full.
 _KEY_CHARACTERS = 16
@@ -127,40 +128,43 @@ def _needs(plans: DataFrame) -> DataFrame:
     return kinds.select("request_id", "slot_kind", needed, "latitude", "longitude", "radius_m")
 
 
-def _candidate_lists(plans: DataFrame, places: DataFrame, rules: PlanRules) -> DataFrame:
-    """Per plan and kind of slot, the ``candidates`` in order of preference, each a keyword and a spot."""
-    key = ["request_id", "slot_kind", "needed"]
-    needed, keywords = F.col("needed"), lookup(F.col("slot_kind"), KEYWORDS)
-    needs = _needs(plans)
-    searches = needs.select("*", F.posexplode(F.slice(keywords, 1, SEARCHED_KEYWORDS)).alias("search_no", "kind"))
+def _hits(needs: DataFrame, places: DataFrame, rules: PlanRules) -> DataFrame:
+    """Each ``hit`` of the searches for a need's first keywords. They all run in one join."""
+    keywords = F.slice(lookup(F.col("slot_kind"), KEYWORDS), 1, SEARCHED_KEYWORDS)
+    searches = needs.select("*", F.posexplode(keywords).alias("search_no", "kind"))
     searched = [kind for kinds in KEYWORDS.values() for kind in kinds[:SEARCHED_KEYWORDS]]
     spots = _spots(places).where(F.col("kind").isin(searched))
     most = rules.max_slots + SPARE_CANDIDATES + SPARE_RESULTS
-    found = _search(searches, spots, [*key, "search_no"], "kind", most)
-    found = found.where(F.col("rank_no") <= needed + SPARE_RESULTS)
-    candidate = record(keyword=F.col("kind"), spot=F.struct(*SPOT_COLUMNS))
-    hits = found.select(*key, F.struct("search_no", "rank_no", candidate.alias("candidate")).alias("hit"))
-    gathered = summarise(
-        hits.unionByName(needs.select(key), allowMissingColumns=True), key, hits=F.sort_array(F.collect_list("hit"))
-    )
+    found = _search(searches, spots, [*_NEED_KEY, "search_no"], "kind", most)
+    candidate = record(keyword=F.col("kind"), spot=F.struct(*SPOT_COLUMNS)).alias("candidate")
+    kept = found.where(F.col("rank_no") <= F.col("needed") + SPARE_RESULTS)
+    return kept.select(*_NEED_KEY, F.struct("search_no", "rank_no", candidate).alias("hit"))
+
+
+def _candidate_lists(plans: DataFrame, places: DataFrame, rules: PlanRules) -> DataFrame:
+    """Per plan and kind of slot, the ``candidates`` in order of preference, each a keyword and a spot."""
+    needs = _needs(plans)
+    hits = _hits(needs, places, rules).unionByName(needs.select(*_NEED_KEY), allowMissingColumns=True)
+    gathered = summarise(hits, _NEED_KEY, hits=F.sort_array(F.collect_list("hit")))
+    needed, keywords = F.col("needed"), lookup(F.col("slot_kind"), KEYWORDS)
     # A search counts only if those before it left the list short, that is, if its first hit is needed.
     wanted = F.filter("hits", lambda hit: F.array_position("hits.search_no", hit["search_no"]) <= needed)
     shortfall = F.greatest(needed - F.array_size("found"), F.lit(0))
     links = F.transform(F.slice(keywords, 1, shortfall), lambda keyword: record(keyword=keyword, spot=_link(keyword)))
-    return gathered.withColumn("found", wanted["candidate"]).select(*key, F.concat("found", links).alias("candidates"))
+    found = gathered.withColumn("found", wanted["candidate"])
+    return found.select(*_NEED_KEY, F.concat("found", links).alias("candidates"))
 
 
 def spot_candidates(plans: DataFrame, places: DataFrame, rules: PlanRules = PLAN_RULES) -> DataFrame:
     """Enough candidates for each kind of free slot in each plan, topped up with links."""
-    listed = _candidate_lists(plans, places, rules).select(
-        "*", F.posexplode_outer("candidates").alias("index", "entry")
-    )
+    entries = F.posexplode_outer("candidates").alias("index", "entry")
+    listed = _candidate_lists(plans, places, rules).select("*", entries)
     candidate_no = (F.col("index") + 1).alias("candidate_no")
     return listed.select("request_id", "slot_kind", candidate_no, "needed", "entry.keyword", "entry.spot.*")
 
 
-def itineraries(plans: DataFrame, places: DataFrame, rules: PlanRules = PLAN_RULES) -> DataFrame:
-    """The plans with ``stops``: wishes first, then for each slot its first candidate not yet visited."""
+def _with_options(plans: DataFrame, places: DataFrame, rules: PlanRules) -> DataFrame:
+    """The plans with their ``wished`` spots and those ``offered`` per kind. One grouping stands in for two joins."""
     wished = wish_spots(plans, places).select(
         "request_id", F.struct("wish_no", F.struct(*SPOT_COLUMNS).alias("spot")).alias("wished")
     )
@@ -170,7 +174,7 @@ def itineraries(plans: DataFrame, places: DataFrame, rules: PlanRules = PLAN_RUL
     parts = plans.select("request_id", F.struct("*").alias("plan"))
     for part in (wished, offered):
         parts = parts.unionByName(part, allowMissingColumns=True)
-    gathered = summarise(
+    return summarise(
         parts,
         ["request_id"],
         plan=F.first("plan", ignorenulls=True),
@@ -178,6 +182,10 @@ def itineraries(plans: DataFrame, places: DataFrame, rules: PlanRules = PLAN_RUL
         offered=F.map_from_entries(F.collect_list("offered")),
     ).select("plan.*", "wished", "offered")
 
+
+def itineraries(plans: DataFrame, places: DataFrame, rules: PlanRules = PLAN_RULES) -> DataFrame:
+    """The plans with ``stops``: wishes first, then for each slot its first candidate not yet visited."""
+
     def visit_next(visited: Column, kind: Column) -> Column:
         new = F.filter(F.col("offered")[kind], lambda spot: ~F.array_contains(visited["spot_name"], spot["spot_name"]))
         return F.concat(visited, F.array(F.coalesce(F.get(new, 0), _link(lookup(kind, KEYWORDS)[0]))))
@@ -188,5 +196,5 @@ def itineraries(plans: DataFrame, places: DataFrame, rules: PlanRules = PLAN_RUL
         return F.struct((index + 1).alias("slot_no"), *slot_times(slot), kind.alias("slot_kind"), *spot)
 
     free = F.slice("slots.kind", F.array_size("wished") + 1, F.array_size("slots"))
-    chosen = gathered.withColumn("spots", F.aggregate(free, F.col("wished"), visit_next))
+    chosen = _with_options(plans, places, rules).withColumn("spots", F.aggregate(free, F.col("wished"), visit_next))
     return chosen.select(*plans.columns, F.transform("slots", stop).alias("stops"))

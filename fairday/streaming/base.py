@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fairday.operators.json_lines import accept_repeated_members
 from fairday.sources.tables import SCHEMAS
 
 
@@ -28,13 +27,17 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The table as of the last batch."""
 
+    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # Otherwise a small cached batch keeps every shuffle partition, and writes a file for each.
+        batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+        self.process(batch, batch_id)
+
     def start(self, inbox: str, files_per_batch: int | None = None, interval: str | None = None) -> StreamingQuery:
         """Follow the Parquet files in ``inbox``: every ``interval``, or without one until caught up."""
-        accept_repeated_members(self.spark)
         reader = self.spark.readStream.schema(SCHEMAS[self.source])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        writer = reader.parquet(inbox).writeStream.foreachBatch(self.process)
+        writer = reader.parquet(inbox).writeStream.foreachBatch(self._take_batch)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.output}/checkpoint").start()
 

@@ -72,7 +72,7 @@ def test_records_shipped_again_in_a_later_batch_count_once(deliver):
 
 
 def test_the_highest_line_wins_whenever_it_arrives(deliver):
-    deliver(SharedPlanLookup, log_lines({"id": "aa", "area": "new"}, first_id=9))
+    deliver(SharedPlanLookup, log_lines('{"id": "aa", "area": "draft", "area": "new"}', first_id=9))
     plans = deliver(SharedPlanLookup, log_lines({"id": "aa", "area": "old", "category": "relax"}))
     assert tuples(plans, "writes", "area", "category") == [(2, "new", None)]
 
