@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar
 
+import pandas as pd
 from pyspark.ml import Model
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.functions import vector_to_array
@@ -242,8 +243,12 @@ def permutation_importance(model: Classifier, days: DataFrame, repeats: int = PE
     shuffled = fan_out(permuted, ["repeat", "label"], variants)
     cells = materialize(summarise(shuffled, shuffled.columns, weight=F.count("*")))
     answers = materialize(model.score_cells(cells.select("cell").distinct()))
-    results = classification.summary(cells.join(answers, "cell"), ["measure", "repeat"]).toPandas()
-    f1 = results.pivot(index="repeat", columns="measure", values="macro_f1")
+    per_repeat = classification.summary(cells.join(answers, "cell"), ["measure", "repeat"]).toPandas()
+    return _importances(per_repeat.pivot(index="repeat", columns="measure", values="macro_f1"))
+
+
+def _importances(f1: pd.DataFrame) -> list[dict]:
+    """From macro F1 by repeat and shuffled measure, where ``none`` is the unshuffled result."""
     drops = f1[list(MEASURES)].rsub(f1["none"], axis=0)
     ordered = sorted(MEASURES, key=lambda measure: (-drops[measure].mean(), measure))
     return [

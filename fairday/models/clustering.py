@@ -1,4 +1,4 @@
-"""K-means on the standardised measures, with the indices that judge its results.
+"""K-means on the standardised measures, with quality indices for its results.
 
 Choosing k and checking stability takes over a hundred k-means runs. As separate fits they would
 scan the days thousands of times. Here one aggregation reduces the days to a bounded grid of
@@ -85,6 +85,7 @@ class Clustering:
         return [centres[np.lexsort(centres.T[::-1])] for centres in solutions]
 
     def _best_starts(self, runs: Sequence[tuple[int, int]], starts: int) -> list[np.ndarray]:
+        """Settle every start of every run on the grid, which is bounded and so can be broadcast."""
         grid = self._spark.sparkContext.broadcast(self._cells)
 
         def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -34,6 +34,7 @@ def _headers(lines: DataFrame) -> DataFrame:
     firsts = summarise(
         lines.where(_has_text()), ["file_id", _stripe()], line_no=F.min("line_no"), line=F.min_by("line", "line_no")
     )
+    # The window sees one row per stripe, however long the file is.
     file = Window.partitionBy("file_id")
     headers = firsts.withColumns(
         {"header_no": F.min("line_no").over(file), "header": F.min_by("line", "line_no").over(file)}

@@ -118,6 +118,7 @@ def breakdown(parsed: DataFrame) -> DataFrame:
     # Unknown categories count towards the total, but together as one item that is not shown.
     shown = (F.col("dimension") == "kind") | F.col("item").isin(*CATEGORIES)
     pooled = items.dropna(subset=["item"]).unionByName(unseen).withColumn("item", F.when(shown, F.col("item")))
+    # The window sees only the report itself: one row per kind of call.
     dimension = Window.partitionBy("dimension")
     ranked = summarise(pooled, ["dimension", "item"], n=F.sum("n")).withColumns(
         {

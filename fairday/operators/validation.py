@@ -78,7 +78,8 @@ def inspect_datasets(marked: DataFrame, keys: Keys, faults: Mapping[str, Sequenc
     """One row per dataset: its size, extent, content hash and the list of its ``findings``.
 
     Dates are gathered as 64-day bit sets. Counting bits then tells repeated keys and gaps apart,
-    from a shuffle up to 64 times smaller than one of the keys themselves.
+    from a shuffle up to 64 times smaller than one of the keys themselves. ``faults`` names the
+    values to count in each ``<column>_fault``.
     """
     counters = {f"{column}_{fault}": (column, fault) for column in faults for fault in faults[column]}
     day_no = F.unix_date("obs_date")
