@@ -147,8 +147,7 @@ def train_classifier(days: DataFrame, settings: TrainingSettings = SETTINGS) ->
         tested, final = replace(tested, curves=curves), replace(final, curves=curves)
 
     unseen = _test_and_holdout(split, days, settings.calendar)
-    rivalled = rival.score(unseen).select(*unseen.columns, F.col("category").alias("rival_category"))
-    scored = materialize(tested.score(rivalled))
+    scored = materialize(classifier.score_with_rival(tested, rival, unseen))
     slices = classification.slices(scored, _SIDE)
     card = _classifier_card(tested, trial, scored, slices, training)
     metrics = {

@@ -23,7 +23,7 @@ from fairday.models.store import load_members, save_members
 from fairday.operators import classification
 from fairday.operators.reshape import Keys, fan_out, named, summarise
 from fairday.operators.splits import SPLIT, Split, stratified_split, with_permuted
-from fairday.session import concurrently, materialize
+from fairday.session import broadcast_if_small, concurrently, materialize
 from fairday.sources.files import Folder
 
 CANDIDATES = ("prior", "logistic", "tree", "forest", "boosting")
@@ -230,6 +230,14 @@ class CalibrationTrial:
         return classification.reliability(self.scored, ["stage"])
 
 
+def score_with_rival(model: Classifier, rival: Classifier, days: DataFrame) -> DataFrame:
+    """Add the model's probabilities and the ``rival_category``. Ensembles are slow, so each cell is asked once."""
+    snapped = days.withColumn("cell", model.grid.cell())
+    cells = rival.score_cells(snapped.select("cell").distinct())
+    answers = model.score_cells(cells.select("cell", classification.most_probable().alias("rival_category")))
+    return snapped.join(broadcast_if_small(materialize(answers), row_bytes=F.lit(100)), "cell").drop("cell")
+
+
 def permutation_importance(model: Classifier, days: DataFrame, repeats: int = PERMUTATIONS) -> list[dict]:
     """How far macro F1 falls on ``days`` when one measure is shuffled among them, largest fall first."""
     permuted = with_permuted(days, MEASURES, repeats, rings=math.ceil(days.count() / _RING_DAYS) or 1)

@@ -16,7 +16,7 @@ from fairday.operators.nearest import NearestJoin
 from fairday.operators.ordering import top
 from fairday.operators.reshape import Keys, record, summarise
 from fairday.operators.schedules import PLAN_RULES, PlanRules, has_point, schedule, slot_times
-from fairday.session import broadcast_if_small, materialize
+from fairday.session import broadcast_if_small, materialize, shuffle_width
 
 # The kinds of place that suit each kind of slot, best first.
 KEYWORDS = {
@@ -94,7 +94,8 @@ def _spots_by_wish(wishes: DataFrame, spots: DataFrame) -> DataFrame:
     """
     texts = broadcast_if_small(materialize(wishes.select("wish").distinct()), F.octet_length("wish") + 100)
     from_each_character = F.regexp_extract_all("spot_name", F.lit(f"(?s)(?=(.{{1,{_KEY_CHARACTERS}}}))."), 1)
-    stretches = spots.select("place_id", F.explode(from_each_character).alias("stretch"))
+    names = spots.select("place_id", "spot_name").repartition(shuffle_width(spots.sparkSession), "place_id")
+    stretches = names.select("place_id", F.explode(from_each_character).alias("stretch"))
     pieces = stretches.withColumn("size", F.explode(F.sequence(F.lit(1), F.length("stretch"))))
     in_name = pieces.join(texts, F.left("stretch", "size") == F.left("wish", F.lit(_KEY_CHARACTERS)))
     is_kind = F.col("kind") == F.col("wish")
