@@ -86,7 +86,7 @@ _COMMON: Sequence[Option] = (
     ("--master", {"help": "Spark master; by default spark-submit decides"}),
     ("--rows", {"type": int, "default": 20, "help": "rows of the result to print"}),
 )
-_FILES: Option = ("--files", {"nargs": "+", "help": "read these text files and not the table"})
+_FILES: Option = ("--files", {"nargs": "+", "help": "read these text files and not the table; for a log, all of them"})
 _CITIES: Option = ("--cities", {"nargs": "+", "help": "only these listed cities"})
 _DAYS: Option = ("--days", {"nargs": "+", "help": "read these daily datasets and not daily_weather"})
 

@@ -10,6 +10,7 @@ from fairday.session import materialize
 from fairday.sources.tables import SCHEMAS
 
 _BYTE_ORDER_MARK = "\\A\ufeff"
+_PATH_HASHES = 2**31
 
 
 def _lines_in_order(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -18,6 +19,7 @@ def _lines_in_order(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     return materialize(
         text.select(
             F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_modification_time").alias("modified"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),
             F.regexp_replace("value", _BYTE_ORDER_MARK, "").alias("line"),
@@ -26,15 +28,24 @@ def _lines_in_order(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
 
 
 def read_dataset_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """CSV files as ``file``, ``file_id``, ``line_no`` and ``line``. A later path counts as newer."""
-    lines = _lines_in_order(spark, paths)
-    files = numbered(lines.select("file").distinct(), [], ["file"], "file_id")
-    lines = numbered(lines, ["file"], ["split", "position"], "line_no")
-    return lines.join(files, "file").select("file", "file_id", "line_no", "line")
+    """CSV files as ``file``, ``file_id``, ``line_no`` and ``line``.
+
+    An id is the file's modification second followed by a hash of its path. So newer files have
+    higher ids, and a file keeps its id whichever others are read with it.
+    """
+    file_id = F.unix_seconds("modified") * _PATH_HASHES + F.pmod(F.xxhash64("file"), F.lit(_PATH_HASHES))
+    lines = _lines_in_order(spark, paths).withColumn("file_id", file_id)
+    if not lines.groupBy("file_id").agg(F.count_distinct("file").alias("files")).where(F.col("files") > 1).isEmpty():
+        raise ValueError("Two files got the same id; change the modification time of one")
+    return numbered(lines, ["file_id"], ["split", "position"], "line_no").select("file", "file_id", "line_no", "line")
 
 
 def read_log_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """JSON Lines files, in path order, as ``line_id`` and ``line``. Appending changes no id."""
+    """The files of one JSON Lines log, in path order, as ``line_id`` and ``line``.
+
+    Ids count from the first line of the first file. Name the whole log every time, so that a line
+    keeps its id as the log grows at its end.
+    """
     lines = numbered(_lines_in_order(spark, paths), [], ["file", "split", "position"], "line_id")
     return lines.select("line_id", "line")
 

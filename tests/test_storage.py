@@ -1,5 +1,6 @@
 import hashlib
 import json
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -88,11 +89,13 @@ def test_files_keep_their_line_order_across_splits(spark, tmp_path):
     contents = ["".join(f"{name} line {i}\n" for i in range(2000)) for name in "ab"]
     for name, content in zip("ab", contents, strict=True):
         (tmp_path / f"{name}.csv").write_text(content)
+    os.utime(tmp_path / "b.csv", (1, 1))
     small_splits = spark.newSession()
     small_splits.conf.set("spark.sql.files.maxPartitionBytes", 5000)
     lines = text_files.read_dataset_files(small_splits, str(tmp_path))
-    expected = [(i, hashlib.sha256(content.encode()).hexdigest()) for i, content in enumerate(contents, start=1)]
-    assert tuples(file_hashes(lines), "file_id", "sha256") == expected
+    oldest_first = tuples(file_hashes(lines), "file_id", "sha256")
+    assert [row[1] for row in oldest_first] == [hashlib.sha256(text.encode()).hexdigest() for text in contents[::-1]]
+    assert text_files.read_dataset_files(spark, str(tmp_path / "a.csv")).first().file_id == oldest_first[1][0]
     log = text_files.read_log_files(small_splits, str(tmp_path))
     assert tuples(log, "line_id", "line") == list(enumerate("".join(contents).splitlines(), start=1))
 
