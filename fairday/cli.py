@@ -74,6 +74,10 @@ class Run:
     def days(self) -> DataFrame:
         return read_datasets(self.spark, self.options.days) if self.options.days else self.table("daily_weather")
 
+    def classifier(self) -> Classifier | None:
+        saved = self.store.load_if_saved(Classifier)
+        return saved.model if saved else None
+
 
 Option = tuple[str, dict]
 Command = Callable[[Run], DataFrame]
@@ -232,15 +236,16 @@ def rank_cities(run: Run) -> DataFrame:
 )
 def drift(run: Run) -> DataFrame:
     """Compare two datasets; with a saved classifier, also the mix of its recommendations."""
-    reference, current = (read_dataset(run.spark, path, False) for path in (run.options.reference, run.options.current))
-    saved = run.store.load_if_saved(Classifier)
-    return monitoring.check_drift(reference, current, run.output, saved.model if saved else None)
+    paths = run.options.reference, run.options.current
+    reference, current = (read_dataset(run.spark, path, validate=False) for path in paths)
+    return monitoring.check_drift(reference, current, run.output, run.classifier())
 
 
 @_command(_FILES, _DAYS)
 def live_drift(run: Run) -> DataFrame:
     """Compare the newest logged inputs with the training days."""
-    return monitoring.check_live_drift(run.table("prediction_log"), run.days(), run.output, run.calendar)
+    lines = run.table("prediction_log")
+    return monitoring.check_live_drift(lines, run.days(), run.output, run.classifier(), run.calendar)
 
 
 @_command(_FILES)

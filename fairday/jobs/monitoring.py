@@ -26,6 +26,14 @@ def _publish(report: DataFrame, path: str) -> DataFrame:
     return published
 
 
+def _statuses(report: DataFrame) -> list[str]:
+    return [row.status for row in report.select("status").collect()]
+
+
+def _share_drift(reference: DataFrame, current: DataFrame, classifier: Classifier) -> DataFrame:
+    return drift.share_drift(classifier.score(drift.both_sides(reference, current)), F.col("is_reference"))
+
+
 def check_drift(
     reference: DataFrame, current: DataFrame, output: str, classifier: Classifier | None = None
 ) -> DataFrame:
@@ -36,31 +44,32 @@ def check_drift(
     datasets = {"reference": reference, "current": current}
     checks = (partial(require_valid, days, name, allow_empty=True) for name, days in datasets.items())
     concurrently(reference.sparkSession, checks)
-    statuses = []
-    if classifier:
-        shares = _publish(_share_drift(reference, current, classifier), f"{output}/prediction_drift_report")
-        statuses = [row.status for row in shares.collect()]
+    path = f"{output}/prediction_drift_report"
+    statuses = _statuses(_publish(_share_drift(reference, current, classifier), path)) if classifier else []
     return _publish(drift.with_verdict(drift.input_drift(reference, current), statuses), f"{output}/drift_report")
 
 
-def check_live_drift(lines: DataFrame, days: DataFrame, output: str, calendar: Calendar = CALENDAR) -> DataFrame:
-    """Compare the newest logged calls with the training days, and write the report as JSON."""
+def check_live_drift(
+    lines: DataFrame, days: DataFrame, output: str, classifier: Classifier | None = None, calendar: Calendar = CALENDAR
+) -> DataFrame:
+    """As :func:`check_drift`, for the newest logged calls against the training days."""
+    reference = days.where(calendar.is_training())
     _, counts, window = concurrently(
         days.sparkSession,
         [
-            lambda: require_valid(days.where(calendar.is_training()), "reference", allow_empty=True),
+            lambda: require_valid(reference, "reference", allow_empty=True),
             lambda: materialize(value_counts(days, calendar.is_training())),
             lambda: materialize(live_drift.live_window(prediction_log.parse(lines))),
         ],
     )
-    return _publish(live_drift.live_report(window, counts), f"{output}/live_drift_report")
-
-
-def _share_drift(reference: DataFrame, current: DataFrame, classifier: Classifier) -> DataFrame:
-    return drift.share_drift(classifier.score(drift.both_sides(reference, current)), F.col("is_reference"))
+    statuses = []
+    if classifier:
+        shares = _share_drift(reference, live_drift.current_days(window, days.where(calendar.is_holdout())), classifier)
+        statuses = _statuses(_publish(shares, f"{output}/live_prediction_drift_report"))
+    return _publish(live_drift.live_report(window, counts, statuses), f"{output}/live_drift_report")
 
 
 def prediction_drift(reference: DataFrame, current: DataFrame, classifier: Classifier) -> DataFrame:
     """The drift of the recommended categories; ``overall_status`` also takes in that of the inputs."""
-    statuses = [row.status for row in drift.input_drift(reference, current).select("status").collect()]
+    statuses = _statuses(drift.input_drift(reference, current))
     return drift.with_verdict(_share_drift(reference, current, classifier), statuses).drop("action")

@@ -33,7 +33,7 @@ _RING_DAYS = 10_000
 
 @dataclass(frozen=True)
 class ClassifierSettings:
-    """MLlib gives the first boosted tree full weight, so a few deep iterations go as far as many small ones."""
+    """MLlib gives the first boosted tree full weight, so even a few iterations come near the best accuracy."""
 
     candidates: Sequence[str] = CANDIDATES
     grid: Grid = Grid((1.5, 10.0, 1.5, 15.0))
@@ -79,9 +79,8 @@ class Classifier:
     def score(self, days: DataFrame) -> DataFrame:
         """Add the probabilities, the most probable ``category`` and its probability as ``confidence``."""
         scored = self.score_cells(days.withColumn("cell", self.grid.cell())).drop("cell")
-        return scored.withColumns(
-            {"category": classification.most_probable(), "confidence": F.greatest(*PROBABILITIES)}
-        )
+        verdict = {"category": classification.most_probable(), "confidence": F.greatest(*PROBABILITIES)}
+        return scored.withColumns(verdict)
 
     def save(self, folder: Folder) -> dict:
         return {
@@ -142,7 +141,7 @@ def fit(family: str, data: TrainingSet, settings: ClassifierSettings) -> Classif
     estimators = {
         "prior": lambda: DecisionTreeClassifier(**data.tree_settings(depth=0, leaf_days=1)),
         "logistic": lambda: LogisticRegression(
-            **data.columns(), family="multinomial", regParam=1 / data.days, tol=1e-4
+            **data.columns(), family="multinomial", standardization=True, regParam=1 / data.days, tol=1e-4
         ),
         "tree": lambda: DecisionTreeClassifier(**data.tree_settings(settings.tree_depth, leaf_days=20)),
         "forest": lambda: ForestClassifier(
@@ -153,6 +152,7 @@ def fit(family: str, data: TrainingSet, settings: ClassifierSettings) -> Classif
 
 
 def _fit_decision(number: int, data: TrainingSet, settings: ClassifierSettings) -> Model:
+    """Boost one category against the later ones. If none of them occurs, the model always says no."""
     target = F.col("target")
     undecided = data.cells.where(target >= number).withColumn("target", (target == number).cast("double"))
     if undecided.isEmpty():

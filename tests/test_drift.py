@@ -57,11 +57,12 @@ def test_an_empty_side_is_reported_and_an_invalid_one_refused(make, output, capl
 
 
 @pytest.mark.parametrize(("calls", "source", "rows"), [(29, "holdout_data", 2), (30, "live_predictions", 30)])
-def test_holdout_days_stand_in_for_a_short_log(make, output, calls, source, rows):
+def test_holdout_days_stand_in_for_a_short_log(spark, make, store, output, calls, source, rows):
     days = make("daily_weather", series("Ashby", date(2024, 12, 29), range(5)))
     lines = make("prediction_log", log_lines(*[{"kind": "predict", "input": MILD}] * calls, {"kind": "predict_batch"}))
-    report = monitoring.check_live_drift(lines, days, output)
+    report = monitoring.check_live_drift(lines, days, output, store.load(Classifier).model)
     assert tuples(report, "current_source", "live_rows", "current_rows") == [(source, calls, rows)] * 4
+    assert tuples(Table(spark, f"{output}/live_prediction_drift_report").read(), "current_rows") == [(rows,)] * 3
 
 
 def test_sketched_drift_is_close_to_the_exact_one(spark, tables):
