@@ -32,7 +32,6 @@ ARTICLE_POINTS = 10
 ARTICLE_FACTOR = 2
 CONTENT_FACTOR = 1.5
 SIBLING_SHARE = 0.2
-SIBLING_POINTS = 5
 MAX_LINK_DENSITY = 0.5
 
 
@@ -116,13 +115,14 @@ def _continues(sibling: Element, container: Element, tallies: list[_Tally]) -> b
     tally, comes_first = tallies[sibling.number], sibling.number < container.number
     if tally.link_density > MAX_LINK_DENSITY / 2:
         return False
-    strong = tally.best_inside >= max(SIBLING_POINTS, SIBLING_SHARE * tallies[container.number].best_inside)
+    long = tally.chars >= LONG_PARAGRAPH
+    strong = long and tally.best_inside >= SIBLING_SHARE * tallies[container.number].best_inside
     alike = (sibling.tag, sibling.attributes.get("class")) == (container.tag, container.attributes.get("class"))
     if container.tag in ("article", "main"):
         return (alike and strong) or (sibling.tag == "h1" and comes_first)
     if sibling.tag in HEADINGS:
         return comes_first
-    return strong or (alike and "class" in sibling.attributes) or (sibling.tag == "p" and tally.chars >= LONG_PARAGRAPH)
+    return strong or (alike and "class" in sibling.attributes) or (sibling.tag == "p" and long)
 
 
 def main_text(html: str) -> str:

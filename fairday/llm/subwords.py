@@ -16,7 +16,7 @@ _NO_SUBWORD = 0
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 
 _SHARPNESS_GRID = np.geomspace(1 / 8, 4, 16)
-_LENGTH_POWER_GRID = (0, 0.125, 0.25, 0.375, 0.5)
+_LENGTH_POWER_GRID = (0, 0.125, 0.25, 0.375, 0.5, 0.75, 1)
 _LABEL_NOISE_GRID = (0.001, 0.01, 0.03, 0.1, 0.2)
 _TYPICAL_SUBWORDS = 64
 
