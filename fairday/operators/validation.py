@@ -5,14 +5,14 @@ then reads them once, and both findings and fingerprints come from its result.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairday.config import DAY_KEY, MEASURES, PHYSICAL_RANGES, Bounds
+from fairday.config import CATEGORIES, DAY_KEY, MEASURES, PHYSICAL_RANGES, SCORE_RANGE, Bounds
 from fairday.operators.reshape import Keys, summarise
 
 log = logging.getLogger(__name__)
@@ -27,6 +27,11 @@ FIELD_FAULTS = {
     },
 }
 REQUIRED_COLUMNS = tuple(FIELD_FAULTS)
+# The training targets are optional, but are checked and hashed where a table has them.
+TARGET_FAULTS = {
+    "label": ("missing_value", "unknown_category"),
+    "comfort_score": ("missing_value", "not_number", "below_minimum", "above_maximum"),
+}
 WARNINGS = ("date_gap",)
 
 
@@ -36,7 +41,7 @@ class InvalidDatasetError(ValueError):
 
 @dataclass(frozen=True)
 class Fingerprint:
-    """What identifies a dataset, and the range of each measure. The hash ignores row order."""
+    """What identifies a dataset, and each measure's range and mean. The hash ignores row order."""
 
     sha256: str
     row_count: int
@@ -44,17 +49,25 @@ class Fingerprint:
     date_from: date
     date_to: date
     ranges: dict[str, Bounds]
+    means: dict[str, float]
+    path: str | None = None
+
+
+def range_fault(column: str) -> Column:
+    low, high = {**PHYSICAL_RANGES, "comfort_score": SCORE_RANGE}[column]
+    return F.when(F.col(column) < low, "below_minimum").when(F.col(column) > high, "above_maximum")
 
 
-def range_fault(measure: str) -> Column:
-    low, high = PHYSICAL_RANGES[measure]
-    return F.when(F.col(measure) < low, "below_minimum").when(F.col(measure) > high, "above_maximum")
+def _marked_targets(marked: DataFrame) -> dict[str, Sequence[str]]:
+    return {column: faults for column, faults in TARGET_FAULTS.items() if f"{column}_fault" in marked.columns}
 
 
 def mark_faults(days: DataFrame) -> DataFrame:
-    """Mark the faults of a table with ``city``, ``obs_date`` and the measures, of whatever types."""
+    """Mark the faults of a table with ``city``, ``obs_date``, the measures and any targets, of whatever types."""
     wanted = {"city": ("city", "string", None), "date": ("obs_date", "date", "bad_date")}
     wanted |= {measure: (measure, "double", "not_number") for measure in MEASURES}
+    targets = {"label": ("label", "string", None), "comfort_score": ("comfort_score", "double", "not_number")}
+    wanted |= {name: reading for name, reading in targets.items() if name in days.columns}
     columns = {}
     for column, (name, kind, unreadable) in wanted.items():
         given = F.col(name) if name in days.columns else F.lit(None)
@@ -62,25 +75,35 @@ def mark_faults(days: DataFrame) -> DataFrame:
         missing = "missing_value" if name in days.columns else "missing_column"
         columns[name] = value
         columns[f"{column}_fault"] = F.when(given.isNull(), missing).when(value.isNull(), unreadable)
-    return with_range_faults(days.withColumns(columns).withColumn("is_row", F.lit(True)))
+    marked = with_range_faults(days.withColumns(columns).withColumn("is_row", F.lit(True)))
+    impossible = {
+        "label": F.when(~F.col("label").isin(*CATEGORIES), "unknown_category"),
+        "comfort_score": range_fault("comfort_score"),
+    }
+    return marked.withColumns({f"{t}_fault": F.coalesce(f"{t}_fault", impossible[t]) for t in _marked_targets(marked)})
 
 
 def with_range_faults(rows: DataFrame) -> DataFrame:
     return rows.withColumns({f"{m}_fault": F.coalesce(f"{m}_fault", range_fault(m)) for m in MEASURES})
 
 
-def first_fault() -> Column:
+def first_fault(columns: Iterable[str] = REQUIRED_COLUMNS) -> Column:
     """A marked row's first fault as ``column: fault``; null for a valid row."""
-    return F.coalesce(*(F.concat(F.lit(f"{column}: "), f"{column}_fault") for column in REQUIRED_COLUMNS))
+    return F.coalesce(*(F.concat(F.lit(f"{column}: "), f"{column}_fault") for column in columns))
 
 
-def inspect_datasets(marked: DataFrame, keys: Keys, faults: Mapping[str, Sequence[str]] = FIELD_FAULTS) -> DataFrame:
+def inspect_datasets(marked: DataFrame, keys: Keys, faults: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """One row per dataset: its size, extent, content hash and the list of its ``findings``.
 
     Dates are gathered as 64-day bit sets. Counting bits then tells repeated keys and gaps apart,
     from a shuffle up to 64 times smaller than one of the keys themselves. ``faults`` names the
-    values to count in each ``<column>_fault``.
+    values to count in each ``<column>_fault``, by default all. The hash covers the row count, and the
+    XOR and the sum of two hashes of each row's key, measures and targets.
     """
+    faults = faults or FIELD_FAULTS | _marked_targets(marked)
+    content = [*DAY_KEY, *MEASURES, *_marked_targets(marked)]
+    sums = {"content_sum": F.xxhash64(F.lit("sum"), *content).cast("decimal(28,0)")}
+    sums |= {f"{measure}_sum": F.col(measure) for measure in MEASURES}
     counters = {f"{column}_{fault}": (column, fault) for column in faults for fault in faults[column]}
     day_no = F.unix_date("obs_date")
     extremes = {f"{measure}_{end}": (end, measure) for measure in MEASURES for end in ("min", "max")}
@@ -92,11 +115,12 @@ def inspect_datasets(marked: DataFrame, keys: Keys, faults: Mapping[str, Sequenc
         dates=F.bit_count(F.bit_or(F.expr("shiftleft(1L, unix_date(obs_date) & 63)"))),
         date_from=F.min("obs_date"),
         date_to=F.max("obs_date"),
-        content=F.bit_xor(F.xxhash64(*DAY_KEY, *MEASURES)),
+        content=F.bit_xor(F.xxhash64(*content)),
+        **{name: F.sum(value) for name, value in sums.items()},
         **{name: F.expr(f"{end}({measure})") for name, (end, measure) in extremes.items()},
         **{name: F.expr(f"count_if({column}_fault = '{fault}')") for name, (column, fault) in counters.items()},
     )
-    carried = {name: F.sum(name) for name in ("row_count", *counters)}
+    carried = {name: F.sum(name) for name in ("row_count", *sums, *counters)}
     carried |= {"date_from": F.min("date_from"), "date_to": F.max("date_to"), "content": F.bit_xor("content")}
     carried |= {name: F.expr(f"{end}({name})") for name, (end, _) in extremes.items()}
     cities = summarise(blocks, [*keys, "city"], keyed_rows=F.sum("keyed_rows"), dates=F.sum("dates"), **carried)
@@ -111,12 +135,13 @@ def inspect_datasets(marked: DataFrame, keys: Keys, faults: Mapping[str, Sequenc
     )
     return datasets.select(
         *keys,
-        F.sha2(F.concat_ws(":", "row_count", "content"), 256).alias("content_hash"),
+        F.sha2(F.concat_ws(":", "row_count", "content", "content_sum"), 256).alias("content_hash"),
         F.coalesce("row_count", F.lit(0)).alias("row_count"),
         "city_count",
         "date_from",
         "date_to",
         *extremes,
+        *(F.try_divide(f"{measure}_sum", "row_count").alias(f"{measure}_mean") for measure in MEASURES),
         _findings(counters).alias("findings"),
     )
 
@@ -144,7 +169,8 @@ def require_valid(days: DataFrame, name: str, allow_empty: bool = False) -> Fing
     """Validate a typed dataset and return its fingerprint. Errors raise; warnings are logged."""
     marked = mark_faults(days)
     # Most datasets are valid, so faulty fields are told apart only once some are known to exist.
-    flagged = marked.withColumn("any_fault", F.when(first_fault().isNotNull(), "field"))
+    fault = first_fault([*REQUIRED_COLUMNS, *_marked_targets(marked)])
+    flagged = marked.withColumn("any_fault", F.when(fault.isNotNull(), "field"))
     result = inspect_datasets(flagged, [], {"any": ["field"]}).first()
     if any(entry.finding == "field" for entry in result.findings):
         result = inspect_datasets(marked, []).first()
@@ -157,6 +183,7 @@ def require_valid(days: DataFrame, name: str, allow_empty: bool = False) -> Fing
     if problems["warning"]:
         log.warning("The %s dataset has warnings: %s", name, ", ".join(problems["warning"]))
     ranges = {measure: (result[f"{measure}_min"], result[f"{measure}_max"]) for measure in MEASURES}
+    means = {measure: result[f"{measure}_mean"] for measure in MEASURES}
     return Fingerprint(
-        result.content_hash, result.row_count, result.city_count, result.date_from, result.date_to, ranges
+        result.content_hash, result.row_count, result.city_count, result.date_from, result.date_to, ranges, means
     )
