@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fairday.config import CALENDAR, DAY_KEY, MEASURES, Period
 from fairday.operators import coverage, rollup
-from fairday.operators.validation import require_valid
+from fairday.operators.validation import InvalidDatasetError, require_valid
 from fairday.session import concurrently, materialize
 from fairday.sources.commits import Table
 from fairday.sources.tables import small_table
@@ -27,7 +27,8 @@ def build_datasets(
     """Write one CSV dataset per period under ``output``, and return their rows.
 
     An existing dataset is kept unless ``force`` is set. Unusable days and those of unlisted cities
-    go to ``<period>_quarantine``. No dataset is written unless all of them pass validation.
+    go to ``<period>_quarantine``. No dataset is written unless all of them pass validation,
+    and rebuilding one from no usable day is an error.
     """
     tables = {period: Table(hourly.sparkSession, f"{output}/{period.name}", "csv") for period in periods}
     due = {period: table for period, table in tables.items() if force or not table.exists()}
@@ -63,6 +64,8 @@ def _build(hourly: DataFrame, cities: DataFrame, tables: dict[Period, Table]) ->
         if fingerprint.row_count:
             dataset = days.where(period.contains()).sortWithinPartitions(*DAY_KEY)
             writes.append(partial(table.replace, _for_file(dataset)))
+        elif table.exists():
+            raise InvalidDatasetError(f"No usable day falls in the {period.name} period, so it cannot be rebuilt")
         else:
             log.warning("No usable day falls in the %s period, so that dataset is not written", period.name)
     concurrently(spark, writes)
@@ -71,18 +74,20 @@ def _build(hourly: DataFrame, cities: DataFrame, tables: dict[Period, Table]) ->
 def resume_build(
     stored: DataFrame | None, hourly: DataFrame, cities: DataFrame, output: str, period: Period = CALENDAR.training
 ) -> DataFrame:
-    """Upsert the fetched days of unfinished cities into a period's dataset, and return it.
+    """Upsert the fetched days of unfinished cities into a period's dataset, and return it with each row's ``origin``.
 
-    The dataset is ``stored``, or else the one under ``output``. The merged copy takes its place
-    under ``output`` only once it has passed validation.
+    The dataset is ``stored``, or else the one under ``output``. The merged copy takes its place under
+    ``output``, in the layout of a built one, only once it has passed validation.
     """
     spark = hourly.sparkSession
-    table = Table(spark, f"{output}/{period.name}")
+    table = Table(spark, f"{output}/{period.name}", "csv")
     days = (_from_file(table.read()) if stored is None else stored).where(period.contains())
     unfinished = cities.join(coverage.finished_cities(days, period), "city", "left_anti")
-    merged = coverage.merge_fetched(days, rollup.daily_rollup(hourly, unfinished, period))
-    table.replace(_for_file(merged), check=lambda copy: require_valid(_from_file(copy), period.name, allow_empty=True))
-    dataset = _from_file(table.read())
+    dataset = materialize(coverage.merge_fetched(days, rollup.daily_rollup(hourly, unfinished, period)))
+    table.replace(
+        _for_file(dataset.drop("origin")),
+        check=lambda copy: require_valid(_from_file(copy), period.name, allow_empty=True),
+    )
     without_rows = cities.join(dataset.select("city").distinct(), "city", "left_anti")
     Table(spark, f"{table.path}_cities_without_rows").replace(without_rows)
     return dataset

@@ -36,7 +36,7 @@ def test_build_writes_csv_quarantines_and_keeps_what_exists(spark, make, output)
 
     built = datasets.build_datasets(make("hourly_weather", first), listed, output)
     assert tuples(built, "dataset", "temperature") == [("training", 20.0)]
-    written = {line for file in Path(output, "training").glob("*/*.csv") for line in file.read_text().splitlines()}
+    written = {line for file in Path(output, "training").rglob("*.csv") for line in file.read_text().splitlines()}
     assert written == {HEADER, "Ashby,2024-05-01,20.0,0,2.0,50"}
     quarantine = Table(spark, f"{output}/training_quarantine").read()
     assert tuples(quarantine, "fetch_id", "reason") == [(2, "wrong_hour_count"), (3, "unknown_city")]
@@ -45,6 +45,8 @@ def test_build_writes_csv_quarantines_and_keeps_what_exists(spark, make, output)
         assert datasets.build_datasets(
             revised, listed, output, [CALENDAR.training], force
         ).first().temperature == expected
+    with pytest.raises(InvalidDatasetError, match="cannot be rebuilt"):
+        datasets.build_datasets(revised.limit(0), listed, output, [CALENDAR.training], force=True)
 
 
 def test_resuming_twice_gives_the_same_dataset(spark, make, output):
@@ -56,6 +58,7 @@ def test_resuming_twice_gives_the_same_dataset(spark, make, output):
         "stored", "replaced", "added", "stored"
     ]
     assert tuples(Table(spark, f"{output}/training_cities_without_rows").read(), "city") == [("Empty",)]
+    assert {file.read_text().splitlines()[0] for file in Path(output, "training").rglob("*.csv")} == {HEADER}
     again = datasets.resume_build(None, hourly, listed, output)
     assert tuples(again, "city", "obs_date", *MEASURES) == tuples(resumed, "city", "obs_date", *MEASURES)
 
@@ -74,6 +77,8 @@ def test_an_invalid_merge_is_not_published(spark, make, output):
         ([day(), day()], r"duplicate_key in \* \(1\)"),
         ([day(humidity=101), day(city=None, wind_speed=-1.0)], "missing_value in city.*below_minimum.*above_maximum"),
         ([day(temperature=float("nan"))], "not_number in temperature"),
+        ([day(label="junk", comfort_score=-999.0)], "unknown_category in label.*below_minimum in comfort_score"),
+        ([day(label=None)], "missing_value in label"),
     ],
 )
 def test_validation_names_the_errors(make, rows, message):
@@ -97,6 +102,12 @@ def test_fingerprint_follows_content_and_not_layout(days):
     assert require_valid(days.withColumn("humidity", F.least("humidity", F.lit(99))), "test").sha256 != original
 
 
+def test_one_changed_target_changes_the_fingerprint(make):
+    variants = [{}, {"label": "relax"}, {"comfort_score": 90.1}]
+    hashes = {require_valid(make("daily_weather", [day("Brill"), day(**v)]), "test").sha256 for v in variants}
+    assert len(hashes) == 3
+
+
 def test_stored_fingerprints_are_those_of_training(spark, tables, training_days):
     stored = stored_dataset_fingerprints(spark, tables).where("dataset = 'training'").first()
     fingerprint = require_valid(training_days, "test")
