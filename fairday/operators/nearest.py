@@ -25,7 +25,7 @@ from fairday.session import materialize, shuffle_width
 
 # Cell sides in degrees, from about 28 km down to about 10 cm. Powers of two nest exactly.
 _CELL_DEGREES = tuple(0.25 / 4**level for level in range(10))
-_CELL = ("cell_y", "cell_x")
+CELL = ("cell_y", "cell_x")
 _AXES = (("latitude", "lat_reach", "place_lat"), ("longitude", "lon_reach", "place_lon"))
 
 # Distances compare in whole metres, so a place this much farther than another can still tie with it.
@@ -55,9 +55,8 @@ class NearestJoin:
 
         The pairs are sure to include each search's nearest, by distance and then ``place_id``.
         """
-        places = places.withColumnsRenamed({centre: place for centre, _, place in _AXES})
-        places = places.withColumns(_cell_of_place(_CELL_DEGREES[0]))
-        visits = _visit_cells(searches, _CELL_DEGREES[0])
+        places = with_cell(places).withColumnsRenamed({centre: place for centre, _, place in _AXES})
+        visits = visited_cells(searches)
         busy = self._cells_above(places, self.busy)
         if busy.isEmpty():
             pairs = visits.join(places, self._cell_key)
@@ -67,11 +66,11 @@ class NearestJoin:
                 pairs = pairs.unionByName(self._shortlist(*leaf))
         in_box = all_of(F.abs(F.col(place) - F.col(centre)) <= F.col(reach) for centre, reach, place in _AXES)
         distance = great_circle_m(F.col("latitude"), F.col("longitude"), F.col("place_lat"), F.col("place_lon"))
-        return pairs.where(in_box).withColumn("distance_m", F.floor(distance)).drop(*_CELL)
+        return pairs.where(in_box).withColumn("distance_m", F.floor(distance)).drop(*CELL)
 
     @property
     def _cell_key(self) -> list[str]:
-        return [*self.on, *_CELL]
+        return [*self.on, *CELL]
 
     def _cells_above(self, places: DataFrame, size: int) -> DataFrame:
         return places.groupBy(self._cell_key).count().where(F.col("count") > size).select(self._cell_key)
@@ -86,7 +85,7 @@ class NearestJoin:
         """Level by level, the visits and places of the cells that need no further splitting."""
         # No grid can separate places at the very same point, and only the first few of them can win.
         places = top(places, [*self.on, "place_lat", "place_lon"], ["place_id"], self.limit, "_copy").drop("_copy")
-        parents = {f"parent_{cell}": F.col(cell) for cell in _CELL}
+        parents = {f"parent_{cell}": F.col(cell) for cell in CELL}
         extents = {f"{place}_{end.__name__}": end(place) for _, _, place in _AXES for end in (F.min, F.max)}
         for degrees in _CELL_DEGREES[1:]:
             visits, places = materialize(visits), materialize(places)
@@ -96,7 +95,7 @@ class NearestJoin:
             yield self._outside(visits, crowded), self._outside(places, crowded)
             finer = self._inside(places, crowded).withColumns(parents).withColumns(_cell_of_place(degrees))
             cells = summarise(finer, [*self._cell_key, *parents], places=F.count("*"), **extents)
-            deeper = visits.withColumns(parents).drop(*_CELL).join(cells, [*self.on, *parents])
+            deeper = visits.withColumns(parents).drop(*CELL).join(cells, [*self.on, *parents])
             visits, places = self._promising(deeper).select(visits.columns), finer.drop(*parents)
         yield visits, places
 
@@ -158,12 +157,17 @@ class NearestJoin:
 
 
 def _cell_of_place(degrees: float) -> dict[str, Column]:
-    return {cell: F.floor(F.col(place) / degrees) for cell, (_, _, place) in zip(_CELL, _AXES, strict=True)}
+    return {cell: F.floor(F.col(place) / degrees) for cell, (_, _, place) in zip(CELL, _AXES, strict=True)}
 
 
-def _visit_cells(searches: DataFrame, degrees: float) -> DataFrame:
+def with_cell(places: DataFrame, degrees: float = _CELL_DEGREES[0]) -> DataFrame:
+    """Add the grid cell that holds a row's ``latitude`` and ``longitude``."""
+    return places.withColumns({cell: F.floor(F.col(axis[0]) / degrees) for cell, axis in zip(CELL, _AXES, strict=True)})
+
+
+def visited_cells(searches: DataFrame, degrees: float = _CELL_DEGREES[0]) -> DataFrame:
     """One row for each cell that a search's box touches."""
-    for cell, (centre, reach, _) in zip(_CELL, _AXES, strict=True):
+    for cell, (centre, reach, _) in zip(CELL, _AXES, strict=True):
         # The margin covers rounding; the box itself is tested on each place.
         ends = [F.floor((F.col(centre) + side * (F.col(reach) + 1e-9)) / degrees) for side in (-1, 1)]
         searches = searches.withColumn(cell, F.explode(F.sequence(*ends)))

@@ -12,7 +12,7 @@ from fairday.functions.geo import search_box
 from fairday.functions.numeric import lookup
 from fairday.functions.text import non_empty
 from fairday.operators.geocoding import PROVIDERS, for_each_provider, locate, provider_rank
-from fairday.operators.nearest import NearestJoin
+from fairday.operators.nearest import CELL, NearestJoin, visited_cells, with_cell
 from fairday.operators.ordering import top
 from fairday.operators.reshape import Keys, record, summarise
 from fairday.operators.schedules import PLAN_RULES, PlanRules, has_point, schedule, slot_times
@@ -37,8 +37,8 @@ MIN_WISH_RADIUS_M = 5000
 SPOT_COLUMNS = ("spot_name", "spot_source", "place_id", "distance_m")
 _NEED_KEY = ("request_id", "slot_kind", "needed")
 
-# Wishes meet names on a join key of at most this many characters, and are then compared in full.
-_KEY_CHARACTERS = 16
+# How many times one task tries a wish against a name.
+COMPARISONS_PER_TILE = 50_000_000
 
 
 def outline_plans(checked: DataFrame, places: DataFrame, rules: PlanRules = PLAN_RULES) -> DataFrame:
@@ -86,21 +86,23 @@ def nearby(requests: DataFrame, places: DataFrame, limit: int = 5, rules: PlanRu
     return found.select("request_id", "rank_no", "place_id", "spot_name", "spot_source", "distance_m")
 
 
-def _spots_by_wish(wishes: DataFrame, spots: DataFrame) -> DataFrame:
-    """Each distinct ``wish`` with the spots of that kind and those whose name contains it.
+def spots_by_wish(wishes: DataFrame, spots: DataFrame) -> DataFrame:
+    """Each ``wish`` with the spots of that kind or with it in their name, in the grid cells that it reaches.
 
-    Names are cut into their substrings, so that containment becomes an equi-join and no wish is
-    ever tried against every name.
+    A cell is asked once per distinct wish. Where that is much work, its spots are dealt into several tiles.
     """
-    texts = broadcast_if_small(materialize(wishes.select("wish").distinct()), F.octet_length("wish") + 100)
-    from_each_character = F.regexp_extract_all("spot_name", F.lit(f"(?s)(?=(.{{1,{_KEY_CHARACTERS}}}))."), 1)
-    names = spots.select("place_id", "spot_name").repartition(shuffle_width(spots.sparkSession), "place_id")
-    stretches = names.select("place_id", F.explode(from_each_character).alias("stretch"))
-    pieces = stretches.withColumn("size", F.explode(F.sequence(F.lit(1), F.length("stretch"))))
-    in_name = pieces.join(texts, F.left("stretch", "size") == F.left("wish", F.lit(_KEY_CHARACTERS)))
-    is_kind = F.col("kind") == F.col("wish")
-    pairs = in_name.select("place_id", "wish").union(spots.join(texts, is_kind).select("place_id", "wish")).distinct()
-    return spots.join(pairs, "place_id").where(is_kind | F.contains("spot_name", "wish"))
+    boxed = wishes.withColumns(search_box(F.col("latitude"), F.col("radius_m")))
+    asked = materialize(visited_cells(boxed).select("wish", *CELL).distinct())
+    located = with_cell(spots)
+    pairs = asked.groupBy(*CELL).count().join(summarise(located, CELL, spots=F.count("*")), list(CELL))
+    tiles = F.least(F.ceil(F.col("count") * F.col("spots") / COMPARISONS_PER_TILE), F.col("spots")).alias("tiles")
+    cells = broadcast_if_small(materialize(pairs.select(*CELL, tiles)), F.lit(64))
+
+    tile = [*CELL, "tile"]
+    dealt = located.join(cells, list(CELL)).withColumn("tile", F.pmod(F.xxhash64("place_id"), "tiles"))
+    copied = asked.join(cells, list(CELL)).withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    met = dealt.repartition(shuffle_width(spots.sparkSession), *tile).join(copied.drop("tiles"), tile)
+    return met.where((F.col("kind") == F.col("wish")) | F.contains("spot_name", "wish")).select(*spots.columns, "wish")
 
 
 def wish_spots(plans: DataFrame, places: DataFrame) -> DataFrame:
@@ -114,7 +116,7 @@ def wish_spots(plans: DataFrame, places: DataFrame) -> DataFrame:
         F.posexplode(placed).alias("index", "wish"),
     ).withColumn("wish_no", F.col("index") + 1)
     key = ["request_id", "wish_no"]
-    matching = materialize(_spots_by_wish(wishes, _spots(places)))
+    matching = materialize(spots_by_wish(wishes, _spots(places)))
     found = _search(wishes, matching, key, "wish", limit=1).select(*key, F.struct(*SPOT_COLUMNS).alias("spot"))
     spots = wishes.join(found, key, "left").withColumn("spot", F.coalesce("spot", _link(F.col("wish"))))
     return spots.select(*key, "wish", "spot.*")

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from rows import place, plan_request, tuples
 
 from fairday.jobs import planning
-from fairday.operators import schedules, shared_plans
+from fairday.operators import schedules, shared_plans, spots
 from fairday.operators.nearest import NearestJoin
 from fairday.operators.ordering import top
 from fairday.session import materialize
@@ -86,3 +86,15 @@ def test_plans_are_stored_once_and_failures_are_reported(spark, make, output):
     stored = read_log_files(spark, [commit.path for commit in Table(spark, f"{output}/plans").commits()])
     shared = shared_plans.latest(shared_plans.parse(stored)).where(F.isnotnull("created_at"))
     assert tuples(shared, "writes", "area") == [(1, "Ashby")] * 2
+
+
+@pytest.mark.parametrize("comparisons_per_tile", [spots.COMPARISONS_PER_TILE, 4])
+def test_far_away_places_add_no_wish_pairs(make, monkeypatch, comparisons_per_tile):
+    monkeypatch.setattr(spots, "COMPARISONS_PER_TILE", comparisons_per_tile)
+    near = [place(i, "park", 35.1, 135.1) for i in range(9)] + [place(20, "cafe", 35.1, 135.1, name="Old park view")]
+    far = [place(100 + i, "park", 50.0 + i, 10.0, name="Old park") for i in range(20)]
+    where = {"latitude": 35.1, "longitude": 135.1, "radius_m": 5000}
+    asked = [{"wish": wish, **where} for wish in ("park", "park", "Old", "zoo")]
+    wishes = make("wish string, latitude double, longitude double, radius_m int", asked)
+    pairs = spots.spots_by_wish(wishes, make("places", near + far).withColumnRenamed("name", "spot_name"))
+    assert tuples(pairs, "wish", "place_id") == [("Old", 20), *(("park", i) for i in [*range(9), 20])]
