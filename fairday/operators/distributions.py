@@ -4,6 +4,7 @@ Both sides are reduced to counts per distinct value in one scan, and the exact s
 from those counts. Where even they are too many, quantile sketches give close estimates.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -125,12 +126,19 @@ def _sketched_quantiles(rows: DataFrame, is_reference: Column, columns: Sequence
     """Evenly spaced quantiles by column and side; zeros where a side has no values."""
     levels = numbers(np.arange(1, _QUANTILES + 1) / _QUANTILES)
 
+    def sketch(column: str) -> Column:
+        return F.kll_sketch_agg_double(column, _SKETCH_SIZE).alias(column)
+
     def quantiles(column: str) -> Column:
-        sketch = F.kll_sketch_agg_double(column, _SKETCH_SIZE)
-        return F.when(F.count(column) > 0, F.kll_sketch_get_quantile_double(sketch, levels))
+        merged = F.kll_merge_agg_double(column, _SKETCH_SIZE)
+        return F.when(F.kll_sketch_get_n_double(merged) > 0, F.kll_sketch_get_quantile_double(merged, levels))
 
+    # Every task sends its own sketches. They meet in two steps, so that each merges only the root of their number.
+    lane = F.spark_partition_id() % max(1, math.isqrt(rows.rdd.getNumPartitions()))
+    sided = rows.select(*columns, (~is_reference).cast("int").alias("side"), lane.alias("lane"))
+    lanes = sided.groupBy("side", "lane").agg(*map(sketch, columns))
     table = np.zeros((len(columns), len(SIDES), _QUANTILES))
-    for side, *results in rows.groupBy((~is_reference).cast("int")).agg(*map(quantiles, columns)).collect():
+    for side, *results in lanes.groupBy("side").agg(*map(quantiles, columns)).collect():
         table[:, side] = [values or np.zeros(_QUANTILES) for values in results]
     return table
 

@@ -76,3 +76,11 @@ def test_a_constant_truth_has_no_bounds(make):
     assert tuples(
         bootstrap.classification_intervals(rows, VERSION), "estimate", "low", "high"
     ) == [(1.0, None, None)] * 2
+
+
+def test_means_are_resampled_without_a_row_per_case_and_resample(spark, tables, monkeypatch):
+    monkeypatch.delattr(bootstrap, "_resampled")
+    metrics = {"rmse": lambda a, b: np.sqrt(((a - b) ** 2).mean()), "bias": lambda a, b: (b - a).mean()}
+    for row in evaluation.bootstrap_custom_metric(spark, tables).collect():
+        pairs = score_pairs(spark, tables, row.model_version)
+        assert_like_resampled_rows(row, row.estimate, metrics[row.metric], *pairs, slack=0.15)
