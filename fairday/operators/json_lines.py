@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairday.operators.reshape import with_costly
+from fairday.session import REPEATED_MEMBERS_SETTING
 
 
 def with_object(rows: DataFrame, source: str, name: str) -> DataFrame:
@@ -13,8 +14,8 @@ def with_object(rows: DataFrame, source: str, name: str) -> DataFrame:
     The text is therefore parsed as the first element of a list whose second is the text's own
     hash: finding the hash in second place proves that nothing stood between them.
     """
-    # The last of equal member names counts, which Spark offers only as a session setting.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if rows.sparkSession.conf.get(REPEATED_MEMBERS_SETTING) != "true":
+        raise RuntimeError(f"Set {REPEATED_MEMBERS_SETTING} to true, so that the last of equal member names counts")
     text = F.col(source)
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))

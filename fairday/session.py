@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+REPEATED_MEMBERS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 MAX_CONCURRENT_JOBS = 16
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    REPEATED_MEMBERS_SETTING: "true",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -34,6 +36,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def allow_repeated_json_members(spark: SparkSession) -> None:
+    """Let the last of equal member names count. Jobs call this as they open JSON, for sessions built elsewhere."""
+    spark.conf.set(REPEATED_MEMBERS_SETTING, "true")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()

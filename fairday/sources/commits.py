@@ -1,22 +1,33 @@
 """Output tables that a stopped or repeated job cannot damage.
 
-Every write goes to a new numbered sub-folder and counts only once a marker file lies in it.
-Nothing is renamed, overwritten or deleted, so this is as safe on an object store as on HDFS, and
-a job may read a table while it writes the next version. A table has one writer at a time.
+Every write goes to a new numbered sub-folder and counts only once a marker file lies in it. Nothing
+is renamed or overwritten, so this is as safe on an object store as on HDFS, and a job may read a
+table while it writes the next version. A table has one writer at a time.
+
+Commits are shelved by the ten thousand and by the hundred. Finding the newest takes three short
+listings, however long a stream has run.
 """
 
+import math
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fairday.sources.files import Folder
 
+# A writer removes a commit of its own once it has been superseded for this many commits.
+GRACE_COMMITS = 20
+
+_PART = "part"
+_PLACE = "_place"
 _MARKER = "_COMMITTED"
 _LAYOUT = "_layout.json"
 _NAME = re.compile(r"(\d+)-since-(\d+)-[0-9a-f]+")
@@ -50,14 +61,28 @@ class CommitFolder:
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self._own: list[Commit] = []
+        self._superseded: list[tuple[int, Commit]] = []
+
+    def _attempts(self, limit: Callable[[], float]) -> Iterator[Commit]:
+        """Finished and unfinished commits numbered below ``limit()``, newest first. Shelves open only when needed."""
+
+        def on_shelf(shelf: Folder) -> Iterator[Commit]:
+            for name in reversed(shelf.names()):
+                if name.isdigit() and int(name) < limit():
+                    yield from on_shelf(shelf.child(name))
+                elif (match := _NAME.fullmatch(name)) and int(match[1]) < limit():
+                    yield Commit(int(match[1]), int(match[2]), f"{shelf.path}/{name}")
+
+        return on_shelf(self._folder)
 
     def commits(self, before: int | None = None) -> Iterator[Commit]:
         """The commits in force, newest first; optionally as they were before a number was written."""
-        for name in reversed(self._folder.names()):
-            match = _NAME.fullmatch(name)
-            if match and (before is None or int(match[1]) < before) and self._folder.has(f"{name}/{_MARKER}"):
-                before = int(match[2])
-                yield Commit(int(match[1]), before, f"{self.path}/{name}")
+        limit = math.inf if before is None else before
+        for commit in self._attempts(lambda: limit):
+            if Folder(self.spark, commit.path).has(_MARKER):
+                limit = commit.since
+                yield commit
 
     def newest(self) -> Commit | None:
         return next(self.commits(), None)
@@ -70,8 +95,7 @@ class CommitFolder:
         newest = self.newest()
         # A stream that is restarted may have to see the table as it was before its newest commit.
         needed = {commit.path for commit in (*self.commits(), *self.commits(newest.number if newest else None))}
-        paths = (f"{self.path}/{name}" for name in self._folder.names() if _NAME.fullmatch(name))
-        return [path for path in paths if path not in needed]
+        return [commit.path for commit in self._attempts(lambda: math.inf) if commit.path not in needed]
 
     def next_number(self) -> int:
         newest = self.newest()
@@ -80,9 +104,19 @@ class CommitFolder:
     @contextmanager
     def committing(self, number: int, since: int) -> Iterator[Folder]:
         """A new sub-folder that becomes a commit if the block ends without an error."""
-        target = Folder(self.spark, f"{self.path}/{number:010d}-since-{since}-{uuid.uuid4().hex[:12]}")
+        shelves = "/".join(f"{number - number % size:010d}" for size in (10_000, 100))
+        target = self._folder.child(f"{shelves}/{number:010d}-since-{since}-{uuid.uuid4().hex[:12]}")
         yield target
         target.write_text(_MARKER, "")
+        self._expire(Commit(number, since, target.path))
+
+    def _expire(self, newest: Commit) -> None:
+        """Remove long-superseded commits, but only those that this very object wrote."""
+        while self._own and self._own[-1].number >= newest.since:
+            self._superseded.append((newest.number, self._own.pop()))
+        self._own.append(newest)
+        while self._superseded and self._superseded[0][0] <= newest.number - GRACE_COMMITS:
+            Folder(self.spark, self._superseded.pop(0)[1].path).remove()
 
 
 class Table(CommitFolder):
@@ -111,23 +145,40 @@ class Table(CommitFolder):
         number: int | None = None,
         since: int | None = None,
         check: Callable[[DataFrame], object] | None = None,
+        in_parts: bool = False,
     ) -> None:
-        """Commit rows. ``check`` sees the written files first, and stops the commit by raising."""
+        """Commit rows, if asked with a sub-folder for each value of their column ``part``.
+
+        ``check`` sees the written files first, and stops the commit by raising.
+        """
         free = self.next_number()
         number = free if number is None else number
         if number < free:
             return
         with self.committing(number, number if since is None else since) as target:
-            rows.write.save(target.path, self._format, **_FORMAT_OPTIONS.get(self._format, {}))
-            target.write_json(_LAYOUT, {"format": self._format, "schema": rows.schema.jsonValue()})
+            writer, stored = (rows.write.partitionBy(_PART), rows.drop(_PART)) if in_parts else (rows.write, rows)
+            writer.save(target.path, self._format, **_FORMAT_OPTIONS.get(self._format, {}))
+            target.write_json(_LAYOUT, {"format": self._format, "schema": stored.schema.jsonValue()})
             if check:
                 check(self._load([target.path]))
 
-    def read(self, before: int | None = None, since: int = 0, like: DataFrame | None = None) -> DataFrame:
-        """The rows committed in a range of numbers. None is an error, or empty with the columns of ``like``."""
-        paths = [commit.path for commit in takewhile(lambda commit: commit.number >= since, self.commits(before))]
-        if paths:
-            return self._load(paths)
+    def data_paths(self, before: int | None = None, since: int = 0) -> list[str]:
+        """The folders that hold the table's rows, for reading them without this library."""
+        return [commit.path for commit in takewhile(lambda commit: commit.number >= since, self.commits(before))]
+
+    def read(
+        self,
+        before: int | None = None,
+        since: int = 0,
+        like: DataFrame | None = None,
+        parts: Collection[int] | None = None,
+    ) -> DataFrame:
+        """The rows committed in a range of numbers, of all ``parts`` or some.
+
+        Having no commit is an error, or gives no rows with the columns of ``like``.
+        """
+        if paths := self.data_paths(before, since):
+            return self._load(paths, parts)
         if like is None:
             raise FileNotFoundError(f"Nothing has been committed to {self.path}")
         return like.limit(0)
@@ -140,9 +191,27 @@ class Table(CommitFolder):
         """Append so that running the same job again adds nothing."""
         self.append(self.unseen(rows, key))
 
-    def _load(self, paths: list[str]) -> DataFrame:
+    def _load(self, paths: list[str], parts: Collection[int] | None = None) -> DataFrame:
         schema = StructType.fromJson(Folder(self.spark, paths[0]).read_json(_LAYOUT)["schema"])
-        return self.spark.read.load(paths, self._format, schema, **_FORMAT_OPTIONS.get(self._format, {}))
+        if parts is not None:
+            wanted = {f"{_PART}={part}" for part in parts}
+            paths = [f"{path}/{name}" for path in paths for name in Folder(self.spark, path).names() if name in wanted]
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        options = {"recursiveFileLookup": "true", **_FORMAT_OPTIONS.get(self._format, {})}
+        return self.spark.read.load(paths, self._format, schema, **options)
+
+
+@dataclass(frozen=True)
+class Parts:
+    """Rows lie in order of ``place``, a whole number that follows from their key, in parts that are ``width`` wide."""
+
+    place: Column
+    width: int
+
+    def columns(self) -> dict[str, Column]:
+        place = F.coalesce(self.place, F.lit(0)).cast("bigint")
+        return {_PLACE: place, _PART: F.floor(place / self.width)}
 
 
 class KeyedTable:
@@ -150,14 +219,24 @@ class KeyedTable:
 
     ``merge`` reduces rows to one per key, and must give the same result however they are batched.
     Changes are appended, and merged on reading. Every tenth upsert takes in the nine before it,
-    every hundredth the ninety-nine, and so on, so there are never many commits to read.
+    every hundredth the ninety-nine, and so on, so there are never many commits to read. A merged
+    row for which ``gone`` holds has left the table.
     """
 
     FOLD = 10
 
-    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        merge: Callable[[DataFrame], DataFrame],
+        parts: Parts | None = None,
+        gone: Column | None = None,
+    ):
         self.changes = Table(spark, path)
         self._merge = merge
+        self._parts = parts
+        self._present = F.lit(True) if gone is None else ~gone
 
     def upsert(self, rows: DataFrame, number: int) -> None:
         span = 1
@@ -165,8 +244,18 @@ class KeyedTable:
             span *= self.FOLD
         since = number + 1 - span
         if span > 1:
-            rows = rows.unionByName(self.changes.read(before=number, since=since, like=rows))
-        self.changes.write(self._merge(rows), number, since)
+            rows = rows.unionByName(self.changes.read(before=number, since=since, like=rows).drop(_PLACE))
+        # A row that is gone must outlast the older changes that it cancels.
+        rows = self._merge(rows) if since else self._merge(rows).where(self._present)
+        if self._parts:
+            rows = rows.withColumns(self._parts.columns()).hint("rebalance", _PART).sortWithinPartitions(_PART, _PLACE)
+        self.changes.write(rows, number, since, in_parts=bool(self._parts))
 
     def read(self) -> DataFrame:
-        return self._merge(self.changes.read())
+        return self._merge(self.changes.read().drop(_PLACE)).where(self._present)
+
+    def changes_near(self, batch: DataFrame, before: int) -> DataFrame:
+        """The unmerged changes that may share a key with ``batch``: in its parts, within its places there."""
+        spans = batch.withColumns(self._parts.columns()).groupBy(_PART).agg(F.min(_PLACE), F.max(_PLACE)).collect()
+        within = " OR ".join(f"{_PLACE} BETWEEN {low} AND {high}" for _, low, high in spans) or "false"
+        return self.changes.read(before, parts=[part for part, _, _ in spans]).where(within).drop(_PLACE)

@@ -19,6 +19,12 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def child(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def remove(self) -> None:
+        self._system.delete(self._hadoop_path(self.path), True)
+
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 

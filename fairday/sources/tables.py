@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fairday.session import spread
+from fairday.session import allow_repeated_json_members, spread
 
 SCHEMAS = {
     "cities": "city string, list_no bigint, latitude double, longitude double",
@@ -48,6 +48,7 @@ SCHEMAS = {
 
 # Raw text compresses so well that one split can hold a lot of parsing. These columns spread it evenly.
 _RAW_TEXT = {"dataset_lines": "line_no", "predict_requests": "request_id", "prediction_log": "line_id"}
+_HOLD_JSON = ("model_runs", "predict_requests", "prediction_log", "shared_plans")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -56,6 +57,8 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``folder/name.parquet`` with its declared schema."""
+    if name in _HOLD_JSON:
+        allow_repeated_json_members(spark)
     table = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
     return spread(table, _RAW_TEXT[name]) if name in _RAW_TEXT else table
 

@@ -5,12 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairday.functions.numeric import all_present
+from fairday.functions.text import is_blank
 from fairday.operators.ordering import numbered
-from fairday.session import materialize
+from fairday.session import allow_repeated_json_members, materialize
+from fairday.sources.commits import Table
 from fairday.sources.tables import SCHEMAS
 
 _BYTE_ORDER_MARK = "\\A\ufeff"
 _PATH_HASHES = 2**31
+_REQUIRED_ACCESS_FIELDS = ("request_id", "logged_at", "method", "path", "status")
 
 
 def _lines_in_order(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -46,16 +50,22 @@ def read_log_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     Ids count from the first line of the first file. Name the whole log every time, so that a line
     keeps its id as the log grows at its end.
     """
+    allow_repeated_json_members(spark)
     lines = numbered(_lines_in_order(spark, paths), [], ["file", "split", "position"], "line_id")
     return lines.select("line_id", "line")
 
 
-def read_access_log_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """A JSON Lines access log as the ``access_log`` table; lines that are no record are skipped.
+def read_access_log_files(spark: SparkSession, paths: str | Sequence[str], quarantine: str) -> DataFrame:
+    """A JSON Lines access log as the ``access_log`` table.
 
-    Web servers name the time ``timestamp``, so that member is accepted for ``logged_at``.
+    Lines that are neither blank nor a whole record go to the table ``quarantine``, with the fields that are
+    ``missing``. Web servers name the time ``timestamp``, so that member is accepted for ``logged_at``.
     """
-    reader = spark.read.schema(f"{SCHEMAS['access_log']}, timestamp timestamp")
-    records = reader.json(paths if isinstance(paths, str) else list(paths))
-    records = records.withColumn("logged_at", F.coalesce("logged_at", "timestamp")).drop("timestamp")
-    return records.dropna(subset=["request_id", "logged_at", "method", "path", "status"])
+    text = spark.read.text(paths if isinstance(paths, str) else list(paths)).where(~is_blank(F.col("value")))
+    fields = F.inline(F.array(F.from_json("value", f"{SCHEMAS['access_log']}, timestamp timestamp")))
+    lines = text.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"), fields)
+    lines = lines.withColumn("logged_at", F.coalesce("logged_at", "timestamp"))
+    missing = F.array_compact(F.array(*(F.when(F.isnull(field), field) for field in _REQUIRED_ACCESS_FIELDS)))
+    whole = all_present(_REQUIRED_ACCESS_FIELDS)
+    Table(spark, quarantine).replace(lines.where(~whole).select("file", "line", missing.alias("missing")))
+    return lines.where(whole).drop("file", "line", "timestamp")

@@ -13,8 +13,9 @@ from fairday import session
 from fairday.operators.dataset_files import file_hashes
 from fairday.operators.validation import InvalidDatasetError
 from fairday.sources import text_files
-from fairday.sources.commits import KeyedTable, Table
+from fairday.sources.commits import GRACE_COMMITS, CommitFolder, KeyedTable, Table
 from fairday.sources.datasets import read_dataset
+from fairday.sources.files import Folder
 
 
 def ids(table: Table, **options) -> list[int]:
@@ -67,6 +68,36 @@ def test_keyed_table_folds_its_commits(spark, output):
     assert tuples(table.read(), "id", "n") == [(0, 21), (1, 21)]
 
 
+def test_the_newest_commit_is_found_without_listing_old_ones(spark, output, monkeypatch):
+    for number in [*range(0, 30_000, 150), 30_000, 30_001]:
+        with CommitFolder(spark, output).committing(number, since=0):
+            pass
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.extend(found := names(folder)) or found)
+    assert [commit.number for commit in CommitFolder(spark, output).commits()] == [30_001]
+    assert len(listed) == 4 + 1 + 2
+    assert next(CommitFolder(spark, output).commits(before=30_000)).number == 29_850
+
+
+def test_a_writer_expires_only_its_own_long_superseded_commits(spark, output):
+    with CommitFolder(spark, output).committing(0, since=0):
+        pass
+    writer = CommitFolder(spark, output)
+    for number in range(1, GRACE_COMMITS + 6):
+        with writer.committing(number, since=0):
+            pass
+    left = sorted(int(marker.parent.name[:10]) for marker in Path(output).rglob("_COMMITTED"))
+    assert left == [0, *range(5, GRACE_COMMITS + 6)]
+
+
+def test_plain_spark_reads_the_current_rows_from_the_data_paths(spark, output):
+    table = Table(spark, output)
+    table.append(spark.range(9))
+    table.replace(spark.range(1))
+    table.append(spark.range(1, 2))
+    assert tuples(spark.read.parquet(*table.data_paths()), "id") == [(0,), (1,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def fake_session(master: str, settings: dict):
         return SimpleNamespace(
@@ -100,10 +131,16 @@ def test_files_keep_their_line_order_across_splits(spark, tmp_path):
     assert tuples(log, "line_id", "line") == list(enumerate("".join(contents).splitlines(), start=1))
 
 
-def test_access_log_files_skip_lines_that_are_no_record(spark, tmp_path):
+def test_access_log_lines_that_are_no_whole_record_are_set_aside(spark, tmp_path, output):
     record = {"request_id": "a", "timestamp": "2025-03-01T12:00:00+00:00", "method": "GET", "path": "/", "status": 404}
-    (tmp_path / "access.log").write_text(f"starting up\n{json.dumps(record)}\n")
-    assert tuples(text_files.read_access_log_files(spark, str(tmp_path)), "request_id", "status") == [("a", 404)]
+    partial_record = json.dumps(record | {"status": None})
+    (tmp_path / "access.log").write_text(f"starting up\n\n{json.dumps(record)}\n{partial_record}\n")
+    calls = text_files.read_access_log_files(spark, str(tmp_path / "access.log"), output)
+    assert tuples(calls, "request_id", "status") == [("a", 404)]
+    assert tuples(Table(spark, output).read(), "line", "missing") == [
+        ("starting up", ["request_id", "logged_at", "method", "path", "status"]),
+        (partial_record, ["status"]),
+    ]
 
 
 def test_a_csv_dataset_is_validated_on_reading(spark, tmp_path):
