@@ -5,19 +5,17 @@ stored rows, so a gap is bridged and not filled. A city has at most one row per
 is bounded by the calendar however large the table grows.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairday.config import CALENDAR, DAY_KEY, MEASURES, Calendar
 from fairday.functions.dates import season_wave
-from fairday.functions.numeric import add_up
 from fairday.operators.ordering import top
 from fairday.operators.reshape import named, summarise
 
-# Suffixes of the days that a forecast looks at, newest first.
-HISTORY = ("today", "lag1", "lag2")
 SEASON_COLUMNS = ("season_sin", "season_cos")
 
 
@@ -25,9 +23,6 @@ def measure_columns(*suffixes: str) -> tuple[str, ...]:
     return tuple(f"{measure}_{suffix}" for measure in MEASURES for suffix in suffixes)
 
 
-HISTORY_COLUMNS = measure_columns(*HISTORY)
-WEATHER_INPUTS = measure_columns(*HISTORY, "mean3", "diff")
-INPUT_COLUMNS = (*WEATHER_INPUTS, *SEASON_COLUMNS)
 TARGET_COLUMNS = measure_columns("next")
 _FUTURE_COLUMNS = {*TARGET_COLUMNS, "target_date", "bridges_gap"}
 
@@ -36,82 +31,137 @@ class LeakageError(ValueError):
     """A model input would be known only after the day that it is forecast from."""
 
 
+@dataclass(frozen=True)
+class ForecastSpec:
+    """The earlier rows that a forecast sees one by one, the rows of its rolling mean, and its quantile levels."""
+
+    lags: tuple[int, ...] = (1, 2)
+    window: int = 3
+    levels: tuple[float, ...] = (0.1, 0.5, 0.9)
+
+    def __post_init__(self) -> None:
+        if min((*self.lags, self.window)) < 1:
+            raise LeakageError(f"Lags and the window must be positive, not {self.lags} and {self.window}")
+        if len(self.levels) < 2 or not all(low < high for low, high in zip((0, *self.levels), (*self.levels, 1))):
+            raise ValueError(f"At least two quantile levels must rise between 0 and 1, unlike {self.levels}")
+
+    @property
+    def reach(self) -> int:
+        """How many earlier rows a day needs."""
+        return max(*self.lags, self.window - 1, 1)
+
+    @property
+    def history(self) -> tuple[str, ...]:
+        """Suffixes of the days that a forecast looks at, newest first."""
+        return ("today", *(f"lag{rows}" for rows in range(1, self.reach + 1)))
+
+    @property
+    def suffixes(self) -> tuple[str, ...]:
+        return ("today", *(f"lag{rows}" for rows in sorted(set(self.lags))), f"mean{self.window}", "diff")
+
+    @property
+    def input_columns(self) -> tuple[str, ...]:
+        return (*measure_columns(*self.suffixes), *SEASON_COLUMNS)
+
+    @property
+    def quantiles(self) -> dict[str, float]:
+        """The levels by column name, such as ``q10``."""
+        return {f"q{100 * level:g}".replace(".", "_"): level for level in self.levels}
+
+
+SPEC = ForecastSpec()
+
+
 def require_no_future(inputs: Iterable[str]) -> None:
     leaked = sorted(_FUTURE_COLUMNS.intersection(inputs))
     if leaked:
         raise LeakageError(f"These inputs hold future values: {', '.join(leaked)}")
 
 
-def with_inputs(histories: DataFrame) -> DataFrame:
+def with_inputs(histories: DataFrame, spec: ForecastSpec = SPEC) -> DataFrame:
     """Add means, differences and the season to rows that have ``obs_date`` and the history columns."""
     columns = season_wave(F.col("obs_date"))
     for measure in MEASURES:
-        values = [F.col(f"{measure}_{suffix}") for suffix in HISTORY]
-        columns[f"{measure}_mean3"] = add_up(values) / len(values)
-        columns[f"{measure}_diff"] = values[0] - values[1]
+        values = [f"{measure}_{suffix}" for suffix in spec.history]
+        columns[f"{measure}_mean{spec.window}"] = F.expr(f"({' + '.join(values[: spec.window])}) / {spec.window}")
+        columns[f"{measure}_diff"] = F.expr(f"{values[0]} - {values[1]}")
     return histories.withColumns(columns)
 
 
-def _rows_back(column: Column | str, rows: int) -> Column:
-    return F.lag(column, rows).over(Window.partitionBy("city").orderBy("obs_date"))
+def with_neighbours(days: DataFrame, inputs: Mapping[str, int], targets: Mapping[str, int]) -> DataFrame:
+    """``<measure>_<suffix>`` and ``date_<suffix>`` of the rows that lie the given numbers of rows back.
 
+    A neighbour's date travels with its values. The job fails if an input is dated after the row's own day
+    or a target is not, as happens with an offset of the wrong sign or a day that is stored twice.
+    """
+    day = F.struct(F.col("obs_date").alias("date"), *(F.col(m).cast("double").alias(m) for m in MEASURES))
+    in_order = Window.partitionBy("city").orderBy("obs_date")
+    offsets = {**inputs, **targets}
+    rows = days.select(*DAY_KEY, *(F.lag(day, back).over(in_order).alias(suffix) for suffix, back in offsets.items()))
 
-def _neighbours(days: DataFrame, offsets: dict[str, int], **dates: int) -> DataFrame:
-    """The measures and dates that lie the given numbers of rows back."""
-    columns = {name: _rows_back("obs_date", rows) for name, rows in dates.items()}
-    for measure in MEASURES:
-        for suffix, rows in offsets.items():
-            columns[f"{measure}_{suffix}"] = (_rows_back(measure, rows) if rows else F.col(measure)).cast("double")
-    return days.select(*DAY_KEY, *named(columns))
+    def refuse(problem: str) -> Column:
+        return F.raise_error(F.concat_ws(" ", F.lit(problem), *DAY_KEY))
+
+    sound = F.lit(True)
+    for suffix in inputs:
+        leak = F.col(suffix)["date"] > F.col("obs_date")
+        sound = F.when(leak, refuse(f"The input {suffix} lies in the future:")).otherwise(sound)
+    for suffix in targets:
+        stale = F.col(suffix)["date"] <= F.col("obs_date")
+        sound = F.when(stale, refuse("The target is not after the inputs:")).otherwise(sound)
+    fields = (f"{suffix}.{field} AS {field}_{suffix}" for field in ("date", *MEASURES) for suffix in offsets)
+    return rows.where(sound).selectExpr(*DAY_KEY, *fields)
 
 
-_HISTORY_OFFSETS = {suffix: rows for rows, suffix in enumerate(HISTORY)}
+def _history_offsets(spec: ForecastSpec) -> dict[str, int]:
+    return {suffix: rows for rows, suffix in enumerate(spec.history)}
 
 
-def histories(days: DataFrame) -> DataFrame:
+def histories(days: DataFrame, spec: ForecastSpec = SPEC) -> DataFrame:
     """Every day that has enough earlier rows to forecast from, with its history columns."""
-    rows = _neighbours(days, _HISTORY_OFFSETS, first_date=len(HISTORY) - 1)
-    return rows.where(F.col("first_date").isNotNull()).drop("first_date")
+    rows = with_neighbours(days, _history_offsets(spec), {})
+    return rows.where(F.isnotnull(f"date_{spec.history[-1]}")).select(*DAY_KEY, *measure_columns(*spec.history))
 
 
-def samples(days: DataFrame, calendar: Calendar = CALENDAR, bridge_gaps: bool = True) -> DataFrame:
+def samples(
+    days: DataFrame, calendar: Calendar = CALENDAR, bridge_gaps: bool = True, spec: ForecastSpec = SPEC, reach: int = 0
+) -> DataFrame:
     """The supervised table: inputs and next-row targets, never reaching from one dataset into the other.
 
-    The job fails if a target is not later than its inputs, as happens when a day is stored twice.
+    ``reach`` asks for more earlier rows than the spec needs, so that several specs can share their samples.
     """
-    require_no_future(INPUT_COLUMNS)
-    rows = _neighbours(days, {**_HISTORY_OFFSETS, "next": -1}, first_date=len(HISTORY) - 1, target_date=-1)
-    same_dataset = calendar.is_training("first_date") == calendar.is_training("target_date")
-    leak = F.raise_error(F.concat_ws(" ", F.lit("The target is not after the inputs:"), *DAY_KEY))
-    usable = rows.where(F.when(F.col("target_date") <= F.col("obs_date"), leak).otherwise(same_dataset))
-    table = with_inputs(usable).select(
+    require_no_future(spec.input_columns)
+    reach = max(reach, spec.reach)
+    rows = with_neighbours(days, _history_offsets(spec) | {f"lag{reach}": reach}, {"next": -1})
+    first_date = f"date_lag{reach}"
+    usable = rows.where(calendar.is_training(first_date) == calendar.is_training("date_next"))
+    table = with_inputs(usable, spec).select(
         *DAY_KEY,
         calendar.dataset().alias("dataset"),
-        *measure_columns(*HISTORY, "mean3", "diff", "next"),
+        *measure_columns(*spec.suffixes, "next"),
         *SEASON_COLUMNS,
-        "target_date",
-        (F.datediff("target_date", "first_date") != len(HISTORY)).alias("bridges_gap"),
+        *named({"target_date": F.col("date_next"), "bridges_gap": F.datediff("date_next", first_date) != reach + 1}),
     )
     return table if bridge_gaps else table.where(~F.col("bridges_gap"))
 
 
-def newest_days(days: DataFrame) -> DataFrame:
+def newest_days(days: DataFrame, spec: ForecastSpec = SPEC) -> DataFrame:
     """The rows of each city that its next forecast needs, with ``recency`` 1 for the newest."""
-    return top(days, ["city"], [F.desc("obs_date")], len(HISTORY), "recency")
+    return top(days, ["city"], [F.desc("obs_date")], len(spec.history), "recency")
 
 
-def newest_history(newest: DataFrame, /, **more: Column) -> DataFrame:
+def newest_history(newest: DataFrame, spec: ForecastSpec = SPEC, /, **more: Column) -> DataFrame:
     """One row per city from :func:`newest_days`. Its history columns are null unless it is ``ready``."""
-    ready = F.count("*") == len(HISTORY)
+    ready = F.count("*") == len(spec.history)
     values = {
         f"{measure}_{suffix}": F.when(ready, F.expr(f"double(max(if(recency = {recency}, {measure}, null)))"))
         for measure in MEASURES
-        for recency, suffix in enumerate(HISTORY, start=1)
+        for recency, suffix in enumerate(spec.history, start=1)
     }
     return summarise(newest, ["city"], obs_date=F.max("obs_date"), ready=ready, **values, **more)
 
 
-def latest_inputs(days: DataFrame) -> DataFrame:
+def latest_inputs(days: DataFrame, spec: ForecastSpec = SPEC) -> DataFrame:
     """The inputs for forecasting the day after each city's newest, where it has enough rows."""
-    ready = with_inputs(newest_history(newest_days(days)).where("ready"))
-    return ready.select(*DAY_KEY, F.date_add("obs_date", 1).alias("target_date"), *INPUT_COLUMNS)
+    ready = with_inputs(newest_history(newest_days(days, spec), spec).where("ready"), spec)
+    return ready.select(*DAY_KEY, F.date_add("obs_date", 1).alias("target_date"), *spec.input_columns)

@@ -64,6 +64,11 @@ def test_samples_bridge_gaps_unless_told_not_to(make):
 def test_future_values_are_refused(make):
     with pytest.raises(features.LeakageError, match="humidity_next"):
         features.require_no_future(["humidity_today", "humidity_next"])
+    with pytest.raises(features.LeakageError, match="must be positive"):
+        features.ForecastSpec(lags=(-1, 2))
+    days = make("daily_weather", series("Ashby", date(2024, 5, 1), range(5)))
+    with pytest.raises(SparkRuntimeException, match="input lag1 lies in the future"):
+        features.with_neighbours(days, {"today": 0, "lag1": -1}, {"next": -1}).select("city").collect()
     with pytest.raises(SparkRuntimeException, match="not after the inputs"):
         features.samples(make("daily_weather", [day()] * 4)).collect()
 
