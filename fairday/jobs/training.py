@@ -5,25 +5,29 @@ with the number of cities are stored as report tables beside it.
 """
 
 import logging
+import os
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairday.config import CALENDAR, DAY_KEY, MEASURES, TRAINING, Calendar
+from fairday.jobs import datasets
 from fairday.jobs.publishing import Trained, publish
 from fairday.models import classifier, forecast_checks, forecaster, regressor, weather_types
 from fairday.models.classifier import CalibrationTrial, Classifier, ClassifierSettings
-from fairday.models.clustering import TYPE_COUNTS, Clustering, chosen
+from fairday.models.clustering import QUICK_SEARCH, SEARCH, TYPE_COUNTS, Clustering, Search, chosen
 from fairday.models.forecaster import Forecaster
+from fairday.models.recommender import Recommender
 from fairday.models.regressor import Regressor, RegressorSettings
 from fairday.models.store import ModelStore, Storable
 from fairday.models.weather_types import WeatherTypes
-from fairday.operators import backtests, bootstrap, classification, intervals, labels, regression
+from fairday.operators import backtests, bootstrap, classification, features, intervals, labels, regression
+from fairday.operators.features import ForecastSpec
 from fairday.operators.slices import worst_and_best
-from fairday.operators.validation import require_valid
+from fairday.operators.validation import Fingerprint, require_valid
 from fairday.session import cached, concurrently, materialize
 
 log = logging.getLogger(__name__)
@@ -39,7 +43,10 @@ class TrainingSettings:
     calendar: Calendar = CALENDAR
     category: ClassifierSettings = classifier.SETTINGS
     comfort: RegressorSettings = regressor.SETTINGS
+    forecast: ForecastSpec = features.SPEC
+    types: Search = SEARCH
     git_sha: str | None = None
+    dataset_path: str | None = None
 
 
 SETTINGS = TrainingSettings()
@@ -53,22 +60,24 @@ def train(
 ) -> DataFrame:
     """Train and publish the named models on one validated dataset, and return their registry entries.
 
-    Labels and comfort scores are drawn from the rules if ``days`` does not store them.
+    Labels and comfort scores are drawn from the rules if ``days`` does not store them. The models are
+    fitted side by side; the reports that need the classifier follow once it is there.
     """
-    fingerprint = require_valid(days.where(settings.calendar.is_training()), TRAINING)
+    fingerprint = _fingerprint(days, settings)
     days = labels.with_targets(days)
-    first = {Classifier: partial(train_classifier, days, settings), Regressor: partial(train_regressor, days, settings)}
-    results = _run(store.spark, first, kinds)
-    if Classifier in results:
-        recommender = results[Classifier].model
-    else:
-        saved = store.load_if_saved(Classifier)
-        recommender = saved.model if saved else None
-    second = {
-        Forecaster: partial(train_forecaster, days, settings, recommender),
-        WeatherTypes: partial(train_weather_types, days, settings, recommender),
+    steps = {
+        Classifier: train_classifier,
+        Forecaster: train_forecaster,
+        Regressor: train_regressor,
+        WeatherTypes: train_weather_types,
+    }
+    results = _run(store.spark, {kind: partial(step, days, settings) for kind, step in steps.items()}, kinds)
+    newest = results.get(Classifier) or store.load_if_saved(Classifier)
+    reports = {
+        kind: partial(report, results.get(kind), days, settings, newest and newest.model)
+        for kind, report in {Forecaster: _with_agreement, WeatherTypes: _with_profiles}.items()
     }
-    results |= _run(store.spark, second, kinds)
+    results |= _run(store.spark, reports, kinds)
     return publish(store, [results[kind] for kind in ALL_MODELS if kind in kinds], fingerprint, settings.git_sha)
 
 
@@ -78,22 +87,43 @@ def train_quickly(
     kinds: Sequence[type[Storable]] = ALL_MODELS,
     settings: TrainingSettings = SETTINGS,
 ) -> DataFrame:
-    """Publish one good model of each kind, without comparing candidates and without reports."""
+    """Publish one good model of each kind, without comparing candidates or random starts, and without reports."""
+    fingerprint = _fingerprint(days, settings)
     training = days.where(settings.calendar.is_training())
     labelled = labels.with_targets(training)
     fits = {
         Classifier: partial(classifier.fit_quick, labelled),
-        Forecaster: partial(forecaster.fit, training, settings.calendar),
+        Forecaster: partial(forecaster.fit, training, settings.calendar, settings.forecast),
         Regressor: partial(regressor.fit_quick, labelled),
-        WeatherTypes: partial(weather_types.fit_quick, training),
+        WeatherTypes: partial(weather_types.fit_best, training, QUICK_SEARCH),
     }
-    fingerprint, models = concurrently(
-        days.sparkSession, [partial(require_valid, training, TRAINING), partial(_run, store.spark, fits, kinds)]
-    )
-    results = [Trained(model, params={"quick": True}) for model in models.values()]
+    results = [Trained(model, params={"quick": True}) for model in _run(store.spark, fits, kinds).values()]
     return publish(store, results, fingerprint, settings.git_sha)
 
 
+def train_from_hourly(
+    hourly: DataFrame, cities: DataFrame, output: str, settings: TrainingSettings = SETTINGS, force: bool = False
+) -> DataFrame:
+    """Build both datasets, label them, and publish all four models to ``output/models``.
+
+    Existing datasets are reused unless ``force`` is set. Returns the labelled holdout days with the answers
+    of the reloaded models and the number of ``training_days``.
+    """
+    calendar, store = settings.calendar, ModelStore(hourly.sparkSession, f"{output}/models")
+    built = datasets.build_datasets(hourly, cities, output, (calendar.training, calendar.holdout), force)
+    days = materialize(built.drop("dataset"))
+    entries = train(days, store, settings=replace(settings, dataset_path=f"{output}/{TRAINING}"))
+    scored = Recommender.load(store).score(labels.with_targets(days.where(calendar.is_holdout())))
+    return scored.withColumn("training_days", F.lit(entries.first().dataset.row_count).cast("bigint"))
+
+
+def _fingerprint(days: DataFrame, settings: TrainingSettings) -> Fingerprint:
+    """Validate the training days. Their path is the given one, or else what the paths of their files share."""
+    shared = os.path.commonprefix([path.split("/") for path in days.inputFiles()])
+    fingerprint = require_valid(days.where(settings.calendar.is_training()), TRAINING)
+    return replace(fingerprint, path=settings.dataset_path or "/".join(shared) or None)
+
+
 def _run(spark: SparkSession, steps: dict[type, Callable], kinds: Sequence[type]) -> dict:
     """The results of the steps that belong to the wanted kinds of model."""
     due = {kind: step for kind, step in steps.items() if kind in kinds}
@@ -117,7 +147,7 @@ def _pick(rows: list[dict], column: str, **where: object) -> object:
 
 
 def _test_and_holdout(split: DataFrame, days: DataFrame, calendar: Calendar) -> DataFrame:
-    test = split.where(F.isnull("fold")).drop("fold")
+    test = split.where(F.isnull("fold")).drop("fold", "part")
     holdout = days.where(calendar.is_holdout()).select(test.columns)
     return test.withColumn("side", F.lit("test")).unionByName(holdout.withColumn("side", F.lit("holdout")))
 
@@ -125,29 +155,30 @@ def _test_and_holdout(split: DataFrame, days: DataFrame, calendar: Calendar) ->
 def train_classifier(days: DataFrame, settings: TrainingSettings = SETTINGS) -> Trained:
     """Choose a candidate by cross-validation, calibrate it if that helps, test it, and refit it on all days."""
     options, training = settings.category, days.where(settings.calendar.is_training())
-    split = materialize(classifier.split_days(training, options))
-    cells = classifier.label_cells(split, options.grid, ["fold"])
-    out_of_fold = classifier.cross_validate(cells, options)
-    comparison = classifier.compare(out_of_fold)
-    winner, *others = (row["candidate"] for row in comparison)
-    runner_up = others[0] if others else "prior"
-
-    train_side = classifier.training_set(cells.where(F.isnotnull("fold")))
-    tested, rival, final, curves = concurrently(
-        days.sparkSession,
-        [
-            lambda: classifier.fit(winner, train_side, options),
-            lambda: classifier.fit(runner_up, train_side, options),
-            lambda: classifier.fit(winner, classifier.training_set(cells), options),
-            lambda: classifier.fit_curves(out_of_fold.where(F.col("candidate") == winner)),
-        ],
-    )
-    trial = CalibrationTrial.run(tested, curves, cells.where(F.isnull("fold")))
-    if trial.adopted:
-        tested, final = replace(tested, curves=curves), replace(final, curves=curves)
-
-    unseen = _test_and_holdout(split, days, settings.calendar)
-    scored = materialize(classifier.score_with_rival(tested, rival, unseen))
+    with cached(classifier.split_days(training, options)) as split:
+        out_of_fold = classifier.cross_validate(split, options)
+        comparison = classifier.compare(out_of_fold)
+        winner, *others = (row["candidate"] for row in comparison)
+        runner_up = others[0] if others else "prior"
+
+        train_side = split.where(F.isnotnull("fold"))
+        winners_scores = out_of_fold.where(F.col("candidate") == winner).drop("candidate", "fold")
+        tested, rival, final, curves = concurrently(
+            days.sparkSession,
+            [
+                lambda: classifier.fit(winner, train_side, options),
+                lambda: classifier.fit(runner_up, train_side, options),
+                lambda: classifier.fit(winner, split, options),
+                lambda: classifier.fit_curves(winners_scores),
+            ],
+        )
+        trial = CalibrationTrial.run(tested, curves, split.where(F.isnull("fold")))
+        if trial.adopted:
+            # The tested model has not seen the test side, so every training day now has an out-of-fold score.
+            all_scores = winners_scores.unionByName(trial.uncalibrated())
+            tested, final = replace(tested, curves=curves), replace(final, curves=classifier.fit_curves(all_scores))
+        unseen = _test_and_holdout(split, days, settings.calendar)
+        scored = materialize(classifier.score_with_rival(tested, rival, unseen))
     slices = classification.slices(scored, _SIDE)
     card = _classifier_card(tested, trial, scored, slices, training)
     metrics = {
@@ -186,18 +217,12 @@ def _classifier_card(
 def train_regressor(days: DataFrame, settings: TrainingSettings = SETTINGS) -> Trained:
     """Choose a candidate by cross-validation, test it against the noise floor, and refit it on all days."""
     options, calendar = settings.comfort, settings.calendar
-    split = regressor.split_days(days.where(calendar.is_training()), options)
-    cells = regressor.comfort_cells(split, options.grid, ["fold"])
-    comparison = regressor.compare(split, cells, options)
-    winner = comparison[0]["candidate"]
-
-    def fit(some_cells: DataFrame) -> Regressor:
-        return regressor.fit(winner, regressor.training_set(some_cells), options)
-
-    tested, final = concurrently(
-        days.sparkSession, [partial(fit, cells.where(F.isnotnull("fold"))), partial(fit, cells)]
-    )
-    scored = materialize(tested.score(_test_and_holdout(split, days, calendar)))
+    with cached(regressor.split_days(days.where(calendar.is_training()), options)) as split:
+        comparison = regressor.compare(split, options)
+        winner = comparison[0]["candidate"]
+        fits = (partial(regressor.fit, winner, some, options) for some in (split.where(F.isnotnull("fold")), split))
+        tested, final = concurrently(days.sparkSession, fits)
+        scored = materialize(tested.score(_test_and_holdout(split, days, calendar)))
     slices = regression.slices(scored, _SIDE)
     card = _sections(
         days.sparkSession,
@@ -216,21 +241,17 @@ def train_regressor(days: DataFrame, settings: TrainingSettings = SETTINGS) -> T
     return Trained(final, metrics, params, {"comparison": comparison, **card}, {"slices": slices})
 
 
-def train_forecaster(
-    days: DataFrame, settings: TrainingSettings = SETTINGS, recommender: Classifier | None = None
-) -> Trained:
+def train_forecaster(days: DataFrame, settings: TrainingSettings = SETTINGS) -> Trained:
     """Backtest the forecaster year by year against both baselines, fit it on all days, and check it on the holdout."""
-    calendar, methods = settings.calendar, forecast_checks.METHODS
-    with cached(forecaster.lean_samples(days, calendar)) as samples:
+    calendar, spec, methods = settings.calendar, settings.forecast, forecast_checks.METHODS
+    with cached(forecaster.lean_samples(days, calendar, spec)) as samples:
         training = samples.where(calendar.is_training())
-        yearly = forecaster.YearlyForecasters.fit(training, [*calendar.backtest_years, forecaster.ALL_YEARS])
-        model, folds = concurrently(
-            days.sparkSession,
-            [
-                lambda: forecaster.with_intervals(yearly.for_year(forecaster.ALL_YEARS), training),
-                lambda: materialize(forecast_checks.fold_errors(yearly, training)),
-            ],
-        )
+
+        def backtest() -> DataFrame:
+            yearly = forecaster.fit_yearly(training, calendar.backtest_years, spec)
+            return materialize(forecast_checks.fold_errors(yearly, training))
+
+        model, folds = concurrently(days.sparkSession, [partial(forecaster.fit_samples, training, spec), backtest])
         holdout = model.predict(backtests.holdout_with_baselines(samples))
         quantiles = forecaster.quantile_rows(model, samples.where(calendar.is_holdout()))
         card = _sections(
@@ -238,8 +259,7 @@ def train_forecaster(
             folds=lambda: folds,
             backtest=lambda: backtests.fold_summary(folds, methods),
             holdout=lambda: backtests.forecast_errors(holdout, [], methods),
-            holdout_intervals=lambda: intervals.quantile_quality(quantiles, []),
-            agreement=lambda: forecast_checks.recommendation_agreement(holdout, recommender) if recommender else [],
+            holdout_intervals=lambda: intervals.quantile_quality(quantiles, [], spec.quantiles),
         )
     metrics = {
         "walk_forward_temperature_mae": _pick(card["backtest"], "model_mean", measure="temperature"),
@@ -247,33 +267,44 @@ def train_forecaster(
         "improvement_over_persistence": {row["measure"]: row["improvement"] for row in card["backtest"]},
         "holdout_temperature_mae": _pick(card["holdout"], "mae_model", measure="temperature"),
     }
-    return Trained(model, metrics, {"backtest_years": calendar.backtest_years}, card)
+    return Trained(model, metrics, {"backtest_years": calendar.backtest_years, **asdict(spec)}, card)
 
 
-def train_weather_types(
-    days: DataFrame, settings: TrainingSettings = SETTINGS, recommender: Classifier | None = None
+def _with_agreement(
+    trained: Trained, days: DataFrame, settings: TrainingSettings, recommender: Classifier | None
 ) -> Trained:
-    """Choose the number of types by silhouette, check that they are stable, and profile them.
-
-    Without a classifier, a type's mix of categories is that of the stored labels.
-    """
-    training, holdout = days.where(settings.calendar.is_training()), days.where(settings.calendar.is_holdout())
-    clustering = Clustering(training)
-    choices = clustering.choices()
-    best = chosen(choices)
-    model = WeatherTypes.named(days.sparkSession, clustering.scaling, best["centres"])
-    recommended = recommender.score(training) if recommender else training.withColumn("category", F.col("label"))
-    card = _sections(
-        days.sparkSession,
-        stability=lambda: clustering.stability(best["k"]),
-        types=lambda: weather_types.profiles(model, recommended, holdout),
-    )
-    if not card["stability"][0]["stable"]:
-        log.warning("The weather types depend on the seed: adjusted Rand index %.2f", card["stability"][0]["rand_min"])
+    """Add to the forecaster's card how often its holdout forecasts lead to the right recommendation."""
+    if recommender is None:
+        return replace(trained, card={**trained.card, "agreement": []})
+    samples = features.samples(days, settings.calendar, spec=settings.forecast)
+    holdout = trained.model.predict(backtests.holdout_with_baselines(samples))
+    agreement = partial(forecast_checks.recommendation_agreement, holdout, recommender)
+    return replace(trained, card={**trained.card, **_sections(days.sparkSession, agreement=agreement)})
+
+
+def train_weather_types(days: DataFrame, settings: TrainingSettings = SETTINGS) -> Trained:
+    """Choose the number of types by silhouette, and check that they are stable."""
+    with Clustering.of(days.where(settings.calendar.is_training()), settings.types) as clustering:
+        choices = clustering.choices()
+        best = chosen(choices)
+        stability = clustering.stability(best["k"])
+    if not stability[0]["stable"]:
+        log.warning("The weather types depend on the seed: adjusted Rand index %.2f", stability[0]["rand_min"])
     metrics = {
         "n_clusters": best["k"],
         "silhouette": best["silhouette"],
         "davies_bouldin": best["davies_bouldin"],
-        "stability_ari_min": card["stability"][0]["rand_min"],
+        "stability_ari_min": stability[0]["rand_min"],
     }
-    return Trained(model, metrics, {"type_counts": list(TYPE_COUNTS)}, {"choices": choices, **card})
+    model = WeatherTypes.named(days.sparkSession, clustering.scaling, best["centres"])
+    params = {"type_counts": list(TYPE_COUNTS), **asdict(settings.types)}
+    return Trained(model, metrics, params, {"choices": choices, "stability": stability})
+
+
+def _with_profiles(
+    trained: Trained, days: DataFrame, settings: TrainingSettings, recommender: Classifier | None
+) -> Trained:
+    """Add the types' profiles to their card. Without a classifier, the mix of categories is that of the labels."""
+    training, holdout = days.where(settings.calendar.is_training()), days.where(settings.calendar.is_holdout())
+    recommended = recommender.score(training) if recommender else training.withColumn("category", F.col("label"))
+    return replace(trained, card={**trained.card, "types": weather_types.profiles(trained.model, recommended, holdout)})

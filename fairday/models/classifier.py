@@ -15,15 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairday.config import CATEGORIES, DAY_KEY, MEASURES, PROBABILITIES
-from fairday.functions.numeric import add_up
+from fairday.functions import draws
+from fairday.functions.numeric import add_up, lookup, share
 from fairday.models import selection
 from fairday.models.ensembles import BoostedClassifier, ForestClassifier
-from fairday.models.grid import Grid, TrainingSet, with_features
+from fairday.models.learning import SPLINE, boost, grow_forest, laid_out, tree_settings, with_features
 from fairday.models.store import load_members, save_members
 from fairday.operators import classification
-from fairday.operators.reshape import Keys, fan_out, named, summarise
+from fairday.operators.reshape import computed_once, fan_out, named, summarise
 from fairday.operators.splits import SPLIT, Split, stratified_split, with_permuted
-from fairday.session import broadcast_if_small, concurrently, materialize
+from fairday.session import concurrently, materialize, shuffle_width
 from fairday.sources.files import Folder
 
 CANDIDATES = ("prior", "logistic", "tree", "forest", "boosting")
@@ -33,23 +34,27 @@ _RING_DAYS = 10_000
 
 @dataclass(frozen=True)
 class ClassifierSettings:
-    """MLlib gives the first boosted tree full weight, so even a few iterations come near the best accuracy."""
+    """Boosting stops before ``boosting_rounds`` once its validation loss has settled.
+
+    ``max_fold_days`` bounds the labelled days that one cross-validation fit learns from; None means all.
+    Every day is scored all the same, and the tested and the published model learn from all their days.
+    """
 
     candidates: Sequence[str] = CANDIDATES
-    grid: Grid = Grid((1.5, 10.0, 1.5, 15.0))
     split: Split = SPLIT
+    max_fold_days: int | None = 60_000
     tree_depth: int = 6
     forest_trees: int = 300
-    forest_depth: int = 6
-    boosting_iterations: int = 10
-    boosting_depth: int = 6
+    forest_depth: int = 10
+    boosting_rounds: int = 300
+    boosting_depth: int = 5
     boosting_rate: float = 0.08
 
 
 SETTINGS = ClassifierSettings()
 
-# One deeper tree on a finer grid: nearly as accurate as the best candidate, and fitted in a few jobs.
-QUICK_SETTINGS = ClassifierSettings(candidates=("tree",), grid=Grid((1.0, 10.0, 1.0, 5.0)), tree_depth=8)
+# A softmax over splines of the measures: as accurate as the best candidate, and fitted in seconds.
+QUICK_SETTINGS = ClassifierSettings(candidates=(SPLINE,))
 
 
 @dataclass(frozen=True)
@@ -61,40 +66,37 @@ class Classifier:
     FEATURES: ClassVar = MEASURES
 
     family: str
-    grid: Grid
     members: Sequence[Model]
     curves: Sequence[Model] = ()
 
-    def score_cells(self, cells: DataFrame) -> DataFrame:
-        """Add the three probabilities to rows that have a ``cell``."""
-        scored, outputs = with_features(cells), []
-        for i, member in enumerate(self.members):
-            columns = {member.probabilityCol: f"_member_{i}", member.rawPredictionCol: "", member.predictionCol: ""}
-            scored = member.transform(scored, columns).withColumn(f"_member_{i}", vector_to_array(f"_member_{i}"))
-            outputs.append(F.col(f"_member_{i}"))
-        shares = _chained(outputs) if self.family == "boosting" else [outputs[0][i] for i in range(len(CATEGORIES))]
-        scored = scored.select(*cells.columns, *named(dict(zip(PROBABILITIES, shares, strict=True))))
+    def predict(self, days: DataFrame) -> DataFrame:
+        """Add the three probabilities."""
+        scored, answers = with_features(days, self.family), [f"_member_{i}" for i in range(len(self.members))]
+        for member, answer in zip(self.members, answers, strict=True):
+            scored = member.transform(scored).select(*scored.columns, vector_to_array("probability").alias(answer))
+        if self.family == "boosting":
+            shares = _chained([F.col(answer) for answer in answers])
+        else:
+            shares = [add_up(F.col(answer)[i] for answer in answers) / len(answers) for i in range(len(CATEGORIES))]
+        scored = computed_once(scored.select(*days.columns, *named(dict(zip(PROBABILITIES, shares, strict=True)))))
         return _calibrated(scored, self.curves) if self.curves else scored
 
     def score(self, days: DataFrame) -> DataFrame:
         """Add the probabilities, the most probable ``category`` and its probability as ``confidence``."""
-        scored = self.score_cells(days.withColumn("cell", self.grid.cell())).drop("cell")
         verdict = {"category": classification.most_probable(), "confidence": F.greatest(*PROBABILITIES)}
-        return scored.withColumns(verdict)
+        return self.predict(days).withColumns(verdict)
 
     def save(self, folder: Folder) -> dict:
         return {
             "family": self.family,
             "classes": CATEGORIES,
-            "grid": self.grid.steps,
             "members": save_members(folder, "member", self.members),
             "curves": save_members(folder, "curve", self.curves),
         }
 
     @classmethod
     def load(cls, folder: Folder, state: dict) -> "Classifier":
-        members, curves = (load_members(folder, state[part]) for part in ("members", "curves"))
-        return cls(state["family"], Grid(state["grid"]), members, curves)
+        return cls(state["family"], *(load_members(folder, state[part]) for part in ("members", "curves")))
 
 
 def _chained(decisions: list[Column]) -> list[Column]:
@@ -116,65 +118,62 @@ def _calibrated(scored: DataFrame, curves: Sequence[Model]) -> DataFrame:
     return scored.withColumns(dict(zip(PROBABILITIES, shares, strict=True))).select(columns)
 
 
-def label_cells(days: DataFrame, grid: Grid, keys: Keys = ()) -> DataFrame:
-    """How many days of each ``label`` fall into each ``cell``."""
-    labelled = days.where(F.col("label").isin(*CATEGORIES))
-    return materialize(summarise(labelled, [*keys, grid.cell().alias("cell"), "label"], weight=F.count("*")))
-
-
-def split_days(days: DataFrame, settings: ClassifierSettings) -> DataFrame:
-    """The days with their ``fold``, which is null on the test side."""
-    return stratified_split(days.select(*DAY_KEY, *MEASURES, "label"), ["label"], settings.split).drop("side")
+def split_days(days: DataFrame, settings: ClassifierSettings = SETTINGS) -> DataFrame:
+    """The days laid out for fitting, with their ``fold``, which is null on the test side."""
+    split = stratified_split(days.select(*DAY_KEY, *MEASURES, "label"), ["label"], settings.split)
+    return laid_out(materialize(split.drop("side")))
 
 
-def training_set(cells: DataFrame) -> TrainingSet:
-    number = F.array_position(F.lit(list(CATEGORIES)), F.col("label")) - 1.0
-    target = number.alias("target", metadata={"ml_attr": {"type": "nominal", "num_vals": len(CATEGORIES)}})
-    return TrainingSet.of(summarise(cells, ["cell", "label"], weight=F.sum("weight")), target)
+def _target() -> Column:
+    unknown = F.raise_error(F.concat_ws(" ", F.lit("This label is no category:"), "label"))
+    number = lookup(F.col("label"), {category: float(i) for i, category in enumerate(CATEGORIES)}, unknown)
+    return number.alias("target", metadata={"ml_attr": {"type": "nominal", "num_vals": len(CATEGORIES)}})
 
 
-def fit(family: str, data: TrainingSet, settings: ClassifierSettings) -> Classifier:
+def fit(family: str, days: DataFrame, settings: ClassifierSettings = SETTINGS) -> Classifier:
+    """One family fitted on all the given days. The ensembles need days that are laid out."""
+    rows = with_features(days, family).select("*", _target())
+    if family == "forest":
+        return Classifier(family, grow_forest(ForestClassifier, rows, settings.forest_trees, settings.forest_depth))
     if family == "boosting":
         # MLlib boosts two classes only, so each category but the last gets a model of its own.
-        fits = (partial(_fit_decision, number, data, settings) for number in range(len(CATEGORIES) - 1))
-        return Classifier(family, settings.grid, concurrently(data.cells.sparkSession, fits))
-    estimators = {
-        "prior": lambda: DecisionTreeClassifier(**data.tree_settings(depth=0, leaf_days=1)),
-        "logistic": lambda: LogisticRegression(
-            **data.columns(), family="multinomial", standardization=True, regParam=1 / data.days, tol=1e-4
-        ),
-        "tree": lambda: DecisionTreeClassifier(**data.tree_settings(settings.tree_depth, leaf_days=20)),
-        "forest": lambda: ForestClassifier(
-            **data.forest_settings(settings.forest_trees, settings.forest_depth, leaf_days=5)
-        ),
-    }
-    return Classifier(family, settings.grid, [estimators[family]().fit(data.cells)])
-
-
-def _fit_decision(number: int, data: TrainingSet, settings: ClassifierSettings) -> Model:
-    """Boost one category against the later ones. If none of them occurs, the model always says no."""
+        fits = (partial(_fit_decision, number, rows, settings) for number in range(len(CATEGORIES) - 1))
+        return Classifier(family, concurrently(days.sparkSession, fits))
+    if family in ("logistic", SPLINE):
+        estimator = LogisticRegression(labelCol="target", family="multinomial", regParam=1 / days.count(), tol=1e-3)
+    else:
+        depth = {"prior": 0, "tree": settings.tree_depth}[family]
+        estimator = DecisionTreeClassifier(**tree_settings(depth, leaf_days=20))
+    return Classifier(family, [estimator.fit(rows)])
+
+
+def _fit_decision(number: int, rows: DataFrame, settings: ClassifierSettings) -> Model:
+    """Boost one category against the later ones. With nothing to tell apart, one tree says all there is."""
     target = F.col("target")
-    undecided = data.cells.where(target >= number).withColumn("target", (target == number).cast("double"))
-    if undecided.isEmpty():
-        undecided = data.cells.withColumn("target", F.lit(0.0))
-    tree = data.tree_settings(settings.boosting_depth, leaf_days=20)
-    estimator = BoostedClassifier(**tree, maxIter=settings.boosting_iterations, stepSize=settings.boosting_rate)
-    return estimator.fit(undecided)
+    undecided = rows.where(target >= number).withColumn("target", (target == number).cast("double"))
+    outcomes = undecided.select("target").distinct().count()
+    if not outcomes:
+        undecided = rows.withColumn("target", F.lit(0.0))
+    trees = tree_settings(settings.boosting_depth, leaf_days=20)
+    rounds = settings.boosting_rounds if outcomes > 1 else 1
+    return boost(BoostedClassifier, undecided, **trees, maxIter=rounds, stepSize=settings.boosting_rate)
 
 
 def fit_quick(days: DataFrame) -> Classifier:
     """A good classifier without any model selection."""
-    return fit("tree", training_set(label_cells(days, QUICK_SETTINGS.grid)), QUICK_SETTINGS)
+    return fit(SPLINE, laid_out(days.select(*DAY_KEY, *MEASURES, "label")))
 
 
-def cross_validate(cells: DataFrame, settings: ClassifierSettings) -> DataFrame:
-    """Out-of-fold probabilities of every candidate, from cells that are counted by ``fold``."""
+def cross_validate(days: DataFrame, settings: ClassifierSettings = SETTINGS) -> DataFrame:
+    """Out-of-fold probabilities of every candidate, for the train side of :func:`split_days`."""
+    fold_days = days.where(F.isnotnull("fold")).count() * (1 - 1 / settings.split.folds)
+    bound = settings.max_fold_days or math.inf
+    drawn = draws.uniform("fold sample", settings.split.seed, *DAY_KEY) * fold_days < bound
     return selection.out_of_fold(
-        cells,
-        settings.split.folds,
+        days,
         settings.candidates,
-        training_set,
-        lambda f, data: fit(f, data, settings).score_cells,
+        lambda family, others: fit(family, others.where(drawn), settings).predict,
+        ["label", *PROBABILITIES],
     )
 
 
@@ -195,8 +194,7 @@ def fit_curves(out_of_fold: DataFrame) -> list[Model]:
     """Per category, the isotonic curve from a candidate's out-of-fold probability to the true share."""
 
     def fit_curve(category: str, probability: str) -> Model:
-        hits = F.sum(F.when(F.col("label") == category, F.col("weight")).otherwise(0))
-        points = summarise(out_of_fold, [probability], share=hits / F.sum("weight"), weight=F.sum("weight"))
+        points = summarise(out_of_fold, [probability], share=share(F.col("label") == category), weight=F.count("*"))
         curve = IsotonicRegression(
             featuresCol=probability, labelCol="share", weightCol="weight", predictionCol=f"_calibrated_{category}"
         )
@@ -208,15 +206,15 @@ def fit_curves(out_of_fold: DataFrame) -> list[Model]:
 
 @dataclass(frozen=True)
 class CalibrationTrial:
-    """Held-out cells scored at ``stage`` before and after calibration, and both log losses."""
+    """Held-out days scored at ``stage`` before and after calibration, and both log losses."""
 
     scored: DataFrame
     loss_before: float
     loss_after: float
 
     @classmethod
-    def run(cls, model: Classifier, curves: Sequence[Model], test_cells: DataFrame) -> "CalibrationTrial":
-        before = materialize(model.score_cells(test_cells))
+    def run(cls, model: Classifier, curves: Sequence[Model], test_days: DataFrame) -> "CalibrationTrial":
+        before = materialize(model.predict(test_days).select("label", *PROBABILITIES))
         after = _calibrated(before, curves)
         scored = before.withColumn("stage", F.lit("before")).unionByName(after.withColumn("stage", F.lit("after")))
         losses = dict(classification.summary(scored, ["stage"]).select("stage", "log_loss").collect())
@@ -226,33 +224,30 @@ class CalibrationTrial:
     def adopted(self) -> bool:
         return self.loss_after < self.loss_before
 
+    def uncalibrated(self) -> DataFrame:
+        return self.scored.where(F.col("stage") == "before").drop("stage")
+
     def reliability(self) -> DataFrame:
         return classification.reliability(self.scored, ["stage"])
 
 
 def score_with_rival(model: Classifier, rival: Classifier, days: DataFrame) -> DataFrame:
-    """Add the model's probabilities and the ``rival_category``. Ensembles are slow, so each cell is asked once."""
-    snapped = days.withColumn("cell", model.grid.cell())
-    cells = rival.score_cells(snapped.select("cell").distinct())
-    answers = model.score_cells(cells.select("cell", classification.most_probable().alias("rival_category")))
-    return snapped.join(broadcast_if_small(materialize(answers), row_bytes=F.lit(100)), "cell").drop("cell")
+    """Add the model's probabilities and the ``rival_category``."""
+    return model.predict(rival.score(days).select(*days.columns, F.col("category").alias("rival_category")))
 
 
 def permutation_importance(model: Classifier, days: DataFrame, repeats: int = PERMUTATIONS) -> list[dict]:
     """How far macro F1 falls on ``days`` when one measure is shuffled among them, largest fall first."""
     permuted = with_permuted(days, MEASURES, repeats, rings=math.ceil(days.count() / _RING_DAYS) or 1)
     variants = (
-        {
-            "measure": F.lit(shuffled),
-            "cell": model.grid.cell([F.col(f"donor.{m}" if m == shuffled else m) for m in MEASURES]),
-        }
-        for shuffled in ("none", *MEASURES)
+        {"measure": F.lit(shuffled), **{m: F.col(f"donor.{m}" if m == shuffled else m) for m in MEASURES}}
+        for shuffled in MEASURES
     )
-    shuffled = fan_out(permuted, ["repeat", "label"], variants)
-    cells = materialize(summarise(shuffled, shuffled.columns, weight=F.count("*")))
-    answers = materialize(model.score_cells(cells.select("cell").distinct()))
-    per_repeat = classification.summary(cells.join(answers, "cell"), ["measure", "repeat"]).toPandas()
-    return _importances(per_repeat.pivot(index="repeat", columns="measure", values="macro_f1"))
+    as_they_are = days.select(F.lit(1).alias("repeat"), "label", F.lit("none").alias("measure"), *MEASURES)
+    cases = fan_out(permuted, ["repeat", "label"], variants).unionByName(as_they_are)
+    scored = model.predict(cases.repartition(shuffle_width(days.sparkSession), *MEASURES))
+    per_repeat = classification.summary(scored, ["measure", "repeat"]).toPandas()
+    return _importances(per_repeat.pivot(index="repeat", columns="measure", values="macro_f1").ffill())
 
 
 def _importances(f1: pd.DataFrame) -> list[dict]:

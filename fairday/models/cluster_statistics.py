@@ -1,13 +1,10 @@
-"""The array arithmetic that the tasks of a k-means fit do on their share of the points."""
+"""What a task adds up about its share of the days when given clusters are judged."""
 
 import sys
 
 import numpy as np
 from pyspark import cloudpickle
 
-_MAX_STEPS = 100
-_SETTLED = 1e-5
-
 
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """One row per centre, one column per point."""
@@ -19,11 +16,11 @@ def assign(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (points @ (-2 * centres.T) + (centres**2).sum(axis=1)).argmin(axis=1)
 
 
-def cluster_sums(points: np.ndarray, centres: np.ndarray, weights: np.ndarray | float = 1.0) -> np.ndarray:
-    """Per centre, over its nearest points: their weight, their coordinates and their squared length."""
+def cluster_sums(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per centre, over its nearest points: their number, their coordinates and their squared length."""
     members = assign(points, centres)
     summands = [np.ones(len(points)), *points.T, np.einsum("ij,ij->i", points, points)]
-    return np.column_stack([np.bincount(members, weights * values, len(centres)) for values in summands])
+    return np.column_stack([np.bincount(members, values, len(centres)) for values in summands])
 
 
 def means(sums: np.ndarray) -> np.ndarray:
@@ -37,24 +34,6 @@ def scatter(sums: np.ndarray, centres: np.ndarray) -> float:
     return float(sums[:, -1].sum() - 2 * (sums[:, 1:-1] * centres).sum() + sums[:, 0] @ (centres**2).sum(axis=1))
 
 
-def settle_from_random_start(
-    points: np.ndarray, weights: np.ndarray, k: int, seed: list[int]
-) -> tuple[float, np.ndarray]:
-    """Cost and centres of one k-means++ start on weighted points; fewer centres if points are few."""
-    generator = np.random.default_rng(seed)
-    centres, odds = points[:0], weights
-    while len(centres) < k and odds.sum() > 1e-9:
-        centres = np.vstack([centres, points[generator.choice(len(points), p=odds / odds.sum())]])
-        odds = weights * squared_distances(points, centres).min(axis=0)
-    cost = np.inf
-    for _ in range(_MAX_STEPS):
-        sums = cluster_sums(points, centres, weights)
-        before, cost, centres = cost, scatter(sums, centres), means(sums)
-        if before - cost <= _SETTLED * cost:
-            break
-    return cost, centres
-
-
 def silhouette_sum(distances: np.ndarray, own: np.ndarray, others: np.ndarray) -> float:
     """The summed silhouettes of some points, from their distances to a sample that includes them."""
     clusters, others = np.unique(others, return_inverse=True)

@@ -1,39 +1,47 @@
-"""K-means on the standardised measures, with quality indices for its results.
-
-Choosing k and checking stability takes over a hundred k-means runs. As separate fits they would
-scan the days thousands of times. Here one aggregation reduces the days to a bounded grid of
-weighted cell means, all starts settle on that grid as parallel tasks, and the best starts are then
-refined together, in one shared pass over all the days.
-"""
+"""K-means on the standardised measures of all days, with quality indices for its results."""
 
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairday.config import DAY_KEY, MEASURES, SEED
 from fairday.functions import draws
-from fairday.functions.numeric import clip
-from fairday.models import centres as kernel
+from fairday.models import cluster_statistics as kernel
+from fairday.models.learning import as_features, laid_out
 from fairday.models.sums import array_sum
-from fairday.operators.reshape import summarise
-from fairday.session import concurrently
+from fairday.session import cached, concurrently
 
 TYPE_COUNTS = range(3, 9)
-STARTS = 10
 SILHOUETTE_DAYS = 3000
 STABILITY_SEEDS = range(5)
 STABLE_FROM = 0.8
 
-# In standard deviations. The outermost cells take all outliers, so there are at most 31 ** 4 cells.
-_CELL_WIDTH = 0.4
-_GRID_EDGE = 6.0
-_ENOUGH_CELLS = 200
+_MAX_STEPS = 300
+_SEEDS_PER_RUN = 1000
+
+
+@dataclass(frozen=True)
+class Search:
+    """How hard k-means tries. A run has settled when no centre moves by a tolerance, in standard deviations.
+
+    The ``starts`` are compared at ``start_tolerance``, and the best of them runs on to ``tolerance``.
+    """
+
+    starts: int = 10
+    start_tolerance: float = 0.03
+    tolerance: float = 0.002
+
+
+SEARCH = Search()
+QUICK_SEARCH = Search(starts=1, tolerance=0.01)
 
 
 @dataclass(frozen=True)
@@ -59,48 +67,36 @@ class Scaling:
 class Clustering:
     """Any number of k-means fits on the same days."""
 
-    def __init__(self, days: DataFrame):
+    def __init__(self, days: DataFrame, scaling: Scaling, search: Search):
         self._spark = days.sparkSession
         self._days = days
-        self.scaling = Scaling.of(days)
-        self._points = days.select(self.scaling.standardised())
-        self._cells = self._grid_cells()
-        self.day_count = int(self._cells[:, 0].sum())
-
-    def _grid_cells(self) -> np.ndarray:
-        """Weight and mean of each cell. Days that huddle in very few cells get a finer grid."""
-        coordinates = self._points.columns
-        for width in (_CELL_WIDTH / 4**level for level in range(5)):
-            cell = [F.rint(clip(F.col(z), (-_GRID_EDGE, _GRID_EDGE)) / width).alias(f"cell_{z}") for z in coordinates]
-            table = summarise(self._points, cell, weight=F.count("*"), **{z: F.avg(z) for z in coordinates}).toArrow()
-            table = table.sort_by([(f"cell_{z}", "ascending") for z in coordinates])
-            cells = np.column_stack(table.select(["weight", *coordinates]).columns)
-            if len(cells) >= _ENOUGH_CELLS or cells[:, 0].max() == 1:
-                break
-        return cells
-
-    def fit(self, runs: Sequence[tuple[int, int]], starts: int = STARTS) -> list[np.ndarray]:
+        self._search = search
+        self._points = days.select(scaling.standardised())
+        self._features = days.select(as_features(F.array(*scaling.standardised()), len(MEASURES)))
+        self.scaling = scaling
+        self.day_count = days.count()
+
+    @classmethod
+    @contextmanager
+    def of(cls, days: DataFrame, search: Search = SEARCH) -> Iterator["Clustering"]:
+        """Keeps the days cached for all the fits in the block."""
+        with cached(laid_out(days.select(*DAY_KEY, *MEASURES))) as kept:
+            yield cls(kept, Scaling.of(kept), search)
+
+    def fit(self, runs: Sequence[tuple[int, int]]) -> list[np.ndarray]:
         """The centres for each ``(k, seed)``, as the best of its starts and ordered from cold to warm."""
-        solutions = [kernel.means(sums) for sums in self._cluster_sums(self._best_starts(runs, starts))]
+        solutions = concurrently(self._spark, (partial(self._best_start, k, seed) for k, seed in runs))
         return [centres[np.lexsort(centres.T[::-1])] for centres in solutions]
 
-    def _best_starts(self, runs: Sequence[tuple[int, int]], starts: int) -> list[np.ndarray]:
-        """Settle every start of every run on the grid, which is bounded and so can be broadcast."""
-        grid = self._spark.sparkContext.broadcast(self._cells)
-
-        def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            weights, points = grid.value[:, 0].copy(), np.asfortranarray(grid.value[:, 1:])
-            for batch in batches:
-                for attempt in batch["id"].to_pylist():
-                    start, run = divmod(attempt, len(runs))
-                    k, seed = runs[run]
-                    cost, centres = kernel.settle_from_random_start(points, weights, k, [seed, k, start])
-                    yield pa.record_batch({"run": [run], "cost": [cost], "centres": [centres.tolist()]})
-
-        attempts = self._spark.range(len(runs) * starts)
-        settled = attempts.mapInArrow(settle, "run bigint, cost double, centres array<array<double>>").collect()
-        grid.destroy()
-        return [np.array(min(row for row in settled if row.run == run).centres) for run in range(len(runs))]
+    def _best_start(self, k: int, seed: int) -> np.ndarray:
+        def settle(start: int, tolerance: float) -> KMeansModel:
+            return KMeans(k=k, seed=seed * _SEEDS_PER_RUN + start, tol=tolerance, maxIter=_MAX_STEPS).fit(self._features)
+
+        search, best = self._search, 0
+        if search.starts > 1:
+            trials = (partial(settle, start, search.start_tolerance) for start in range(search.starts))
+            best = int(np.argmin([model.summary.trainingCost for model in concurrently(self._spark, trials)]))
+        return np.array(settle(best, search.tolerance).clusterCenters())
 
     def _cluster_sums(self, solutions: Sequence[np.ndarray]) -> list[np.ndarray]:
         sums = array_sum(self._points, lambda points: np.vstack([kernel.cluster_sums(points, c) for c in solutions]))

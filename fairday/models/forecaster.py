@@ -1,270 +1,214 @@
 """The forecaster of tomorrow's four measures.
 
-It is a ridge regression of each measure's change on the last three days and the season, plus an
-offset for each city. The three-day mean and the day's difference are sums of those days, so the
-regression covers them. Its sufficient statistics add up by year: the same two passes over the
-samples fit all four measures, for every fold of a backtest and for the final model. The offsets
-stay in a table, so no part of the model that is held in memory grows with the number of cities.
+A linear trend with city offsets makes a first forecast, and gradient-boosted trees per measure learn what
+it misses. Rain is mostly nil and sometimes heavy, so its trees minimise the absolute error.
 
-Intervals are the quantiles of the training errors among forecasts of about the same value.
+A fifth of the samples is held back from both. It stops the boosting, and its errors give the intervals: a
+small tree sorts days by how hard they are to forecast, and each leaf has error quantiles of its own. The
+trend is then refitted on all samples.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
-from itertools import chain
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import partial, reduce
+from itertools import pairwise
 from typing import ClassVar
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml import Model
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairday.config import CALENDAR, DAY_KEY, INPUT_RANGES, MEASURES, Calendar
-from fairday.functions.dates import season_wave
-from fairday.functions.numeric import clip, first_match, lookup, numbers, rounded
-from fairday.models.sums import array_sum
+from fairday.config import CALENDAR, DAY_KEY, INPUT_RANGES, MEASURES, SEED, Calendar
+from fairday.functions import draws
+from fairday.functions.numeric import clip, numbers, rounded
+from fairday.models.ensembles import BoostedRegressor
+from fairday.models.learning import as_features, boost, laid_out, tree_settings
+from fairday.models.store import load_members, save_members
+from fairday.models.trend import OFFSET_COLUMNS, Trend, fit_trends
 from fairday.operators import features
-from fairday.operators.intervals import QUANTILES
-from fairday.operators.reshape import named, per_measure, summarise, with_costly
-from fairday.session import cached, concurrently, materialize
+from fairday.operators.features import SPEC, ForecastSpec, measure_columns
+from fairday.operators.reshape import computed_once, named, per_measure, record
+from fairday.session import cached, concurrently
 from fairday.sources.files import Folder
 
-# A city's offset is shrunk towards zero as if it had this many more samples without any error.
-CITY_SHRINKAGE = 20.0
-RIDGE = 1.0
+HELD_BACK_SHARE = 0.2
+MAX_ROUNDS = 400
 
-# The year of the final model: every sample is dated before it.
-ALL_YEARS = 10_000
+_BOOSTING = {measure: {"lossType": "squared", "stepSize": 0.15} for measure in MEASURES} | {
+    "rain_probability": {"lossType": "absolute", "stepSize": 0.6}
+}
+_BOOSTING_TREES = tree_settings(depth=4, leaf_days=100, bins=32)
+_SORTING_TREE = tree_settings(depth=3, leaf_days=100, bins=32) | {"minWeightFractionPerNode": 0.08}
 
-_TERMS = ("one", *features.HISTORY_COLUMNS, *features.SEASON_COLUMNS)
-_CHANGES = features.measure_columns("change")
-_DESIGN = (*_TERMS, *_CHANGES)
-_OFFSETS = features.measure_columns("offset")
-_OFFSET_SCHEMA = ", ".join(["city string", *(f"{name} double" for name in _OFFSETS)])
 
-# A sample holds four days of weather.
-_TASKS_PER_SPLIT = 4
-
-_BANDS = 10
-_MIN_BAND_SAMPLES = 100
-_ERROR_STEPS = 2000
-
-
-def _weighted_sum(measure: str) -> Column:
-    """The sum of the terms, each times the measure's weight for it in the array ``weights``."""
-    first = MEASURES.index(measure) * len(_TERMS)
-    return F.expr(" + ".join(f"weights[{first + i}] * {term}" for i, term in enumerate(_TERMS)))
-
-
-def _with_forecasts(weighted: DataFrame, keep: Sequence[str]) -> DataFrame:
-    rows = weighted.withColumn("one", F.lit(1.0))
-    for measure in MEASURES:
-        raw = F.col(f"{measure}_today") + _weighted_sum(measure) + F.zeroifnull(f"{measure}_offset")
-        rows = with_costly(rows, **{f"{measure}_raw": raw})
-    clipped = {f"{m}_model": clip(F.col(f"{m}_raw"), INPUT_RANGES[m]) for m in MEASURES}
-    return rows.select(*keep, *features.measure_columns("raw"), *named(clipped))
-
-
-def _recursion(weights: np.ndarray, days: int) -> Callable[[Column, Column, Column], Column]:
-    """From a row's history, offsets and each day's season to its unclipped forecasts, day after day."""
-    lowest, highest = np.array([INPUT_RANGES[measure] for measure in MEASURES]).T
-    width, depth = len(MEASURES), len(features.HISTORY)
+def _unit(measure: str) -> float:
+    """What the trees count a measure in. Under the absolute loss, it is also the size of a full step."""
+    low, high = INPUT_RANGES[measure]
+    return (high - low) / 4
 
-    @F.arrow_udf("array<double>")
-    def forecast(history: pa.Array, offsets: pa.Array, seasons: pa.Array) -> pa.Array:
-        rows = len(history)
-        recent = history.flatten().to_numpy().reshape(rows, width, depth)
-        waves = seasons.flatten().to_numpy().reshape(rows, days, 2)
-        raw = offsets.flatten().to_numpy().reshape(rows, 1, width).repeat(days, axis=1)
-        for day in range(days):
-            terms = np.column_stack([np.ones(rows), recent.reshape(rows, width * depth), waves[:, day]])
-            raw[:, day] += recent[:, :, 0] + terms @ weights.T
-            recent = np.dstack([raw[:, day].clip(lowest, highest).round(1), recent[:, :, :-1]])
-        return pa.FixedSizeListArray.from_arrays(raw.ravel(), days * width).cast(pa.list_(pa.float64()))
 
-    return forecast
+def _tree_inputs(spec: ForecastSpec) -> tuple[str, ...]:
+    return (*spec.input_columns, *measure_columns("trend"), *OFFSET_COLUMNS)
 
 
-def _band(measure: str) -> Column:
-    low, high = INPUT_RANGES[measure]
-    return clip((F.col(f"{measure}_raw") - low) * (_BANDS / (high - low)), (0, _BANDS - 1)).cast("int")
+def _with_trend(rows: DataFrame, trend: Trend, spec: ForecastSpec) -> DataFrame:
+    """Add the trend's forecasts, and ``features``: the inputs, those forecasts and the city's offsets."""
+    columns = _tree_inputs(spec)
+    return trend.predict(rows).select("*", as_features(F.expr(f"array({', '.join(columns)})"), len(columns)))
 
 
 @dataclass(frozen=True)
 class Forecaster:
-    """``weights`` by measure and term, a table of city offsets, and error quantiles by measure and band."""
+    """Per measure one booster and, for intervals, one sorting tree with its ``error_quantiles`` by level and leaf."""
 
     NAME: ClassVar = "next-day-forecast"
     TASK: ClassVar = "multi-output regression with intervals"
-    FEATURES: ClassVar = ("city", *features.INPUT_COLUMNS)
-
-    weights: np.ndarray
-    offsets: DataFrame
-    error_quantiles: np.ndarray | None = None
-
-    def predict(self, samples: DataFrame) -> DataFrame:
-        """Add ``<measure>_raw``, and ``<measure>_model`` clipped to the input range. New cities get no offset."""
-        weighted = samples.join(self.offsets, "city", "left").withColumn("weights", numbers(self.weights))
-        return _with_forecasts(weighted, samples.columns)
-
-    def quantiles(self, measure: str) -> dict[str, Column]:
-        """The unclipped quantiles around a row's ``<measure>_raw``."""
-        by_level = self.error_quantiles[MEASURES.index(measure)].T
-        return {
-            name: F.col(f"{measure}_raw") + F.get(numbers(errors), _band(measure))
-            for name, errors in zip(QUANTILES, by_level, strict=True)
+
+    spec: ForecastSpec
+    trend: Trend
+    boosters: Sequence[Model]
+    sorters: Sequence[Model] = ()
+    error_quantiles: Sequence[Sequence[Sequence[float]]] = ()
+
+    @property
+    def FEATURES(self) -> tuple[str, ...]:
+        return ("city", *self.spec.input_columns)
+
+    def _boosted(self, rows: DataFrame) -> DataFrame:
+        """Add ``<measure>_model`` to rows that have the trend's forecasts and ``features``."""
+        corrected = reduce(lambda frame, booster: booster.transform(frame), self.boosters, rows)
+        forecasts = {
+            f"{measure}_model": clip(F.col(f"{measure}_trend") + F.col(f"{measure}_boost") * _unit(measure), bounds)
+            for measure, bounds in INPUT_RANGES.items()
+        }
+        return corrected.select(*rows.columns, *named(forecasts))
+
+    def _with_quantiles(self, rows: DataFrame) -> DataFrame:
+        sorted_rows = reduce(lambda frame, sorter: sorter.transform(frame), self.sorters, rows)
+        quantiles = {
+            f"{measure}_{name}": F.col(f"{measure}_model") + numbers(by_leaf)[F.col(f"{measure}_leaf").cast("int")]
+            for measure, by_level in zip(MEASURES, self.error_quantiles, strict=True)
+            for name, by_leaf in zip(self.spec.quantiles, by_level, strict=True)
         }
+        return sorted_rows.select(*rows.columns, *named(quantiles))
 
-    def predict_ahead(self, histories: DataFrame, days: int) -> DataFrame:
-        """One row per history and ``day_no``, with ``<measure>_raw`` and the published ``<measure>``.
+    def predict(self, samples: DataFrame, quantiles: bool = False) -> DataFrame:
+        """Add ``<measure>_model``, clipped to the input range, and if asked the unclipped ``<measure>_<quantile>``."""
+        rows = self._boosted(_with_trend(self.trend.with_offsets(samples), self.trend, self.spec))
+        rows = rows.select(*samples.columns, *measure_columns("model"), "features")
+        return (self._with_quantiles(rows) if quantiles else rows).drop("features")
 
-        Each published day is fed back as the newest input. That happens within a row, on batches
-        of rows at once, so the recursion takes no shuffle and no job per day.
+    def predict_ahead(self, histories: DataFrame, days: int, quantiles: bool = False) -> DataFrame:
+        """One row per history and ``day_no``, with ``target_date`` and each ``<measure>`` as it is published.
+
+        Each published day is fed back as the newest input. That happens within a row, so the recursion
+        takes no shuffle and no job per day.
         """
-        waves = (season_wave(F.date_add("obs_date", day)).values() for day in range(days))
-        inputs = (features.HISTORY_COLUMNS, map(F.zeroifnull, _OFFSETS), chain.from_iterable(waves))
-        forecasts = _recursion(self.weights, days)(*(F.array(*columns) for columns in inputs))
-        rows = histories.join(self.offsets, "city", "left").select(*histories.columns, forecasts.alias("forecasts"))
-        day_no = F.col("day_no")
-        columns = {"target_date": F.date_add("obs_date", day_no)}
-        for i, measure in enumerate(MEASURES):
-            raw = F.col("forecasts")[(day_no - 1) * len(MEASURES) + i]
-            columns |= {f"{measure}_raw": raw, measure: rounded(clip(raw, INPUT_RANGES[measure]), 1)}
-        by_day = rows.withColumn("day_no", F.explode(F.sequence(F.lit(1), F.lit(days))))
-        return by_day.withColumns(columns).drop("forecasts")
+        published = {measure: rounded(F.col(f"{measure}_model"), 1) for measure in MEASURES}
+        tomorrow, shifts = F.date_add("obs_date", 1), list(pairwise(self.spec.history))
+        moved_on = {f"{m}_{older}": F.col(f"{m}_{newer}") for m in MEASURES for newer, older in shifts}
+        moved_on |= {f"{measure}_today": value for measure, value in published.items()} | {"obs_date": tomorrow}
+        carried = {name: F.col(name) for name in ("features", *measure_columns("model"))}
+
+        rows = self.trend.with_offsets(histories.withColumn("origin", F.struct("*")))
+        steps = [f"day_{day_no}" for day_no in range(1, days + 1)]
+        for done, step in enumerate(steps):
+            result = record(day_no=F.lit(done + 1), target_date=tomorrow, **published, **carried).alias(step)
+            rows = self._boosted(_with_trend(features.with_inputs(rows, self.spec), self.trend, self.spec))
+            rows = computed_once(rows.select("origin", *OFFSET_COLUMNS, *named(moved_on), *steps[:done], result))
+        by_day = rows.select("origin.*", F.inline(F.array(*steps)))
+        return (self._with_quantiles(by_day) if quantiles else by_day).drop("features", *measure_columns("model"))
 
     def save(self, folder: Folder) -> dict:
-        self.offsets.write.parquet(f"{folder.path}/city_offsets")
-        return {
-            "terms": _TERMS,
-            "weights": self.weights.tolist(),
-            "levels": QUANTILES,
-            "error_quantiles": self.error_quantiles.tolist(),
-        }
+        trend, trees = concurrently(
+            folder.spark,
+            [partial(self.trend.save, folder), partial(save_members, folder, "trees", [*self.boosters, *self.sorters])],
+        )
+        return {"spec": asdict(self.spec), "trend": trend, "trees": trees, "error_quantiles": self.error_quantiles}
 
     @classmethod
     def load(cls, folder: Folder, state: dict) -> "Forecaster":
-        offsets = folder.spark.read.schema(_OFFSET_SCHEMA).parquet(f"{folder.path}/city_offsets")
-        return cls(np.array(state["weights"]), offsets, np.array(state["error_quantiles"]))
+        spec = ForecastSpec(tuple(state["spec"]["lags"]), state["spec"]["window"], tuple(state["spec"]["levels"]))
+        trees, count = load_members(folder, state["trees"]), len(MEASURES)
+        return cls(spec, Trend.load(folder, state["trend"]), trees[:count], trees[count:], state["error_quantiles"])
 
 
-@dataclass(frozen=True)
-class YearlyForecasters:
-    """Point forecasters for several years, each fitted on the samples dated before its year."""
-
-    weights: Mapping[int, np.ndarray]
-    offsets: DataFrame
-    years_with_past: Sequence[int]
-
-    @classmethod
-    def fit(cls, samples: DataFrame, years: Sequence[int]) -> "YearlyForecasters":
-        features.require_no_future(_TERMS)
-        years = sorted(years)
-        design = _design(samples, years)
-        added_each_year, (cities, explained) = concurrently(
-            samples.sparkSession, [partial(_products, design, years), partial(_city_terms, design, years)]
-        )
-        moments = added_each_year.cumsum(axis=0)
-        # Taking off what the offsets explain leaves the normal equations of the shared weights alone.
-        weights = dict(zip(years, map(_solve, moments - explained), strict=True))
-        errors = {measure: F.col(f"{measure}_change") - _weighted_sum(measure) for measure in MEASURES}
-        offsets = {f"{measure}_offset": error / (F.col("one") + CITY_SHRINKAGE) for measure, error in errors.items()}
-        return cls(
-            weights,
-            _with_yearly_weights(cities, weights).select("city", "year", *named(offsets)),
-            [year for year, matrix in zip(years, moments, strict=True) if matrix.any()],
-        )
-
-    def for_year(self, year: int) -> Forecaster:
-        return Forecaster(self.weights[year], self.offsets.where(F.col("year") == year).drop("year"))
+def lean_samples(
+    days: DataFrame, calendar: Calendar = CALENDAR, spec: ForecastSpec = SPEC, reach: int = 0
+) -> DataFrame:
+    """The samples in a form fit for caching: only the columns that fitting and judging read.
 
-    def backtest(self, samples: DataFrame) -> DataFrame:
-        """The samples of the years that have earlier ones, each forecast by its own year's model."""
-        tested = samples.withColumn("year", F.year("obs_date")).where(F.col("year").isin(self.years_with_past))
-        weighted = _with_yearly_weights(tested.join(self.offsets, ["city", "year"], "left"), self.weights)
-        return _with_forecasts(weighted, samples.columns)
+    Spark does not resize a cached shuffle, so its width follows the input's splits, each of whose days
+    becomes part of several samples.
+    """
+    tasks = max(days.sparkSession.sparkContext.defaultParallelism, (spec.reach + 2) * days.rdd.getNumPartitions())
+    samples = features.samples(days.repartition(tasks, "city"), calendar, spec=spec, reach=reach)
+    return samples.select(*DAY_KEY, "dataset", *spec.input_columns, *features.TARGET_COLUMNS)
 
 
-def _with_yearly_weights(rows: DataFrame, weights: Mapping[int, np.ndarray]) -> DataFrame:
-    return rows.withColumn("weights", lookup(F.col("year"), {year: numbers(w) for year, w in weights.items()}))
+def _held_back() -> Column:
+    return draws.uniform("held back", SEED, *DAY_KEY) < HELD_BACK_SHARE
 
 
-def _design(samples: DataFrame, years: Sequence[int]) -> DataFrame:
-    """Each sample's terms and changes, with the first ``year`` whose model may learn from it."""
-    changes = {f"{m}_change": F.col(f"{m}_next") - F.col(f"{m}_today") for m in MEASURES}
-    first_use = first_match((F.year("obs_date") < year, year) for year in years)
-    return samples.withColumns({"one": F.lit(1.0), "year": first_use, **changes}).dropna(subset=["year"])
+def _fit_booster(rows: DataFrame, measure: str) -> Model:
+    missed = rows.withColumn("target", (F.col(f"{measure}_next") - F.col(f"{measure}_trend")) / _unit(measure))
+    settings = _BOOSTING_TREES | _BOOSTING[measure] | {"maxIter": MAX_ROUNDS, "predictionCol": f"{measure}_boost"}
+    return boost(BoostedRegressor, missed, _held_back(), **settings)
 
 
-def _products(design: DataFrame, years: Sequence[int]) -> np.ndarray:
-    """Per year, the summed products of every two design columns."""
+def _fit_intervals(forecasts: DataFrame, measure: str, levels: Sequence[float]) -> tuple[Model, list[list[float]]]:
+    error = F.col(f"{measure}_next") - F.col(f"{measure}_model")
+    estimator = DecisionTreeRegressor(**_SORTING_TREE, predictionCol=f"{measure}_spread", leafCol=f"{measure}_leaf")
+    sorter = estimator.fit(forecasts.withColumn("target", F.abs(error)))
+    leaves = sorter.transform(forecasts).groupBy(f"{measure}_leaf").agg(F.percentile_approx(error, list(levels)))
+    return sorter, [list(by_leaf) for by_leaf in zip(*(quantiles for _, quantiles in sorted(leaves.collect())))]
 
-    def of_batch(rows: np.ndarray) -> np.ndarray:
-        blocks = (rows[rows[:, 0] == year, 1:] for year in years)
-        return np.array([block.T @ block for block in blocks])
 
-    return array_sum(design.select("year", *_DESIGN), of_batch)
+def fit_samples(samples: DataFrame, spec: ForecastSpec = SPEC, intervals: bool = True) -> Forecaster:
+    """One forecaster from cached samples."""
+    spark = samples.sparkSession
+    first_trend, final_trend = fit_trends(samples, spec.input_columns, [~_held_back(), F.lit(True)])
+    rows = _with_trend(first_trend.with_offsets(samples), first_trend, spec)
+    with cached(laid_out(rows.select(*DAY_KEY, "features", *measure_columns("trend", "next")))) as rows:
+        model = Forecaster(spec, final_trend, concurrently(spark, (partial(_fit_booster, rows, m) for m in MEASURES)))
+        if not intervals:
+            return model
+        unseen = rows.where(_held_back())
+        forecasts = model._boosted(rows if unseen.isEmpty() else unseen)
+        fitted = concurrently(spark, (partial(_fit_intervals, forecasts, m, spec.levels) for m in MEASURES))
+    return replace(model, sorters=[sorter for sorter, _ in fitted], error_quantiles=[table for _, table in fitted])
 
 
-def _city_terms(design: DataFrame, years: Sequence[int]) -> tuple[DataFrame, np.ndarray]:
-    """Each city's column sums for each year's model, and the part of the products that offsets explain."""
-    sums = {name: F.sum(name) for name in _DESIGN}
-    this_and_later = F.explode(F.filter(F.lit(years), lambda year: year >= F.col("year")))
-    added = summarise(design, ["city", "year"], **sums).withColumn("year", this_and_later)
-    cities = materialize(summarise(added, ["city", "year"], **sums))
-    scaled = {name: F.col(name) / F.sqrt(F.col("one") + CITY_SHRINKAGE) for name in _DESIGN}
-    return cities, _products(cities.withColumns(scaled), years)
+def fit(
+    days: DataFrame, calendar: Calendar = CALENDAR, spec: ForecastSpec = SPEC, intervals: bool = True
+) -> Forecaster:
+    """One forecaster from all samples of the given days."""
+    with cached(lean_samples(days, calendar, spec)) as samples:
+        return fit_samples(samples, spec, intervals)
 
 
-def _solve(moments: np.ndarray) -> np.ndarray:
-    terms = len(_TERMS)
-    return np.linalg.solve(moments[:terms, :terms] + RIDGE * np.eye(terms), moments[:terms, terms:]).T
+def fit_yearly(samples: DataFrame, years: Sequence[int], spec: ForecastSpec = SPEC) -> dict[int, Forecaster]:
+    """For each year with samples both in and before it, a point forecaster fitted on those before it."""
+    year = F.year("obs_date")
+    present = sorted(row[0] for row in samples.select(year).distinct().collect())
+    due = [test_year for test_year in years if test_year in present[1:]]
+    fits = (partial(fit_samples, samples.where(year < test_year), spec, intervals=False) for test_year in due)
+    return dict(zip(due, concurrently(samples.sparkSession, fits), strict=True))
 
 
-def lean_samples(days: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
-    """The samples in a form fit for caching: only the columns that fitting and judging read.
-
-    Spark does not resize a cached shuffle, so its width follows the input's splits.
-    """
-    tasks = max(days.sparkSession.sparkContext.defaultParallelism, _TASKS_PER_SPLIT * days.rdd.getNumPartitions())
-    samples = features.samples(days.repartition(tasks, "city"), calendar)
-    return samples.select(*DAY_KEY, "dataset", *_TERMS[1:], *features.TARGET_COLUMNS)
-
-
-def with_intervals(model: Forecaster, samples: DataFrame) -> Forecaster:
-    """Learn the error quantiles. A band with few samples borrows those of the nearest well-filled one."""
-
-    def banded_error(measure: str) -> dict[str, Column]:
-        low, high = INPUT_RANGES[measure]
-        step = (high - low) / _ERROR_STEPS
-        error = F.col(f"{measure}_next") - F.col(f"{measure}_raw")
-        return {"band": _band(measure), "error": F.rint(error / step) * step}
-
-    # Errors are counted in fine steps first, which bounds what each exact percentile has to hold.
-    counts = per_measure(model.predict(samples), [], banded_error).groupBy("measure", "band", "error").count()
-    levels = F.percentile("error", list(QUANTILES.values()), F.col("count"))
-    bands = summarise(counts, ["measure", "band"], samples=F.sum("count"), errors=levels).collect()
-    table = np.zeros((len(MEASURES), _BANDS, len(QUANTILES)))
-    for i, measure in enumerate(MEASURES):
-        seen = sorted((row for row in bands if row.measure == measure), key=lambda row: (-row.samples, row.band))
-        trusted = [row for row in seen if row.samples >= _MIN_BAND_SAMPLES] or seen[:1]
-        for band in range(_BANDS if trusted else 0):
-            table[i, band] = trusted[int(np.argmin([abs(row.band - band) for row in trusted]))].errors
-    return replace(model, error_quantiles=table)
-
-
-def fit(days: DataFrame, calendar: Calendar = CALENDAR, intervals: bool = True) -> Forecaster:
-    """One forecaster from all samples of the given days."""
-    with cached(lean_samples(days, calendar)) as samples:
-        model = YearlyForecasters.fit(samples, [ALL_YEARS]).for_year(ALL_YEARS)
-        return with_intervals(model, samples) if intervals else model
+def backtest(yearly: Mapping[int, Forecaster], samples: DataFrame) -> DataFrame:
+    """The samples of the years that have a forecaster, each forecast by its own year's."""
+    none = samples.limit(0).withColumns(dict.fromkeys(measure_columns("model"), F.lit(0.0)))
+    tested = (model.predict(samples.where(F.year("obs_date") == year)) for year, model in yearly.items())
+    return reduce(DataFrame.unionByName, tested, none)
 
 
 def quantile_rows(model: Forecaster, samples: DataFrame) -> DataFrame:
-    """Per sample and measure: the ``actual`` next value, the clipped ``predicted`` one and the quantiles."""
+    """Per sample and measure: ``today``, the ``actual`` next value, the clipped ``predicted`` one and the quantiles."""
+    names = {"today": "today", "actual": "next", "predicted": "model"} | {name: name for name in model.spec.quantiles}
     return per_measure(
-        model.predict(samples),
+        model.predict(samples, quantiles=True),
         DAY_KEY,
-        lambda m: {"actual": F.col(f"{m}_next"), "predicted": F.col(f"{m}_model"), **model.quantiles(m)},
+        lambda measure: {name: F.col(f"{measure}_{suffix}") for name, suffix in names.items()},
     )

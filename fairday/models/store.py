@@ -29,7 +29,7 @@ class Storable(Protocol):
 
     NAME: ClassVar[str]
     TASK: ClassVar[str]
-    FEATURES: ClassVar[Sequence[str]]
+    FEATURES: Sequence[str]
 
     def save(self, folder: Folder) -> dict: ...
 
@@ -97,15 +97,16 @@ class ModelStore:
             folder = Folder(self.spark, commit.path)
             manifest = folder.read_json(_MANIFEST)
             if version in (None, manifest["version"]):
-                _require_same(manifest, kind.FEATURES)
-                return Saved(kind.load(folder, manifest["state"]), manifest, folder)
+                model = kind.load(folder, manifest["state"])
+                _require_same(manifest, model.FEATURES)
+                return Saved(model, manifest, folder)
         raise ModelNotFoundError(f"{self.folder} holds no {version or 'version'} of {kind.NAME}; train it first")
 
+    def has(self, kind: type[Storable]) -> bool:
+        return CommitFolder(self.spark, f"{self.folder}/{kind.NAME}").exists()
+
     def load_if_saved(self, kind: type[M]) -> Saved[M] | None:
-        try:
-            return self.load(kind)
-        except ModelNotFoundError:
-            return None
+        return self.load(kind) if self.has(kind) else None
 
 
 def save_members(folder: Folder, prefix: str, members: Sequence[Model]) -> dict[str, str]:

@@ -9,9 +9,9 @@ from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairday.config import CATEGORIES, DAY_KEY, MEASURES, SEED
+from fairday.config import CATEGORIES, DAY_KEY, MEASURES
 from fairday.functions.rules import weather_name
-from fairday.models.clustering import Clustering, Scaling, chosen
+from fairday.models.clustering import SEARCH, Clustering, Scaling, Search, chosen
 from fairday.operators.ordering import top
 from fairday.session import concurrently
 from fairday.sources.files import Folder
@@ -71,19 +71,13 @@ class WeatherTypes:
         return cls(Scaling(state["mean"], state["std"]), np.array(state["centres"]), state["names"])
 
 
-def fit_best(days: DataFrame) -> WeatherTypes:
+def fit_best(days: DataFrame, search: Search = SEARCH) -> WeatherTypes:
     """The weather types whose number has the highest silhouette."""
-    clustering = Clustering(days)
-    best = chosen(clustering.choices(indices=False))
+    with Clustering.of(days, search) as clustering:
+        best = chosen(clustering.choices(indices=False))
     return WeatherTypes.named(days.sparkSession, clustering.scaling, best["centres"])
 
 
-def fit_quick(days: DataFrame, k: int = 4) -> WeatherTypes:
-    """A given number of weather types."""
-    clustering = Clustering(days)
-    return WeatherTypes.named(days.sparkSession, clustering.scaling, *clustering.fit([(k, SEED)]))
-
-
 def profiles(types: WeatherTypes, training: DataFrame, holdout: DataFrame) -> list[dict]:
     """Centre, size, typical days and mix of ``category`` of each type, and its share of the holdout days."""
     spark = training.sparkSession

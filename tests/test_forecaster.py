@@ -7,33 +7,58 @@ from pyspark.sql import functions as F
 from rows import series, tuples
 
 from fairday.config import DAY_KEY, INPUT_RANGES, MEASURES
-from fairday.models import forecaster
+from fairday.models import forecaster, trend
 from fairday.models.forecaster import Forecaster
 from fairday.operators import features
 from fairday.plans import studies
 
 
-def test_each_fold_equals_a_ridge_regression_with_one_column_per_city(spark, tables, training_days):
-    samples = features.samples(training_days).toPandas().sort_values(list(DAY_KEY))
-    shared = np.column_stack([np.ones(len(samples)), samples[[*features.HISTORY_COLUMNS, *features.SEASON_COLUMNS]]])
+def test_each_trend_equals_a_ridge_regression_with_one_column_per_city(training_days):
+    frame, inputs = features.samples(training_days), features.SPEC.input_columns
+    samples = frame.toPandas().sort_values(list(DAY_KEY))
+    shared = np.column_stack([np.ones(len(samples)), samples[list(inputs)]])
     design = np.column_stack([shared, pd.get_dummies(samples.city)])
-    penalty = np.diag([forecaster.RIDGE] * shared.shape[1] + [forecaster.CITY_SHRINKAGE] * samples.city.nunique())
+    penalty = np.diag([trend.RIDGE] * shared.shape[1] + [trend.CITY_SHRINKAGE] * samples.city.nunique())
+    years, ends = pd.to_datetime(samples.obs_date).dt.year.to_numpy(), (2021, 2024)
+    for end, fitted in zip(ends, trend.fit_trends(frame, inputs, [F.year("obs_date") < end for end in ends])):
+        forecasts, past = fitted.predict(fitted.with_offsets(frame)).toPandas().sort_values(list(DAY_KEY)), years < end
+        for measure in MEASURES:
+            today, target = (samples[f"{measure}_{suffix}"].to_numpy() for suffix in ("today", "next"))
+            weights = np.linalg.solve(design[past].T @ design[past] + penalty, design[past].T @ (target - today)[past])
+            assert np.allclose(forecasts[f"{measure}_trend"], today + design @ weights, atol=1e-5)
+
+
+def test_the_walk_forward_forecasts_beat_persistence_in_both_errors(spark, tables, training_days):
+    samples = features.samples(training_days).toPandas().sort_values(list(DAY_KEY))
     years = pd.to_datetime(samples.obs_date).dt.year.to_numpy()
     backtest = studies.walk_forward_backtest(spark, tables).toPandas().sort_values(list(DAY_KEY))
     assert set(backtest.test_year) == {2021, 2022, 2023, 2024}
     for (year, measure), rows in backtest.groupby(["test_year", "measure"]):
-        today, target = (samples[f"{measure}_{suffix}"].to_numpy() for suffix in ("today", "next"))
-        past, tested = years < year, years == year
-        weights = np.linalg.solve(design[past].T @ design[past] + penalty, design[past].T @ (target - today)[past])
-        assert np.allclose(rows.predicted, (today + design @ weights)[tested].clip(*INPUT_RANGES[measure]), atol=1e-6)
-        assert (rows.actual == target[tested]).all() and (rows.persistence == today[tested]).all()
-        assert ((rows.predicted - rows.actual) ** 2).mean() < ((rows.persistence - rows.actual) ** 2).mean()
+        today, target = (samples[f"{measure}_{suffix}"].to_numpy()[years == year] for suffix in ("today", "next"))
+        assert (rows.actual == target).all() and (rows.persistence == today).all()
+        assert rows.predicted.between(*INPUT_RANGES[measure]).all()
+        for power in (1, 2):
+            assert np.linalg.norm(rows.predicted - target, power) < np.linalg.norm(today - target, power)
 
 
-def test_a_year_without_earlier_samples_is_skipped(make):
+def test_a_year_without_samples_in_and_before_it_is_skipped(make):
     samples = features.samples(make("daily_weather", series("Ashby", date(2022, 12, 20), range(20))))
-    tested = forecaster.YearlyForecasters.fit(samples, [2022, 2023, 2024]).backtest(samples)
+    tested = forecaster.backtest(forecaster.fit_yearly(samples, [2022, 2023, 2024]), samples)
     assert {row.obs_date.year for row in tested.collect()} == {2023}
+    assert forecaster.backtest({}, samples).collect() == []
+
+
+def test_other_lags_windows_and_levels_are_judged_on_the_same_days(spark, tables, training_days):
+    days = training_days.toPandas().sort_values(list(DAY_KEY))
+    by_city = days.groupby("city")
+    years = pd.to_datetime(days.obs_date[(by_city.cumcount() >= 7) & (by_city.cumcount(ascending=False) > 0)]).dt.year
+    rows = studies.compare_forecast_settings(spark, tables).collect()
+    assert len(rows) == 12
+    for row in rows:
+        nominal = {"short": 0.5, "default": 0.8, "long": 0.9}[row.setting]
+        assert (row.train_samples, row.n) == ((years < 2024).sum(), (years == 2024).sum())
+        assert row.mae < row.rmse < row.rmse_persistence
+        assert nominal - 0.04 < row.coverage < (1 if row.measure == "rain_probability" else nominal + 0.04)
 
 
 def pinball_loss(actual: pd.Series, quantiles) -> float:
@@ -86,3 +111,4 @@ def test_the_model_beats_both_baselines_on_the_holdout_days(spark, tables):
     errors = studies.holdout_forecast_errors(spark, tables).collect()
     assert [row.measure for row in errors] == list(MEASURES)
     assert all(row.rmse_model < min(0.95 * row.rmse_persistence, row.rmse_climatology) for row in errors)
+    assert all(row.mae_model < min(0.95 * row.mae_persistence, row.mae_climatology) for row in errors)

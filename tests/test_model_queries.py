@@ -5,18 +5,30 @@ import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 
-from fairday.config import DAY_KEY, MEASURES
+from fairday.config import DAY_KEY, MEASURES, Calendar
+from fairday.jobs.training import TrainingSettings
+from fairday.models.classifier import ClassifierSettings
+from fairday.models.clustering import QUICK_SEARCH
+from fairday.models.regressor import RegressorSettings
 from fairday.operators import labels
+from fairday.operators.splits import Split
 from fairday.plans import serving, streams, training
-from fairday.sources.tables import read_table
+
+# The default comparisons, backtests and starts are all run once in the tests of training.
+SHORT_SEARCH = TrainingSettings(
+    calendar=Calendar(backtest_years=(2024,)),
+    category=ClassifierSettings(candidates=("tree", "boosting"), split=Split(folds=2)),
+    comfort=RegressorSettings(candidates=("tree", "boosting"), split=Split(folds=2)),
+    types=QUICK_SEARCH,
+)
 
 
 @pytest.fixture
 def run(spark, tables, days):
     """Runs a query, and adds each day's stored weather to a result that carries none."""
 
-    def with_weather(query) -> DataFrame:
-        result = query(spark, tables)
+    def with_weather(query, *arguments) -> DataFrame:
+        result = query(spark, tables, *arguments)
         if MEASURES[0] in result.columns:
             return result.dropna(subset=list(MEASURES))
         return result.join(days.select(*DAY_KEY, *MEASURES), list(DAY_KEY))
@@ -28,36 +40,31 @@ def with_rules(days: DataFrame) -> pd.DataFrame:
     return labels.with_rule_score(labels.with_activity_probabilities(days)).toPandas()
 
 
-@pytest.mark.slow
+def assert_follows_the_rules(answers: DataFrame) -> None:
+    days = with_rules(answers)
+    assert (days.category == days.rule_category).mean() > 0.9
+    assert (days.predicted_score - days.rule_score).abs().mean() < 2
+
+
 def test_the_published_classifier_is_nearly_as_accurate_as_the_rule(run):
-    days = with_rules(run(training.train_category_classifier))
+    days = with_rules(run(training.train_category_classifier, SHORT_SEARCH))
     assert (days.category == days.label).mean() > (days.rule_category == days.label).mean() - 0.015
 
 
-@pytest.mark.slow
 def test_the_published_regressor_is_near_the_noise_floor(run):
-    days = with_rules(run(training.train_comfort_regressor))
+    days = with_rules(run(training.train_comfort_regressor, SHORT_SEARCH))
     floor = (days.rule_score - days.comfort_score).abs().mean()
     assert (days.predicted_score - days.comfort_score).abs().mean() < floor + 0.4
 
 
-@pytest.mark.slow
-def test_training_all_models_continues_the_registry(spark, tables):
-    earlier = dict(read_table(spark, tables, "model_runs").groupBy("model_name").count().collect())
-    entries = training.train_all_models(spark, tables).orderBy("step_no").collect()
-    for row, (low, high) in zip(entries, [(0.8, 0.9), (1, 2), (4, 5.2), (0.2, 0.4)], strict=True):
-        assert row.version == f"v{earlier[row.model_name] + 1}"
-        assert low < row.metric_value < high
-
-
 def test_the_published_forecaster_beats_persistence(run):
-    for measure, rows in run(training.train_next_day_forecaster).toPandas().groupby("measure"):
+    for measure, rows in run(training.train_next_day_forecaster, SHORT_SEARCH).toPandas().groupby("measure"):
         assert np.linalg.norm(rows.predicted - rows.actual) < 0.95 * np.linalg.norm(rows[measure] - rows.actual)
         assert rows.actual.between(rows.low, rows.high).mean() > 0.75
 
 
 def test_the_published_types_are_centred_on_their_days(run):
-    days = run(training.train_weather_types).toPandas().query("dataset == 'training'")
+    days = run(training.train_weather_types, SHORT_SEARCH).toPandas().query("dataset == 'training'")
     measures = days[list(MEASURES)]
     points = (measures - measures.mean()) / measures.std(ddof=0)
     to_own_mean = np.linalg.norm(points - points.groupby(days.weather_type).transform("mean"), axis=1)
@@ -67,15 +74,21 @@ def test_the_published_types_are_centred_on_their_days(run):
 @pytest.mark.parametrize(
     "query",
     [
-        serving.score_days_batch,
         serving.score_predict_requests,
         serving.forecast_tomorrow,
         serving.forecast_week,
         serving.rank_cities_tomorrow,
-        streams.stream_score_requests,
     ],
 )
-def test_answers_follow_the_rules(run, query):
-    days = with_rules(run(query))
-    assert (days.category == days.rule_category).mean() > 0.8
-    assert (days.predicted_score - days.rule_score).abs().mean() < 3
+def test_answers_of_saved_models_follow_the_rules(run, store, query):
+    assert_follows_the_rules(run(query, store.folder))
+
+
+@pytest.mark.parametrize("query", [serving.score_days_batch, streams.stream_score_requests])
+def test_answers_of_a_querys_own_models_follow_the_rules(run, query):
+    assert_follows_the_rules(run(query))
+
+
+def test_few_ranked_cities_tie(run, store):
+    scores = run(serving.rank_cities_tomorrow, store.folder).toPandas().predicted_score
+    assert scores.nunique() > 0.8 * len(scores) and scores.value_counts().max() <= 3

@@ -5,15 +5,17 @@ from datetime import date
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from rows import series, tuples
+from rows import MILD, series, tuples
 
 from fairday.config import CATEGORIES, MEASURES, PROBABILITIES
 from fairday.functions.numeric import share
 from fairday.models import classifier, regressor
-from fairday.models.classifier import Classifier
+from fairday.models.learning import laid_out
+from fairday.models.recommender import Recommender
 from fairday.models.regressor import Regressor
 from fairday.models.store import ModelStore
-from fairday.operators import classification, labels
+from fairday.operators import labels
+from fairday.operators.splits import Split
 from fairday.plans import studies
 
 
@@ -26,7 +28,7 @@ def rule_accuracy(training_days) -> float:
 @pytest.fixture(scope="module")
 def lopsided_days(make):
     """Only temperature varies, and one category never occurs."""
-    days = make("daily_weather", series("Ashby", date(2023, 1, 1), [0, 30] * 50))
+    days = make("daily_weather", series("Ashby", date(2023, 1, 1), [0, 30] * 200))
     cold = F.col("temperature") < 15
     return days.withColumns(
         {"label": F.when(cold, "indoor").otherwise("outdoor"), "comfort_score": 90 - 50 * cold.cast("double")}
@@ -51,6 +53,7 @@ def test_regressor_candidates_come_near_the_noise_floor(spark, tables, training_
     ranking = studies.compare_regressors(spark, tables).orderBy("rank_no").toPandas()
     assert ranking.candidate.tolist()[-2:] == ["linear", "mean"]
     assert ranking.mae.is_monotonic_increasing and (ranking.mae <= ranking.rmse).all()
+    assert set(ranking.candidate[:2]) == {"forest", "boosting"}
     assert -0.01 < ranking.r2.iloc[-1] <= 0
     assert ranking.mae[0] < labels.noise_floor(training_days, []).first().mae + 0.4
 
@@ -74,29 +77,33 @@ def test_rain_and_temperature_matter_most(spark, tables):
         assert (row.importance_mean, row.importance_std) == pytest.approx((np.mean(row.drops), np.std(row.drops)))
 
 
-def test_metrics_on_cells_equal_those_on_days(store, days):
-    model = store.load(Classifier).model
-    on_cells = classification.summary(model.score_cells(classifier.label_cells(days, model.grid)), [])
-    assert tuple(on_cells.first()) == pytest.approx(tuple(classification.summary(model.score(days), []).first()))
+def test_least_squares_sees_the_measures_as_they_are(training_days):
+    (model,) = regressor.fit("linear", training_days).members
+    days = training_days.toPandas()
+    expected = np.linalg.lstsq(np.column_stack([days[list(MEASURES)], np.ones(len(days))]), days.comfort_score)[0]
+    assert [*model.coefficients, model.intercept] == pytest.approx(expected, rel=1e-5)
 
 
-def test_least_squares_on_cells_equals_that_on_days(training_days):
-    grid = regressor.SETTINGS.grid
-    model = regressor.fit(
-        "linear", regressor.training_set(regressor.comfort_cells(training_days, grid)), regressor.SETTINGS
-    )
-    days = training_days.toPandas()
-    snapped = np.rint(days[list(MEASURES)] / grid.steps) * grid.steps
-    expected = np.linalg.lstsq(np.column_stack([snapped, np.ones(len(days))]), days.comfort_score)[0]
-    assert [*model.member.coefficients, model.member.intercept] == pytest.approx(expected, rel=1e-5)
+def test_a_little_more_rain_changes_both_answers(make, store):
+    days = make(", ".join(f"{m} double" for m in MEASURES), [{**MILD, "rain_probability": rain} for rain in (15, 25)])
+    drier, wetter = Recommender.load(store).score(days).orderBy("rain_probability").collect()
+    assert drier.predicted_score > wetter.predicted_score + 1 and drier.proba_outdoor > wetter.proba_outdoor
+
+
+def test_an_unknown_label_stops_the_fit(lopsided_days):
+    with pytest.raises(Exception, match="no category: junk"):
+        classifier.fit("tree", lopsided_days.replace("indoor", "junk"))
+
+
+def test_the_bound_on_fold_days_leaves_no_day_unscored(training_days):
+    settings = classifier.ClassifierSettings(candidates=("logistic",), split=Split(folds=2), max_fold_days=500)
+    split = classifier.split_days(training_days, settings)
+    assert classifier.cross_validate(split, settings).count() == split.dropna().count()
 
 
 @pytest.mark.parametrize("family", classifier.CANDIDATES)
 def test_every_classifier_copes_with_lopsided_days_and_reloads(spark, lopsided_days, output, family):
-    settings = classifier.SETTINGS
-    model = classifier.fit(
-        family, classifier.training_set(classifier.label_cells(lopsided_days, settings.grid)), settings
-    )
+    model = classifier.fit(family, laid_out(lopsided_days))
     before, after = (
         tuples(m.score(lopsided_days), "label", "category", *PROBABILITIES)
         for m in (model, reloaded(spark, output, model))
@@ -108,10 +115,7 @@ def test_every_classifier_copes_with_lopsided_days_and_reloads(spark, lopsided_d
 
 @pytest.mark.parametrize("family", regressor.CANDIDATES)
 def test_every_regressor_copes_with_lopsided_days_and_reloads(spark, lopsided_days, output, family):
-    settings = regressor.SETTINGS
-    model = regressor.fit(
-        family, regressor.training_set(regressor.comfort_cells(lopsided_days, settings.grid)), settings
-    )
+    model = regressor.fit(family, laid_out(lopsided_days))
     before, after = (
         tuples(m.score(lopsided_days), "obs_date", "predicted_score") for m in (model, reloaded(spark, output, model))
     )
@@ -121,4 +125,4 @@ def test_every_regressor_copes_with_lopsided_days_and_reloads(spark, lopsided_da
 
 def test_the_quick_regressor_is_near_the_rule(store, days):
     scored = labels.with_rule_score(store.load(Regressor).model.score(days))
-    assert scored.agg(F.avg(F.abs(F.col("predicted_score") - F.col("rule_score")))).first()[0] < 2
+    assert scored.agg(F.avg(F.abs(F.col("predicted_score") - F.col("rule_score")))).first()[0] < 1

@@ -3,44 +3,60 @@
 import json
 from dataclasses import replace
 
+import numpy as np
 import pytest
-from rows import day, run, tuples
+from rows import day, tuples
 
-from fairday.config import CALENDAR
-from fairday.jobs import training
+from fairday.config import CALENDAR, MEASURES
+from fairday.jobs import datasets, training
 from fairday.jobs.registry import Registry
 from fairday.models import classifier, regressor
 from fairday.models.classifier import Classifier
+from fairday.models.clustering import QUICK_SEARCH
 from fairday.models.forecaster import Forecaster
 from fairday.models.regressor import Regressor
 from fairday.models.store import ModelNotFoundError, ModelStore
 from fairday.models.weather_types import WeatherTypes
+from fairday.operators import labels
 from fairday.operators.splits import Split
 from fairday.operators.validation import InvalidDatasetError
-from fairday.sources.tables import read_table
+from fairday.plans import training as training_queries
+from fairday.sources.tables import read_table, read_tables
 
-# The full comparison of all candidates has tests of its own.
+# One run with all the default settings is shared by most tests. The others are about how the steps fit together.
 TWO_CANDIDATES = training.TrainingSettings(
+    calendar=replace(CALENDAR, backtest_years=(2024,)),
     category=replace(classifier.SETTINGS, candidates=("logistic", "tree"), split=Split(folds=2)),
     comfort=replace(regressor.SETTINGS, candidates=("linear", "tree"), split=Split(folds=2)),
+    types=QUICK_SEARCH,
     git_sha="abc1234",
 )
 
 
 @pytest.fixture(scope="module")
-def trained(spark, make, days, tmp_path_factory) -> ModelStore:
+def full_run(spark, tables, tmp_path_factory) -> tuple[ModelStore, list]:
     models = ModelStore(spark, str(tmp_path_factory.mktemp("trained")))
-    Registry(spark, models.folder).record(make("model_runs", [run(7, Regressor.NAME)]))
-    training.train(days, models, settings=TWO_CANDIDATES)
-    return models
+    return models, training_queries.train_all_models(spark, tables, models.folder).orderBy("step_no").collect()
+
+
+@pytest.fixture(scope="module")
+def trained(full_run) -> ModelStore:
+    return full_run[0]
+
+
+def test_training_all_models_continues_the_registry(spark, tables, full_run):
+    earlier = dict(read_table(spark, tables, "model_runs").groupBy("model_name").count().collect())
+    for row, (low, high) in zip(full_run[1], [(0.8, 0.9), (1, 2), (4, 5.2), (0.2, 0.4)], strict=True):
+        assert row.version == f"v{earlier[row.model_name] + 1}"
+        assert low < row.metric_value < high
 
 
 def test_four_runs_are_registered_in_order_with_one_fingerprint(spark, trained, training_days):
-    runs = Registry(spark, trained.folder).runs().where("run_id > 7").orderBy("run_id").collect()
+    runs = Registry(spark, trained.folder).runs().orderBy("run_id").tail(4)
     assert [row.model_name for row in runs] == [kind.NAME for kind in training.ALL_MODELS]
-    assert [row.version_no for row in runs] == [1, 1, 2, 1]
     assert len({(row.dataset, row.git_sha) for row in runs}) == 1
     assert runs[0].dataset.row_count == training_days.count()
+    assert runs[0].dataset.path.endswith("/daily_weather.parquet")
     for row, kind in zip(runs, training.ALL_MODELS, strict=True):
         saved = trained.load(kind)
         assert (saved.version, saved.folder.path) == (f"v{row.version_no}", row.artifact)
@@ -51,7 +67,9 @@ def test_classifier_card(trained):
     saved = trained.load(Classifier)
     card = saved.card()
     metrics = card["metrics"]
-    assert saved.model.family == card["comparison"][0]["candidate"] == "tree"
+    assert saved.model.family == card["comparison"][0]["candidate"] in ("forest", "boosting")
+    means, ranges = saved.manifest["training_means"], saved.manifest["training_ranges"]
+    assert all(ranges[measure][0] < means[measure] < ranges[measure][1] for measure in MEASURES)
     assert bool(saved.model.curves) == (metrics["log_loss_after_calibration"] < metrics["log_loss_before_calibration"])
     assert min(metrics["test_accuracy"], metrics["holdout_accuracy"]) > metrics["bayes_limit"] - 0.03
     assert all(row["low"] < row["estimate"] < row["high"] for row in card["intervals"])
@@ -62,7 +80,7 @@ def test_classifier_card(trained):
 
 def test_regressor_card(trained):
     card = trained.load(Regressor).card()
-    assert card["metrics"]["noise_floor_mae"] < card["metrics"]["test_mae"] < card["metrics"]["noise_floor_mae"] + 0.8
+    assert card["metrics"]["noise_floor_mae"] < card["metrics"]["test_mae"] < card["metrics"]["noise_floor_mae"] + 0.4
     assert all(row["low"] < row["mae"] < row["high"] for row in card["mae_interval"])
     assert {row["band_low"] for row in card["bands"]} == {0, 40, 60, 80}
 
@@ -71,6 +89,7 @@ def test_forecaster_card(trained):
     card = trained.load(Forecaster).card()
     assert len(card["folds"]) == 16 and len(card["agreement"]) == 3
     assert all(row["rmse_model"] < min(row["rmse_persistence"], row["rmse_climatology"]) for row in card["holdout"])
+    assert all(row["model_mean"] < min(row["persistence_mean"], row["climatology_mean"]) for row in card["backtest"])
     assert all(0.7 < row["coverage"] < 0.9 for row in card["holdout_intervals"])
 
 
@@ -82,10 +101,11 @@ def test_weather_type_card(trained):
     assert card["metrics"]["stability_ari_min"] > 0.8
 
 
-def test_an_invalid_dataset_stops_the_run_before_training(spark, make, output):
+@pytest.mark.parametrize("rows", [[day(), day()], [day(label="junk")], [day(comfort_score=-999.0)]])
+def test_an_invalid_dataset_stops_the_run_before_training(spark, make, output, rows):
     models = ModelStore(spark, output)
     with pytest.raises(InvalidDatasetError):
-        training.train(make("daily_weather", [day(), day()]), models)
+        training.train(make("daily_weather", rows), models)
     with pytest.raises(ModelNotFoundError):
         models.load(Classifier)
 
@@ -94,8 +114,25 @@ def test_holdout_days_and_stored_targets_are_not_needed(spark, small_tables, out
     days = read_table(spark, small_tables, "daily_weather").drop("label", "comfort_score")
     models = ModelStore(spark, output)
     training.train(days.where(CALENDAR.is_training()), models, settings=TWO_CANDIDATES)
-    training.train(days, models, [Forecaster, WeatherTypes])
+    training.train(days, models, [Forecaster, WeatherTypes], TWO_CANDIDATES)
     assert models.load(Classifier).card()["metrics"]["holdout_accuracy"] is None
-    for kind, part in [(Forecaster, "weights"), (Forecaster, "error_quantiles"), (WeatherTypes, "centres")]:
-        without, with_holdout = (getattr(models.load(kind, version).model, part) for version in ("v1", "v2"))
+    learned = [
+        (Forecaster, lambda model: model.trend.weights),
+        (Forecaster, lambda model: np.hstack(model.error_quantiles)),
+        (WeatherTypes, lambda model: model.centres),
+    ]
+    for kind, part in learned:
+        without, with_holdout = (part(models.load(kind, version).model) for version in ("v1", "v2"))
         assert without == pytest.approx(with_holdout, abs=1e-6)
+
+
+def test_from_hourly_weather_to_published_models(spark, tables, output):
+    hourly, cities = read_tables(spark, tables, "hourly_weather", "cities")
+    built = datasets.build_datasets(hourly, cities, output)
+    sizes = dict(built.groupBy("dataset").count().collect())
+    scored = training.train_from_hourly(hourly.limit(0), cities, output, TWO_CANDIDATES)
+    days = labels.with_rule_score(labels.with_activity_probabilities(scored)).toPandas()
+    assert len(days) == sizes["holdout"] and set(days.training_days) == {sizes["training"]}
+    assert (days.category == days.rule_category).mean() > 0.8 and days.notna().all(axis=None)
+    assert (days.predicted_score - days.rule_score).abs().mean() < 6
+    assert tuples(Registry(spark, f"{output}/models").runs(), "dataset.path") == [(f"{output}/training",)] * 4

@@ -8,7 +8,7 @@ from rows import series
 
 from fairday.config import MEASURES
 from fairday.models import weather_types
-from fairday.models.clustering import Clustering, adjusted_rand
+from fairday.models.clustering import QUICK_SEARCH, SEARCH, Clustering, Search, adjusted_rand
 from fairday.plans import studies
 
 
@@ -34,7 +34,7 @@ def plain_k_means_inertia(points: np.ndarray, k: int, seed: int) -> float:
     return (distances(points, centres).min(axis=1) ** 2).sum()
 
 
-def test_quality_indices(spark, tables, frame):
+def test_quality_indices_and_that_another_step_leaves_the_centres_in_place(spark, tables, frame):
     points = standardised(frame, frame)
     choices = studies.choose_weather_type_count(spark, tables).collect()
     assert [row.k for row in choices] == [3, 4, 5, 6, 7, 8]
@@ -48,6 +48,7 @@ def test_quality_indices(spark, tables, frame):
         spreads = np.array([distances(cluster, [cluster.mean(axis=0)]).mean() for cluster in clusters])
         ratios = (spreads[:, None] + spreads) / (distances(means, means) + np.diag([np.inf] * row.k))
         assert row.n == len(points)
+        assert np.linalg.norm(means - row.centres, axis=1).max() < 1.5 * SEARCH.tolerance
         assert row.inertia == pytest.approx((to_centres.min(axis=1) ** 2).sum())
         assert row.calinski_harabasz == pytest.approx(between / (row.k - 1) / (within / (row.n - row.k)))
         assert row.davies_bouldin == pytest.approx(ratios.max(axis=1).mean())
@@ -56,7 +57,8 @@ def test_quality_indices(spark, tables, frame):
 
 def test_silhouette_of_few_days_is_exact(spark, frame):
     few = frame.sample(400, random_state=1)
-    (choice,) = Clustering(spark.createDataFrame(few)).choices([5])
+    with Clustering.of(spark.createDataFrame(few), QUICK_SEARCH) as clustering:
+        (choice,) = clustering.choices([5])
     points = standardised(few, few)
     members, silhouettes = distances(points, choice["centres"]).argmin(axis=1), []
     for own, row in zip(members, distances(points, points), strict=True):
@@ -73,7 +75,7 @@ def test_adjusted_rand():
 
 def test_stability(spark, tables, frame):
     points = standardised(frame, frame)
-    pairs = studies.weather_type_stability(spark, tables).collect()
+    pairs = studies.weather_type_stability(spark, tables, Search(starts=2)).collect()
     assert len({(row.seed_a, row.seed_b) for row in pairs if row.seed_a < row.seed_b}) == 10
     for row in pairs:
         members = (distances(points, centres).argmin(axis=1) for centres in (row.centres_a, row.centres_b))
@@ -82,8 +84,8 @@ def test_stability(spark, tables, frame):
 
 
 def test_profiles_and_names_describe_the_same_types(spark, tables, frame):
-    profiles = studies.weather_type_profiles(spark, tables).toPandas()
-    names = studies.name_weather_types(spark, tables).toPandas()
+    profiles = studies.weather_type_profiles(spark, tables, QUICK_SEARCH).toPandas()
+    names = studies.name_weather_types(spark, tables, QUICK_SEARCH).toPandas()
     assert np.allclose(profiles[list(MEASURES)], names[list(MEASURES)])
     assert "rainy" in names.type_name[names.rain_probability.idxmax()]
     assert (profiles.share.sum(), profiles.holdout_share.sum()) == pytest.approx((1, 1))
@@ -97,7 +99,7 @@ def test_profiles_and_names_describe_the_same_types(spark, tables, frame):
 
 def test_fewer_distinct_days_than_types_and_constant_measures(make):
     days = make("daily_weather", series("Ashby", date(2024, 1, 1), [0, 30] * 5))
-    assigned = weather_types.fit_best(days).assign(days).collect()
+    assigned = weather_types.fit_best(days, QUICK_SEARCH).assign(days).collect()
     assert {(row.temperature, row.weather_type, row.weather_type_name, row.distance) for row in assigned} == {
         (0, 0, "cold, clear, dry", 0),
         (30, 1, "very hot, clear, dry", 0),
