@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from fairday.config import CALENDAR, INPUT_RANGES, MEASURES, Calendar
 from fairday.functions.numeric import clip, rounded
+from fairday.jobs import planning
 from fairday.models.forecaster import Forecaster
 from fairday.models.recommender import Recommender
 from fairday.models.store import ModelStore
 from fairday.operators import features, rollup
+from fairday.operators.features import ForecastSpec
 from fairday.operators.intervals import MAX_DAYS_AHEAD, widened
 from fairday.operators.ordering import numbered
 from fairday.operators.prediction_log import log_line
 from fairday.operators.reshape import with_costly
 from fairday.session import concurrently, materialize
 from fairday.sources.commits import Table
+from fairday.sources.tables import SCHEMAS, small_table
 
 _WEATHER_COLUMNS = tuple(f"{measure}{part}" for measure in MEASURES for part in ("", "_low", "_high"))
 
@@ -57,21 +60,21 @@ class Outlook:
         return rows.unionByName(self.failed, allowMissingColumns=True)
 
 
-def _recent_inputs(hourly: DataFrame, cities: DataFrame, calendar: Calendar) -> DataFrame:
-    """Every listed city with its ``status`` and, where that is ``ok``, the inputs of its forecast."""
-    recent = rollup.daily_rollup(hourly, cities, calendar.recent)
-    inputs = features.with_inputs(features.newest_history(features.newest_days(recent)))
+def _recent_inputs(recent: DataFrame, cities: DataFrame, spec: ForecastSpec) -> DataFrame:
+    """Every listed city with its ``status`` and, where that is ``ok``, the history that its forecast starts from."""
+    history = features.newest_history(features.newest_days(recent, spec), spec)
     status = F.when(F.col("ready"), "ok").when(~F.col("ready"), "too_few_days").otherwise("no_data")
-    listed = cities.join(inputs, "city", "left")
-    return materialize(listed.select("city", "list_no", status.alias("status"), "obs_date", *features.INPUT_COLUMNS))
+    listed = cities.join(history, "city", "left").withColumn("status", status)
+    return materialize(listed.select("city", "list_no", "status", "obs_date", *features.measure_columns(*spec.history)))
 
 
-def _with_bounds(model: Forecaster, days: DataFrame) -> DataFrame:
-    """Add each measure's 80% interval, widened for the days that were forecast from forecasts."""
+def _with_bounds(days: DataFrame, spec: ForecastSpec) -> DataFrame:
+    """Add each measure's interval between the outer quantiles, widened for the days forecast from forecasts."""
     own, wide = {}, {}
+    first, *_, last = spec.quantiles
     for measure, bounds in INPUT_RANGES.items():
-        quantiles, low, high = model.quantiles(measure), f"{measure}_low", f"{measure}_high"
-        own[low], own[high] = (rounded(clip(quantiles[level], bounds), 1) for level in ("q10", "q90"))
+        low, high = f"{measure}_low", f"{measure}_high"
+        own[low], own[high] = (rounded(clip(F.col(f"{measure}_{name}"), bounds), 1) for name in (first, last))
         wide[low], wide[high] = widened(F.col(low), F.col(high), F.col("day_no"), bounds)
     return with_costly(days, **own).withColumns(wide)
 
@@ -82,17 +85,17 @@ def outlook(
     """Forecast, bound and score each of the next days. A city without data does not stop the others."""
     if not 1 <= days_ahead <= MAX_DAYS_AHEAD:
         raise ValueError(f"A forecast reaches 1 to {MAX_DAYS_AHEAD} days ahead, not {days_ahead}")
-    inputs, saved, recommender = concurrently(
+    recent, saved, recommender = concurrently(
         store.spark,
         [
-            partial(_recent_inputs, hourly, cities, calendar),
+            lambda: materialize(rollup.daily_rollup(hourly, cities, calendar.recent)),
             partial(store.load, Forecaster),
             partial(Recommender.load, store),
         ],
     )
-    saved.require_features(inputs.columns)
-    ready = F.col("status") == "ok"
-    weather = _with_bounds(saved.model, saved.model.predict_ahead(inputs.where(ready), days_ahead))
+    spec, ready = saved.model.spec, F.col("status") == "ok"
+    inputs = _recent_inputs(recent, cities, spec)
+    weather = _with_bounds(saved.model.predict_ahead(inputs.where(ready), days_ahead, quantiles=True), spec)
     dated = ["city", "list_no", "status", "day_no", F.col("obs_date").alias("base_date"), "target_date"]
     days = recommender.score(weather.select(*dated, *_WEATHER_COLUMNS))
     days = days.withColumn("predicted_score", rounded(F.col("predicted_score"), 1))
@@ -144,3 +147,25 @@ def rank_cities(
     answer = ["category", "predicted_score", "weather_type_name"]
     rows = ranked.select("city", "status", "target_date", "rank_no", *MEASURES, *answer)
     return result.with_failed(result.deliver(rows, output, "ranking"))
+
+
+def plan_tomorrow(
+    hourly: DataFrame,
+    cities: DataFrame,
+    places: DataFrame,
+    store: ModelStore,
+    output: str,
+    calendar: Calendar = CALENDAR,
+) -> DataFrame:
+    """Each listed city's forecast with the ``slots`` of a stored day plan around its centre, for its category.
+
+    A plan stands for its city, date and category, so a rerun that comes to the same answer stores nothing new.
+    """
+    forecasts = forecast_tomorrow(hourly, cities, store, output, calendar)
+    forecasts = forecasts.withColumn("request_id", F.xxhash64("city", "target_date", "category"))
+    ready = forecasts.where(F.col("status") == "ok").join(cities, "city")
+    asked = ready.select("request_id", F.current_timestamp().alias("received_at"), "category", "latitude", "longitude")
+    requests = small_table(store.spark, [], SCHEMAS["plan_requests"]).unionByName(asked, allowMissingColumns=True)
+    plans = planning.store_plans(requests, places, output).select("request_id", F.col("stops").alias("slots"))
+    planned = forecasts.join(plans, "request_id", "left")
+    return planned.select("city", "status", "target_date", *MEASURES, "category", "slots")

@@ -3,19 +3,32 @@
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairday.config import CALENDAR, Calendar
 from fairday.models.classifier import Classifier
 from fairday.operators import drift, live_drift, prediction_log
 from fairday.operators.distributions import value_counts
-from fairday.operators.validation import require_valid
+from fairday.operators.validation import TARGET_FAULTS, require_valid
 from fairday.session import concurrently, materialize
 from fairday.sources.commits import Table
+from fairday.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
+_MEASURE_COLUMNS = """
+    measure current_source live_rows current_rows psi ks shift status overall_status
+    oldest_line_id newest_line_id""".split()
+_CATEGORY_COLUMNS = """
+    category current_source reference_rows current_rows reference_share current_share divergence
+    status input_status overall_status action""".split()
+
+
+def _validate(days: DataFrame, name: str) -> None:
+    """Drift concerns the weather only, so faulty targets do not stop a check."""
+    require_valid(days.drop(*TARGET_FAULTS), name, allow_empty=True)
+
 
 def _publish(report: DataFrame, path: str) -> DataFrame:
     table = Table(report.sparkSession, path, "json")
@@ -42,31 +55,62 @@ def check_drift(
     With a classifier, the drift of its recommendations is reported too, and counts for the verdict.
     """
     datasets = {"reference": reference, "current": current}
-    checks = (partial(require_valid, days, name, allow_empty=True) for name, days in datasets.items())
+    checks = (partial(_validate, days, name) for name, days in datasets.items())
     concurrently(reference.sparkSession, checks)
     path = f"{output}/prediction_drift_report"
     statuses = _statuses(_publish(_share_drift(reference, current, classifier), path)) if classifier else []
     return _publish(drift.with_verdict(drift.input_drift(reference, current), statuses), f"{output}/drift_report")
 
 
+class LiveMonitor:
+    """Reports on the newest calls. The stored days are read once, into counts of their values and categories."""
+
+    def __init__(self, days: DataFrame, classifier: Classifier | None = None, calendar: Calendar = CALENDAR):
+        self._classifier = classifier
+        self._values = materialize(value_counts(days, calendar.is_training()))
+        if classifier:
+            sides = classifier.score(days).groupBy(calendar.is_training().alias("is_reference"), "category")
+            self._categories = materialize(sides.count())
+        else:
+            self._categories = small_table(days.sparkSession, [], "is_reference boolean, category string")
+
+    def report(self, window: DataFrame) -> DataFrame:
+        """A row per measure and, with a classifier, one per category. All carry the verdict on both."""
+        rows = live_drift.live_report(window, self._values).unionByName(self._shares(window), allowMissingColumns=True)
+        shared = {name: F.max(name).over(Window.partitionBy("action")) for name in ("current_source", "input_status")}
+        return drift.with_verdict(rows).withColumns(shared)
+
+    def _shares(self, window: DataFrame) -> DataFrame:
+        categories, is_reference = self._categories, F.col("is_reference")
+        if not self._classifier:
+            return drift.share_drift(categories, is_reference).limit(0)
+        if (live := live_drift.live_weather(window)) is not None:
+            current = self._classifier.score(live).groupBy(F.lit(False).alias("is_reference"), "category").count()
+            categories = categories.where(is_reference).unionByName(current)
+        return drift.share_drift(categories, is_reference)
+
+
+def measure_rows(live_report: DataFrame) -> DataFrame:
+    return live_report.where(F.isnotnull("measure")).select(*_MEASURE_COLUMNS)
+
+
+def category_rows(live_report: DataFrame) -> DataFrame:
+    return live_report.where(F.isnotnull("category")).select(*_CATEGORY_COLUMNS)
+
+
 def check_live_drift(
     lines: DataFrame, days: DataFrame, output: str, classifier: Classifier | None = None, calendar: Calendar = CALENDAR
 ) -> DataFrame:
-    """As :func:`check_drift`, for the newest logged calls against the training days."""
-    reference = days.where(calendar.is_training())
-    _, counts, window = concurrently(
+    """Validate the training days, and write and return one :meth:`LiveMonitor.report` on the newest logged calls."""
+    _validate(days.where(calendar.is_training()), "reference")
+    monitor, window = concurrently(
         days.sparkSession,
         [
-            lambda: require_valid(reference, "reference", allow_empty=True),
-            lambda: materialize(value_counts(days, calendar.is_training())),
+            lambda: LiveMonitor(days, classifier, calendar),
             lambda: materialize(live_drift.live_window(prediction_log.parse(lines))),
         ],
     )
-    statuses = []
-    if classifier:
-        shares = _share_drift(reference, live_drift.current_days(window, days.where(calendar.is_holdout())), classifier)
-        statuses = _statuses(_publish(shares, f"{output}/live_prediction_drift_report"))
-    return _publish(live_drift.live_report(window, counts, statuses), f"{output}/live_drift_report")
+    return _publish(monitor.report(window), f"{output}/live_drift_report")
 
 
 def prediction_drift(reference: DataFrame, current: DataFrame, classifier: Classifier) -> DataFrame:

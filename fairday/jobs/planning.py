@@ -22,8 +22,8 @@ def _markdown() -> Column:
     return F.array_join(F.transform("stops", line), "\n")
 
 
-def build_plans(requests: DataFrame, places: DataFrame, output: str) -> DataFrame:
-    """Plan the requests that have no stored plan yet, and return the stops of all stored plans.
+def store_plans(requests: DataFrame, places: DataFrame, output: str) -> DataFrame:
+    """Plan the requests that have no stored plan yet, and return all stored plans.
 
     ``plans`` is a JSON Lines store in the format of ``shared_plans``. ``unplanned_requests`` and
     ``unplaced_wishes`` say what could not be done.
@@ -59,4 +59,9 @@ def build_plans(requests: DataFrame, places: DataFrame, output: str) -> DataFram
             "stops",
         )
     )
-    return store.read().select("request_id", F.inline("stops"))
+    return store.read()
+
+
+def build_plans(requests: DataFrame, places: DataFrame, output: str) -> DataFrame:
+    """As :func:`store_plans`, with one row for each stop."""
+    return store_plans(requests, places, output).select("request_id", F.inline("stops"))

@@ -90,12 +90,19 @@ def monthly_drift(reference: DataFrame, inputs: DataFrame, limits: DriftLimits =
 
 
 def share_drift(scored: DataFrame, is_reference: Column, limits: DriftLimits = LIMITS) -> DataFrame:
-    """How far the mix of ``category`` has moved, as a symmetric Kullback-Leibler divergence."""
+    """How far the mix of ``category`` has moved, as a symmetric Kullback-Leibler divergence.
+
+    A row may carry a ``count`` of the days that it stands for.
+    """
+
+    def days(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count") if "count" in scored.columns else 1).otherwise(0))
+
     counts = {}
     for side, on_side in zip(SIDES, (is_reference, ~is_reference), strict=True):
-        counts[f"{side}_rows"] = F.count_if(on_side)
+        counts[f"{side}_rows"] = days(on_side)
         for category in CATEGORIES:
-            share = F.try_divide(F.count_if(on_side & (F.col("category") == category)), F.count_if(on_side))
+            share = F.try_divide(days(on_side & (F.col("category") == category)), days(on_side))
             counts[f"{side}_{category}"] = F.bround(share, 4)
     shares = scored.agg(*named(counts)).where(F.least("reference_rows", "current_rows") > 0)
     divergence = add_up(

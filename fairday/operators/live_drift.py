@@ -1,7 +1,5 @@
 """Drift of what callers are sending now, with the holdout days standing in while the log is short."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,18 +21,13 @@ def live_window(parsed: DataFrame, size: int = LIVE_WINDOW) -> DataFrame:
     return prediction_log.newest(live_calls(parsed), size)
 
 
-def current_days(window: DataFrame, holdout: DataFrame, limits: drift.DriftLimits = drift.LIMITS) -> DataFrame:
-    """The weather that :func:`live_report` takes as current."""
+def live_weather(window: DataFrame, limits: drift.DriftLimits = drift.LIMITS) -> DataFrame | None:
+    """The calls that :func:`live_report` takes as current, or None while the holdout days stand in."""
     live = window.where(all_present(MEASURES))
-    return live if live.count() >= limits.min_rows else holdout
+    return live if live.count() >= limits.min_rows else None
 
 
-def live_report(
-    window: DataFrame,
-    stored_counts: DataFrame,
-    other_statuses: Sequence[str] = (),
-    limits: drift.DriftLimits = drift.LIMITS,
-) -> DataFrame:
+def live_report(window: DataFrame, stored_counts: DataFrame, limits: drift.DriftLimits = drift.LIMITS) -> DataFrame:
     """Compare a stored or cached window with the training days.
 
     ``stored_counts`` are the value counts of the training days as reference and of the holdout days
@@ -47,7 +40,7 @@ def live_report(
         live_counts = value_counts(window.where(has_weather), F.lit(False))
         counts = add_counts(stored_counts.withColumn("current", F.lit(0)), live_counts)
         source = "live_predictions"
-    return drift.with_verdict(drift.compare(counts, limits=limits), other_statuses).select(
+    return drift.with_verdict(drift.compare(counts, limits=limits)).select(
         "measure",
         F.lit(source).alias("current_source"),
         F.lit(seen.rows).cast("bigint").alias("live_rows"),
@@ -56,7 +49,7 @@ def live_report(
         "ks",
         "shift",
         "status",
-        "overall_status",
+        F.col("overall_status").alias("input_status"),
         F.lit(seen.oldest).cast("bigint").alias("oldest_line_id"),
         F.lit(seen.newest).cast("bigint").alias("newest_line_id"),
     )

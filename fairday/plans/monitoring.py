@@ -27,7 +27,7 @@ def live_drift_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """The newest logged inputs against the training weather; holdout days stand in for a short log."""
     lines, days = read_tables(spark, folder, "prediction_log", "daily_weather")
     report = monitoring.check_live_drift(lines, days, new_run_folder(spark, "drift"))
-    return report.drop("oldest_line_id", "newest_line_id")
+    return monitoring.measure_rows(report).drop("oldest_line_id", "newest_line_id")
 
 
 def prediction_share_drift(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Putting models to use. To stand alone, each query first saves quickly trained models of its own."""
+"""Putting models to use. Without the folder of a store as ``models``, a query first trains and saves its own."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fairday.config import CALENDAR, MEASURES
-from fairday.jobs import forecasting, scoring, training
+from fairday.jobs import forecasting, monitoring, scoring, training
 from fairday.models.classifier import Classifier
 from fairday.models.forecaster import Forecaster
 from fairday.models.regressor import Regressor
@@ -14,9 +14,10 @@ from fairday.session import new_run_folder
 from fairday.sources.tables import read_table, read_tables
 
 
-def _store_with(spark: SparkSession, folder: str, *kinds: type[Storable]) -> ModelStore:
-    store = ModelStore(spark, new_run_folder(spark, "models"))
-    training.train_quickly(read_table(spark, folder, "daily_weather"), store, kinds)
+def _store_with(spark: SparkSession, folder: str, models: str | None, *kinds: type[Storable]) -> ModelStore:
+    store = ModelStore(spark, models or new_run_folder(spark, "models"))
+    if not models:
+        training.train_quickly(read_table(spark, folder, "daily_weather"), store, kinds)
     return store
 
 
@@ -27,35 +28,51 @@ def clean_predict_requests(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("request_id", "day_index", "error", *MEASURES, "clipped", "outside_training")
 
 
-def score_days_batch(spark: SparkSession, folder: str) -> DataFrame:
+def score_days_batch(spark: SparkSession, folder: str, models: str | None = None) -> DataFrame:
     """Score every stored day with the saved classifier, comfort regressor and weather types."""
-    store = _store_with(spark, folder, Classifier, Regressor, WeatherTypes)
+    store = _store_with(spark, folder, models, Classifier, Regressor, WeatherTypes)
     return scoring.score_days(read_table(spark, folder, "daily_weather"), store, new_run_folder(spark, "scores"))
 
 
-def score_predict_requests(spark: SparkSession, folder: str) -> DataFrame:
+def score_predict_requests(spark: SparkSession, folder: str, models: str | None = None) -> DataFrame:
     """Answer and log every valid prediction request, single or batch."""
-    store = _store_with(spark, folder, Classifier, Regressor, WeatherTypes)
+    store = _store_with(spark, folder, models, Classifier, Regressor, WeatherTypes)
     requests = read_table(spark, folder, "predict_requests")
     return scoring.answer_requests(requests, store, new_run_folder(spark, "scores"))
 
 
-def forecast_tomorrow(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_tomorrow(spark: SparkSession, folder: str, models: str | None = None) -> DataFrame:
     """Every city's next day, with intervals and a recommendation."""
-    store = _store_with(spark, folder, Classifier, Forecaster, Regressor)
+    store = _store_with(spark, folder, models, Classifier, Forecaster, Regressor)
     hourly, cities = read_tables(spark, folder, "hourly_weather", "cities")
     return forecasting.forecast_tomorrow(hourly, cities, store, new_run_folder(spark, "forecasts"))
 
 
-def forecast_week(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_week(spark: SparkSession, folder: str, models: str | None = None) -> DataFrame:
     """Every city's next seven days, each forecast from the days forecast before it."""
-    store = _store_with(spark, folder, Classifier, Forecaster, Regressor)
+    store = _store_with(spark, folder, models, Classifier, Forecaster, Regressor)
     hourly, cities = read_tables(spark, folder, "hourly_weather", "cities")
     return forecasting.forecast_week(hourly, cities, store, new_run_folder(spark, "forecasts"))
 
 
-def rank_cities_tomorrow(spark: SparkSession, folder: str) -> DataFrame:
+def rank_cities_tomorrow(spark: SparkSession, folder: str, models: str | None = None) -> DataFrame:
     """All cities ranked by tomorrow's comfort, with those that cannot be forecast listed apart."""
-    store = _store_with(spark, folder, *training.ALL_MODELS)
+    store = _store_with(spark, folder, models, *training.ALL_MODELS)
     hourly, cities = read_tables(spark, folder, "hourly_weather", "cities")
     return forecasting.rank_cities(hourly, cities, store, new_run_folder(spark, "forecasts"))
+
+
+def forecast_and_plan_tomorrow(spark: SparkSession, folder: str, models: str | None = None) -> DataFrame:
+    """Every city's next day, with a recommendation and a stored itinerary of real spots to match."""
+    store = _store_with(spark, folder, models, Classifier, Forecaster)
+    inputs = read_tables(spark, folder, "hourly_weather", "cities", "places")
+    return forecasting.plan_tomorrow(*inputs, store, new_run_folder(spark, "forecasts"))
+
+
+def live_recommendation_drift(spark: SparkSession, folder: str, models: str | None = None) -> DataFrame:
+    """Whether the newest logged inputs, or the classifier's mix of recommendations for them, call for retraining."""
+    lines, days = read_tables(spark, folder, "prediction_log", "daily_weather")
+    trainable = models or not days.where(CALENDAR.is_training()).isEmpty()
+    saved = _store_with(spark, folder, models, Classifier).load_if_saved(Classifier) if trainable else None
+    report = monitoring.check_live_drift(lines, days, new_run_folder(spark, "drift"), saved and saved.model)
+    return monitoring.category_rows(report)

@@ -11,6 +11,7 @@ from fairday.models.classifier import Classifier
 from fairday.operators import distributions, drift, labels
 from fairday.operators.validation import InvalidDatasetError
 from fairday.plans import monitoring as monitoring_queries
+from fairday.plans.serving import live_recommendation_drift
 from fairday.sources.commits import Table
 from fairday.sources.tables import read_table
 
@@ -61,8 +62,24 @@ def test_holdout_days_stand_in_for_a_short_log(spark, make, store, output, calls
     days = make("daily_weather", series("Ashby", date(2024, 12, 29), range(5)))
     lines = make("prediction_log", log_lines(*[{"kind": "predict", "input": MILD}] * calls, {"kind": "predict_batch"}))
     report = monitoring.check_live_drift(lines, days, output, store.load(Classifier).model)
-    assert tuples(report, "current_source", "live_rows", "current_rows") == [(source, calls, rows)] * 4
-    assert tuples(Table(spark, f"{output}/live_prediction_drift_report").read(), "current_rows") == [(rows,)] * 3
+    measures = monitoring.measure_rows(report)
+    assert tuples(measures, "current_source", "live_rows", "current_rows") == [(source, calls, rows)] * 4
+    categories = monitoring.category_rows(Table(spark, f"{output}/live_drift_report").read())
+    assert tuples(categories, "current_source", "current_rows") == [(source, rows)] * 3
+
+
+def test_a_shifted_mix_of_recommendations_raises_the_live_verdict(spark, make, store, tmp_path):
+    """Each measure keeps its distribution, but the rain moves from the cold days to the mild ones."""
+    weather = [{"temperature": degrees, "rain_probability": rain} for degrees in (22.0, -5.0) for rain in (0, 100)]
+    mild_dry, mild_wet, cold_dry, cold_wet = weather
+    days = [day(f"Town {number}", **values) for number, values in enumerate([mild_dry, cold_wet] * 20)]
+    calls = [{"kind": "predict", "input": MILD | values} for values in [mild_wet, cold_dry] * 20]
+    make("daily_weather", days).write.parquet(f"{tmp_path}/daily_weather.parquet")
+    make("prediction_log", log_lines(*calls)).write.parquet(f"{tmp_path}/prediction_log.parquet")
+    report = live_recommendation_drift(spark, str(tmp_path), store.folder)
+    verdict = tuples(report, "input_status", "status", "overall_status", "action")
+    assert verdict == [("OK", "ALERT", "ALERT", "retrain")] * 3
+    assert tuples(report.where("category = 'outdoor'"), "reference_share", "current_share") == [(0.5, 0.0)]
 
 
 def test_sketched_drift_is_close_to_the_exact_one(spark, tables):

@@ -6,10 +6,10 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from rows import MILD, cities, day, hours, log_lines, predict_request, tuples
+from rows import MILD, cities, day, hours, log_lines, place, plan_request, predict_request, tuples
 
 from fairday.config import INPUT_RANGES, MEASURES, PROBABILITIES
-from fairday.jobs import forecasting, scoring
+from fairday.jobs import forecasting, planning, scoring
 from fairday.models.classifier import Classifier
 from fairday.models.recommender import Recommender
 from fairday.models.store import FeatureMismatchError, ModelNotFoundError, ModelStore
@@ -112,3 +112,15 @@ def test_equal_cities_are_ranked_in_list_order(spark, recent, store, output):
         (None, "Empty"), (None, "Thin"), (1, "Twin b"), (2, "Twin a"), (3, "Wet")
     ]
     assert tuples(Table(spark, f"{output}/ranking_failed").read(), "city") == [("Empty",), ("Thin",)]
+
+
+def test_each_forecast_gets_the_plan_of_its_category_once(spark, make, recent, store, output):
+    places = make("places", [place(1, "park"), place(2, "aquarium"), place(3, "restaurant")])
+    for _ in range(2):
+        planned = {row.city: row for row in forecasting.plan_tomorrow(*recent, places, store, output).collect()}
+    assert Table(spark, f"{output}/plans").read().count() == 3
+    assert planned["Thin"].slots is None and planned["Twin a"].slots == planned["Twin b"].slots
+    names = ["Twin a", "Wet"]
+    requests = make("plan_requests", [plan_request(i, category=planned[name].category) for i, name in enumerate(names)])
+    plans = planning.store_plans(requests, places, f"{output}/asked").orderBy("request_id").collect()
+    assert [plan.stops for plan in plans] == [planned[name].slots for name in names]
