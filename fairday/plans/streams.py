@@ -1,4 +1,7 @@
-"""The stream jobs, each backfilled from its stored table over several micro-batches."""
+"""The stream jobs, each backfilled from its stored table over several micro-batches.
+
+Called again with the same ``output``, a query goes on where it stopped.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,42 +17,44 @@ from fairday.streaming.scoring import RequestScoring
 from fairday.streaming.weather import DailyRollup, LatestFeatures
 
 
-def _backfill(job: type[StreamJob], spark: SparkSession, folder: str, *arguments: object) -> DataFrame:
-    return job(spark, new_run_folder(spark, "stream"), *arguments).backfill(table_path(folder, job.source))
+def _backfill(job: type[StreamJob], spark: SparkSession, folder: str, output: str | None, *more: object) -> DataFrame:
+    return job(spark, output or new_run_folder(spark, "stream"), *more).backfill(table_path(folder, job.source))
 
 
-def stream_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_rollup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep a daily table current from hourly rows that arrive late, twice or revised."""
-    return _backfill(DailyRollup, spark, folder)
+    return _backfill(DailyRollup, spark, folder, output)
 
 
-def stream_latest_features(spark: SparkSession, folder: str) -> DataFrame:
+def stream_latest_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep each city's forecast inputs current as its days arrive in any order."""
-    return _backfill(LatestFeatures, spark, folder)
+    return _backfill(LatestFeatures, spark, folder, output)
 
 
-def stream_prediction_log(spark: SparkSession, folder: str) -> DataFrame:
+def stream_prediction_log(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep daily usage figures as the prediction log grows."""
-    return _backfill(DailyUsage, spark, folder)
+    return _backfill(DailyUsage, spark, folder, output)
 
 
-def stream_live_drift(spark: SparkSession, folder: str) -> DataFrame:
+def stream_live_drift(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Refresh the drift verdict on the newest logged calls after every batch."""
-    return _backfill(LiveDrift, spark, folder, read_table(spark, folder, "daily_weather"))
+    return _backfill(LiveDrift, spark, folder, output, read_table(spark, folder, "daily_weather"))
 
 
-def stream_rate_windows(spark: SparkSession, folder: str) -> DataFrame:
+def stream_rate_windows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Count API calls per client, endpoint and minute as they arrive, with those beyond the quota."""
-    return _backfill(RateWindows, spark, folder)
+    return _backfill(RateWindows, spark, folder, output)
 
 
-def stream_shared_plan_store(spark: SparkSession, folder: str) -> DataFrame:
+def stream_shared_plan_store(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep a lookup table of the latest version of each shared plan."""
-    return _backfill(SharedPlanLookup, spark, folder)
+    return _backfill(SharedPlanLookup, spark, folder, output)
 
 
-def stream_score_requests(spark: SparkSession, folder: str) -> DataFrame:
+def stream_score_requests(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Score prediction requests with saved models as they arrive, logging each exactly once."""
-    store = ModelStore(spark, new_run_folder(spark, "models"))
-    training.train_quickly(read_table(spark, folder, "daily_weather"), store, [Classifier, Regressor])
-    return _backfill(RequestScoring, spark, folder, store)
+    output = output or new_run_folder(spark, "stream")
+    store = ModelStore(spark, f"{output}/models")
+    if missing := [kind for kind in (Classifier, Regressor) if not store.has(kind)]:
+        training.train_quickly(read_table(spark, folder, "daily_weather"), store, missing)
+    return _backfill(RequestScoring, spark, folder, output, store)

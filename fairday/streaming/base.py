@@ -4,9 +4,10 @@ import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fairday.session import allow_repeated_json_members
+from fairday.sources.commits import CommitFolder
 from fairday.sources.tables import SCHEMAS
 
 
@@ -34,6 +35,7 @@ class StreamJob(ABC):
 
     def start(self, inbox: str, files_per_batch: int | None = None, interval: str | None = None) -> StreamingQuery:
         """Follow the Parquet files in ``inbox``: every ``interval``, or without one until caught up."""
+        allow_repeated_json_members(self.spark)
         reader = self.spark.readStream.schema(SCHEMAS[self.source])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -47,17 +49,15 @@ class StreamJob(ABC):
         return self.result()
 
     def backfill(self, path: str, batches: int = 3) -> DataFrame:
-        """Stream a stored table in about ``batches`` steps. One with too few files is cut up first."""
+        """Stream a stored table in about ``batches`` steps, going on where an earlier call stopped.
+
+        A table with fewer files than that is first cut up, once, into a commit that later calls reuse.
+        """
         reader = self.spark.read.schema(SCHEMAS[self.source])
-        table = reader.parquet(path)
-        if len(table.inputFiles()) < batches:
-            path = f"{self.output}/backfill"
+        table, staged = reader.parquet(path), CommitFolder(self.spark, f"{self.output}/backfill")
+        if not staged.exists() and len(table.inputFiles()) < batches:
             pieces = batches * math.ceil(self.spark.sparkContext.defaultParallelism / 2)
-            table.write.option("maxRecordsPerFile", math.ceil(table.count() / pieces)).parquet(path)
-        return self.catch_up(path, math.ceil(len(reader.parquet(path).inputFiles()) / batches))
-
-
-def within_span_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows within the batch's range of ``column``, so that the scan can skip older files."""
-    low, high = batch.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(F.lit(low), F.lit(high)))
+            with staged.committing(0, since=0) as target:
+                table.write.option("maxRecordsPerFile", math.ceil(table.count() / pieces)).parquet(target.path)
+        inbox = commit.path if (commit := staged.newest()) else path
+        return self.catch_up(inbox, math.ceil(len(reader.parquet(inbox).inputFiles()) / batches))

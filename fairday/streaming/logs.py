@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from fairday.config import CALENDAR, CATEGORIES, Calendar
 from fairday.functions.text import is_blank
+from fairday.jobs.monitoring import LiveMonitor, measure_rows
+from fairday.models.classifier import Classifier
 from fairday.operators import access_log, live_drift, prediction_log, shared_plans
-from fairday.operators.distributions import value_counts
 from fairday.operators.reshape import Keys, summarise
-from fairday.session import cached, concurrently, materialize
-from fairday.sources.commits import KeyedTable, Table
-from fairday.streaming.base import StreamJob, within_span_of
+from fairday.session import cached, concurrently
+from fairday.sources.commits import KeyedTable, Parts, Table
+from fairday.streaming.base import StreamJob
+
+_WEEK_SECONDS = 7 * 86_400
 
 
 def _add_counters(counters: DataFrame, keys: Keys) -> DataFrame:
@@ -48,13 +51,20 @@ class DailyUsage(StreamJob):
 
 
 class LiveDrift(StreamJob):
-    """A drift report on the newest calls after every batch. The stored days are read only once."""
+    """A drift report on the newest calls after every batch; with a classifier, also on its recommendations."""
 
     source = "prediction_log"
 
-    def __init__(self, spark: SparkSession, output: str, days: DataFrame, calendar: Calendar = CALENDAR):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        days: DataFrame,
+        calendar: Calendar = CALENDAR,
+        classifier: Classifier | None = None,
+    ):
         super().__init__(spark, output)
-        self._stored_counts = materialize(value_counts(days, calendar.is_training()))
+        self._monitor = LiveMonitor(days, classifier, calendar)
         self._window = Table(spark, f"{output}/newest_calls")
         self._reports = Table(spark, f"{output}/live_drift_report", "json")
 
@@ -62,32 +72,31 @@ class LiveDrift(StreamJob):
         calls = live_drift.live_calls(prediction_log.parse(batch))
         calls = calls.unionByName(self._window.read(before=batch_id, like=calls))
         self._window.replace(prediction_log.newest(calls, live_drift.LIVE_WINDOW), batch_id)
-        self._reports.replace(live_drift.live_report(self._window.read(), self._stored_counts), batch_id)
+        self._reports.replace(self._monitor.report(self._window.read()), batch_id)
 
     def result(self) -> DataFrame:
-        return self._reports.read()
+        return measure_rows(self._reports.read())
 
 
 class RateWindows(StreamJob):
-    """Calls per client, endpoint and minute. Request ids are kept on disk to spot records shipped again."""
+    """Calls per client, endpoint and minute. Request ids are kept on disk, by week, to spot records shipped again."""
 
     source = "access_log"
 
     def __init__(self, spark: SparkSession, output: str, quotas: access_log.Quotas = access_log.QUOTAS):
         super().__init__(spark, output)
         self._quotas = quotas
-        self._seen = KeyedTable(spark, f"{output}/counted_calls", lambda calls: calls)
+        weeks = Parts(F.unix_seconds("logged_at"), _WEEK_SECONDS)
+        self._seen = KeyedTable(spark, f"{output}/counted_calls", lambda calls: calls, weeks)
         self._counters = KeyedTable(spark, f"{output}/counters", partial(_add_counters, keys=access_log.COUNTER_KEY))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        calls = access_log.metered_calls(batch, self._quotas).withColumn("second", F.unix_seconds("logged_at"))
+        calls = access_log.metered_calls(batch, self._quotas)
         if batch_id > 0:
-            seconds = batch.select(F.unix_seconds("logged_at").alias("second"))
-            seen = within_span_of(self._seen.changes.read(before=batch_id), seconds, "second")
-            calls = calls.join(seen, "request_id", "left_anti")
+            calls = calls.join(self._seen.changes_near(batch, batch_id), "request_id", "left_anti")
         with cached(calls) as new:
             counts = new.select(*access_log.COUNTER_KEY, F.lit(1).cast("bigint").alias("calls"))
-            ids = new.select("request_id", "second")
+            ids = new.select("request_id", "logged_at")
             concurrently(
                 self.spark,
                 [partial(self._counters.upsert, counts, batch_id), partial(self._seen.upsert, ids, batch_id)],

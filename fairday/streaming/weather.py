@@ -9,12 +9,12 @@ from fairday.config import DAY_KEY, MEASURES
 from fairday.operators import features, rollup
 from fairday.operators.reshape import keep_last, summarise
 from fairday.session import cached, concurrently
-from fairday.sources.commits import KeyedTable
-from fairday.streaming.base import StreamJob, within_span_of
+from fairday.sources.commits import KeyedTable, Parts
+from fairday.streaming.base import StreamJob
 
-
-def _still_short(slots: DataFrame) -> DataFrame:
-    return rollup.merge_hour_slots(slots).where(~rollup.has_all_hours())
+_DAYS_PER_PART = 128
+_CITY_PARTS = 32
+_CITY_PLACES = 2**20
 
 
 class DailyRollup(StreamJob):
@@ -28,19 +28,22 @@ class DailyRollup(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self._days = KeyedTable(spark, f"{output}/days", rollup.newest_fetch)
-        self._waiting = KeyedTable(spark, f"{output}/incomplete_days", _still_short)
+        dates = Parts(F.unix_date("obs_date"), _DAYS_PER_PART)
+        self.waiting = KeyedTable(
+            spark, f"{output}/incomplete_days", rollup.merge_hour_slots, dates, gone=rollup.has_all_hours()
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        key, is_short = list(rollup.FETCHED_DAY_KEY), ~rollup.has_all_hours()
         with cached(rollup.hour_slots(batch.where(rollup.DAYTIME.covers()))) as arrived:
-            slots, short = arrived, arrived.where(~rollup.has_all_hours())
+            slots, changes = arrived, arrived.where(is_short)
             if batch_id > 0:
-                waiting = within_span_of(self._waiting.changes.read(before=batch_id, like=short), short, "fetch_id")
-                earlier = waiting.join(short, list(rollup.FETCHED_DAY_KEY), "left_semi")
+                earlier = self.waiting.changes_near(arrived, batch_id).join(arrived, key, "left_semi")
                 slots = rollup.merge_hour_slots(arrived.unionByName(earlier))
+                changes = changes.unionByName(arrived.where(~is_short).join(earlier, key, "left_semi"))
             days = rollup.usable_days(rollup.judge_days(slots))
-            concurrently(
-                self.spark, [partial(self._days.upsert, days, batch_id), partial(self._waiting.upsert, short, batch_id)]
-            )
+            upserts = [partial(self._days.upsert, days, batch_id), partial(self.waiting.upsert, changes, batch_id)]
+            concurrently(self.spark, upserts)
 
     def result(self) -> DataFrame:
         return self._days.read()
@@ -54,13 +57,14 @@ class LatestFeatures(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self._current = partial(keep_last, keys=["city"], order=["days_seen"])
-        self._features = KeyedTable(spark, f"{output}/features", self._current)
+        cities = Parts(F.pmod(F.xxhash64("city"), F.lit(_CITY_PLACES)), _CITY_PLACES // _CITY_PARTS)
+        self._features = KeyedTable(spark, f"{output}/features", self._current, cities)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         days = batch.select(*DAY_KEY, *MEASURES)
         with cached(summarise(batch, ["city"], days_seen=F.count("*"))) as counts:
             if batch_id > 0:
-                stored = self._features.changes.read(before=batch_id).select("city", "days_seen", "newest")
+                stored = self._features.changes_near(counts, batch_id).select("city", "days_seen", "newest")
                 changed = self._current(stored.join(counts, "city", "left_semi"))
                 days = days.unionByName(changed.select("city", F.inline("newest")))
                 counts = summarise(counts.unionByName(changed.drop("newest")), ["city"], days_seen=F.sum("days_seen"))
@@ -69,4 +73,5 @@ class LatestFeatures(StreamJob):
             self._features.upsert(features.with_inputs(history).join(counts, "city"), batch_id)
 
     def result(self) -> DataFrame:
-        return self._features.read().select("city", "days_seen", "obs_date", "ready", *features.WEATHER_INPUTS)
+        inputs = features.measure_columns(*features.SPEC.suffixes)
+        return self._features.read().select("city", "days_seen", "obs_date", "ready", *inputs)

@@ -4,10 +4,16 @@ import json
 from datetime import date
 
 import pytest
+from comparing import differences
 from pyspark.errors import StreamingQueryException
 from rows import MILD, call, hours, log_lines, predict_request, series, tuples
 
+from fairday.config import CALENDAR
+from fairday.jobs.monitoring import category_rows
+from fairday.models.classifier import Classifier
+from fairday.plans import streams
 from fairday.sources.commits import Table
+from fairday.streaming.base import StreamJob
 from fairday.streaming.logs import DailyUsage, LiveDrift, RateWindows, SharedPlanLookup
 from fairday.streaming.scoring import RequestScoring
 from fairday.streaming.weather import DailyRollup, LatestFeatures
@@ -32,6 +38,56 @@ def deliver(spark, make, output, tmp_path):
     return run
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        streams.stream_daily_rollup,
+        streams.stream_latest_features,
+        streams.stream_prediction_log,
+        streams.stream_live_drift,
+        streams.stream_rate_windows,
+        streams.stream_shared_plan_store,
+        streams.stream_score_requests,
+    ],
+)
+def test_a_crashed_query_resumes_to_the_result_of_an_unbroken_run(spark, small_tables, output, monkeypatch, query):
+    take_batch, taken = StreamJob._take_batch, []
+
+    def crash_after_the_second_batch(job, batch, batch_id):
+        take_batch(job, batch, batch_id)
+        taken.append(batch_id)
+        if taken == [0, 1]:
+            raise RuntimeError("power cut")
+
+    unbroken = query(spark, small_tables).toArrow()
+    monkeypatch.setattr(StreamJob, "_take_batch", crash_after_the_second_batch)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        query(spark, small_tables, output)
+    assert differences(query(spark, small_tables, output).toArrow(), unbroken) == []
+    assert taken == [0, 1, 1, 2]
+
+
+def test_a_very_late_record_reads_only_its_own_week(spark, make, output):
+    week = 7 * 86_400
+    job, calls = RateWindows(spark, output), [call(i, "/api/week", seconds=i * week) for i in range(8)]
+    job.process(make("access_log", calls), 0)
+    late_and_new = make("access_log", [calls[0], calls[7]])
+    near = job._seen.changes_near(late_and_new, before=1)
+    assert (len(near.inputFiles()), len(job._seen.read().inputFiles())) == (2, 8)
+    job.process(late_and_new, 1)
+    assert tuples(job.result(), "calls") == [(1,)] * 8
+
+
+def test_a_waiting_day_that_arrives_whole_waits_no_more(spark, make, output):
+    job = DailyRollup(spark, output)
+    job.waiting.FOLD = 2
+    job.process(make("hourly_weather", hours(1)[:4] + hours(2)[:4]), 0)
+    job.process(make("hourly_weather", hours(1)), 1)
+    assert tuples(job.waiting.changes.read(), "fetch_id") == [(2,)]
+    job.process(make("hourly_weather", hours(2)), 2)
+    assert job.waiting.read().isEmpty()
+
+
 def test_a_day_may_arrive_in_parts_and_be_revised(deliver):
     revised = hours(2, temperature=5.0)
     assert tuples(deliver(DailyRollup, hours(1) + revised[:6]), "fetch_id", "temperature") == [(1, 20.0)]
@@ -65,6 +121,17 @@ def test_drift_switches_to_live_data(make, deliver):
     assert tuples(deliver(LiveDrift, calls[:20], days), *columns) == [("live_predictions", 40, 1)] * 4
 
 
+def test_the_drift_stream_can_watch_the_recommendations_too(spark, make, store, output):
+    days = make("daily_weather", series("Ashby", date(2024, 5, 1), [22] * 5))
+    job = LiveDrift(spark, output, days, CALENDAR, store.load(Classifier).model)
+    rainy = {"kind": "predict", "input": MILD | {"rain_probability": 90}}
+    job.process(make("prediction_log", log_lines(*[rainy] * 30)), 0)
+    shares = category_rows(Table(spark, f"{output}/live_drift_report").read())
+    assert tuples(shares, "category", "reference_share", "current_share") == [
+        ("indoor", 0, 1), ("outdoor", 1, 0), ("relax", 0, 0)
+    ]
+
+
 def test_records_shipped_again_in_a_later_batch_count_once(deliver):
     calls = [call(i, "/api/week", seconds=i) for i in range(20)]
     deliver(RateWindows, calls[:12])
