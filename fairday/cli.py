@@ -14,29 +14,30 @@ from fairday.jobs import datasets, deliveries, forecasting, logs, monitoring, pl
 from fairday.jobs.registry import Registry
 from fairday.models.classifier import Classifier
 from fairday.models.store import FeatureMismatchError, ModelStore
+from fairday.operators.features import SPEC, ForecastSpec
 from fairday.operators.intervals import MAX_DAYS_AHEAD
 from fairday.operators.validation import InvalidDatasetError
-from fairday.plans import catalog
+from fairday.plans import catalog, studies
 from fairday.session import build_session
 from fairday.sources import text_files
 from fairday.sources.commits import Table
 from fairday.sources.datasets import read_dataset, read_datasets
-from fairday.sources.tables import read_table
+from fairday.sources.tables import read_table, small_table
 from fairday.streaming.logs import DailyUsage, LiveDrift, RateWindows, SharedPlanLookup
 from fairday.streaming.scoring import RequestScoring
 from fairday.streaming.weather import DailyRollup, LatestFeatures
 
 _MODELS = {kind.NAME: kind for kind in training.ALL_MODELS}
 _FILE_READERS = {
-    "dataset_lines": text_files.read_dataset_files,
-    "prediction_log": text_files.read_log_files,
-    "access_log": text_files.read_access_log_files,
+    "dataset_lines": lambda run, files: text_files.read_dataset_files(run.spark, files),
+    "prediction_log": lambda run, files: text_files.read_log_files(run.spark, files),
+    "access_log": lambda run, files: text_files.read_access_log_files(run.spark, files, f"{run.output}/broken_calls"),
 }
 _STREAMS = {
     "daily-rollup": lambda run: DailyRollup(run.spark, run.stream_output),
     "latest-features": lambda run: LatestFeatures(run.spark, run.stream_output),
     "daily-usage": lambda run: DailyUsage(run.spark, run.stream_output),
-    "live-drift": lambda run: LiveDrift(run.spark, run.stream_output, run.days(), run.calendar),
+    "live-drift": lambda run: LiveDrift(run.spark, run.stream_output, run.days(), run.calendar, run.classifier()),
     "rate-windows": lambda run: RateWindows(run.spark, run.stream_output),
     "shared-plans": lambda run: SharedPlanLookup(run.spark, run.stream_output),
     "request-scoring": lambda run: RequestScoring(run.spark, run.stream_output, run.store),
@@ -68,12 +69,18 @@ class Run:
 
     def table(self, name: str) -> DataFrame:
         if name in _FILE_READERS and getattr(self.options, "files", None):
-            return _FILE_READERS[name](self.spark, self.options.files)
+            return _FILE_READERS[name](self, self.options.files)
         return read_table(self.spark, self.options.tables, name)
 
     def days(self) -> DataFrame:
         return read_datasets(self.spark, self.options.days) if self.options.days else self.table("daily_weather")
 
+    def forecast_spec(self) -> ForecastSpec:
+        return ForecastSpec(tuple(self.options.lags), self.options.window, tuple(self.options.levels))
+
+    def training_settings(self) -> training.TrainingSettings:
+        return training.TrainingSettings(self.calendar, forecast=self.forecast_spec(), git_sha=self.options.git_sha)
+
     def classifier(self) -> Classifier | None:
         saved = self.store.load_if_saved(Classifier)
         return saved.model if saved else None
@@ -93,6 +100,13 @@ _COMMON: Sequence[Option] = (
 _FILES: Option = ("--files", {"nargs": "+", "help": "read these text files and not the table; for a log, all of them"})
 _CITIES: Option = ("--cities", {"nargs": "+", "help": "only these listed cities"})
 _DAYS: Option = ("--days", {"nargs": "+", "help": "read these daily datasets and not daily_weather"})
+_FORCE: Option = ("--force", {"action": "store_true", "help": "rebuild a dataset that exists"})
+_GIT_SHA: Option = ("--git-sha", {"help": "the code version to record with the run"})
+_SPEC: Sequence[Option] = (
+    ("--lags", {"nargs": "+", "type": int, "default": SPEC.lags, "help": "earlier rows that the forecaster sees"}),
+    ("--window", {"type": int, "default": SPEC.window, "help": "rows of its rolling mean"}),
+    ("--levels", {"nargs": "+", "type": float, "default": SPEC.levels, "help": "its quantile levels"}),
+)
 
 
 def _command(*options: Option) -> Callable[[Command], Command]:
@@ -117,15 +131,21 @@ def query(run: Run) -> DataFrame:
     return table.read()
 
 
-@_command(("table", {"help": "the table's path within the output folder"}))
+@_command(
+    ("table", {"help": "the table's path within the output folder"}),
+    ("--paths", {"action": "store_true", "help": "print the folders that other programs should read instead"}),
+)
 def show(run: Run) -> DataFrame:
     """Print a table that a job wrote."""
-    return Table(run.spark, f"{run.output}/{run.options.table}").read()
+    table = Table(run.spark, f"{run.output}/{run.options.table}")
+    if run.options.paths:
+        return small_table(run.spark, [{"path": path} for path in table.data_paths()], "path string")
+    return table.read()
 
 
 @_command(
     ("--only", {"choices": [TRAINING, HOLDOUT], "help": "build just this dataset"}),
-    ("--force", {"action": "store_true", "help": "rebuild a dataset that exists"}),
+    _FORCE,
 )
 def build_datasets(run: Run) -> DataFrame:
     """Build the training and holdout datasets from hourly weather."""
@@ -166,16 +186,30 @@ def upsert_files(run: Run) -> DataFrame:
     _DAYS,
     ("--models", {"nargs": "+", "choices": list(_MODELS), "default": list(_MODELS)}),
     ("--quick", {"action": "store_true", "help": "skip model selection and reports"}),
-    ("--git-sha", {"help": "the code version to record with the run"}),
+    _GIT_SHA,
+    *_SPEC,
 )
 def train(run: Run) -> DataFrame:
     """Train, evaluate, save and register models."""
     job = training.train_quickly if run.options.quick else training.train
-    settings = training.TrainingSettings(calendar=run.calendar, git_sha=run.options.git_sha)
-    entries = job(run.days(), run.store, [_MODELS[name] for name in run.options.models], settings)
+    entries = job(run.days(), run.store, [_MODELS[name] for name in run.options.models], run.training_settings())
     return entries.select("model_name", "version_no", "metrics")
 
 
+@_command(_FORCE, _GIT_SHA, *_SPEC)
+def train_from_hourly(run: Run) -> DataFrame:
+    """Build the datasets, train all four models on them, and score the holdout days."""
+    hourly, cities = run.table("hourly_weather"), run.table("cities")
+    return training.train_from_hourly(hourly, cities, run.output, run.training_settings(), run.options.force)
+
+
+@_command(*_SPEC, ("--test-year", {"type": int, "default": CALENDAR.backtest_years[-1]}))
+def compare_forecasters(run: Run) -> DataFrame:
+    """Backtest a forecaster with the given lags, window and levels beside the default one."""
+    specs = {"default": SPEC, "given": run.forecast_spec()}
+    return studies.compare_forecast_settings(run.spark, run.options.tables, specs, run.options.test_year)
+
+
 @_command()
 def record_runs(run: Run) -> DataFrame:
     """Record the runs of model_runs in the registry."""
@@ -230,6 +264,13 @@ def rank_cities(run: Run) -> DataFrame:
     return ranking.orderBy(ranking.rank_no.asc_nulls_last())
 
 
+@_command(_CITIES)
+def plan_tomorrow(run: Run) -> DataFrame:
+    """Forecast every city's next day and store a day plan to match."""
+    hourly, cities, *more = _forecast_inputs(run)
+    return forecasting.plan_tomorrow(hourly, cities, run.table("places"), *more)
+
+
 @_command(
     ("reference", {"help": "the daily dataset to compare against"}),
     ("current", {"help": "the daily dataset to check"}),
@@ -243,7 +284,7 @@ def drift(run: Run) -> DataFrame:
 
 @_command(_FILES, _DAYS)
 def live_drift(run: Run) -> DataFrame:
-    """Compare the newest logged inputs with the training days."""
+    """Compare the newest logged inputs with the training days; with a saved classifier, also their categories."""
     lines = run.table("prediction_log")
     return monitoring.check_live_drift(lines, run.days(), run.output, run.classifier(), run.calendar)
 

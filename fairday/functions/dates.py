@@ -43,8 +43,3 @@ def clock_text(minutes: Column) -> Column:
     """Minutes after midnight as zero-padded ``HH:MM``."""
     parts = [F.floor(minutes / 60), minutes % 60]
     return F.concat_ws(":", *(F.concat(F.when(n < 10, "0").otherwise(""), n.cast("string")) for n in parts))
-
-
-def clock_choices(first_hour: Column, last_hour: Column, step_minutes: int = 30) -> Column:
-    """All ``HH:MM`` times from one full hour to another."""
-    return F.transform(F.sequence(first_hour * 60, last_hour * 60, F.lit(step_minutes)), clock_text)

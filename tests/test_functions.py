@@ -57,7 +57,6 @@ def test_seasons(apply):
 
 def test_clock_times(apply):
     assert apply(lambda t: dates.clock_text(dates.clock_minutes(t)), "string", ["9:05", "99:99"]) == ["09:05", "100:39"]
-    assert apply(dates.clock_choices, "int", [(9, 10)]) == [["09:00", "09:30", "10:00"]]
 
 
 def test_great_circle(apply):
