@@ -1,6 +1,7 @@
 """Which parts of a page say of themselves that they surround the article: menus, adverts, comments and the like."""
 
 import re
+from itertools import takewhile
 
 from fairday.llm.html_tree import HEADINGS, Element, Page
 
@@ -12,14 +13,16 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
 )
 FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment
-    commentlist comments consent cookie cookies copyright disclaimer disqus foot footer gdpr header login masthead menu
-    modal nav navbar navigation newsletter notice notification overlay pager pagination popup promo recommended related
-    replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+    """ad adbox ads adsbygoogle adslot alert aside consent copyright disclaimer disqus foot gdpr header login masthead
+    modal navbar navigation notice notification overlay pager pagination popup promo recommended related replies reply
+    respond share sharing side signup social subscribe toolbar topbar widget""".split()
+)
+# These mark it also within a longer word, such as sitefooter or topnav.
+FURNITURE_STEMS = re.compile(
+    "advert|banner|breadcrumb|comment(?!ary)|cookie|footer|menu|nav$|newsletter|sidebar|sponsor"
 )
 HEADER_WORDS = frozenset("banner header masthead topbar".split())
-# First words of classes such as has-sidebar or tag-social, which do not say what the element itself is.
+# In classes such as has-sidebar or tag-social, what follows these words does not say what the element itself is.
 QUALIFIERS = frozenset("category has no tag with without".split())
 
 _WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
@@ -40,9 +43,8 @@ def hints_of(element: Element) -> set[str]:
     hints = set()
     for name in names:
         parts = (part for part in _PART.findall(name) if not _GENERATED.search(part))
-        words = [word.lower() for part in parts for word in _WORD.findall(part)]
-        if words and words[0] not in QUALIFIERS:
-            hints.update(words)
+        words = (word.lower() for part in parts for word in _WORD.findall(part))
+        hints.update(takewhile(lambda word: word not in QUALIFIERS, words))
     return hints
 
 
@@ -55,8 +57,9 @@ def _is_furniture(element: Element, hints: set[str]) -> bool:
     if element.tag in FURNITURE_TAGS or element.tag in ("html", "body") or not attributes:
         return element.tag in FURNITURE_TAGS
     hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    named = attributes.get("role") in FURNITURE_ROLES or not hints.isdisjoint(FURNITURE_WORDS)
-    return hidden or named or bool(_INVISIBLE.search(attributes.get("style", "")))
+    invisible = _INVISIBLE.search(attributes.get("style", "")) is not None
+    named = any(word in FURNITURE_WORDS or FURNITURE_STEMS.search(word) for word in hints)
+    return hidden or invisible or named or attributes.get("role") in FURNITURE_ROLES
 
 
 def _comment_sections(page: Page) -> set[int]:

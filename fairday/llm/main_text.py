@@ -32,6 +32,7 @@ ARTICLE_POINTS = 10
 ARTICLE_FACTOR = 2
 CONTENT_FACTOR = 1.5
 SIBLING_SHARE = 0.2
+SIBLING_POINTS = 10
 MAX_LINK_DENSITY = 0.5
 
 
@@ -50,6 +51,7 @@ class _Tally:
     points: float = 0.0
     score: float = 0.0
     best_inside: float = 0.0
+    block_tags: frozenset[str] = frozenset()
 
     @property
     def link_density(self) -> float:
@@ -72,6 +74,7 @@ def _score(elements: list[Element], hints: list[set[str]], blocks: list[_Block])
     for owner, text, link_chars in blocks:
         tallies[owner.number].chars += len(text)
         tallies[owner.number].link_chars += link_chars
+        tallies[owner.number].block_tags = frozenset([owner.tag])
         points = min(1, len(text) / SHORT_PARAGRAPH) + sum(map(text.count, COMMAS)) + len(text) / CHARS_PER_POINT
         ancestor = owner.parent if owner.tag in PARAGRAPHS else owner
         for share in ANCESTOR_SHARES:
@@ -92,6 +95,7 @@ def _score(elements: list[Element], hints: list[set[str]], blocks: list[_Block])
             above = tallies[element.parent.number]
             above.chars += tally.chars
             above.link_chars += tally.link_chars
+            above.block_tags |= tally.block_tags
             above.best_inside = max(above.best_inside, tally.best_inside)
     return tallies
 
@@ -111,17 +115,20 @@ def _container(elements: list[Element], tallies: list[_Tally]) -> Element:
 
 
 def _continues(sibling: Element, container: Element, tallies: list[_Tally]) -> bool:
-    """Whether a sibling of the best container is more of the article."""
-    tally, comes_first = tallies[sibling.number], sibling.number < container.number
-    if tally.link_density > MAX_LINK_DENSITY / 2:
+    """Whether a sibling of the best container is more of the article. Nothing before the headline is."""
+    tally, best, comes_first = tallies[sibling.number], tallies[container.number], sibling.number < container.number
+    if tally.link_density > MAX_LINK_DENSITY / 2 or (comes_first and "h1" in best.block_tags):
         return False
-    long = tally.chars >= LONG_PARAGRAPH
-    strong = long and tally.best_inside >= SIBLING_SHARE * tallies[container.number].best_inside
-    alike = (sibling.tag, sibling.attributes.get("class")) == (container.tag, container.attributes.get("class"))
-    if container.tag in ("article", "main"):
-        return (alike and strong) or (sibling.tag == "h1" and comes_first)
-    if sibling.tag in HEADINGS:
+    if tally.block_tags <= HEADINGS:
         return comes_first
+
+    def build(element: Element) -> tuple:
+        return element.tag, element.attributes.get("class"), "p" in tallies[element.number].block_tags
+
+    alike, long = build(sibling) == build(container), tally.chars >= LONG_PARAGRAPH
+    strong = long and tally.best_inside >= max(SIBLING_SHARE * best.best_inside, 0 if alike else SIBLING_POINTS)
+    if container.tag in ("article", "main"):
+        return alike and strong
     return strong or (alike and "class" in sibling.attributes) or (sibling.tag == "p" and long)
 
 

@@ -36,6 +36,8 @@ STORY = f"{ONE} {TWO} {THREE}"
         f'<form><div class="has-sidebar"><main>{BODY}<p hidden>{OTHER}</main></div><p style="display: none">{OTHER}',
         f"<title>{OTHER}</title><script>'<p>{OTHER}'</script><!-- <p>{OTHER} --><div title='a>b'>{BODY}</div><p cla",
         f'<div class="css-1ad4f">{BODY}</div><div class="cookie-notice"><p>{OTHER}</div>',
+        f'<div class="post-with-comments">{BODY}<div id="sitefooter">{OTHER}</div></div>',
+        f"<div>{OTHER}</div><div>{BODY}</div><div>{OTHER}</div>",
         STORY,
     ],
 )
@@ -50,6 +52,11 @@ def test_inline_markup_references_and_white_space():
     assert main_text(page) == "Fish & chips Unbelievably good, they say: 1 < 2 <p> 😀 # kept Fry Eat"
 
 
+def test_a_headline_beside_the_text_is_kept_and_nothing_before_it():
+    assert main_text(f"<div><h1>Ice</h1></div><div>{BODY}</div><div><h2>Most read</h2></div>") == f"Ice {STORY}"
+    assert main_text(f"<div><p>{OTHER}</div><div><h1>Ice</h1>{BODY}</div>") == f"Ice {STORY}"
+
+
 def test_a_page_without_an_article_is_empty():
     assert main_text(f"<nav>{OTHER}</nav><ul>{LINKS}</ul><footer>{OTHER}</footer>") == ""
 
