@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairday.functions.draws import uniform
-from fairday.llm.batches import as_lists, as_matrix
+from fairday.llm.batches import Batches, as_lists, as_matrix
 from fairday.llm.components import connected_components, unite
 from fairday.llm.frames import look_up, own_part, parts_for
 from fairday.llm.multi_index import MultiIndex, crowd_centres, unit_rows
@@ -168,9 +168,13 @@ def _with_groups(nodes: DataFrame, settings: EmbeddingDedupSettings) -> DataFram
     return nodes.join(found, "node", "left")
 
 
-def _comparable(vector: Column) -> Column:
+def _grouped_rows(embeddings: DataFrame, id_column: str, vector_column: str, label_column: str | None) -> DataFrame:
+    """``vec_id``, ``vector``, and the ``group`` within which a row is compared; null if it links with nothing."""
+    vector, label = F.col(vector_column), F.col(label_column) if label_column else F.lit(0)
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
-    return finite & F.exists(vector, lambda x: x != 0)
+    comparable = label.isNotNull() & finite & F.exists(vector, lambda x: x != 0)
+    group = F.when(comparable, record(label=label, width=F.size(vector)))
+    return embeddings.select(*named({"vec_id": F.col(id_column).cast("long"), "group": group, "vector": vector}))
 
 
 def near_duplicate_vectors(
@@ -189,9 +193,7 @@ def near_duplicate_vectors(
     Repeated rows link with each other and are each reported. A row with a null id links too, and is
     kept only if its component has no id. Other columns are ignored, and an empty table gives no rows.
     """
-    vector, label = F.col(vector_column), F.col(label_column) if label_column else F.lit(0)
-    group = F.when(label.isNotNull() & _comparable(vector), record(label=label, width=F.size(vector)))
-    rows = embeddings.select(*named({"vec_id": F.col(id_column).cast("long"), "group": group, "vector": vector}))
+    rows = _grouped_rows(embeddings, id_column, vector_column, label_column)
     comparable = rows.where(F.isnotnull("group"))
     distinct = summarise(comparable, ["group", "vector"], copies=F.count("*"), first_id=F.min("vec_id"))
     nodes = materialize(distinct.withColumns({"node": F.monotonically_increasing_id(), "turn": F.xxhash64("vector")}))
@@ -202,3 +204,36 @@ def near_duplicate_vectors(
         component.alias("component_id"),
         component.eqNullSafe(F.col("vec_id")).alias("kept"),
     )
+
+
+def measure_recall(
+    embeddings: DataFrame,
+    found: DataFrame,
+    settings: EmbeddingDedupSettings = EmbeddingDedupSettings(),
+    probes: int = 2000,
+    id_column: str = "vec_id",
+    vector_column: str = "embedding",
+    label_column: str | None = "label",
+) -> float | None:
+    """The share of true links that :func:`near_duplicate_vectors` has ``found``, or None if there are none.
+
+    At most ``probes`` random rows are compared with all rows by brute force. Ids must be unique.
+    """
+    rows = _grouped_rows(embeddings, id_column, vector_column, label_column).where(F.isnotnull("group"))
+    total, width = rows.agg(F.count("*"), F.max("group.width")).first()
+    rows, draw = rows.withColumn("group", F.xxhash64("group")), uniform("recall probes", settings.seed, "vec_id")
+    chosen = rows.where(draw * total < 2 * probes).join(found, "vec_id").orderBy(draw).limit(probes).toArrow()
+    if not len(chosen):
+        return None
+    asking = unit_rows(as_matrix(chosen["vector"], width)), chosen["group"].to_numpy()
+    shared, min_cosine = embeddings.sparkSession.sparkContext.broadcast(asking), settings.min_cosine
+
+    def count_matches(batches: Batches) -> Batches:
+        vectors, groups = shared.value
+        for batch in batches:
+            for some in pa.table(batch).to_batches(_VECTORS_AT_ONCE):
+                close = unit_rows(as_matrix(some["vector"], width)) @ vectors.T >= min_cosine
+                yield pa.record_batch({"matches": [(close & (some["group"].to_numpy()[:, None] == groups)).sum()]})
+
+    true_links = rows.mapInArrow(count_matches, "matches long").agg(F.sum("matches")).first()[0] - len(chosen)
+    return int(chosen["n_links"].to_numpy().sum()) / true_links if true_links else None

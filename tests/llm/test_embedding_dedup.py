@@ -5,7 +5,7 @@ import pytest
 from corpus_rows import smallest_reachable, with_clashing_columns
 
 from fairday.llm import queries
-from fairday.llm.embedding_dedup import EmbeddingDedupSettings, near_duplicate_vectors
+from fairday.llm.embedding_dedup import EmbeddingDedupSettings, measure_recall, near_duplicate_vectors
 from fairday.llm.multi_index import MultiIndex, crowd_centres, unit_rows
 
 EMBEDDINGS = "vec_id long, embedding array<double>, label int"
@@ -41,11 +41,14 @@ def test_recall_against_brute_force_for_pairs_at_the_threshold(spark, make, tmp_
     vectors = np.vstack([originals, 3 * turned(originals, random.uniform(0.925, 0.94, 2500), random)])
     labels = np.tile(random.integers(2, size=2500), 2)
     labels[:100] = 7
-    make(EMBEDDINGS, as_rows(vectors, labels)).write.parquet(f"{tmp_path}/embeddings.parquet")
-    found = np.array([row.n_links for row in sorted(queries.embedding_groups(spark, str(tmp_path)).collect())])
+    embeddings = make(EMBEDDINGS, as_rows(vectors, labels))
+    embeddings.write.parquet(f"{tmp_path}/embeddings.parquet")
+    result = queries.embedding_groups(spark, str(tmp_path))
+    found = np.array([row.n_links for row in sorted(result.collect())])
     expected = true_links(vectors, labels).sum(axis=1)
     assert (found <= expected).all()
     assert found.sum() >= 0.97 * expected.sum() > 3000
+    assert measure_recall(embeddings, result, probes=len(vectors)) == found.sum() / expected.sum()
 
 
 def test_crowds_tiles_and_copies_lose_no_link(make):
