@@ -5,12 +5,14 @@ tables. All but the last return the columns of ``documents``. What a stage does
 rows and empty tables is stated by the operator that it calls.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairday.llm import boilerplate, language, mixing, packing, simhash
 from fairday.llm.queries import SOURCE_WEIGHT_CYCLE
-from fairday.session import new_run_folder
+from fairday.session import build_session, new_run_folder
 from fairday.sources.tables import table_path
 
 
@@ -62,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         result.write.parquet(f"{output}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the result of every stage")
+    options = parser.parse_args()
+    sequences = run(build_session(), options.tables, options.output)
+    print(f"{sequences.count()} sequences in {options.output}/{STAGES[-1][0]}")
+
+
+if __name__ == "__main__":
+    main()
