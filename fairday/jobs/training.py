@@ -155,30 +155,30 @@ def _test_and_holdout(split: DataFrame, days: DataFrame, calendar: Calendar) ->
 def train_classifier(days: DataFrame, settings: TrainingSettings = SETTINGS) -> Trained:
     """Choose a candidate by cross-validation, calibrate it if that helps, test it, and refit it on all days."""
     options, training = settings.category, days.where(settings.calendar.is_training())
-    with cached(classifier.split_days(training, options)) as split:
-        out_of_fold = classifier.cross_validate(split, options)
-        comparison = classifier.compare(out_of_fold)
-        winner, *others = (row["candidate"] for row in comparison)
-        runner_up = others[0] if others else "prior"
-
-        train_side = split.where(F.isnotnull("fold"))
-        winners_scores = out_of_fold.where(F.col("candidate") == winner).drop("candidate", "fold")
-        tested, rival, final, curves = concurrently(
-            days.sparkSession,
-            [
-                lambda: classifier.fit(winner, train_side, options),
-                lambda: classifier.fit(runner_up, train_side, options),
-                lambda: classifier.fit(winner, split, options),
-                lambda: classifier.fit_curves(winners_scores),
-            ],
-        )
-        trial = CalibrationTrial.run(tested, curves, split.where(F.isnull("fold")))
-        if trial.adopted:
-            # The tested model has not seen the test side, so every training day now has an out-of-fold score.
-            all_scores = winners_scores.unionByName(trial.uncalibrated())
-            tested, final = replace(tested, curves=curves), replace(final, curves=classifier.fit_curves(all_scores))
-        unseen = _test_and_holdout(split, days, settings.calendar)
-        scored = materialize(classifier.score_with_rival(tested, rival, unseen))
+    split = classifier.split_days(training, options)
+    out_of_fold = classifier.cross_validate(split, options)
+    comparison = classifier.compare(out_of_fold)
+    winner, *others = (row["candidate"] for row in comparison)
+    runner_up = others[0] if others else "prior"
+
+    train_side = split.where(F.isnotnull("fold"))
+    winners_scores = out_of_fold.where(F.col("candidate") == winner).drop("candidate", "fold")
+    tested, rival, final, curves = concurrently(
+        days.sparkSession,
+        [
+            lambda: classifier.fit(winner, train_side, options),
+            lambda: classifier.fit(runner_up, train_side, options),
+            lambda: classifier.fit(winner, split, options),
+            lambda: classifier.fit_curves(winners_scores),
+        ],
+    )
+    trial = CalibrationTrial.run(tested, curves, split.where(F.isnull("fold")))
+    if trial.adopted:
+        # The tested model has not seen the test side, so every training day now has an out-of-fold score.
+        all_scores = winners_scores.unionByName(trial.uncalibrated())
+        tested, final = replace(tested, curves=curves), replace(final, curves=classifier.fit_curves(all_scores))
+    unseen = _test_and_holdout(split, days, settings.calendar)
+    scored = materialize(classifier.score_with_rival(tested, rival, unseen))
     slices = classification.slices(scored, _SIDE)
     card = _classifier_card(tested, trial, scored, slices, training)
     metrics = {
@@ -217,12 +217,12 @@ def _classifier_card(
 def train_regressor(days: DataFrame, settings: TrainingSettings = SETTINGS) -> Trained:
     """Choose a candidate by cross-validation, test it against the noise floor, and refit it on all days."""
     options, calendar = settings.comfort, settings.calendar
-    with cached(regressor.split_days(days.where(calendar.is_training()), options)) as split:
-        comparison = regressor.compare(split, options)
-        winner = comparison[0]["candidate"]
-        fits = (partial(regressor.fit, winner, some, options) for some in (split.where(F.isnotnull("fold")), split))
-        tested, final = concurrently(days.sparkSession, fits)
-        scored = materialize(tested.score(_test_and_holdout(split, days, calendar)))
+    split = regressor.split_days(days.where(calendar.is_training()), options)
+    comparison = regressor.compare(split, options)
+    winner = comparison[0]["candidate"]
+    fits = (partial(regressor.fit, winner, some, options) for some in (split.where(F.isnotnull("fold")), split))
+    tested, final = concurrently(days.sparkSession, fits)
+    scored = materialize(tested.score(_test_and_holdout(split, days, calendar)))
     slices = regression.slices(scored, _SIDE)
     card = _sections(
         days.sparkSession,
@@ -284,10 +284,10 @@ def _with_agreement(
 
 def train_weather_types(days: DataFrame, settings: TrainingSettings = SETTINGS) -> Trained:
     """Choose the number of types by silhouette, and check that they are stable."""
-    with Clustering.of(days.where(settings.calendar.is_training()), settings.types) as clustering:
-        choices = clustering.choices()
-        best = chosen(choices)
-        stability = clustering.stability(best["k"])
+    clustering = Clustering(days.where(settings.calendar.is_training()), settings.types)
+    choices = clustering.choices()
+    best = chosen(choices)
+    stability = clustering.stability(best["k"])
     if not stability[0]["stable"]:
         log.warning("The weather types depend on the seed: adjusted Rand index %.2f", stability[0]["rand_min"])
     metrics = {

@@ -1,8 +1,7 @@
 """K-means on the standardised measures of all days, with quality indices for its results."""
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
@@ -17,7 +16,7 @@ from fairday.functions import draws
 from fairday.models import cluster_statistics as kernel
 from fairday.models.learning import as_features, laid_out
 from fairday.models.sums import array_sum
-from fairday.session import cached, concurrently
+from fairday.session import concurrently, materialize
 
 TYPE_COUNTS = range(3, 9)
 SILHOUETTE_DAYS = 3000
@@ -67,21 +66,14 @@ class Scaling:
 class Clustering:
     """Any number of k-means fits on the same days."""
 
-    def __init__(self, days: DataFrame, scaling: Scaling, search: Search):
+    def __init__(self, days: DataFrame, search: Search = SEARCH):
         self._spark = days.sparkSession
-        self._days = days
         self._search = search
-        self._points = days.select(scaling.standardised())
-        self._features = days.select(as_features(F.array(*scaling.standardised()), len(MEASURES)))
-        self.scaling = scaling
-        self.day_count = days.count()
-
-    @classmethod
-    @contextmanager
-    def of(cls, days: DataFrame, search: Search = SEARCH) -> Iterator["Clustering"]:
-        """Keeps the days cached for all the fits in the block."""
-        with cached(laid_out(days.select(*DAY_KEY, *MEASURES))) as kept:
-            yield cls(kept, Scaling.of(kept), search)
+        self._days = laid_out(days.select(*DAY_KEY, *MEASURES))
+        self.scaling = Scaling.of(self._days)
+        self.day_count = self._days.count()
+        self._points = self._days.select(self.scaling.standardised())
+        self._features = materialize(self._points.select(as_features(F.array("*"), len(MEASURES))))
 
     def fit(self, runs: Sequence[tuple[int, int]]) -> list[np.ndarray]:
         """The centres for each ``(k, seed)``, as the best of its starts and ordered from cold to warm."""

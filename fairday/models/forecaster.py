@@ -29,7 +29,7 @@ from fairday.models.trend import OFFSET_COLUMNS, Trend, fit_trends
 from fairday.operators import features
 from fairday.operators.features import SPEC, ForecastSpec, measure_columns
 from fairday.operators.reshape import computed_once, named, per_measure, record
-from fairday.session import cached, concurrently
+from fairday.session import cached, concurrently, materialize
 from fairday.sources.files import Folder
 
 HELD_BACK_SHARE = 0.2
@@ -170,13 +170,13 @@ def fit_samples(samples: DataFrame, spec: ForecastSpec = SPEC, intervals: bool =
     spark = samples.sparkSession
     first_trend, final_trend = fit_trends(samples, spec.input_columns, [~_held_back(), F.lit(True)])
     rows = _with_trend(first_trend.with_offsets(samples), first_trend, spec)
-    with cached(laid_out(rows.select(*DAY_KEY, "features", *measure_columns("trend", "next")))) as rows:
-        model = Forecaster(spec, final_trend, concurrently(spark, (partial(_fit_booster, rows, m) for m in MEASURES)))
-        if not intervals:
-            return model
-        unseen = rows.where(_held_back())
-        forecasts = model._boosted(rows if unseen.isEmpty() else unseen)
-        fitted = concurrently(spark, (partial(_fit_intervals, forecasts, m, spec.levels) for m in MEASURES))
+    rows = laid_out(rows.select(*DAY_KEY, "features", *measure_columns("trend", "next")))
+    model = Forecaster(spec, final_trend, concurrently(spark, (partial(_fit_booster, rows, m) for m in MEASURES)))
+    if not intervals:
+        return model
+    unseen = rows.where(_held_back())
+    forecasts = materialize(model._boosted(rows if unseen.isEmpty() else unseen))
+    fitted = concurrently(spark, (partial(_fit_intervals, forecasts, m, spec.levels) for m in MEASURES))
     return replace(model, sorters=[sorter for sorter, _ in fitted], error_quantiles=[table for _, table in fitted])
 
 

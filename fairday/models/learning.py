@@ -13,7 +13,7 @@ from fairday.config import DAY_KEY, INPUT_RANGES, MEASURES, SEED, Bounds
 from fairday.functions import draws
 from fairday.functions.numeric import numbers
 from fairday.functions.rules import indices
-from fairday.session import concurrently
+from fairday.session import concurrently, materialize
 
 SPLINE = "spline"
 
@@ -33,14 +33,14 @@ _SPLINE_TERMS = 10
 
 
 def laid_out(days: DataFrame) -> DataFrame:
-    """The days with their ``part``, in a fixed order, which MLlib's random draws depend on. Meant to be cached."""
+    """The days with their ``part``, stored in a fixed order, which MLlib's random draws depend on."""
     count = days.count()
     if not count:
         raise ValueError("There are no days to learn from")
     tasks = math.ceil(count / np.clip(count / _TASKS, *_ROWS_PER_TASK))
     draw = draws.random_key("layout", SEED, *DAY_KEY)
     dealt = days.withColumn("part", F.pmod(draw, F.lit(PARTS)))
-    return dealt.repartition(tasks, draw).sortWithinPartitions("part", draw)
+    return materialize(dealt.repartition(tasks, draw).sortWithinPartitions(draw))
 
 
 def as_features(values: Column, size: int) -> Column:

@@ -73,8 +73,8 @@ class WeatherTypes:
 
 def fit_best(days: DataFrame, search: Search = SEARCH) -> WeatherTypes:
     """The weather types whose number has the highest silhouette."""
-    with Clustering.of(days, search) as clustering:
-        best = chosen(clustering.choices(indices=False))
+    clustering = Clustering(days, search)
+    best = chosen(clustering.choices(indices=False))
     return WeatherTypes.named(days.sparkSession, clustering.scaling, best["centres"])
 
 

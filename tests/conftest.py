@@ -6,16 +6,22 @@ import pytest
 from fairday.config import CALENDAR
 from fairday.jobs.training import train_quickly
 from fairday.models.store import ModelStore
+from fairday.plans.training import train_all_models
 from fairday.session import build_session
 from fairday.sources.tables import SCHEMAS, read_table, small_table
 
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms3g -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms3g",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
+        "spark.broadcast.blockSize": "512k",
+        "spark.buffer.pageSize": "4m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's time zone, so the tests use an awkward one.
         "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -64,3 +70,15 @@ def store(spark, days, tmp_path_factory) -> ModelStore:
     models = ModelStore(spark, str(tmp_path_factory.mktemp("models")))
     train_quickly(days, models)
     return models
+
+
+@pytest.fixture(scope="session")
+def full_run(spark, tables, tmp_path_factory) -> tuple[ModelStore, list]:
+    """The store and the result of one whole training run with the default settings. It takes minutes."""
+    models = ModelStore(spark, str(tmp_path_factory.mktemp("trained")))
+    return models, train_all_models(spark, tables, models.folder).orderBy("step_no").collect()
+
+
+@pytest.fixture(scope="session")
+def trained(full_run) -> ModelStore:
+    return full_run[0]

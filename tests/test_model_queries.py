@@ -9,6 +9,7 @@ from fairday.config import DAY_KEY, MEASURES, Calendar
 from fairday.jobs.training import TrainingSettings
 from fairday.models.classifier import ClassifierSettings
 from fairday.models.clustering import QUICK_SEARCH
+from fairday.models.learning import SPLINE
 from fairday.models.regressor import RegressorSettings
 from fairday.operators import labels
 from fairday.operators.splits import Split
@@ -17,8 +18,8 @@ from fairday.plans import serving, streams, training
 # The default comparisons, backtests and starts are all run once in the tests of training.
 SHORT_SEARCH = TrainingSettings(
     calendar=Calendar(backtest_years=(2024,)),
-    category=ClassifierSettings(candidates=("tree", "boosting"), split=Split(folds=2)),
-    comfort=RegressorSettings(candidates=("tree", "boosting"), split=Split(folds=2)),
+    category=ClassifierSettings(candidates=("tree", SPLINE), split=Split(folds=2)),
+    comfort=RegressorSettings(candidates=("tree", SPLINE), split=Split(folds=2)),
     types=QUICK_SEARCH,
 )
 

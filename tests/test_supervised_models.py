@@ -3,6 +3,7 @@
 from datetime import date
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from rows import MILD, series, tuples
@@ -10,6 +11,7 @@ from rows import MILD, series, tuples
 from fairday.config import CATEGORIES, MEASURES, PROBABILITIES
 from fairday.functions.numeric import share
 from fairday.models import classifier, regressor
+from fairday.models.classifier import Classifier
 from fairday.models.learning import laid_out
 from fairday.models.recommender import Recommender
 from fairday.models.regressor import Regressor
@@ -41,16 +43,16 @@ def reloaded(spark, output, model):
     return store.load(type(model)).model
 
 
-def test_classifier_candidates_come_near_the_rule(spark, tables, rule_accuracy):
-    ranking = studies.compare_classifiers(spark, tables).orderBy("rank_no").toPandas()
+def test_classifier_candidates_come_near_the_rule(trained, rule_accuracy):
+    ranking = pd.DataFrame(trained.load(Classifier).card()["comparison"])
     assert sorted(ranking.candidate) == sorted(classifier.CANDIDATES)
     assert ranking.macro_f1.is_monotonic_decreasing and ranking.candidate.iloc[-1] == "prior"
     assert (ranking.accuracy[:-1] > rule_accuracy - 0.03).all()
     assert ranking.accuracy[0] > rule_accuracy - 0.012
 
 
-def test_regressor_candidates_come_near_the_noise_floor(spark, tables, training_days):
-    ranking = studies.compare_regressors(spark, tables).orderBy("rank_no").toPandas()
+def test_regressor_candidates_come_near_the_noise_floor(trained, training_days):
+    ranking = pd.DataFrame(trained.load(Regressor).card()["comparison"])
     assert ranking.candidate.tolist()[-2:] == ["linear", "mean"]
     assert ranking.mae.is_monotonic_increasing and (ranking.mae <= ranking.rmse).all()
     assert set(ranking.candidate[:2]) == {"forest", "boosting"}
@@ -58,6 +60,14 @@ def test_regressor_candidates_come_near_the_noise_floor(spark, tables, training_
     assert ranking.mae[0] < labels.noise_floor(training_days, []).first().mae + 0.4
 
 
+def test_the_comparison_queries_rank_their_candidates(spark, tables):
+    halves = Split(folds=2)
+    classifiers = studies.compare_classifiers(spark, tables, classifier.ClassifierSettings(("prior", "tree"), halves))
+    regressors = studies.compare_regressors(spark, tables, regressor.RegressorSettings(("mean", "tree"), halves))
+    assert tuples(classifiers, "rank_no", "candidate") == [(1, "tree"), (2, "prior")]
+    assert tuples(regressors, "rank_no", "candidate") == [(1, "tree"), (2, "mean")]
+
+
 def test_calibrated_probabilities_are_honest(spark, tables):
     result = studies.calibrate_classifier(spark, tables).toPandas()
     assert (result.adopted == (result.loss_after < result.loss_before)).all()
@@ -103,7 +113,7 @@ def test_the_bound_on_fold_days_leaves_no_day_unscored(training_days):
 
 @pytest.mark.parametrize("family", classifier.CANDIDATES)
 def test_every_classifier_copes_with_lopsided_days_and_reloads(spark, lopsided_days, output, family):
-    model = classifier.fit(family, laid_out(lopsided_days))
+    model = classifier.fit(family, laid_out(lopsided_days), classifier.ClassifierSettings(boosting_rounds=10))
     before, after = (
         tuples(m.score(lopsided_days), "label", "category", *PROBABILITIES)
         for m in (model, reloaded(spark, output, model))

@@ -20,7 +20,6 @@ from fairday.models.weather_types import WeatherTypes
 from fairday.operators import labels
 from fairday.operators.splits import Split
 from fairday.operators.validation import InvalidDatasetError
-from fairday.plans import training as training_queries
 from fairday.sources.tables import read_table, read_tables
 
 # One run with all the default settings is shared by most tests. The others are about how the steps fit together.
@@ -33,17 +32,6 @@ TWO_CANDIDATES = training.TrainingSettings(
 )
 
 
-@pytest.fixture(scope="module")
-def full_run(spark, tables, tmp_path_factory) -> tuple[ModelStore, list]:
-    models = ModelStore(spark, str(tmp_path_factory.mktemp("trained")))
-    return models, training_queries.train_all_models(spark, tables, models.folder).orderBy("step_no").collect()
-
-
-@pytest.fixture(scope="module")
-def trained(full_run) -> ModelStore:
-    return full_run[0]
-
-
 def test_training_all_models_continues_the_registry(spark, tables, full_run):
     earlier = dict(read_table(spark, tables, "model_runs").groupBy("model_name").count().collect())
     for row, (low, high) in zip(full_run[1], [(0.8, 0.9), (1, 2), (4, 5.2), (0.2, 0.4)], strict=True):

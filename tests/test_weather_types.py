@@ -57,8 +57,8 @@ def test_quality_indices_and_that_another_step_leaves_the_centres_in_place(spark
 
 def test_silhouette_of_few_days_is_exact(spark, frame):
     few = frame.sample(400, random_state=1)
-    with Clustering.of(spark.createDataFrame(few), QUICK_SEARCH) as clustering:
-        (choice,) = clustering.choices([5])
+    clustering = Clustering(spark.createDataFrame(few), QUICK_SEARCH)
+    (choice,) = clustering.choices([5])
     points = standardised(few, few)
     members, silhouettes = distances(points, choice["centres"]).argmin(axis=1), []
     for own, row in zip(members, distances(points, points), strict=True):
