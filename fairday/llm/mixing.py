@@ -116,12 +116,12 @@ def mix(
 ) -> DataFrame:
     """Every row with all its columns, as often as :func:`plan_mix` says.
 
-    The rows come in a seeded random order, so that sources interleave and the copies of a document lie apart.
+    The one shuffle that meets texts with their counts also deals them at random. Each partition is then
+    put in a seeded random order, so that sources interleave and the copies of a document lie apart.
     """
     key = _unit_key(id_column, source_column, text_column)
+    match, copies, turn = (unused_name(documents, stem) for stem in ("key", "copies", "turn"))
     drawn = _draw(documents, weights, settings, key, text_column).where(F.col("copies") > 0)
-    counts = materialize(drawn.select("key", "uses", F.col("copies").alias("value")))
-    copies, turn = unused_name(documents, "copies"), unused_name(documents, "turn")
-    repeated = look_up(documents, key, counts, copies).withColumn(turn, every_part(F.col(copies)))
-    repeated = repeated.withColumn(turn, random_key("mix shuffle", settings.seed, key, turn))
-    return repeated.hint("rebalance", turn).sortWithinPartitions(turn).drop(copies, turn)
+    counts = drawn.select(F.col("key").alias(match), F.col("copies").alias(copies)).hint("shuffle_hash")
+    repeated = documents.join(counts, key == F.col(match)).withColumn(turn, every_part(F.col(copies)))
+    return repeated.sortWithinPartitions(random_key("mix turn", settings.seed, match, turn)).drop(match, copies, turn)
