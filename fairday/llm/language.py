@@ -24,7 +24,7 @@ UNDETERMINED = "und"
 _VERDICT_COLUMNS = ("lang_pred", "score", "rejected")
 _EXCERPT_WORDS = (1, 3, 9)
 _CALIBRATE_ON_EVERY = 6
-_EXAMPLE_BYTES_AT_ONCE = 2**20
+_BYTES_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,7 @@ def _sample(labelled: DataFrame, settings: TrainingSettings) -> DataFrame:
 def _examples(batches: Batches, hashing: Hashing) -> Batches:
     """The subwords of each whole text and of a few short excerpts, without which short texts would go unlearned."""
     for batch in batches:
-        for run in text_runs(batch["text"], _EXAMPLE_BYTES_AT_ONCE):
+        for run in text_runs(batch["text"], _BYTES_AT_ONCE):
             rows, texts = batch[run], []
             for text, place in zip(rows["text"].to_pylist(), rows["place"].to_pylist()):
                 words = text.split()
@@ -118,20 +118,19 @@ def train_identifier(
 
 def _verdict(spark: SparkSession, identifier: LanguageIdentifier, min_score: float, text_column: str) -> Column:
     # The model's size is fixed by its settings. It is pickled here so that its class travels along.
-    shared = spark.sparkContext.broadcast(cloudpickle.dumps(identifier.model))
+    shared = spark.sparkContext.broadcast(cloudpickle.dumps(identifier.model and identifier.model.scorer()))
     names, undetermined = pa.array([*identifier.languages, UNDETERMINED]), len(identifier.languages)
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = cloudpickle.loads(shared.value)
-        scorer = model.scorer() if model else None
+        scorer = cloudpickle.loads(shared.value)
         for texts in batches:
             has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
             best, score, doubtful = np.full(len(texts), undetermined), np.zeros(len(texts)), np.zeros(len(texts), bool)
-            for run in text_runs(texts) if model else ():
+            for run in text_runs(texts, _BYTES_AT_ONCE) if scorer else ():
                 probabilities, familiar = scorer(texts[run])
                 best[run], score[run] = probabilities.argmax(axis=1), probabilities.max(axis=1).clip(0, 1)
-                doubtful[run] = (score[run] < min_score) | (familiar < model.min_familiar)
+                doubtful[run] = (score[run] < min_score) | ~familiar
             fields = [names.take(np.where(has_letter, best, undetermined)), score * has_letter, doubtful | ~has_letter]
             yield pa.StructArray.from_arrays(fields, _VERDICT_COLUMNS)
 

@@ -1,7 +1,6 @@
 """A text classifier of averaged, hashed subword embeddings under a linear softmax (Joulin et al., 2017)."""
 
 import itertools
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -70,22 +69,34 @@ def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class SubwordModel:
-    """Embeddings by bucket and the softmax weights, with what calibration found.
+class Calibration:
+    """How logits become probabilities that can be trusted, and when a text is too unfamiliar to judge.
 
     An average hides how much evidence it rests on, so logits are scaled by ``sharpness`` and a power of
     the number of subwords. ``label_noise`` is the share of labels that no text explains. A text with less
     than ``min_familiar`` of its subwords seen in training is in none of the learned languages.
     """
 
-    hashing: Hashing
-    embeddings: np.ndarray
-    weights: np.ndarray
     sharpness: float = 1.0
     length_power: float = 0.0
     label_noise: float = 0.0
     min_familiar: float = 0.0
 
+    def probabilities(self, summed_logits: np.ndarray, subwords: np.ndarray) -> np.ndarray:
+        scale = self.sharpness * (subwords / _TYPICAL_SUBWORDS) ** self.length_power / subwords
+        explained = _softmax(summed_logits * scale[:, None])
+        return (1 - self.label_noise) * explained + self.label_noise / explained.shape[1]
+
+
+@dataclass(frozen=True)
+class SubwordModel:
+    """Embeddings by bucket, and the weights of the softmax."""
+
+    hashing: Hashing
+    embeddings: np.ndarray
+    weights: np.ndarray
+    calibration: Calibration = Calibration()
+
     def train(self, examples: list[Example], epochs: int, learning_rate: float, random: np.random.Generator) -> None:
         """Stochastic gradient descent on the cross-entropy, one example at a time, with a falling rate.
 
@@ -108,35 +119,39 @@ class SubwordModel:
         truth = (np.arange(len(examples)), [example.language for example in examples])
         known = self.embeddings.any(axis=1)
         familiar = np.array([counts @ known[buckets] for _, buckets, counts in examples]) / totals
-        candidates = (
-            replace(self, sharpness=float(sharpness), length_power=power, label_noise=noise)
-            for sharpness, power, noise in itertools.product(_SHARPNESS_GRID, _LENGTH_POWER_GRID, _LABEL_NOISE_GRID)
-        )
-        best = min(candidates, key=lambda model: -np.log(model._probabilities(logits, totals)[truth]).mean())
-        return replace(best, min_familiar=float(np.quantile(familiar, 0.05)) / 2)
-
-    def _probabilities(self, summed_logits: np.ndarray, subwords: np.ndarray) -> np.ndarray:
-        scale = self.sharpness * (subwords / _TYPICAL_SUBWORDS) ** self.length_power / subwords
-        explained = _softmax(summed_logits * scale[:, None])
-        return (1 - self.label_noise) * explained + self.label_noise / explained.shape[1]
+        min_familiar = float(np.quantile(familiar, 0.05)) / 2
+        grid = itertools.product(_SHARPNESS_GRID, _LENGTH_POWER_GRID, _LABEL_NOISE_GRID)
+        candidates = (Calibration(*values, min_familiar) for values in grid)
+        best = min(candidates, key=lambda candidate: -np.log(candidate.probabilities(logits, totals)[truth]).mean())
+        return replace(self, calibration=best)
 
-    def scorer(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-        """A function from texts to their probabilities by language and their share of familiar subwords."""
+    def scorer(self) -> "Scorer":
         # Both layers are linear, so with few languages it is cheaper to average logits than embeddings.
         dimensions, languages = self.weights.shape
         fold = languages < dimensions
         table, head = (self.embeddings @ self.weights, np.eye(languages)) if fold else (self.embeddings, self.weights)
         is_subword = np.arange(len(table)) != _NO_SUBWORD
         columns = np.vstack([is_subword, self.embeddings.any(axis=1), table.T]).astype(np.float32, order="C")
+        return Scorer(self.hashing, columns, head, self.calibration)
+
 
-        def score(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            words = pc.ascii_split_whitespace(texts)
-            coded = words.flatten().dictionary_encode()
-            buckets, positions = self.hashing.buckets(coded.dictionary)
-            buckets, codes, sizes = buckets.astype(np.intp), coded.indices.to_numpy().astype(np.intp), list_sizes(words)
-            by_word = (_sums(column.take(buckets).sum(axis=0), positions).astype(float) for column in columns)
-            subwords, known, *summed = (_sums(values.take(codes), sizes) for values in by_word)
-            subwords = np.maximum(subwords, 1)
-            return self._probabilities(np.column_stack(summed) @ head, subwords), known / subwords
-
-        return score
+@dataclass(frozen=True)
+class Scorer:
+    """What tasks need of a model. ``columns`` say by bucket: is it a subword, is it known, and its vector."""
+
+    hashing: Hashing
+    columns: np.ndarray
+    head: np.ndarray
+    calibration: Calibration
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The texts' probabilities by language, and whether their subwords are familiar. A word is hashed once."""
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        buckets, positions = self.hashing.buckets(coded.dictionary)
+        buckets, codes, sizes = buckets.astype(np.intp), coded.indices.to_numpy().astype(np.intp), list_sizes(words)
+        by_word = (_sums(column.take(buckets).sum(axis=0), positions).astype(float) for column in self.columns)
+        subwords, known, *summed = (_sums(values.take(codes), sizes) for values in by_word)
+        subwords = np.maximum(subwords, 1)
+        probabilities = self.calibration.probabilities(np.column_stack(summed) @ self.head, subwords)
+        return probabilities, known / subwords >= self.calibration.min_familiar
