@@ -12,8 +12,8 @@ from fairday.session import cached, concurrently
 from fairday.sources.commits import KeyedTable, Parts
 from fairday.streaming.base import StreamJob
 
-_DAYS_PER_PART = 128
-_CITY_PARTS = 32
+_DAYS_PER_PART = 256
+_CITY_PARTS = 16
 _CITY_PLACES = 2**20
 
 
