@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 
 Batches = Iterator[pa.RecordBatch]
 
-TEXT_BYTES_AT_ONCE = 4 * 2**20
+TEXT_BYTES_AT_ONCE = 5 * 2**20
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairday.operators.ordering import running_totals
@@ -12,6 +12,18 @@ from fairday.session import MAX_BROADCAST_BYTES, materialize
 ROWS_PER_SALT = 50_000
 MAX_HOT_KEYS = 100_000
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 2**20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """For the start of a job. Spark's batches of 64 MB are held several times over on their way to Python.
+
+    A size that the session was given is left as it is.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
 
 def unused_name(frame: DataFrame, stem: str) -> str:
     """A name for a working column that none of the caller's columns has."""

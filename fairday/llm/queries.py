@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fairday.llm import block_search, language, mixing, packing, simhash, token_files
 from fairday.llm.boilerplate import drop_boilerplate
 from fairday.llm.embedding_dedup import near_duplicate_vectors
+from fairday.llm.frames import use_small_batches
 from fairday.llm.main_text import extract_main_text
 from fairday.llm.secret_scan import PATTERNS, find_secrets
 from fairday.session import new_run_folder
@@ -59,6 +60,7 @@ QUALIFY rank <= 10
 
 
 def _read(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
+    use_small_batches(spark)
     return spark.read.parquet(table_path(folder, table)).select(*columns)
 
 

@@ -149,3 +149,5 @@ def encode_batches(batches: Batches, tokenizer: Broadcast) -> Iterator[EncodedRu
     for batch in batches:
         for run in text_runs(batch["text"]):
             yield EncodedRun(batch["doc_id"][run], *shared["encoder"].encode(batch["text"][run]))
+    # The worker may now idle, and Arrow would keep what it has freed.
+    pa.default_memory_pool().release_unused()
