@@ -82,7 +82,8 @@ class Clustering:
 
     def _best_start(self, k: int, seed: int) -> np.ndarray:
         def settle(start: int, tolerance: float) -> KMeansModel:
-            return KMeans(k=k, seed=seed * _SEEDS_PER_RUN + start, tol=tolerance, maxIter=_MAX_STEPS).fit(self._features)
+            estimator = KMeans(k=k, seed=seed * _SEEDS_PER_RUN + start, tol=tolerance, maxIter=_MAX_STEPS)
+            return estimator.fit(self._features)
 
         search, best = self._search, 0
         if search.starts > 1:
