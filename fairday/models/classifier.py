@@ -19,7 +19,7 @@ from fairday.functions import draws
 from fairday.functions.numeric import add_up, lookup, share
 from fairday.models import selection
 from fairday.models.ensembles import BoostedClassifier, ForestClassifier
-from fairday.models.learning import SPLINE, boost, grow_forest, laid_out, tree_settings, with_features
+from fairday.models.learning import FOREST, SPLINE, boost, grow_forest, laid_out, tree_settings, with_features
 from fairday.models.store import load_members, save_members
 from fairday.operators import classification
 from fairday.operators.reshape import computed_once, fan_out, named, summarise
@@ -27,7 +27,7 @@ from fairday.operators.splits import SPLIT, Split, stratified_split, with_permut
 from fairday.session import concurrently, materialize, shuffle_width
 from fairday.sources.files import Folder
 
-CANDIDATES = ("prior", "logistic", "tree", "forest", "boosting")
+CANDIDATES = ("prior", "logistic", "tree", FOREST, "boosting")
 PERMUTATIONS = 10
 _RING_DAYS = 10_000
 
@@ -121,7 +121,7 @@ def _calibrated(scored: DataFrame, curves: Sequence[Model]) -> DataFrame:
 def split_days(days: DataFrame, settings: ClassifierSettings = SETTINGS) -> DataFrame:
     """The days laid out for fitting, with their ``fold``, which is null on the test side."""
     split = stratified_split(days.select(*DAY_KEY, *MEASURES, "label"), ["label"], settings.split)
-    return laid_out(materialize(split.drop("side")))
+    return laid_out(materialize(split.drop("side")), fits=settings.split.folds)
 
 
 def _target() -> Column:
@@ -133,7 +133,7 @@ def _target() -> Column:
 def fit(family: str, days: DataFrame, settings: ClassifierSettings = SETTINGS) -> Classifier:
     """One family fitted on all the given days. The ensembles need days that are laid out."""
     rows = with_features(days, family).select("*", _target())
-    if family == "forest":
+    if family == FOREST:
         return Classifier(family, grow_forest(ForestClassifier, rows, settings.forest_trees, settings.forest_depth))
     if family == "boosting":
         # MLlib boosts two classes only, so each category but the last gets a model of its own.
@@ -166,15 +166,13 @@ def fit_quick(days: DataFrame) -> Classifier:
 
 def cross_validate(days: DataFrame, settings: ClassifierSettings = SETTINGS) -> DataFrame:
     """Out-of-fold probabilities of every candidate, for the train side of :func:`split_days`."""
-    fold_days = days.where(F.isnotnull("fold")).count() * (1 - 1 / settings.split.folds)
+    train_side = days.where(F.isnotnull("fold"))
+    fold_days = train_side.count() * (1 - 1 / settings.split.folds)
     bound = settings.max_fold_days or math.inf
     drawn = draws.uniform("fold sample", settings.split.seed, *DAY_KEY) * fold_days < bound
-    return selection.out_of_fold(
-        days,
-        settings.candidates,
-        lambda family, others: fit(family, others.where(drawn), settings).predict,
-        ["label", *PROBABILITIES],
-    )
+    # Laid out anew, so that the tasks of every fitting step follow the sample's size and not the table's.
+    sample = laid_out(train_side.where(drawn), fits=settings.split.folds)
+    return selection.out_of_fold(days, sample, fit, settings, ["label", *PROBABILITIES])
 
 
 def compare(out_of_fold: DataFrame) -> list[dict]:

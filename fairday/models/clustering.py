@@ -25,6 +25,8 @@ STABLE_FROM = 0.8
 
 _MAX_STEPS = 300
 _SEEDS_PER_RUN = 1000
+# Every running fit keeps its own copy of the days in the executors' memory.
+_FITS_AT_ONCE = 6
 
 
 @dataclass(frozen=True)
@@ -69,7 +71,7 @@ class Clustering:
     def __init__(self, days: DataFrame, search: Search = SEARCH):
         self._spark = days.sparkSession
         self._search = search
-        self._days = laid_out(days.select(*DAY_KEY, *MEASURES))
+        self._days = laid_out(days.select(*DAY_KEY, *MEASURES), fits=_FITS_AT_ONCE)
         self.scaling = Scaling.of(self._days)
         self.day_count = self._days.count()
         self._points = self._days.select(self.scaling.standardised())
@@ -77,19 +79,23 @@ class Clustering:
 
     def fit(self, runs: Sequence[tuple[int, int]]) -> list[np.ndarray]:
         """The centres for each ``(k, seed)``, as the best of its starts and ordered from cold to warm."""
-        solutions = concurrently(self._spark, (partial(self._best_start, k, seed) for k, seed in runs))
+        search, best = self._search, [0] * len(runs)
+        if search.starts > 1:
+            starts = [(*run, start) for run in runs for start in range(search.starts)]
+            costs = [model.summary.trainingCost for model in self._settle(starts, search.start_tolerance)]
+            best = np.reshape(costs, (len(runs), search.starts)).argmin(axis=1).tolist()
+        models = self._settle([(*run, start) for run, start in zip(runs, best, strict=True)], search.tolerance)
+        solutions = (np.array(model.clusterCenters()) for model in models)
         return [centres[np.lexsort(centres.T[::-1])] for centres in solutions]
 
-    def _best_start(self, k: int, seed: int) -> np.ndarray:
-        def settle(start: int, tolerance: float) -> KMeansModel:
-            estimator = KMeans(k=k, seed=seed * _SEEDS_PER_RUN + start, tol=tolerance, maxIter=_MAX_STEPS)
-            return estimator.fit(self._features)
-
-        search, best = self._search, 0
-        if search.starts > 1:
-            trials = (partial(settle, start, search.start_tolerance) for start in range(search.starts))
-            best = int(np.argmin([model.summary.trainingCost for model in concurrently(self._spark, trials)]))
-        return np.array(settle(best, search.tolerance).clusterCenters())
+    def _settle(self, starts: Sequence[tuple[int, int, int]], tolerance: float) -> list[KMeansModel]:
+        """One fit for each ``(k, seed, start)``."""
+        estimators = (
+            KMeans(k=k, seed=seed * _SEEDS_PER_RUN + start, tol=tolerance, maxIter=_MAX_STEPS)
+            for k, seed, start in starts
+        )
+        fits = (partial(estimator.fit, self._features) for estimator in estimators)
+        return concurrently(self._spark, fits, _FITS_AT_ONCE)
 
     def _cluster_sums(self, solutions: Sequence[np.ndarray]) -> list[np.ndarray]:
         sums = array_sum(self._points, lambda points: np.vstack([kernel.cluster_sums(points, c) for c in solutions]))

@@ -170,7 +170,7 @@ def fit_samples(samples: DataFrame, spec: ForecastSpec = SPEC, intervals: bool =
     spark = samples.sparkSession
     first_trend, final_trend = fit_trends(samples, spec.input_columns, [~_held_back(), F.lit(True)])
     rows = _with_trend(first_trend.with_offsets(samples), first_trend, spec)
-    rows = laid_out(rows.select(*DAY_KEY, "features", *measure_columns("trend", "next")))
+    rows = laid_out(rows.select(*DAY_KEY, "features", *measure_columns("trend", "next")), order=["temperature_trend"])
     model = Forecaster(spec, final_trend, concurrently(spark, (partial(_fit_booster, rows, m) for m in MEASURES)))
     if not intervals:
         return model

@@ -1,6 +1,7 @@
 """Preparing days for MLlib, and the ways of fitting that the supervised models share."""
 
 import math
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -15,6 +16,7 @@ from fairday.functions.numeric import numbers
 from fairday.functions.rules import indices
 from fairday.session import concurrently, materialize
 
+FOREST = "forest"
 SPLINE = "spline"
 
 # Boosting stops at the first round that lowers the validation loss by less than this share.
@@ -22,9 +24,14 @@ MIN_IMPROVEMENT = 1e-3
 
 # Every row is dealt into one of these parts: a forest grows some trees on each, and boosting validates on the first.
 PARTS = 10
+_TREES_PER_GROVE = 30
+
+# Days that follow each other in this order take the same paths through a tree, which then stay in the CPU's cache.
+_ALIKE_TOGETHER = ("rain_probability", "temperature", "wind_speed")
 
 # MLlib starts a job for every step, so tasks stay large. Up to the upper size there are at most _TASKS of them.
-_ROWS_PER_TASK = (100_000, 5_000_000)
+_MIN_TASK_ROWS = 100_000
+_MAX_TASK_ROWS = 5_000_000
 _TASKS = 1000
 
 # A spline bends at evenly spaced knots of each measure, and of the two usual indices of how weather feels.
@@ -32,15 +39,18 @@ _SPLINE_RANGES = {**INPUT_RANGES, "discomfort_index": (40.0, 90.0), "felt_temper
 _SPLINE_TERMS = 10
 
 
-def laid_out(days: DataFrame) -> DataFrame:
-    """The days with their ``part``, stored in a fixed order, which MLlib's random draws depend on."""
+def laid_out(days: DataFrame, order: Sequence[str] = _ALIKE_TOGETHER, fits: int = 1) -> DataFrame:
+    """The days with their ``part``, stored in a fixed order, which MLlib's random draws depend on.
+
+    Several ``fits`` that run side by side fill the cluster together, so each gets fewer and larger tasks.
+    """
     count = days.count()
     if not count:
         raise ValueError("There are no days to learn from")
-    tasks = math.ceil(count / np.clip(count / _TASKS, *_ROWS_PER_TASK))
+    tasks = math.ceil(count / min(fits * max(count / _TASKS, _MIN_TASK_ROWS), _MAX_TASK_ROWS))
     draw = draws.random_key("layout", SEED, *DAY_KEY)
     dealt = days.withColumn("part", F.pmod(draw, F.lit(PARTS)))
-    return materialize(dealt.repartition(tasks, draw).sortWithinPartitions(draw))
+    return materialize(dealt.repartition(tasks, draw).sortWithinPartitions(*order, draw))
 
 
 def as_features(values: Column, size: int) -> Column:
@@ -70,20 +80,21 @@ def tree_settings(depth: int, leaf_days: int, bins: int = 128) -> dict:
 
 
 def grow_forest(kind: type[Estimator], rows: DataFrame, trees: int, depth: int, **more: object) -> list[Model]:
-    """A forest as one grove per ``part`` of the rows, whose answers are to be averaged.
+    """A forest as groves that share out its trees and the parts of the rows. Their answers are to be averaged.
 
-    Every day is learned from, but each tree resamples only its grove's part. MLlib walks every row through
-    every tree even when the tree does not draw it, so this costs a tenth of one fit that subsamples alike.
+    Every day is learned from, but each tree resamples only its grove's days. MLlib walks every row through
+    every tree even when the tree does not draw it, so ten groves cost a tenth of one fit that subsamples alike.
     """
-    parts = sorted(row.part for row in rows.select("part").distinct().collect())
+    grove = F.col("part") % int(np.clip(trees // _TREES_PER_GROVE, 1, PARTS))
+    groves = sorted(row[0] for row in rows.select(grove).distinct().collect())
     tasks = math.ceil(rows.rdd.getNumPartitions() / PARTS)
 
-    def grow(part: int) -> Model:
-        settings = tree_settings(depth, leaf_days=5, bins=32) | {"seed": SEED + part, "maxMemoryInMB": 64, **more}
-        estimator = kind(**settings, numTrees=math.ceil(trees / len(parts)))
-        return estimator.fit(rows.where(F.col("part") == part).coalesce(tasks))
+    def grow(number: int, size: int) -> Model:
+        settings = tree_settings(depth, leaf_days=5, bins=32) | {"seed": SEED + number, "maxMemoryInMB": 64, **more}
+        return kind(**settings, numTrees=size).fit(rows.where(grove == number).coalesce(tasks))
 
-    return concurrently(rows.sparkSession, (partial(grow, part) for part in parts))
+    sizes = map(len, np.array_split(range(trees), len(groves)))
+    return concurrently(rows.sparkSession, (partial(grow, *plan) for plan in zip(groves, sizes, strict=True)))
 
 
 def boost(kind: type[Estimator], rows: DataFrame, validation: Column | None = None, **settings: object) -> Model:

@@ -10,7 +10,7 @@ from rows import MILD, series, tuples
 
 from fairday.config import CATEGORIES, MEASURES, PROBABILITIES
 from fairday.functions.numeric import share
-from fairday.models import classifier, regressor
+from fairday.models import classifier, regressor, selection
 from fairday.models.classifier import Classifier
 from fairday.models.learning import laid_out
 from fairday.models.recommender import Recommender
@@ -111,6 +111,21 @@ def test_the_bound_on_fold_days_leaves_no_day_unscored(training_days):
     assert classifier.cross_validate(split, settings).count() == split.dropna().count()
 
 
+def test_a_fold_is_scored_by_a_whole_forest_that_never_saw_it(lopsided_days):
+    # Each fold has a score of its own, so an answer shows which folds' trees gave it.
+    days = regressor.split_days(lopsided_days).withColumn("comfort_score", F.pow(2, "fold"))
+    grown = []
+
+    def fit(*arguments) -> Regressor:
+        grown.append(model := regressor.fit(*arguments))
+        return model
+
+    scored = selection.out_of_fold(days, days, fit, regressor.RegressorSettings(("forest",)), ["predicted_score"])
+    assert [sum(grove.getNumTrees for grove in model.members) for model in grown] == [75] * 5
+    assert scored.count() == days.dropna().count()
+    assert all(row.predicted_score == pytest.approx((31 - 2**row.fold) / 4) for row in scored.collect())
+
+
 @pytest.mark.parametrize("family", classifier.CANDIDATES)
 def test_every_classifier_copes_with_lopsided_days_and_reloads(spark, lopsided_days, output, family):
     model = classifier.fit(family, laid_out(lopsided_days), classifier.ClassifierSettings(boosting_rounds=10))
