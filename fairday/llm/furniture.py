@@ -24,6 +24,8 @@ FURNITURE_STEMS = re.compile(
 HEADER_WORDS = frozenset("banner header masthead topbar".split())
 # In classes such as has-sidebar or tag-social, what follows these words does not say what the element itself is.
 QUALIFIERS = frozenset("category has no tag with without".split())
+# Nor do classes that end in these words, such as comments-open.
+STATES = frozenset("closed disabled enabled open".split())
 
 _WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _PART = re.compile(r"[A-Za-z\d]+")
@@ -43,8 +45,9 @@ def hints_of(element: Element) -> set[str]:
     hints = set()
     for name in names:
         parts = (part for part in _PART.findall(name) if not _GENERATED.search(part))
-        words = (word.lower() for part in parts for word in _WORD.findall(part))
-        hints.update(takewhile(lambda word: word not in QUALIFIERS, words))
+        words = [word.lower() for part in parts for word in _WORD.findall(part)]
+        if STATES.isdisjoint(words[-1:]):
+            hints.update(takewhile(lambda word: word not in QUALIFIERS, words))
     return hints
 
 
@@ -72,11 +75,33 @@ def _comment_sections(page: Page) -> set[int]:
     }
 
 
+def _layout_frames(page: Page, hints: list[set[str]]) -> set[int]:
+    """Elements with most of the page's text that lay it out: a sidebar with a sidebar in it, or a form with a menu."""
+    chars = [0] * len(page.elements)
+    for fragment in page.fragments:
+        chars[fragment.element.number] += len(fragment.text.strip())
+    half, frames, around_sidebar, around_menu = sum(chars) / 2, set(), set(), set()
+    for element in reversed(page.elements[1:]):
+        own, parent = element.number, element.parent.number
+        chars[parent] += chars[own]
+        if element.tag == "form":
+            lays_out = own in around_menu or own in around_sidebar
+        else:
+            lays_out = own in around_sidebar and "sidebar" in hints[own] and element.tag not in FURNITURE_TAGS
+        if lays_out and chars[own] > half:
+            frames.add(own)
+        if own in around_sidebar or element.tag == "aside" or hints[own] == {"sidebar"}:
+            around_sidebar.add(parent)
+        if own in around_menu or element.tag == "nav" or not hints[own].isdisjoint(("menu", "nav")):
+            around_menu.add(parent)
+    return frames
+
+
 def in_furniture(page: Page, hints: list[set[str]]) -> list[bool]:
     """For each element, whether it is furniture or lies in some.
 
-    What only looks like furniture is spared: a form or an unclosed menu around the whole article, and the
-    headline in an article's own header.
+    What only looks like furniture is spared: a form, a layout frame or an unclosed menu around the whole
+    article, and the headline in an article's own header.
     """
     elements = page.elements
     has_headline = [element.tag == "h1" for element in elements]
@@ -87,14 +112,16 @@ def in_furniture(page: Page, hints: list[set[str]]) -> list[bool]:
         has_main[parent] |= has_main[own]
         has_headline[parent] |= has_headline[own]
 
-    comment_sections = _comment_sections(page)
+    comment_sections, frames = _comment_sections(page), _layout_frames(page, hints)
     inside, in_article = [False] * len(elements), [False] * len(elements)
     for element in elements[1:]:
         own, parent = element.number, element.parent.number
         furniture = own in comment_sections or _is_furniture(element, hints[own])
         may_wrap = (element.tag == "form" or element.tag not in FURNITURE_TAGS) and hints[own].isdisjoint(HEADER_WORDS)
-        wraps_article = has_main[own] or (has_headline[own] and may_wrap)
-        is_headline = element.tag == "h1" and in_article[parent]
+        wraps_article = has_main[own] or own in frames or (has_headline[own] and may_wrap)
+        in_own_header = element.parent.tag == "header" and not inside[element.parent.parent.number]
+        stands_for_h1 = element.tag == "h2" and in_own_header and not has_headline[parent]
+        is_headline = (element.tag == "h1" or stands_for_h1) and in_article[parent]
         inside[own] = (inside[parent] and not is_headline) or (furniture and not wraps_article)
         in_article[own] = in_article[parent] or (is_article(element) and not inside[own])
     return inside

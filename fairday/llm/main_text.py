@@ -48,6 +48,7 @@ class _Tally:
 
     chars: int = 0
     link_chars: int = 0
+    prose_chars: int = 0
     points: float = 0.0
     score: float = 0.0
     best_inside: float = 0.0
@@ -74,6 +75,7 @@ def _score(elements: list[Element], hints: list[set[str]], blocks: list[_Block])
     for owner, text, link_chars in blocks:
         tallies[owner.number].chars += len(text)
         tallies[owner.number].link_chars += link_chars
+        tallies[owner.number].prose_chars += 0 if owner.tag in HEADINGS else len(text)
         tallies[owner.number].block_tags = frozenset([owner.tag])
         points = min(1, len(text) / SHORT_PARAGRAPH) + sum(map(text.count, COMMAS)) + len(text) / CHARS_PER_POINT
         ancestor = owner.parent if owner.tag in PARAGRAPHS else owner
@@ -95,11 +97,18 @@ def _score(elements: list[Element], hints: list[set[str]], blocks: list[_Block])
             above = tallies[element.parent.number]
             above.chars += tally.chars
             above.link_chars += tally.link_chars
+            above.prose_chars += tally.prose_chars
             above.block_tags |= tally.block_tags
             above.best_inside = max(above.best_inside, tally.best_inside)
     return tallies
 
 
+def _merely_wrapped(element: Element, tallies: list[_Tally]) -> bool:
+    """Whether an element's parent holds nothing more, or is a section that adds only its heading."""
+    own, around = tallies[element.number], tallies[element.parent.number]
+    return around.chars == own.chars or (element.parent.tag == "section" and around.prose_chars == own.prose_chars)
+
+
 def _container(elements: list[Element], tallies: list[_Tally]) -> Element:
     """The best element, widened to the article around it, or else to wrappers that hold nothing more."""
     best = ancestor = max(elements, key=lambda element: tallies[element.number].score)
@@ -107,9 +116,7 @@ def _container(elements: list[Element], tallies: list[_Tally]) -> Element:
         ancestor = ancestor.parent
     if ancestor:
         return ancestor
-    while best.parent and (
-        tallies[best.parent.number].chars == tallies[best.number].chars or best.tag in ("blockquote", "li", "ol", "ul")
-    ):
+    while best.parent and (_merely_wrapped(best, tallies) or best.tag in ("blockquote", "li", "ol", "ul")):
         best = best.parent
     return best
 

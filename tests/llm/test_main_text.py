@@ -38,6 +38,11 @@ STORY = f"{ONE} {TWO} {THREE}"
         f'<div class="css-1ad4f">{BODY}</div><div class="cookie-notice"><p>{OTHER}</div>',
         f'<div class="post-with-comments">{BODY}<div id="sitefooter">{OTHER}</div></div>',
         f"<div>{OTHER}</div><div>{BODY}</div><div>{OTHER}</div>",
+        f'<div class="layout-sidebar"><div class="post">{BODY}</div><div class="sidebar"><p>{OTHER}</div></div>',
+        f'<div class="content-sidebar-wrap"><article>{BODY}</article><aside><p>{OTHER}</aside></div><p>Imprint',
+        f'<form id="page"><ul class="menu">{LINKS}</ul><div>{BODY}</div></form>',
+        f'<article class="post comments-open">{BODY}</article><div class="comments"><p>{OTHER}</div>',
+        f'<div>{BODY}</div><div class="sidebar"><h3 class="sidebar-title">About</h3>{f"<p>{OTHER}</p>" * 20}</div>',
         STORY,
     ],
 )
@@ -57,7 +62,15 @@ def test_a_headline_beside_the_text_is_kept_and_nothing_before_it():
     assert main_text(f"<div><p>{OTHER}</div><div><h1>Ice</h1>{BODY}</div>") == f"Ice {STORY}"
 
 
+def test_titled_sections_and_a_second_level_headline_are_kept():
+    frost, thaw = f"<h2>Frost</h2><div><p>{ONE}<p>{TWO}</div>", f"<h2>Thaw</h2><div><p>{THREE}</div>"
+    assert main_text(f"<section>{frost}</section><section>{thaw}</section>") == f"Frost {ONE} {TWO} Thaw {THREE}"
+    comment = f'<article class="comment"><header><h2>A reader</h2></header><p>{OTHER}</article>'
+    assert main_text(f"<article><header><h2>Ice</h2><p>By someone</header>{BODY}{comment}</article>") == f"Ice {STORY}"
+
+
 def test_a_page_without_an_article_is_empty():
+    assert main_text(f'<nav>{LINKS}</nav><form><p>{OTHER}</form><div class="sidebar">{BODY}{BODY}</div>') == ""
     assert main_text(f"<nav>{OTHER}</nav><ul>{LINKS}</ul><footer>{OTHER}</footer>") == ""
 
 
