@@ -13,6 +13,8 @@ _TARGET = re.compile(
       (?: ^[ \t]*+ (?:\#define|ENV|ARG) [ \t]++ (?P<declared>\w++) [ \t]++ (?!=) )
     | (?: \b(?:define|setenv|getenv|environ\.get|setdefault|setProperty|getProperty|put)
           \( \s*+ ["'] (?P<argument>[\w.-]++) ["'] \s*+ , \s*+ )
+    | (?: \b(?:set|with) (?P<property>[A-Z_]\w*+) \( \s*+ )
+    | (?: (?<!\S) -- (?P<option>[A-Za-z][\w-]*+) [ \t]++ (?![-=:]) )
     | (?: < (?P<element>[\w.-]++) > (?= (?P<content>[^<>\s]++) </(?P=element)> ) )
     | (?: (?<![\w.$@-]) [.$@-]{0,2}+ (?P<assigned>[A-Za-z_][\w.-]*+) ["']? \]?
           (?: \[\d*+\] | [ \t]++string | :[ \t]*+(?:str|[Ss]tring\??|bytes|&str|Final(?:\[\w++\])?) (?=[ \t]*+=) )?
@@ -22,7 +24,8 @@ _TARGET = re.compile(
 )
 _OPERAND = re.compile(
     r'''
-    (?:\(\s*+)?
+    (?: (?: (?:new[ ])?String | String::from | Buffer\.from | SecretStr | str | bytes )? (?P<opened>\() \s*+ )?
+    (?: (?:Bearer|Basic) [ ]++ )?
     (?: [rbufRBUF@]{0,2}
         (?: """(?P<long_double>.*?)""" | \'\'\'(?P<long_single>.*?)\'\'\'
           | "(?P<double>(?:[^"\\\n]|\\.)*+)" | '(?P<single>(?:[^'\\\n]|\\.)*+)' | `(?P<template>[^`\n]*+)` )
@@ -31,11 +34,13 @@ _OPERAND = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 _CONCATENATION = re.compile(r"""[ \t]*+(?:\+|\|\||\?\?|or\b)\s*+|[ \t]++\.{1,2}[ \t]++|[ \t]++(?=["'])""")
+_NEXT_LINE_STRING = re.compile(r"""\s++(?=["'])""")
+_URL_PASSWORD = re.compile(r"""://[^\s:/@"']*+:(?P<content>[^\s/@"']++)@""")
 _INTERPOLATION = re.compile(r"[$#]?\{\{?\s*+([\w.]++)\s*+\}\}?|\$(\w++)|%\((\w++)\)s")
 _TRAITS = {"letter": re.compile(r"[^\W\d_]"), "digit": re.compile(r"\d"), "space": re.compile(r"\s")}
 
 # Every text with a target matches this, so all others can skip the lexer.
-TARGET_HINT = r"""[:=]|</|\(\s*["']|#define|ENV|ARG"""
+TARGET_HINT = r"""[:=]|</|\(\s*["']|#define|ENV|ARG|--[A-Za-z]|(set|with)[A-Z_]"""
 
 
 @dataclass(eq=False)
@@ -65,7 +70,7 @@ class Value:
 
 def _expression(text: str, position: int, constants: dict[str, Value]) -> tuple[Value, int]:
     """The value of the operands joined from ``position`` on, and where to look for the next target."""
-    value = Value()
+    value, in_brackets = Value(), False
 
     def interpolate(reference: re.Match) -> str:
         name = reference[reference.lastindex]
@@ -74,7 +79,7 @@ def _expression(text: str, position: int, constants: dict[str, Value]) -> tuple[
         return "" if name in constants or reference[0] == reference.string else reference[0]
 
     while operand := _OPERAND.match(text, position):
-        position = operand.end()
+        position, in_brackets = operand.end(), in_brackets or bool(operand["opened"])
         if operand["call"]:
             # A call is not evaluated, but its name may start a target, as in getenv("NAME", "default").
             is_name = re.fullmatch(r"[\w.]+", operand["bare"])
@@ -85,29 +90,38 @@ def _expression(text: str, position: int, constants: dict[str, Value]) -> tuple[
                 value.add_constant(constants[name])
         else:
             value.add_literal(operand.span(operand.lastgroup), _INTERPOLATION.sub(interpolate, content), quoted)
-        if not (joint := _CONCATENATION.match(text, position)):
+        joint = _CONCATENATION.match(text, position) or (in_brackets and _NEXT_LINE_STRING.match(text, position))
+        if not joint:
             break
         position = joint.end()
     return value, position
 
 
+def _enclosed(match: re.Match) -> Value:
+    """The ``content`` between two tags or within a URL, which is delimited as surely as by quotes."""
+    value = Value()
+    value.add_literal(match.span("content"), _INTERPOLATION.sub("", match["content"]), quoted=True)
+    return value
+
+
 def assignments(text: str) -> Iterator[tuple[str, Value]]:
     """Every target name with its value, in order. A name stands for the value it was last given.
 
     Understood are ``=``, ``:=``, ``=>``, ``+=`` and ``:`` with plain, quoted, subscripted or typed
-    targets, ``#define`` and ``ENV``, setter and default arguments, XML elements, and a ``name`` or
-    ``key`` followed by a ``value``. Values may be quoted or bare, concatenated and interpolated.
+    targets, chains of ``=``, ``#define`` and ``ENV``, setters, default arguments, command-line options, XML
+    elements, and a ``name`` or ``key`` followed by a ``value``. Values may be quoted or bare, converted to
+    a string type, concatenated and interpolated. The passwords of URLs come last, each as a ``password``.
     """
     constants: dict[str, Value] = {}
-    position, announced = 0, None
+    position, announced, chained = 0, None, []
     while target := _TARGET.search(text, position):
-        name = target["declared"] or target["argument"] or target["element"] or target["assigned"]
+        name = next(filter(None, target.group("declared", "argument", "property", "option", "element", "assigned")))
         position = target.end()
         if target["element"]:
-            value = Value()
-            value.add_literal(target.span("content"), _INTERPOLATION.sub("", target["content"]), quoted=True)
+            value = _enclosed(target)
         elif text[position - 1] in " \t" and (inner := _TARGET.match(text, position)) and inner[0][-1] in " \t":
             # In "note: key = value" the first colon only leads up to the assignment.
+            chained += [name] if target["operator"] == inner["operator"] == "=" else []
             continue
         else:
             value, position = _expression(text, position, constants)
@@ -116,5 +130,9 @@ def assignments(text: str) -> Iterator[tuple[str, Value]]:
         if name.lower() == "value" and announced:
             name = announced
         announced = text[slice(*value.literals[0])] if name.lower() in ("name", "key") and value.literals else None
-        constants[name] = value
-        yield name, value
+        for each in (*chained, name):
+            constants[each] = value
+            yield each, value
+        chained.clear()
+    for password in _URL_PASSWORD.finditer(text):
+        yield "password", _enclosed(password)

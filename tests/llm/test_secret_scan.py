@@ -45,6 +45,11 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
         'value = os.getenv("DB_PWD", "s3cr3t!x")',
         "It's simple, here's how: pwd := `s3cr3t!x`",
         'connect(host="db", pw="s3cr3t!x")',
+        'source.setPassword("s3cr3t!x");',
+        'String pw = new String("s3cr3t!x");',
+        'signing_key = fallback = "s3cr3t!x"',
+        "backup --verbose --password s3cr3t!x --user bob",
+        'url = "postgres://bob:s3cr3t!x@db.example/shop"',
     ],
 )
 def test_literals_are_found_in_many_syntaxes(code):
@@ -56,6 +61,8 @@ def test_constants_propagate_through_names_sums_and_templates():
     assert added('head = "k9!v"\npwd = head + "Tz42"') == [("propagated", "k9!v"), ("literal", "Tz42")]
     assert added("RAW=k9!vTz42\nAPI_KEY=${RAW}") == [("propagated", "k9!vTz42")]
     assert added('x = "k9!v"\nx += "Tz42"\npwd = f"{x}"') == [("propagated", "k9!v"), ("propagated", "Tz42")]
+    assert added('pwd = (\n  "k9!v"\n  "Tz42"\n)') == [("literal", "k9!v"), ("literal", "Tz42")]
+    assert added('raw = "k9!vTz"\nAuthorization: Bearer ${raw}') == [("propagated", "k9!vTz")]
     assert added('a = "k9!vTz"\na = read()\npwd = a') == []
 
 
@@ -70,6 +77,9 @@ def test_constants_propagate_through_names_sums_and_templates():
         "pwd = load_v2(path)",
         'if pwd == "s3cr3t!x":',
         'tokenizer = "byte-bpe-50k"',
+        'window.setTitle("s3cr3t!x")',
+        "Use --password instead, or --token-file v2/token.txt",
+        "postgres://bob:${DB_PWD}@db.example and https://db.example:8080/@bob",
         "We took the pass: unfortunately it was closed.",
     ],
 )
