@@ -121,7 +121,7 @@ def _calibrated(scored: DataFrame, curves: Sequence[Model]) -> DataFrame:
 def split_days(days: DataFrame, settings: ClassifierSettings = SETTINGS) -> DataFrame:
     """The days laid out for fitting, with their ``fold``, which is null on the test side."""
     split = stratified_split(days.select(*DAY_KEY, *MEASURES, "label"), ["label"], settings.split)
-    return laid_out(materialize(split.drop("side")), fits=settings.split.folds)
+    return laid_out(materialize(split.drop("side")))
 
 
 def _target() -> Column:
@@ -171,7 +171,7 @@ def cross_validate(days: DataFrame, settings: ClassifierSettings = SETTINGS) ->
     bound = settings.max_fold_days or math.inf
     drawn = draws.uniform("fold sample", settings.split.seed, *DAY_KEY) * fold_days < bound
     # Laid out anew, so that the tasks of every fitting step follow the sample's size and not the table's.
-    sample = laid_out(train_side.where(drawn), fits=settings.split.folds)
+    sample = laid_out(train_side.where(drawn))
     return selection.out_of_fold(days, sample, fit, settings, ["label", *PROBABILITIES])
 
 

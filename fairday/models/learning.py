@@ -30,8 +30,7 @@ _TREES_PER_GROVE = 30
 _ALIKE_TOGETHER = ("rain_probability", "temperature", "wind_speed")
 
 # MLlib starts a job for every step, so tasks stay large. Up to the upper size there are at most _TASKS of them.
-_MIN_TASK_ROWS = 100_000
-_MAX_TASK_ROWS = 5_000_000
+_ROWS_PER_TASK = (100_000, 5_000_000)
 _TASKS = 1000
 
 # A spline bends at evenly spaced knots of each measure, and of the two usual indices of how weather feels.
@@ -39,15 +38,12 @@ _SPLINE_RANGES = {**INPUT_RANGES, "discomfort_index": (40.0, 90.0), "felt_temper
 _SPLINE_TERMS = 10
 
 
-def laid_out(days: DataFrame, order: Sequence[str] = _ALIKE_TOGETHER, fits: int = 1) -> DataFrame:
-    """The days with their ``part``, stored in a fixed order, which MLlib's random draws depend on.
-
-    Several ``fits`` that run side by side fill the cluster together, so each gets fewer and larger tasks.
-    """
+def laid_out(days: DataFrame, order: Sequence[str] = _ALIKE_TOGETHER) -> DataFrame:
+    """The days with their ``part``, stored in a fixed order, which MLlib's random draws depend on."""
     count = days.count()
     if not count:
         raise ValueError("There are no days to learn from")
-    tasks = math.ceil(count / min(fits * max(count / _TASKS, _MIN_TASK_ROWS), _MAX_TASK_ROWS))
+    tasks = math.ceil(count / np.clip(count / _TASKS, *_ROWS_PER_TASK))
     draw = draws.random_key("layout", SEED, *DAY_KEY)
     dealt = days.withColumn("part", F.pmod(draw, F.lit(PARTS)))
     return materialize(dealt.repartition(tasks, draw).sortWithinPartitions(*order, draw))
