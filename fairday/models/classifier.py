@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from fairday.config import CATEGORIES, DAY_KEY, MEASURES, PROBABILITIES
 from fairday.functions import draws
 from fairday.functions.numeric import add_up, lookup, share
-from fairday.models import selection
-from fairday.models.ensembles import BoostedClassifier, ForestClassifier
-from fairday.models.learning import FOREST, SPLINE, boost, grow_forest, laid_out, tree_settings, with_features
+from fairday.models import selection, splines
+from fairday.models.ensembles import BoostedRegressor, ForestClassifier
+from fairday.models.learning import BOOSTING, FOREST, SPLINE, boost, grow_forest, laid_out, tree_settings, with_features
 from fairday.models.store import load_members, save_members
 from fairday.operators import classification
 from fairday.operators.reshape import computed_once, fan_out, named, summarise
@@ -27,9 +27,14 @@ from fairday.operators.splits import SPLIT, Split, stratified_split, with_permut
 from fairday.session import concurrently, materialize, shuffle_width
 from fairday.sources.files import Folder
 
-CANDIDATES = ("prior", "logistic", "tree", FOREST, "boosting")
+CANDIDATES = ("prior", "logistic", "tree", FOREST, BOOSTING)
 PERMUTATIONS = 10
 _RING_DAYS = 10_000
+_LOGITS = tuple(f"_logit_{category}" for category in CATEGORIES)
+
+# A Newton step divides by the curvature of the loss. These floors, per day and as a share per leaf, keep it moderate.
+_MIN_CURVATURE = 1e-3
+_MIN_LEAF_CURVATURE = 0.01
 
 
 @dataclass(frozen=True)
@@ -71,15 +76,32 @@ class Classifier:
 
     def predict(self, days: DataFrame) -> DataFrame:
         """Add the three probabilities."""
+        scored, shares = {SPLINE: self._splined, BOOSTING: self._boosted}.get(self.family, self._averaged)(days)
+        scored = computed_once(scored.select(*days.columns, *named(dict(zip(PROBABILITIES, shares, strict=True)))))
+        return _calibrated(scored, self.curves) if self.curves else scored
+
+    def _averaged(self, days: DataFrame) -> tuple[DataFrame, list[Column]]:
+        """The days with every member's answer, and the mean of those per category."""
         scored, answers = with_features(days, self.family), [f"_member_{i}" for i in range(len(self.members))]
         for member, answer in zip(self.members, answers, strict=True):
             scored = member.transform(scored).select(*scored.columns, vector_to_array("probability").alias(answer))
-        if self.family == "boosting":
-            shares = _chained([F.col(answer) for answer in answers])
-        else:
-            shares = [add_up(F.col(answer)[i] for answer in answers) / len(answers) for i in range(len(CATEGORIES))]
-        scored = computed_once(scored.select(*days.columns, *named(dict(zip(PROBABILITIES, shares, strict=True)))))
-        return _calibrated(scored, self.curves) if self.curves else scored
+        return scored, [add_up(F.col(answer)[i] for answer in answers) / len(answers) for i in range(len(CATEGORIES))]
+
+    def _with_logits(self, days: DataFrame) -> DataFrame:
+        spline = self.members[0]
+        fitted = zip(spline.coefficientMatrix.toArray(), spline.interceptVector.toArray(), strict=True)
+        return splines.with_values(days, dict(zip(_LOGITS, fitted, strict=True)))
+
+    def _splined(self, days: DataFrame) -> tuple[DataFrame, list[Column]]:
+        """The days with the spline's logits, and their softmax."""
+        return self._with_logits(days), _softmax([F.col(logit) for logit in _LOGITS])
+
+    def _boosted(self, days: DataFrame) -> tuple[DataFrame, list[Column]]:
+        """The days with the spline's logits and the trees' steps, and the softmax of their sums."""
+        scored, boosters = with_features(self._with_logits(days), BOOSTING), self.members[1:]
+        for logit, booster in zip(_LOGITS, boosters, strict=True):
+            scored = booster.transform(scored).withColumn(logit, F.col(logit) + F.col("prediction")).drop("prediction")
+        return computed_once(scored.drop("features")), _softmax([F.col(logit) for logit in _LOGITS])
 
     def score(self, days: DataFrame) -> DataFrame:
         """Add the probabilities, the most probable ``category`` and its probability as ``confidence``."""
@@ -99,13 +121,9 @@ class Classifier:
         return cls(state["family"], *(load_members(folder, state[part]) for part in ("members", "curves")))
 
 
-def _chained(decisions: list[Column]) -> list[Column]:
-    """Category probabilities from yes-or-no models, each deciding its category against the later ones."""
-    shares, rest = [], F.lit(1.0)
-    for decision in decisions:
-        shares.append(rest * decision[1])
-        rest = rest * decision[0]
-    return [*shares, rest]
+def _softmax(logits: list[Column]) -> list[Column]:
+    odds = [F.exp(logit - F.greatest(*logits)) for logit in logits]
+    return [value / add_up(odds) for value in odds]
 
 
 def _calibrated(scored: DataFrame, curves: Sequence[Model]) -> DataFrame:
@@ -132,13 +150,11 @@ def _target() -> Column:
 
 def fit(family: str, days: DataFrame, settings: ClassifierSettings = SETTINGS) -> Classifier:
     """One family fitted on all the given days. The ensembles need days that are laid out."""
+    if family == BOOSTING:
+        return _fit_boosted(days, settings)
     rows = with_features(days, family).select("*", _target())
     if family == FOREST:
         return Classifier(family, grow_forest(ForestClassifier, rows, settings.forest_trees, settings.forest_depth))
-    if family == "boosting":
-        # MLlib boosts two classes only, so each category but the last gets a model of its own.
-        fits = (partial(_fit_decision, number, rows, settings) for number in range(len(CATEGORIES) - 1))
-        return Classifier(family, concurrently(days.sparkSession, fits))
     if family in ("logistic", SPLINE):
         estimator = LogisticRegression(labelCol="target", family="multinomial", regParam=1 / days.count(), tol=1e-3)
     else:
@@ -147,16 +163,30 @@ def fit(family: str, days: DataFrame, settings: ClassifierSettings = SETTINGS) -
     return Classifier(family, [estimator.fit(rows)])
 
 
-def _fit_decision(number: int, rows: DataFrame, settings: ClassifierSettings) -> Model:
-    """Boost one category against the later ones. With nothing to tell apart, one tree says all there is."""
-    target = F.col("target")
-    undecided = rows.where(target >= number).withColumn("target", (target == number).cast("double"))
-    outcomes = undecided.select("target").distinct().count()
-    if not outcomes:
-        undecided = rows.withColumn("target", F.lit(0.0))
-    trees = tree_settings(settings.boosting_depth, leaf_days=20)
-    rounds = settings.boosting_rounds if outcomes > 1 else 1
-    return boost(BoostedClassifier, undecided, **trees, maxIter=rounds, stepSize=settings.boosting_rate)
+def _fit_boosted(days: DataFrame, settings: ClassifierSettings) -> Classifier:
+    """Boost from a spline. Per category, trees learn the Newton step of the log loss there, as in LogitBoost.
+
+    MLlib's own boosted classifier knows two classes only, and starts from nothing: it would spend a hundred
+    rounds, of one job per tree level, on reaching the spline's loss.
+    """
+    start = fit(SPLINE, days)
+    rows = materialize(with_features(start.predict(days), BOOSTING).select("features", "part", "label", *PROBABILITIES))
+    trees = tree_settings(settings.boosting_depth, leaf_days=20) | {
+        "maxIter": settings.boosting_rounds,
+        "stepSize": settings.boosting_rate,
+        "weightCol": "curvature",
+        "minWeightFractionPerNode": _MIN_LEAF_CURVATURE,
+    }
+
+    def fit_steps(category: str, probability: str) -> Model:
+        chance = F.col(probability)
+        curvature = F.greatest(chance * (1 - chance), F.lit(_MIN_CURVATURE))
+        step = ((F.col("label") == category).cast("double") - chance) / curvature * (1 - 1 / len(CATEGORIES))
+        steps = rows.withColumns({"target": step, "curvature": curvature})
+        return boost(BoostedRegressor, steps, **trees)
+
+    fits = (partial(fit_steps, *names) for names in zip(CATEGORIES, PROBABILITIES, strict=True))
+    return Classifier(BOOSTING, [*start.members, *concurrently(days.sparkSession, fits)])
 
 
 def fit_quick(days: DataFrame) -> Classifier:

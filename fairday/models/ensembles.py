@@ -25,5 +25,4 @@ ForestClassifier = _with_lazy_trees(
     classification.RandomForestClassifier, classification.RandomForestClassificationModel
 )
 ForestRegressor = _with_lazy_trees(regression.RandomForestRegressor, regression.RandomForestRegressionModel)
-BoostedClassifier = _with_lazy_trees(classification.GBTClassifier, classification.GBTClassificationModel)
 BoostedRegressor = _with_lazy_trees(regression.GBTRegressor, regression.GBTRegressionModel)

@@ -10,12 +10,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairday.config import DAY_KEY, INPUT_RANGES, MEASURES, SEED, Bounds
+from fairday.config import DAY_KEY, MEASURES, SEED
 from fairday.functions import draws
-from fairday.functions.numeric import numbers
-from fairday.functions.rules import indices
+from fairday.models import splines
 from fairday.session import concurrently, materialize
 
+BOOSTING = "boosting"
 FOREST = "forest"
 SPLINE = "spline"
 
@@ -33,10 +33,6 @@ _ALIKE_TOGETHER = ("rain_probability", "temperature", "wind_speed")
 _ROWS_PER_TASK = (100_000, 5_000_000)
 _TASKS = 1000
 
-# A spline bends at evenly spaced knots of each measure, and of the two usual indices of how weather feels.
-_SPLINE_RANGES = {**INPUT_RANGES, "discomfort_index": (40.0, 90.0), "felt_temperature": (-10.0, 40.0)}
-_SPLINE_TERMS = 10
-
 
 def laid_out(days: DataFrame, order: Sequence[str] = _ALIKE_TOGETHER) -> DataFrame:
     """The days with their ``part``, stored in a fixed order, which MLlib's random draws depend on."""
@@ -54,21 +50,11 @@ def as_features(values: Column, size: int) -> Column:
     return array_to_vector(values).alias("features", metadata={"ml_attr": {"num_attrs": size}})
 
 
-def _hinges(value: Column, ends: Bounds) -> Column:
-    knots = numbers(np.linspace(*ends, _SPLINE_TERMS + 1)[1:-1])
-    return F.array_prepend(F.transform(knots, lambda knot: F.greatest(value - knot, F.lit(0.0))), value)
-
-
 def with_features(days: DataFrame, family: str) -> DataFrame:
     """Add a family's input vector: the four measures as they are, or for a spline their hinges."""
-    inputs = {measure: F.col(measure).cast("double") for measure in MEASURES}
-    if family != SPLINE:
-        return days.select("*", as_features(F.array(*inputs.values()), len(inputs)))
-    inputs |= indices()
-    # Logged calls are scored as they were sent, and a negative wind speed has no felt temperature.
-    inputs["felt_temperature"] = F.nanvl(inputs["felt_temperature"], inputs["temperature"])
-    terms = [_hinges(inputs[name], ends) for name, ends in _SPLINE_RANGES.items()]
-    return days.select("*", as_features(F.concat(*terms), len(terms) * _SPLINE_TERMS))
+    if family == SPLINE:
+        return splines.with_hinges(days, "_hinges").select(*days.columns, as_features(F.col("_hinges"), splines.TERMS))
+    return days.select("*", as_features(F.array(*(F.col(m).cast("double") for m in MEASURES)), len(MEASURES)))
 
 
 def tree_settings(depth: int, leaf_days: int, bins: int = 128) -> dict:

@@ -12,7 +12,7 @@ from fairday.config import CATEGORIES, MEASURES, PROBABILITIES
 from fairday.functions.numeric import share
 from fairday.models import classifier, regressor, selection
 from fairday.models.classifier import Classifier
-from fairday.models.learning import laid_out
+from fairday.models.learning import laid_out, with_features
 from fairday.models.recommender import Recommender
 from fairday.models.regressor import Regressor
 from fairday.models.store import ModelStore
@@ -55,9 +55,9 @@ def test_regressor_candidates_come_near_the_noise_floor(trained, training_days):
     ranking = pd.DataFrame(trained.load(Regressor).card()["comparison"])
     assert ranking.candidate.tolist()[-2:] == ["linear", "mean"]
     assert ranking.mae.is_monotonic_increasing and (ranking.mae <= ranking.rmse).all()
-    assert set(ranking.candidate[:2]) == {"forest", "boosting"}
+    assert ranking.candidate.tolist()[:2] == ["boosting", "forest"]
     assert -0.01 < ranking.r2.iloc[-1] <= 0
-    assert ranking.mae[0] < labels.noise_floor(training_days, []).first().mae + 0.4
+    assert ranking.mae[0] < labels.noise_floor(training_days, []).first().mae + 0.15
 
 
 def test_the_comparison_queries_rank_their_candidates(spark, tables):
@@ -94,6 +94,30 @@ def test_least_squares_sees_the_measures_as_they_are(training_days):
     assert [*model.coefficients, model.intercept] == pytest.approx(expected, rel=1e-5)
 
 
+def test_splines_by_segment_equal_their_weighted_hinges_also_beyond_the_knots(make, store):
+    values = (-50.0, -10.0, 0.0, 5.0, 12.3, 20.0, 35.0, 90.0, 100.0, 250.0)
+    days = make(", ".join(f"{m} double" for m in MEASURES), [{**MILD, m: value} for m in MEASURES for value in values])
+    comfort, category = store.load(Regressor).model, store.load(Classifier).model
+    for row in comfort.members[0].transform(with_features(comfort.predict(days), "spline")).collect():
+        assert row.predicted_score == pytest.approx(row.prediction)
+    for row in category.members[0].transform(with_features(category.predict(days), "spline")).collect():
+        assert [row[name] for name in PROBABILITIES] == pytest.approx(row.probability.toArray())
+
+
+def test_boosting_goes_on_to_learn_what_its_spline_cannot(training_days):
+    # No sum of one curve per input can tell whether exactly one of two conditions holds.
+    one_of_two = (F.col("wind_speed") > 3) != (F.col("rain_probability") > 10)
+    targets = {"label": F.when(one_of_two, "relax").otherwise("indoor"), "comfort_score": 80 * one_of_two.cast("double")}
+    split = regressor.split_days(training_days.withColumns(targets)).withColumns(targets)
+    seen, unseen = split.where("fold = 0"), split.where("fold = 1")
+    error, hits = F.avg(F.abs(F.col("predicted_score") - F.col("comfort_score"))), share(F.expr("category = label"))
+    families = ("spline", "boosting")
+    errors = [regressor.fit(family, seen).predict(unseen).agg(error).first()[0] for family in families]
+    rounds = classifier.ClassifierSettings(boosting_rounds=10)
+    accuracies = [classifier.fit(family, seen, rounds).score(unseen).agg(hits).first()[0] for family in families]
+    assert errors[1] < errors[0] / 4 and accuracies[0] < 0.8 < 0.93 < accuracies[1]
+
+
 def test_a_little_more_rain_changes_both_answers(make, store):
     days = make(", ".join(f"{m} double" for m in MEASURES), [{**MILD, "rain_probability": rain} for rain in (15, 25)])
     drier, wetter = Recommender.load(store).score(days).orderBy("rain_probability").collect()
