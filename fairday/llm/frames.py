@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairday.operators.ordering import running_totals
-from fairday.operators.reshape import record
+from fairday.operators.ordering import numbered, running_totals
+from fairday.operators.reshape import record, summarise
 from fairday.session import MAX_BROADCAST_BYTES, materialize
 
 ROWS_PER_SALT = 50_000
@@ -77,6 +77,25 @@ def look_up(rows: DataFrame, key: Column, table: DataFrame, name: str, value_byt
     return salted.join(entries.hint("merge"), meets, "left").drop(match, salt)
 
 
+def repeated_keys(rows: DataFrame) -> DataFrame:
+    """The values of ``key`` that several rows have, as a table for :func:`look_up`."""
+    return materialize(summarise(rows, ["key"], uses=F.count("*"), value=F.lit(True)).where(F.col("uses") > 1))
+
+
+def with_use_numbers(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Add ``use``, which counts the rows of each ``key`` from 1.
+
+    Only the rows of ``repeated`` keys are shuffled for this, in range slices, so that a hot key spans many tasks.
+    """
+    first_use = F.lit(1).cast("long")
+    if repeated.isEmpty():
+        return rows.withColumn("use", first_use)
+    marked = look_up(rows, F.col("key"), repeated, "repeated").withColumn("origin", F.spark_partition_id())
+    single = marked.where(F.isnull("repeated")).withColumn("use", first_use)
+    several = numbered(marked.where("repeated"), ["key"], ["origin"], "use")
+    return single.unionByName(several).drop("repeated", "origin")
+
+
 def prefix_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str) -> DataFrame:
     """Add ``<amount>_so_far`` within each key. Slices come from a range partitioning, so a hot key spans many."""
     # Range borders are sampled, so the slices are pinned before two branches rely on them.

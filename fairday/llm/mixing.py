@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairday.functions.draws import random_key
-from fairday.llm.frames import document_key, every_part, look_up, name_key, prefix_sums, unused_name
+from fairday.llm.frames import document_key, every_part, look_up, name_key, prefix_sums, repeated_keys, with_use_numbers
 from fairday.operators.ordering import numbered
 from fairday.operators.reshape import record, summarise
 from fairday.session import materialize
@@ -44,8 +44,12 @@ def cycling_weights(documents: DataFrame, cycle: Sequence[float], source_column:
     return ranked.select("source", weight.alias("weight"))
 
 
-def _unit_key(id_column: str, source_column: str, text_column: str) -> Column:
-    return record(document=document_key(id_column, text_column), source=name_key(source_column))
+def _row_key(id_column: str, source_column: str, text_column: str) -> Column:
+    return record(document=document_key(id_column, text_column), source=name_key(source_column)).alias("key")
+
+
+def _sizes(documents: DataFrame, key: Column, text_column: str) -> DataFrame:
+    return materialize(documents.select(key, word_count(F.col(text_column)).alias("size")))
 
 
 def _with_targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
@@ -62,28 +66,26 @@ def _with_targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
         level, full_before = (settings.share * words - (given or 0)) / open_weight, full_count
 
 
-def _draw(documents: DataFrame, weights: DataFrame, settings: MixSettings, key: Column, text_column: str) -> DataFrame:
-    """Per distinct ``key``: the rows that have it (``uses``), ``size``, ``source_size``, ``target`` and ``copies``."""
-    sized = documents.select(key.alias("key"), word_count(F.col(text_column)).alias("size"))
-    units = materialize(summarise(sized, ["key", "size"], uses=F.count("*"))).withColumn("source", F.col("key.source"))
-
-    totals = summarise(units, ["source"], source_size=F.sum(F.col("size") * F.col("uses")), uses=F.count("*"))
+def _draw(sizes: DataFrame, repeated: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
+    """Per row: its ``key`` and ``use`` of that key, ``size`` in words, ``source_size``, ``target`` and ``copies``."""
+    rows = with_use_numbers(sizes, repeated).withColumn("source", F.col("key.source"))
+    totals = summarise(sizes, [F.col("key.source").alias("source")], source_size=F.sum("size"), uses=F.count("*"))
     positive = weights.where(F.col("weight") > 0)
     weights = summarise(positive, [name_key("source").alias("source")], weight=F.sum("weight"))
     sources = _with_targets(materialize(totals.join(weights, "source", "left").fillna(0, "weight")), settings)
     sources = sources.select(F.col("source").alias("key"), F.struct("source_size", "target").alias("value"), "uses")
 
     rate = F.try_divide("goal.target", "goal.source_size")
-    lined_up = look_up(units, F.col("source"), sources, "goal").withColumns(
+    lined_up = look_up(rows, F.col("source"), sources, "goal").withColumns(
         {
             "expected": F.when(F.col("size") > 0, F.round(rate * _ONE_COPY)).otherwise(0).cast("long"),
             "turn": random_key("mix order", settings.seed, "key"),
         }
     )
-    summed = prefix_sums(lined_up, ["source"], ["size", "turn"], "expected")
+    summed = prefix_sums(lined_up, ["source"], ["size", "turn", "use"], "expected")
     end = F.col("expected_so_far") + F.pmod(random_key("mix offset", settings.seed, "source"), F.lit(_ONE_COPY))
     crossed = F.shiftright(end, _ONE_COPY_BITS) - F.shiftright(end - F.col("expected"), _ONE_COPY_BITS)
-    return summed.select("key", "uses", "size", "goal.*", crossed.alias("copies"))
+    return summed.select("key", "use", "size", "goal.*", crossed.alias("copies"))
 
 
 def plan_mix(
@@ -98,12 +100,12 @@ def plan_mix(
 
     ``weights`` has ``source`` and ``weight``; a source without a positive weight gets nothing. Null is a
     source like any other. A null or wordless text has size zero and no copies. Ties in size are lined up
-    by a seeded hash, so reruns agree. Rows equal in id (null too), source and text each count towards the
-    sizes, and share one draw. Other columns are ignored, and an empty table gives no rows.
+    by a seeded hash, so reruns agree. Rows equal in id (null too), source and text are each a document
+    with its own draw. Other columns are ignored, and an empty table gives no rows.
     """
-    drawn = _draw(documents, weights, settings, _unit_key(id_column, source_column, text_column), text_column)
-    rows = drawn.withColumns({"source": F.col("key.source.name"), "use": every_part(F.col("uses"))})
-    return rows.select("key.document.doc_id", "source", "size", "source_size", "target", "copies")
+    sizes = _sizes(documents, _row_key(id_column, source_column, text_column), text_column)
+    drawn = _draw(sizes, repeated_keys(sizes), weights, settings).withColumn("source", F.col("key.source.name"))
+    return drawn.select("key.document.doc_id", "source", "size", "source_size", "target", "copies")
 
 
 def mix(
@@ -118,10 +120,12 @@ def mix(
 
     The one shuffle that meets texts with their counts also deals them at random. Each partition is then
     put in a seeded random order, so that sources interleave and the copies of a document lie apart.
+    Of rows that differ only in other columns, any may get a copy more than the rest.
     """
-    key = _unit_key(id_column, source_column, text_column)
-    match, copies, turn = (unused_name(documents, stem) for stem in ("key", "copies", "turn"))
-    drawn = _draw(documents, weights, settings, key, text_column).where(F.col("copies") > 0)
-    counts = drawn.select(F.col("key").alias(match), F.col("copies").alias(copies)).hint("shuffle_hash")
-    repeated = documents.join(counts, key == F.col(match)).withColumn(turn, every_part(F.col(copies)))
-    return repeated.sortWithinPartitions(random_key("mix turn", settings.seed, match, turn)).drop(match, copies, turn)
+    key = _row_key(id_column, source_column, text_column)
+    sizes = _sizes(documents, key, text_column)
+    repeated = repeated_keys(sizes)
+    counts = _draw(sizes, repeated, weights, settings).where(F.col("copies") > 0).select("key", "use", "copies")
+    rows = with_use_numbers(documents.select(key, F.struct("*").alias("row")), repeated)
+    copies = rows.join(counts.hint("shuffle_hash"), ["key", "use"]).withColumn("turn", every_part(F.col("copies")))
+    return copies.sortWithinPartitions(random_key("mix turn", settings.seed, "key", "use", "turn")).select("row.*")

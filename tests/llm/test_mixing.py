@@ -57,6 +57,15 @@ def test_the_mix_emits_odd_rows_as_planned(make):
     assert Counter((row.doc_id, row.source) for row in emitted) == planned
 
 
+def test_a_row_repeated_for_a_third_of_the_table_still_meets_its_target(make):
+    others = [document(number, f"text {number}", "b") for number in range(1, 601)]
+    frame = make(DOCUMENTS, [document(0, "same row", "a")] * 300 + others).repartition(5)
+    weights = make("source string, weight int", [{"source": name, "weight": 1} for name in "ab"])
+    plan = plan_mix(frame, weights).collect()
+    assert Counter(row.copies for row in plan if row.source == "a") == {1: 150, 2: 150}
+    assert Counter(row.source for row in mix(frame, weights).collect()) == {"a": 450, "b": 450}
+
+
 def test_an_empty_table_gives_no_rows(make):
     empty = make(DOCUMENTS, [])
     assert plan_mix(empty, cycling_weights(empty, (1, 2, 3))).collect() == []
