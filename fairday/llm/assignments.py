@@ -11,6 +11,8 @@ from dataclasses import dataclass, field
 _TARGET = re.compile(
     r"""
       (?: ^[ \t]*+ (?:\#define|ENV|ARG) [ \t]++ (?P<declared>\w++) [ \t]++ (?!=) )
+    | (?: ^[ \t]*+ (?:(?:var|let|const|local|my)[ \t]++)? [(\[]? (?P<unpacked>[$\w.]++ (?:,[ \t]*+[$\w.]++)++) [)\]]?
+          [ \t]++ :?= [ \t]++ [(\[]? )
     | (?: \b(?:define|setenv|getenv|environ\.get|setdefault|setProperty|getProperty|put)
           \( \s*+ ["'] (?P<argument>[\w.-]++) ["'] \s*+ , \s*+ )
     | (?: \b(?:set|with) (?P<property>[A-Z_]\w*+) \( \s*+ )
@@ -35,6 +37,8 @@ _OPERAND = re.compile(
 )
 _CONCATENATION = re.compile(r"""[ \t]*+(?:\+|\|\||\?\?|or\b)\s*+|[ \t]++\.{1,2}[ \t]++|[ \t]++(?=["'])""")
 _NEXT_LINE_STRING = re.compile(r"""\s++(?=["'])""")
+_NEXT_ITEM = re.compile(r"[ \t]*+,\s*+")
+_BLOCK_SCALAR = re.compile(r"[|>][+-]?[ \t]*+\r?\n(?P<indent> ++)(?P<content>[^\r\n]++(?:\r?\n(?P=indent)[^\r\n]++)*+)")
 _URL_PASSWORD = re.compile(r"""://[^\s:/@"']*+:(?P<content>[^\s/@"']++)@""")
 _INTERPOLATION = re.compile(r"[$#]?\{\{?\s*+([\w.]++)\s*+\}\}?|\$(\w++)|%\((\w++)\)s")
 _TRAITS = {"letter": re.compile(r"[^\W\d_]"), "digit": re.compile(r"\d"), "space": re.compile(r"\s")}
@@ -97,8 +101,19 @@ def _expression(text: str, position: int, constants: dict[str, Value]) -> tuple[
     return value, position
 
 
+def _items(text: str, position: int, constants: dict[str, Value], limit: int) -> tuple[list[Value], int]:
+    """Up to ``limit`` expressions with commas between them, and where to look for the next target."""
+    values = []
+    while True:
+        value, position = _expression(text, position, constants)
+        values.append(value)
+        if len(values) == limit or not (comma := _NEXT_ITEM.match(text, position)):
+            return values, position
+        position = comma.end()
+
+
 def _enclosed(match: re.Match) -> Value:
-    """The ``content`` between two tags or within a URL, which is delimited as surely as by quotes."""
+    """The ``content`` between two tags, of a block or within a URL, which is delimited as surely as by quotes."""
     value = Value()
     value.add_literal(match.span("content"), _INTERPOLATION.sub("", match["content"]), quoted=True)
     return value
@@ -108,17 +123,30 @@ def assignments(text: str) -> Iterator[tuple[str, Value]]:
     """Every target name with its value, in order. A name stands for the value it was last given.
 
     Understood are ``=``, ``:=``, ``=>``, ``+=`` and ``:`` with plain, quoted, subscripted or typed
-    targets, chains of ``=``, ``#define`` and ``ENV``, setters, default arguments, command-line options, XML
-    elements, and a ``name`` or ``key`` followed by a ``value``. Values may be quoted or bare, converted to
-    a string type, concatenated and interpolated. The passwords of URLs come last, each as a ``password``.
+    targets, chains of ``=``, unpacked tuples, ``#define`` and ``ENV``, setters, default arguments, command-line
+    options, XML elements, and a ``name`` or ``key`` followed by a ``value``. Values may be quoted, bare or YAML
+    blocks, converted to a string type, concatenated and interpolated. The passwords of URLs come last, each as
+    a ``password``.
     """
     constants: dict[str, Value] = {}
-    position, announced, chained = 0, None, []
+    position, block_end, announced, chained = 0, 0, None, []
     while target := _TARGET.search(text, position):
+        if target["unpacked"]:
+            names = re.findall(r"[$\w.]+", target["unpacked"])
+            values, position = _items(text, target.end(), constants, len(names))
+            # With too few values it is a declaration such as "user, pwd = ...", which sets only its last name.
+            values = values if len(values) == len(names) else [*(Value() for _ in names[1:]), values[0]]
+            pairs = [(name.lstrip("$"), value) for name, value in zip(names, values)]
+            constants.update(pairs)
+            yield from pairs
+            continue
         name = next(filter(None, target.group("declared", "argument", "property", "option", "element", "assigned")))
         position = target.end()
         if target["element"]:
             value = _enclosed(target)
+        elif target["operator"] == ":" and position > block_end and (block := _BLOCK_SCALAR.match(text, position)):
+            # The block is searched as well, since it may be a script or a file with assignments of its own.
+            value, block_end = _enclosed(block), block.end()
         elif text[position - 1] in " \t" and (inner := _TARGET.match(text, position)) and inner[0][-1] in " \t":
             # In "note: key = value" the first colon only leads up to the assignment.
             chained += [name] if target["operator"] == inner["operator"] == "=" else []

@@ -49,6 +49,13 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
         'String pw = new String("s3cr3t!x");',
         'signing_key = fallback = "s3cr3t!x"',
         "backup --verbose --password s3cr3t!x --user bob",
+        'user, pwd = "adm1n!x", "s3cr3t!x"',
+        'pwd, host := "s3cr3t!x", "db1.example"',
+        'const [pwd, user] = ["s3cr3t!x", "adm1n!x"];',
+        "my ($user, $pwd) = ('adm1n!x', 's3cr3t!x');",
+        'var user, pwd = "s3cr3t!x";',
+        "tls:\n  private_key: |-\n    s3cr3t!x\n  owner: adm1n!x\n",
+        "setup: |\n  cd app\n  export DB_PW=s3cr3t!x\n",
         'url = "postgres://bob:s3cr3t!x@db.example/shop"',
     ],
 )
@@ -63,6 +70,7 @@ def test_constants_propagate_through_names_sums_and_templates():
     assert added('x = "k9!v"\nx += "Tz42"\npwd = f"{x}"') == [("propagated", "k9!v"), ("propagated", "Tz42")]
     assert added('pwd = (\n  "k9!v"\n  "Tz42"\n)') == [("literal", "k9!v"), ("literal", "Tz42")]
     assert added('raw = "k9!vTz"\nAuthorization: Bearer ${raw}') == [("propagated", "k9!vTz")]
+    assert added('a, b = "k9!vTz", "adm1n!x"\na, b = b, a\npwd = b') == [("propagated", "k9!vTz")]
     assert added('a = "k9!vTz"\na = read()\npwd = a') == []
 
 
@@ -97,7 +105,10 @@ def test_any_text_gives_spans_within_it_and_the_hint_misses_no_target(text):
     assert re.search(TARGET_HINT, text) or not list(assignments(text))
 
 
-@pytest.mark.parametrize("unit", ["a", "a=", "a: ", "pwd=pwd+pwd\n", 'pwd += "x1"\n', "a=(", '"', "<a>", " ", "a=f("])
+@pytest.mark.parametrize(
+    "unit",
+    ["a", "a=", "a: ", "pwd=pwd+pwd\n", 'pwd += "x1"\n', "a=(", '"', "<a>", " ", "a=f(", " a: |\n", "a, ", "a, b = "],
+)
 def test_long_repetitive_texts_take_linear_time(unit):
     began = time.process_time()
     scan_text('pwd = "s3cr3t!x"\n' + unit * 20_000 + "(", 0.5)
