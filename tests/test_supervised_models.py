@@ -107,7 +107,7 @@ def test_splines_by_segment_equal_their_weighted_hinges_also_beyond_the_knots(ma
 def test_boosting_goes_on_to_learn_what_its_spline_cannot(training_days):
     # No sum of one curve per input can tell whether exactly one of two conditions holds.
     one_of_two = (F.col("wind_speed") > 3) != (F.col("rain_probability") > 10)
-    targets = {"label": F.when(one_of_two, "relax").otherwise("indoor"), "comfort_score": 80 * one_of_two.cast("double")}
+    targets = {"label": F.when(one_of_two, "relax").otherwise("indoor"), "comfort_score": 80.0 * one_of_two.cast("int")}
     split = regressor.split_days(training_days.withColumns(targets)).withColumns(targets)
     seen, unseen = split.where("fold = 0"), split.where("fold = 1")
     error, hits = F.avg(F.abs(F.col("predicted_score") - F.col("comfort_score"))), share(F.expr("category = label"))
