@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fairday.llm.assignments import TARGET_HINT, Value, assignments
 from fairday.llm.frames import text_or_empty
 
-# Each pattern's last group is the secret, which must have at least the given length.
+# A span is a pattern's whole match. Its last group is the secret, which must have at least the given length.
 PATTERNS = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
@@ -68,11 +68,11 @@ def _plausibility(value: Value) -> float:
     return (3 + 3 * quoted - ("space" in value.traits)) / 10
 
 
-def _pattern_spans(text: str) -> Iterator[Span]:
+def _pattern_matches(text: str) -> Iterator[tuple[str, re.Match]]:
     for kind, (pattern, min_length) in PATTERNS.items():
         for match in re.finditer(pattern, text):
             if len(match[match.lastindex]) >= min_length:
-                yield Span(*match.span(match.lastindex), kind, 1.0, match[1] if kind == "assign" else None)
+                yield kind, match
 
 
 def _assigned_spans(text: str, min_score: float) -> Iterator[Span]:
@@ -91,9 +91,10 @@ def _assigned_spans(text: str, min_score: float) -> Iterator[Span]:
 
 
 def scan_text(text: str, min_score: float) -> list[Span]:
-    """All spans by start and then kind. A literal that a pattern matched exactly is not listed again."""
-    spans = list(_pattern_spans(text))
-    matched = {(span.start, span.end) for span in spans}
+    """All spans by start and then kind. A literal that is exactly a pattern's secret is not listed again."""
+    matches = list(_pattern_matches(text))
+    spans = [Span(*match.span(), kind, 1.0, match[1] if kind == "assign" else None) for kind, match in matches]
+    matched = {match.span(match.lastindex) for _, match in matches}
     spans += (span for span in _assigned_spans(text, min_score) if (span.start, span.end) not in matched)
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
@@ -102,9 +103,9 @@ def find_secrets(documents: DataFrame, min_score: float = 0.5, text_column: str
     """Every row with ``secrets``: the ``start``, ``end``, ``kind``, ``score`` and ``target`` name of each span.
 
     Positions count code points from zero, and the end is exclusive. The kinds in ``PATTERNS`` are always
-    reported, with score one, and may overlap each other. A ``literal`` is assigned to a sensitive name,
-    and a ``propagated`` one reaches such a name through constants. Their score is the name's weight times
-    the value's plausibility, and must reach ``min_score``.
+    reported, with score one, and may overlap each other; an ``assign`` runs from its keyword to the end of its
+    value. A ``literal`` is assigned to a sensitive name, and a ``propagated`` one reaches such a name through
+    constants. Their score is the name's weight times the value's plausibility, and must reach ``min_score``.
 
     Texts are scanned whole and one by one, so repeated rows get the same spans and nothing is shuffled.
     A null or empty text has none, and an empty table stays empty. Other columns pass through, except one

@@ -21,7 +21,7 @@ def added(text: str) -> list[tuple[str, str]]:
 
 def plain_spans(text: str) -> list[tuple[int, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [(m.start(2), 0, m.end(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
+    found = [(m.start(), 0, m.end()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     return sorted(found + [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24])
 
@@ -63,6 +63,12 @@ def test_literals_are_found_in_many_syntaxes(code):
     assert added(code) == [("literal", "s3cr3t!x")]
 
 
+def test_an_assign_span_starts_at_its_keyword_and_its_value_is_listed_once():
+    assert [span[:3] for span in scan_text('é Token = "abc123"', 0.5)] == [(2, 17, "assign")]
+    assert [span[:3] for span in scan_text(f"secret={'ab12' * 6}", 0.5)] == [(0, 31, "assign"), (7, 31, "hex")]
+    assert scan_text("password=abc12", 0.5) == []
+
+
 def test_constants_propagate_through_names_sums_and_templates():
     assert added('a = "k9!vTz"\nb = a\nunused = "p4ss!word"\ndb_pwd = b') == [("propagated", "k9!vTz")]
     assert added('head = "k9!v"\npwd = head + "Tz42"') == [("propagated", "k9!v"), ("literal", "Tz42")]
