@@ -60,3 +60,20 @@ def test_stored_samples_are_compact_and_gone_after_their_block(training_days):
         files = [Path(urlparse(name).path) for name in samples.inputFiles()]
         assert sum(file.stat().st_size for file in files) < 3 * samples.count() * len(samples.columns)
     assert not any(file.exists() for file in files)
+
+
+def test_k_means_from_shared_passes_is_as_good_as_mllib_however_the_days_lie(few_days):
+    search = Search(starts=4, tolerance=0.01)
+    with as_large():
+        ours = Clustering(few_days, search).choices([3, 4])
+        (again,) = Clustering(few_days.repartition(9), search).fit([(3, 42)])
+    assert np.allclose(again, ours[0]["centres"])
+    for large, small in zip(ours, Clustering(few_days, search).choices([3, 4]), strict=True):
+        assert len(large["centres"]) == large["k"] and large["inertia"] < 1.01 * small["inertia"]
+
+
+def test_k_means_from_shared_passes_finds_a_single_odd_day_and_no_empty_type(make):
+    days = make("daily_weather", series("Ashby", date(2023, 1, 1), [0] * 400 + [30]))
+    with as_large():
+        (centres,) = Clustering(days, QUICK_SEARCH).fit([(3, 42)])
+    assert centres[:, 0] == pytest.approx([-0.05, 20])
