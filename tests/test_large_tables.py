@@ -77,3 +77,14 @@ def test_k_means_from_shared_passes_finds_a_single_odd_day_and_no_empty_type(mak
     with as_large():
         (centres,) = Clustering(days, QUICK_SEARCH).fit([(3, 42)])
     assert centres[:, 0] == pytest.approx([-0.05, 20])
+
+
+@pytest.mark.parametrize("family", ["mean", "tree", "spline", "boosting"])
+def test_regressors_from_sums_equal_those_of_mllib(spark, few_days, output, family):
+    # A product of two measures keeps boosting going through all its rounds.
+    days = few_days.withColumn("comfort_score", F.expr("comfort_score + (temperature - 15) * (wind_speed - 3)"))
+    settings = regressor.RegressorSettings(boosting_rounds=18, boosting_depth=2)
+    with as_large():
+        large = reloaded(spark, output, regressor.fit(family, learning.laid_out(days).coalesce(2), settings))
+    small = regressor.fit(family, learning.laid_out(days), settings)
+    assert np.allclose(*(values(model.predict(days), "predicted_score") for model in (large, small)), atol=1e-5)
