@@ -79,6 +79,15 @@ def test_k_means_from_shared_passes_finds_a_single_odd_day_and_no_empty_type(mak
     assert centres[:, 0] == pytest.approx([-0.05, 20])
 
 
+def test_the_softmax_spline_has_the_optimum_that_mllib_converges_to(spark, few_days, output):
+    with as_large():
+        model = reloaded(spark, output, classifier.fit_quick(few_days))
+    rows = learning.with_features(model.predict(few_days), "spline").select("*", classifier._target())
+    exact = LogisticRegression(labelCol="target", regParam=1 / few_days.count(), tol=1e-9, maxIter=300).fit(rows)
+    scored = exact.transform(rows).select("probability", *PROBABILITIES).collect()
+    assert np.allclose([row[1:] for row in scored], [row.probability.toArray() for row in scored], atol=2e-3)
+
+
 @pytest.mark.parametrize("family", ["mean", "tree", "spline", "boosting"])
 def test_regressors_from_sums_equal_those_of_mllib(spark, few_days, output, family):
     # A product of two measures keeps boosting going through all its rounds.
@@ -88,3 +97,37 @@ def test_regressors_from_sums_equal_those_of_mllib(spark, few_days, output, fami
         large = reloaded(spark, output, regressor.fit(family, learning.laid_out(days).coalesce(2), settings))
     small = regressor.fit(family, learning.laid_out(days), settings)
     assert np.allclose(*(values(model.predict(days), "predicted_score") for model in (large, small)), atol=1e-5)
+
+
+def test_the_boosted_classifier_from_sums_learns_an_interaction_of_two_categories(few_days):
+    one_of_two = (F.col("wind_speed") > 3) != (F.col("rain_probability") > 10)
+    days = few_days.withColumn("label", F.when(one_of_two, "relax").otherwise("indoor"))
+    with as_large():
+        laid_out = learning.laid_out(days).coalesce(2)
+        model = classifier.fit("boosting", laid_out, classifier.ClassifierSettings(boosting_rounds=2))
+    assert np.equal(*values(model.score(days), "category", "label").T).mean() > 0.93
+
+
+@pytest.mark.parametrize(
+    ("kind", "truth", "answer"), [(classifier, "label", "category"), (regressor, "comfort_score", "predicted_score")]
+)
+def test_a_forest_on_a_grid_keeps_one_answer_per_cell_and_reloads(spark, make, output, kind, truth, answer):
+    cold = F.col("temperature") < 15
+    days = make("daily_weather", series("Ashby", date(2020, 1, 1), [0, 10, 30] * 500)).withColumns(
+        {"label": F.when(cold, "indoor").otherwise("outdoor"), "comfort_score": 90 - 50 * cold.cast("double")}
+    )
+    with patch.object(learning, "LARGE_ROWS", 0):
+        model = reloaded(spark, output, kind.fit("forest", learning.laid_out(days)))
+    assert [member.answers.count() for member in model.members] == [3]
+    expected, given = values(model.score(days), truth, answer).T
+    assert len(given) == 1500 and list(given) == pytest.approx(list(expected))
+
+
+def test_the_forests_of_a_large_cross_validation_score_every_day_through_their_grids(few_days):
+    settings = classifier.ClassifierSettings(("forest",), Split(folds=2), 500, forest_trees=10, forest_depth=5)
+    days = few_days.withColumns({"wind_speed": F.lit(2.0), "humidity": F.lit(50)})
+    with patch.object(learning, "LARGE_ROWS", 1500), patch.object(forests, "grow", wraps=forests.grow) as grow:
+        split = classifier.split_days(days, settings)
+        scored = classifier.cross_validate(split, settings)
+    assert grow.call_count == 2 and scored.count() == split.dropna().count()
+    assert classifier.compare(scored)[0]["accuracy"] > 0.72
