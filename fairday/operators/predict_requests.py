@@ -18,10 +18,9 @@ MAX_BATCH_DAYS = 100
 
 
 def _weather(day: Column) -> Column:
-    """A day's measures, each a JSON number or a string that holds one; null if the day is no object."""
-    values = {measure: member(day, measure) for measure in MEASURES}
-    numbers = {name: F.coalesce(as_number(value), parse_decimal(as_string(value))) for name, value in values.items()}
-    return F.when(as_object(day).isNotNull(), record(**numbers))
+    """The measures among a day's members, each a JSON number or a string that holds one; null for no object."""
+    numbers = {name: F.coalesce(as_number(day[name]), parse_decimal(as_string(day[name]))) for name in MEASURES}
+    return F.when(day.isNotNull(), record(**numbers))
 
 
 def _measures_where(condition: Callable[[str], Column]) -> Column:
@@ -36,7 +35,8 @@ def clean_requests(requests: DataFrame, training_ranges: Mapping[str, Bounds]) -
     """
     body = F.col("document")
     listed = F.when(F.col("path") == BATCH_PATH, as_array(member(body, "days"))).otherwise(F.array(body))
-    parsed = with_costly(with_object(requests, "body", "document"), days=F.transform(listed, _weather))
+    opened = F.transform(listed, as_object)
+    parsed = with_costly(with_object(requests, "body", "document"), days=F.transform(opened, _weather))
     days = F.col("days")
     is_list = F.array_size(days).between(1, MAX_BATCH_DAYS) & F.forall(days, F.isnotnull)
     error = first_match(
