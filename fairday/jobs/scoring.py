@@ -9,7 +9,7 @@ from fairday.config import DAY_KEY, MEASURES, PROBABILITIES
 from fairday.models.recommender import Recommender
 from fairday.models.store import ModelStore
 from fairday.operators import predict_requests
-from fairday.session import cached, concurrently
+from fairday.session import concurrently, stored
 from fairday.sources.commits import Table
 
 
@@ -29,7 +29,8 @@ def answer_requests(requests: DataFrame, store: ModelStore, output: str) -> Data
     spark, recommender = requests.sparkSession, Recommender.load(store)
     answers, rejected = Table(spark, f"{output}/answers"), Table(spark, f"{output}/rejected_requests")
     new = answers.unseen(requests, "request_id")
-    with cached(predict_requests.clean_requests(new, recommender.training_ranges)) as cleaned:
+    # Stored first: two jobs that fill one cache side by side wait for each other or parse the same requests twice.
+    with stored(predict_requests.clean_requests(new, recommender.training_ranges)) as cleaned:
         accepted = F.col("error").isNull()
         answered = recommender.answer(cleaned.where(accepted))
         refusals = cleaned.where(~accepted).select("request_id", "received_at", "path", "error")
